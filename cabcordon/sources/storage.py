@@ -1,0 +1,95 @@
+"""File and folder operations through Hadoop, so that paths mean the same here as in ``spark.read``."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    path: str
+    is_folder: bool
+
+    @property
+    def name(self) -> str:
+        """The last segment of the path."""
+        return self.path.rpartition("/")[2]
+
+
+class Storage:
+    """The file systems of one Spark session."""
+
+    def __init__(self, spark: SparkSession):
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._own_folders: set[str] = set()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        system, location = self._resolve(path)
+        return system.exists(location)
+
+    def is_file(self, path: str) -> bool:
+        """Whether the path names one file, rather than a folder, a pattern or nothing."""
+        system, location = self._resolve(path)
+        return system.exists(location) and system.getFileStatus(location).isFile()
+
+    def children(self, folder: str) -> list[Entry]:
+        """What lies directly in a folder, by name; nothing if the folder does not exist."""
+        system, location = self._resolve(folder)
+        return _entries(system.listStatus(location)) if system.exists(location) else []
+
+    def glob(self, pattern: str) -> list[Entry]:
+        """The files and folders that match a pattern, by name."""
+        system, location = self._resolve(pattern)
+        return _entries(system.globStatus(location) or [])
+
+    def touch(self, path: str) -> None:
+        """Create an empty marker file, unless it exists."""
+        system, location = self._resolve(path)
+        system.createNewFile(location)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not yet taken."""
+        system, location = self._resolve(source)
+        if self.exists(target) or not system.rename(location, self._path_class(target)):
+            raise OSError(f"cannot rename {source} to {target}")
+
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder with a name of its own and return its path."""
+        folder = f"{parent}/{prefix}{uuid4().hex}"
+        system, location = self._resolve(folder)
+        if not system.mkdirs(location):
+            raise OSError(f"cannot create {folder}")
+        self._own_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that ``new_folder`` of this object made. Any other path is refused."""
+        if folder not in self._own_folders:
+            raise PermissionError(f"{folder} was not created by this run")
+        system, location = self._resolve(folder)
+        system.delete(location, True)
+        self._own_folders.remove(folder)
+
+    @contextmanager
+    def staging(self, parent: str) -> Iterator[str]:
+        """A folder inside ``parent`` that Spark's readers overlook, and that lasts as long as the block."""
+        folder = self.new_folder(parent, "_staging_")
+        try:
+            yield folder
+        finally:
+            self.discard(folder)
+
+    def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
+        location = self._path_class(path)
+        return location.getFileSystem(self._hadoop_conf), location
+
+
+def _entries(statuses: list[JavaObject]) -> list[Entry]:
+    return sorted(Entry(status.getPath().toString(), status.isDirectory()) for status in statuses)

@@ -1,0 +1,44 @@
+"""Scratch space that every executor can reach and that outlives any of them."""
+
+import atexit
+import shutil
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    temporary = tempfile.mkdtemp(prefix="cabcordon-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    spark.conf.set(SHARED_FOLDER_SETTING, temporary)
+    return temporary
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The folder that a job was given for its output, or else a new one in the shared folder."""
+    return out_dir or scratch_path(spark, "output")
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Write a DataFrame to the shared folder and read it back.
+
+    That cuts its lineage in a way that survives lost executors, and tells the optimiser its real size.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
