@@ -1,9 +1,10 @@
 """Grouping pickup locations by their daily rhythm, such as offices, homes and night life."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabcordon.functions.arithmetic import constant
 from cabcordon.functions.vectors import literal, squared_distance
 from cabcordon.sources.workspace import materialize
 
@@ -42,13 +43,10 @@ def profile_clusters(clean: DataFrame, clusters: int = 4) -> DataFrame:
         if centres.shape == previous.shape and np.allclose(centres, previous, rtol=0, atol=10**-_DECIMALS):
             break
 
-    # These windows run over one row per location.
-    return (
-        _assign(profiles, centres)
-        .withColumn("smallest", F.min("pickup_loc").over(Window.partitionBy("centre")))
-        .withColumn("cluster", F.dense_rank().over(Window.orderBy("smallest")) - 1)
-        .select("pickup_loc", "trips", "cluster", "distance")
-    )
+    members = _assign(profiles, centres)
+    smallest = dict(members.groupBy("centre").min("pickup_loc").collect())
+    cluster = F.array_position(constant(sorted(smallest, key=smallest.get), "array<int>"), F.col("centre")) - 1
+    return members.select("pickup_loc", "trips", cluster.cast("int").alias("cluster"), "distance")
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -4,6 +4,7 @@ Trips are read once, to sum them per link. The iterations then join and aggregat
 to the shared folder every few steps so that lineage stays short.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -51,7 +52,7 @@ def border_rings(clean: DataFrame, lookup: DataFrame, zone: DataFrame, max_miles
 
 
 def flow_rank(
-    clean: DataFrame, years: PolicyYears = DEFAULTS.years, damping: float = 0.85, tolerance: float = 1e-8
+    clean: DataFrame, years: PolicyYears = DEFAULTS.years, damping: float = 0.85, tolerance: float = 1e-7
 ) -> DataFrame:
     """Each year's PageRank ``score`` of every location, with trips as link weights.
 
@@ -64,19 +65,7 @@ def flow_rank(
         .toDF("year", "locationid", "target", "trips")
     )
     links = materialize(_links_with_hub(materialize(flows, "flows")), "links")
-    node = ["year", "locationid"]
-
-    scores, change = links.select(*node).distinct().withColumn("score", F.lit(1.0)), 1.0
-    next_score = (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
-    while change > tolerance:
-        previous = scores.withColumnRenamed("score", "previous")
-        for _ in range(_STEPS_PER_WRITE):
-            passed_on = join_null_safe(scores, broadcast_if_small(links), node)
-            scores = passed_on.groupBy("year", F.col("target").alias("locationid")).agg(next_score)
-        scores = materialize(scores, "scores")
-        changes = join_null_safe(scores, previous, node).agg(F.max(F.abs(F.col("previous") / F.col("score") - 1)))
-        change = changes.first()[0] or 0.0
-
+    scores = _settled_scores(links, damping, tolerance)
     yearly_total = F.sum("score").over(Window.partitionBy("year"))
     return scores.dropna(subset="locationid").withColumn("score", F.col("score") / yearly_total)
 
@@ -148,6 +137,31 @@ def _links_with_hub(flows: DataFrame) -> DataFrame:
     return direct.union(to_hub).union(from_hub)
 
 
+def _settled_scores(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Pass scores along the links until they stop changing."""
+    node = ["year", "locationid"]
+    score, previous = F.col("score"), F.col("previous")
+    next_score = (1 - damping + damping * F.sum(score * F.col("share"))).alias("score")
+    slowest_decay = damping**_STEPS_PER_WRITE
+
+    scores, change = links.select(*node).distinct().withColumn("score", F.lit(1.0)), math.inf
+    links = broadcast_if_small(links)
+    while change > tolerance:
+        start, earlier_change = scores.withColumnRenamed("score", "previous"), change
+        for _ in range(_STEPS_PER_WRITE):
+            passed_on = join_null_safe(links, scores, node)
+            scores = passed_on.groupBy("year", F.col("target").alias("locationid")).agg(next_score)
+        both = materialize(join_null_safe(scores, start, node), "scores")
+        change = both.agg(F.max(F.abs(previous / score - 1))).first()[0] or 0.0
+
+        # Locations that no trip leaves soak up score at the slowest possible rate. Once only that is left, the rest
+        # of its geometric series is added at once. Below a decay of one third this converges whatever the graph.
+        is_slow = 0.8 * slowest_decay < change / earlier_change and slowest_decay < 1 / 3
+        remainder = slowest_decay / (1 - slowest_decay) if is_slow else 0.0
+        scores = both.select(*node, (score + (score - previous) * remainder).alias("score"))
+    return scores
+
+
 def _smallest_member(group: str) -> Column:
     return F.min("locationid").over(Window.partitionBy(group)).alias("community")
 

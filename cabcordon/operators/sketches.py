@@ -44,15 +44,23 @@ def distinct_routes(clean: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def heavy_routes(leaks: DataFrame, min_share: float = 0.003) -> DataFrame:
-    """The routes estimated to hold at least ``min_share`` of all leaks, with the exact number of ``all_leaks``."""
+    """The routes estimated to hold at least ``min_share`` of all leaks, with the exact number of ``all_leaks``.
+
+    The tasks' sketches are merged per month first, so that no single task has to merge them all.
+    """
     most_routes = math.ceil(1 / min_share)
-    counters = most_routes * _COUNTERS_PER_HEAVY_ROUTE
-    route = F.concat_ws(">", *(F.coalesce(F.col(end).cast("string"), F.lit("")) for end in ("pickup_loc", "dropoff_loc")))
-    heaviest = F.call_function("approx_top_k", route, F.lit(counters), F.lit(counters))
+    counters = F.lit(most_routes * _COUNTERS_PER_HEAVY_ROUTE)
+    route = F.array_join(F.array("pickup_loc", "dropoff_loc"), ">", null_replacement="")
+    by_month = leaks.groupBy(month_of("pickup_time")).agg(
+        F.call_function("approx_top_k_accumulate", route, counters).alias("sketch"), F.count("*").alias("leaks")
+    )
+    # With a grouping key, no leaks give no row; without one, Spark fails on having no sketch to merge.
+    merged = by_month.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("leaks").alias("all_leaks")
+    )
     ends = F.split("item", ">")
     return (
-        leaks.agg(heaviest.alias("heaviest"), F.count("*").alias("all_leaks"))
-        .select(F.inline("heaviest"), "all_leaks")
+        merged.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", counters)), "all_leaks")
         .where(F.col("count") >= F.col("all_leaks") * min_share)
         .select(
             ends[0].try_cast("bigint").alias("pickup_loc"),

@@ -7,7 +7,7 @@ from cabcordon.config import DEFAULTS, AuditConfig
 from cabcordon.functions.clock import period_of
 from cabcordon.operators import cleaning, quality
 from cabcordon.plans.views import open_views
-from cabcordon.sources.datasets import Datasets
+from cabcordon.sources.datasets import Datasets, gathered
 from cabcordon.sources.inputs import open_inputs
 
 _MONTHLY_FOLDERS = ("taxi_type", "pickup_month")
@@ -23,7 +23,8 @@ def cleaning_datasets(metrics: DataFrame, config: AuditConfig) -> dict[str, Data
 
 def publish_by_month(datasets: Datasets, trips: DataFrame) -> DataFrame:
     """Replace ``trips_by_month``, which has a folder per fleet and pickup month, and return it as read back."""
-    return datasets.publish("trips_by_month", trips.withColumn("pickup_month", period_of("pickup_time")), _MONTHLY_FOLDERS)
+    by_month = gathered(trips.withColumn("pickup_month", period_of("pickup_time")), _MONTHLY_FOLDERS)
+    return datasets.publish("trips_by_month", by_month, _MONTHLY_FOLDERS)
 
 
 def ghost_trip_filter(

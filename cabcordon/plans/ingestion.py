@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS, FLEETS, AuditConfig
 from cabcordon.operators import manifest, zones
-from cabcordon.operators.joins import broadcast_if_small
 from cabcordon.plans.views import open_views
 from cabcordon.session import small_table
 from cabcordon.sources.datasets import Datasets
@@ -51,16 +50,12 @@ def land_listed_files(
     stock = [publisher.raw_trips(fleet) for fleet in FLEETS]
     folder = LandingFolder(spark, out_dir or scratch_path(spark, "landing"))
 
-    def land(files: DataFrame) -> None:
-        due = manifest.not_landed(files, folder.listing()).select(F.col("filename").alias("source_file"))
-        folder.land(rows.join(broadcast_if_small(due), "source_file", "left_semi") for rows in stock)
-
     listed = manifest.linked_files(trip_links(publisher, config)).select("filename", F.lit("listed").alias("reason"))
     wanted = materialize(listed, "listed-files")
-    land(wanted)
+    _land_from_stock(folder, stock, wanted)
     if manifest.is_period_missing(folder.listing(), config.imputed_period):
         donors = small_table(spark, [(name, "donor") for name in config.donor_files], "filename string, reason string")
-        land(donors)
+        _land_from_stock(folder, [rows.where(rows.source_file.isin(config.donor_files)) for rows in stock], donors)
         wanted = wanted.unionByName(donors.join(wanted, "filename", "left_anti"))
 
     return wanted.join(folder.row_counts(wanted), "filename", "left").select(
@@ -113,3 +108,12 @@ def classify_locations(spark: SparkSession, data_dir: str, config: AuditConfig =
     """Class every location of the lookup as zone, border or other."""
     lookup = open_inputs(spark, data_dir).zone_lookup()
     return zones.classify_locations(lookup, config.zone_borough, config.zone_excludes)
+
+
+def _land_from_stock(folder: LandingFolder, stock: Sequence[DataFrame], wanted: DataFrame) -> None:
+    """Land the wanted files that are in stock and have not landed."""
+    in_stock = reduce(DataFrame.union, (rows.select(F.col("source_file").alias("filename")) for rows in stock))
+    due = manifest.not_landed(in_stock.distinct().join(wanted, "filename", "left_semi"), folder.listing())
+    # One name per file to be renamed into place. As a list, unlike as a join, they let the scan skip all other files.
+    if names := [row.filename for row in due.collect()]:
+        folder.land(rows.where(F.col("source_file").isin(names)) for rows in stock)

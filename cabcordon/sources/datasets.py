@@ -16,19 +16,28 @@ class IncompleteDatasetError(FileNotFoundError):
     """A dataset is absent, or its writer stopped half way."""
 
 
-def write_dataset(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet in place of all earlier output at the path, in one folder per value of ``partition_by``."""
-    if partition_by:
-        # Unlike ``repartition``, rebalancing splits a dominant folder over many tasks as well as merging small ones.
-        frame = frame.hint("rebalance", *partition_by)
+def write_dataset(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int) -> None:
+    """Write Parquet in place of all earlier output at the path, in one folder per value of ``partition_by``.
+
+    Rows are written by the tasks that hold them; see ``gathered`` for rows that are not yet grouped by folder.
+    """
     (
         frame.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .options(**options)
         .parquet(path, partitionBy=list(partition_by))
     )
 
 
+def gathered(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that each output folder gets few files of a good size.
+
+    Unlike ``repartition``, rebalancing splits a dominant folder over many tasks.
+    """
+    return frame.hint("rebalance", *partition_by)
+
+
 class Datasets:
     """An output folder that holds each dataset as ``<name>.parquet``.
 

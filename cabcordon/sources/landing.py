@@ -1,7 +1,10 @@
-"""The landing folder, in which a trip file appears under its own name only once it is whole."""
+"""The landing folder, in which a trip file appears under its own name only once it is whole.
+
+Characters that mean something in a path are percent-encoded in a stored name, and decoded wherever it is read.
+"""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -17,30 +20,51 @@ _PARTITION_PREFIX = "source_file="
 _HIDDEN_PREFIX = re.compile(r"^[._]")
 
 
-class LandingFolder:
-    """Lands each trip file as a folder of Parquet parts, so that no file has to pass through a single task.
+def landed_name(file: Entry) -> str:
+    """The name that a stored file was delivered under."""
+    return unquote(file.name)
+
+
+def scan_files(spark: SparkSession, files: Sequence[Entry], schema: StructType) -> DataFrame:
+    """The rows of one or more Parquet files, or folders of parts, each with its file's name as ``source_file``."""
+    scans = (
+        spark.read.schema(schema)
+        .parquet(*(file.path for file in files if file.is_folder == is_folder))
+        .withColumn("source_file", scanned_name(is_folder))
+        for is_folder in {file.is_folder for file in files}
+    )
+    rows = reduce(DataFrame.unionByName, scans)
+    encoded = {file.name: landed_name(file) for file in files if file.name != landed_name(file)}
+    return rows.replace(encoded, subset="source_file") if encoded else rows
 
-    Characters that mean something in a path are percent-encoded in the stored name and decoded in listings.
-    """
+
+class LandingFolder:
+    """Lands each trip file as a folder of Parquet parts, so that no file has to pass through a single task."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
         self._storage = Storage(spark)
 
+    def files(self) -> dict[str, Entry]:
+        """Everything that has landed, by name."""
+        visible = (entry for entry in self._storage.children(self._root) if not _HIDDEN_PREFIX.match(entry.name))
+        return {landed_name(entry): entry for entry in visible}
+
     def listing(self) -> DataFrame:
         """The ``filename`` of everything that has landed."""
-        return small_table(self._spark, [(unquote(entry.name),) for entry in self._entries()], "filename string")
+        return small_table(self._spark, zip(self.files()), "filename string")
 
     def land(self, deliveries: Iterable[DataFrame]) -> None:
         """Write one file per ``source_file`` of the given rows, with their other columns as they are.
 
         All files are written out of sight and then renamed into place. Files that have landed before stay untouched.
+        Rows are not shuffled, since those of one file already come together.
         """
-        landed = {unquote(entry.name) for entry in self._entries()}
         with self._storage.staging(self._root) as staging:
             for rows in deliveries:
-                rows.hint("rebalance", "source_file").write.mode("append").partitionBy("source_file").parquet(staging)
+                rows.write.mode("append").partitionBy("source_file").parquet(staging)
+            landed = self.files()
             for entry in self._storage.children(staging):
                 name = entry.name.removeprefix(_PARTITION_PREFIX)
                 if entry.is_folder and unquote(name) not in landed:
@@ -49,22 +73,11 @@ class LandingFolder:
 
     def row_counts(self, wanted: DataFrame) -> DataFrame:
         """The ``row_count`` of each landed file that ``wanted.filename`` names, read back from the folder."""
-        rows = [(unquote(entry.name), entry.name, entry.path, entry.is_folder) for entry in self._entries()]
-        schema = "filename string, stored_name string, path string, is_folder boolean"
-        # What is collected is a part of the listing that was just made here.
-        files = small_table(self._spark, rows, schema).join(wanted, "filename", "left_semi").collect()
-
-        reader = self._spark.read.schema(StructType())
-        scans = [small_table(self._spark, [], "stored_name string")]
-        for is_folder in (False, True):
-            if paths := [file.path for file in files if file.is_folder == is_folder]:
-                scans.append(reader.parquet(*paths).select(scanned_name(is_folder).alias("stored_name")))
-        counts = reduce(DataFrame.unionByName, scans).groupBy("stored_name").count()
-        return (
-            small_table(self._spark, files, schema)
-            .join(counts, "stored_name", "left")
-            .select("filename", F.coalesce("count", F.lit(0)).alias("row_count"))
-        )
-
-    def _entries(self) -> list[Entry]:
-        return [entry for entry in self._storage.children(self._root) if not _HIDDEN_PREFIX.match(entry.name)]
+        files = self.files()
+        # What is collected here is a part of the folder's listing.
+        names = [row.filename for row in self.listing().join(wanted, "filename", "left_semi").collect()]
+        counts = small_table(self._spark, [(name, 0) for name in names], "filename string, rows bigint")
+        if names:
+            rows = scan_files(self._spark, [files[name] for name in names], StructType())
+            counts = counts.union(rows.groupBy("source_file").count())
+        return counts.groupBy("filename").agg(F.sum("rows").alias("row_count"))

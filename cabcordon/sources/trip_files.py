@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcordon.config import Fleet
-from cabcordon.functions.filenames import scanned_name
 from cabcordon.operators.unify import normalize_trips
 from cabcordon.schemas import MissingColumnsError, missing_columns, raw_schema, trip_fields
 from cabcordon.session import concurrently, small_table
+from cabcordon.sources.landing import landed_name, scan_files
 from cabcordon.sources.storage import Entry, Storage
 
 _GLOB_CHARACTERS = frozenset("*?[{")
@@ -54,14 +54,12 @@ def read_trip_files(
     layouts = defaultdict(list)
     for file, schema in zip(files, schemas, strict=True):
         absent = missing_columns([*schema.names, "source_file"], fields)
-        missing[file.name] += absent
+        missing[landed_name(file)] += absent
         if not absent:
-            layouts[schema, file.is_folder].append(file.path)
+            layouts[schema].append(file)
 
-    scans = [
-        spark.read.schema(schema).parquet(*group).withColumn("source_file", scanned_name(is_folder))
-        for (schema, is_folder), group in layouts.items()
-    ] or [small_table(spark, [], raw_schema(fields))]
+    scans = [scan_files(spark, group, schema) for schema, group in layouts.items()]
+    scans = scans or [small_table(spark, [], raw_schema(fields))]
     trips = reduce(DataFrame.unionByName, (normalize_trips(scan, fleet, extras) for scan in scans))
     return TripFiles(fleet, trips, dict(missing))
 

@@ -9,7 +9,7 @@ from cabcordon.config import GREEN, YELLOW, Fleet
 from cabcordon.operators.unify import unified_trips
 from cabcordon.schemas import LISTING_PAGES, Field, conform, raw_schema, trip_fields
 from cabcordon.session import concurrently
-from cabcordon.sources.datasets import Datasets
+from cabcordon.sources.datasets import Datasets, write_dataset
 from cabcordon.sources.inputs import Inputs
 from cabcordon.sources.storage import Storage
 
@@ -29,6 +29,7 @@ class Feeds(Inputs):
         super().__init__(fixed.spark, fixed.root)
         self._fixed = fixed
         self._parts = Datasets(fixed.spark, work_dir)
+        self._storage = Storage(fixed.spark)
 
     def trip_path(self, fleet: Fleet) -> str:
         return self._fixed.trip_path(fleet)
@@ -54,16 +55,16 @@ class Feeds(Inputs):
 
     def _stream(self, name: str, path: str, fields: Sequence[Field]) -> DataFrame:
         schema = raw_schema(fields)
-        storage = Storage(self.spark)
-        if storage.is_file(path):
+        if self._storage.is_file(path):
             path = self._cut_into_parts(name, path, fields)
-        backlog = len(self.spark.read.schema(schema).parquet(path).inputFiles()) if storage.glob(path) else 0
-        files_per_batch = min(max(backlog // BACKLOG_BATCHES, 1), _MAX_FILES_PER_BATCH)
+        backlog = len(self.spark.read.schema(schema).parquet(path).inputFiles()) if self._storage.glob(path) else 0
+        files_per_batch = min(math.ceil(backlog / BACKLOG_BATCHES) or 1, _MAX_FILES_PER_BATCH)
         return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def _cut_into_parts(self, name: str, path: str, fields: Sequence[Field]) -> str:
+        """Consecutive rows stay together, so that each batch touches few months, as it does with real files."""
         if not self._parts.is_complete(name):
             rows = conform(self.spark.read.parquet(path), fields, path).toDF(*(field.raw_name for field in fields))
-            parts_per_batch = math.ceil(rows.rdd.getNumPartitions() / BACKLOG_BATCHES) or 1
-            self._parts.publish(name, rows.repartition(BACKLOG_BATCHES * parts_per_batch))
+            rows_per_part = math.ceil(rows.count() / BACKLOG_BATCHES)
+            write_dataset(rows, self._parts.path(name), maxRecordsPerFile=rows_per_part)
         return self._parts.path(name)

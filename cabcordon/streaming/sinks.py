@@ -4,6 +4,7 @@ A sink works off the files that have landed and then returns. It keeps its check
 again with that folder carries on where it left off.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cabcordon.functions.clock import month_of
 from cabcordon.session import session_settings, small_table
-from cabcordon.sources.datasets import write_dataset
+from cabcordon.sources.datasets import gathered, write_dataset
 from cabcordon.sources.snapshots import Snapshots
 from cabcordon.sources.storage import Storage
 
-# Aggregates are combined before the shuffle and their keys are mostly calendar slots. More state partitions than
-# this would only add checkpoint files to every batch.
-_MAX_STATE_PARTITIONS = 32
+# Aggregates are combined before the shuffle and their keys are mostly calendar slots, so their state is small. More
+# partitions than this would only add checkpoint files to every batch.
+_CORES_PER_STATE_PARTITION = 4
+_MAX_STATE_PARTITIONS = 64
 
 
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +48,8 @@ def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) ->
         store.commit({"rows": _upsert(stored_rows(), changes, keys)})
 
     writer = _available_now(aggregate.writeStream.outputMode("update").foreachBatch(store_batch), folder)
-    state_partitions = min(spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+    partitions = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_STATE_PARTITION)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(min(partitions, _MAX_STATE_PARTITIONS))}):
         query = writer.start()
     query.awaitTermination()
     return stored_rows()
@@ -65,7 +67,9 @@ def append_distinct_trips(trips: DataFrame, folder: str) -> DataFrame:
     schema = f"{trips.schema.toDDL()}, batch bigint, pickup_month int"
 
     def stored_rows() -> DataFrame:
-        return spark.read.schema(schema).parquet(path) if Storage(spark).exists(path) else small_table(spark, [], schema)
+        if Storage(spark).exists(path):
+            return spark.read.schema(schema).parquet(path)
+        return small_table(spark, [], schema)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         month = month_of("pickup_time")
@@ -78,8 +82,9 @@ def append_distinct_trips(trips: DataFrame, folder: str) -> DataFrame:
             .groupBy(*batch.columns)
             .agg(F.bool_and("is_new").alias("is_new"))
             .where("is_new")
+            .drop("is_new")
         )
-        write_dataset(new.drop("is_new"), f"{path}/batch={batch_id}", ["pickup_month"])
+        write_dataset(gathered(new, ["pickup_month"]), f"{path}/batch={batch_id}", ["pickup_month"])
 
     _available_now(trips.writeStream.foreachBatch(store_batch), folder).start().awaitTermination()
     return stored_rows().select(*columns)

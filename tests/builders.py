@@ -1,5 +1,6 @@
 """Made-up inputs for the tests."""
 
+import csv
 import json
 import random
 from datetime import date, datetime, timedelta
@@ -111,6 +112,16 @@ def pages_table(pages):
     return arrow_table(pages, "page_id bigint, fetched_at timestamp_ntz, html string")
 
 
+def write_lookup_csv(folder):
+    """Write the lookup as the publisher would, with its columns in another order and one more; return the path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    path = folder / "taxi_zone_lookup.csv"
+    with path.open("w", encoding="utf-8-sig", newline="") as file:
+        rows = [(name, "", location, borough) for location, borough, name in LOOKUP]
+        csv.writer(file).writerows([("Zone", "Notes", "LocationID", "Borough"), *rows])
+    return str(path)
+
+
 def write_tables(folder, trips=(), reissues=(), lookup=LOOKUP, landed=None, pages=(), responses=(), weather=()):
     """Write a folder of input tables and return its path. By default just the donor files have landed."""
     tables = {f"{fleet.file_prefix}_trips": raw_table(fleet, trips) for fleet in FLEETS} | {

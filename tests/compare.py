@@ -1,11 +1,15 @@
-"""Comparing results as bags of rows."""
+"""Comparing results as bags of rows, and looking at plans and files."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 
+from cabcordon.plans.definitions import with_views
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -20,6 +24,23 @@ def run_sql(data_dir, statement):
         return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
+def select_rows(data_dir, query):
+    """The rows of a query that may use the shared views."""
+    return run_sql(data_dir, with_views(query))[1]
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def file_states(folder):
+    """Every file under a folder with the time it was last changed."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def assert_matches_sql(frame, data_dir, statement):
     columns, rows = run_sql(data_dir, statement)
     assert frame.dtypes == columns
