@@ -1,11 +1,13 @@
 """The audit's rules for a single trip."""
 
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabcordon.functions.arithmetic import whole_cents
+
 Limit = float | Column
 
 
@@ -29,6 +31,13 @@ def paid_surcharge() -> Column:
     return F.coalesce(F.col("congestion_surcharge") > 0, F.lit(False))
 
 
+def unitemised_cents() -> Column:
+    """By how much the total exceeds its items. An unrecorded surcharge or airport fee is 0; other gaps give null."""
+    always_recorded = map(F.col, ("fare", "extra", "tip_amount", "tolls_amount"))
+    items = (*always_recorded, F.zeroifnull("congestion_surcharge"), F.zeroifnull("airport_fee"))
+    return whole_cents(F.col("total_amount") - reduce(add, items))
+
+
 def has_duration() -> Column:
     """Whether the trip ends after it starts, so that it has a speed."""
     return F.col("dropoff_time") > F.col("pickup_time")

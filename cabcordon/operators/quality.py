@@ -6,11 +6,14 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabcordon.functions.arithmetic import sum_or_zero
 from cabcordon.functions.clock import month_of
 from cabcordon.functions.filenames import file_period
-from cabcordon.functions.trips import has_duration, has_route
+from cabcordon.functions.trips import has_duration, has_route, unitemised_cents
+from cabcordon.operators.joins import broadcast_if_small
 from cabcordon.operators.zones import flag_ends
 from cabcordon.schemas import TRIP_COLUMNS
+from cabcordon.sources.workspace import materialize
 
 _MEASURES = ("trip_distance", "fare", "tip_amount", "total_amount")
 
@@ -31,6 +34,23 @@ def file_faults(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     return flag_ends(trips, lookup).groupBy("taxi_type", "source_file").agg(F.count("*").alias("raw_rows"), *counts)
 
 
+def total_mismatches(trips: DataFrame) -> DataFrame:
+    """Per fleet and ``vendor_id``, how often and by how much totals are above or below the sum of their items."""
+    gap = F.col("gap")
+    return (
+        trips.withColumn("gap", unitemised_cents())
+        .groupBy("taxi_type", "vendor_id")
+        .agg(
+            F.count(gap).alias("checked"),
+            F.count_if(gap > 0).alias("overbilled"),
+            F.count_if(gap < 0).alias("underbilled"),
+            (sum_or_zero(F.when(gap > 0, gap)) / 100).alias("overbilled_amount"),
+            (sum_or_zero(F.when(gap < 0, -gap)) / 100).alias("underbilled_amount"),
+            F.avg((gap != 0).cast("int")).alias("mismatch_rate"),
+        )
+    )
+
+
 def late_rows(trips: DataFrame) -> DataFrame:
     """Per fleet and file period, the number and share of rows by how many months after their pickup they came."""
     counts = trips.groupBy("taxi_type", "source_file", month_of("pickup_time").alias("month")).count()
@@ -80,3 +100,30 @@ def refund_matches(trips: DataFrame) -> DataFrame:
         F.sum(F.col("refunds") - pairs).alias("unmatched"),
         F.sum(pairs * F.col("amount")).alias("reversed_fare"),
     )
+
+
+def edition_changes(trips: DataFrame, reissues: DataFrame) -> DataFrame:
+    """Per reissued file, the rows that its latest edition keeps, removes and adds, and the change in revenue.
+
+    Rows have no key, so the two editions are compared as bags of unified rows: a mended row counts as one removed
+    and one added.
+    """
+    file = ["taxi_type", "source_file"]
+    latest = materialize(reissues.groupBy(*file).agg(F.max("issued_at").alias("issued_at")), "editions")
+    latest = broadcast_if_small(latest)
+    old = trips.join(latest, file).withColumn("is_new", F.lit(False))
+    new = reissues.join(latest, [*file, "issued_at"], "left_semi").withColumn("is_new", F.lit(True))
+    before, after = F.col("before"), F.col("after")
+    kept = F.least(before, after)
+    return (
+        old.unionByName(new)
+        .groupBy("source_file", "issued_at", *TRIP_COLUMNS)
+        .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
+        .groupBy(*file, "issued_at")
+        .agg(
+            F.sum(kept).alias("kept"),
+            F.sum(before - kept).alias("removed"),
+            F.sum(after - kept).alias("added"),
+            sum_or_zero((after - before) * F.col("total_amount")).alias("revenue_change"),
+        )
+    )

@@ -4,12 +4,12 @@ import math
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS, PolicyYears
 from cabcordon.functions.arithmetic import constant, varies
-from cabcordon.functions.clock import hour_of, in_years, weekday_of
+from cabcordon.functions.clock import hour_of, in_years, month_of, weekday_of
 from cabcordon.functions.trips import has_duration
 from cabcordon.operators.zones import flag_ends
 from cabcordon.sources.workspace import materialize
@@ -62,10 +62,9 @@ def difference_in_differences(features: DataFrame, zone: DataFrame, years: Polic
     groups = [F.when(kind & period, F.col("speed_mph")) for kind in (treated, ~treated) for period in periods]
     zone_before, zone_after, control_before, control_after = map(F.avg, groups)
     zone_change, control_change = zone_after - zone_before, control_after - control_before
-    variance = reduce(add, (F.try_divide(F.var_samp(speeds), F.count(speeds)) for speeds in groups))
+    variance = reduce(add, map(_variance_of_mean, groups))
     return (
-        flag_ends(features.where(in_years("pickup_time", *years)).dropna(subset="speed_mph"), zone)
-        .where(treated | ~F.col("dropoff_inside"))
+        _zone_and_control(features.where(in_years("pickup_time", *years)), zone)
         .groupBy("hour")
         .agg(
             zone_change.alias("zone_change"),
@@ -76,6 +75,33 @@ def difference_in_differences(features: DataFrame, zone: DataFrame, years: Polic
     )
 
 
+def event_study(features: DataFrame, zone: DataFrame) -> DataFrame:
+    """Per month, the speed ``gap`` between zone and control trips, and its change from a year before as ``effect``.
+
+    A difference in differences assumes that both kinds of trip would have moved in step. If they did, the effect is
+    near 0 in every month before pricing, and shifts when pricing begins.
+    """
+    treated = F.col("pickup_inside")
+    in_zone, control = (F.when(kind, F.col("speed_mph")) for kind in (treated, ~treated))
+    months = (
+        _zone_and_control(features, zone)
+        .groupBy(month_of("pickup_time").alias("month"))
+        .agg(
+            F.avg(in_zone).alias("zone_speed"),
+            F.avg(control).alias("control_speed"),
+            (F.avg(in_zone) - F.avg(control)).alias("gap"),
+            (_variance_of_mean(in_zone) + _variance_of_mean(control)).alias("variance"),
+        )
+    )
+    year_before = Window.partitionBy(F.month("month")).orderBy(F.year("month")).rangeBetween(-1, -1)
+    return months.withColumns(
+        {
+            "effect": F.col("gap") - F.max("gap").over(year_before),
+            "std_error": F.sqrt(F.col("variance") + F.max("variance").over(year_before)),
+        }
+    ).drop("variance")
+
+
 def clipped_heatmap(features: DataFrame, deviations: float = 3.0) -> DataFrame:
     """The heatmap after dropping speeds far from their cell's mean, again and again until none is.
 
@@ -104,6 +130,16 @@ def clipped_heatmap(features: DataFrame, deviations: float = 3.0) -> DataFrame:
     )
 
 
+def _zone_and_control(features: DataFrame, zone: DataFrame) -> DataFrame:
+    """The trips with a speed that either start in the zone (``pickup_inside``) or have neither end in it."""
+    flagged = flag_ends(features.dropna(subset="speed_mph"), zone)
+    return flagged.where(F.col("pickup_inside") | ~F.col("dropoff_inside"))
+
+
+def _variance_of_mean(value: Column) -> Column:
+    return F.try_divide(F.var_samp(value), F.count(value))
+
+
 def _with_interval(counts: DataFrame, intervals: list[dict[str, float]]) -> DataFrame:
     by_cell = constant(intervals, "array<struct<low: double, high: double, centre: double>>")
     return counts.withColumn("interval", by_cell[F.col("cell")])

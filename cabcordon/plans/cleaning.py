@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcordon.config import DEFAULTS, AuditConfig
+from cabcordon.config import DEFAULTS, YELLOW, AuditConfig
 from cabcordon.functions.clock import period_of
 from cabcordon.operators import cleaning, quality
 from cabcordon.plans.views import open_views
+from cabcordon.schemas import OTHER_CHARGES
 from cabcordon.sources.datasets import Datasets, gathered
-from cabcordon.sources.inputs import open_inputs
+from cabcordon.sources.inputs import Tables, open_inputs
 
 _MONTHLY_FOLDERS = ("taxi_type", "pickup_month")
 
@@ -99,3 +100,14 @@ def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair refunds with the charges they reverse. Both count as trips, and a refunded entry looks like a leak."""
     return quality.refund_matches(open_inputs(spark, data_dir).trips())
+
+
+def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which vendors' totals differ from the sum of their items, since all revenue figures rest on the totals."""
+    return quality.total_mismatches(open_inputs(spark, data_dir).trips("vendor_id", *OTHER_CHARGES))
+
+
+def reissue_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many rows the newest edition of each reissued file would change, before it is swapped in."""
+    tables = Tables(spark, data_dir)
+    return quality.edition_changes(tables.trips("source_file"), tables.reissues(YELLOW))

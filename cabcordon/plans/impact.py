@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabcordon.config import DEFAULTS, AuditConfig
 from cabcordon.operators import flows, manifest, occupancy, sketches, speed, tipping, zones
+from cabcordon.plans.extracts import border_counts
 from cabcordon.plans.views import open_views
 from cabcordon.sources.datasets import Datasets
 
@@ -21,9 +22,8 @@ def border_effect(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``border_effect``: whether more trips now end in the zone's borough but outside the zone."""
-    views = open_views(spark, data_dir, config)
-    counts = flows.border_counts(flows.border_dropoffs(views.clean(), views.border, config.years))
-    return Datasets(spark, out_dir).publish("border_effect", flows.border_effect(counts, config.years))
+    effect = flows.border_effect(border_counts(spark, data_dir, config), config.years)
+    return Datasets(spark, out_dir).publish("border_effect", effect)
 
 
 def like_for_like_flows(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -68,6 +68,12 @@ def speed_difference_in_differences(spark: SparkSession, data_dir: str, config:
     return speed.difference_in_differences(speed.speed_features(views.clean()), views.zone, config.years)
 
 
+def speed_event_study(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Follow the zone's speed against that elsewhere month by month, to check that it shifts only with pricing."""
+    views = open_views(spark, data_dir, config)
+    return speed.event_study(speed.speed_features(views.clean()), views.zone)
+
+
 def tip_crowding_out(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:

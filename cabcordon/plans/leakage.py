@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcordon.config import DEFAULTS, AuditConfig
-from cabcordon.operators import leakage, sketches, zones
+from cabcordon.operators import diagnosis, leakage, sketches, zones
 from cabcordon.plans.views import open_views
+from cabcordon.schemas import OTHER_CHARGES
 from cabcordon.sources.datasets import Datasets
 
 
@@ -73,3 +74,13 @@ def approx_heavy_leakage_routes(spark: SparkSession, data_dir: str, config: Audi
 def leakage_review_sample(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Draw 25 leaks per fleet and month for checking by hand; the same input always gives the same rows."""
     return leakage.review_sample(open_views(spark, data_dir, config).leaks())
+
+
+def leakage_causes(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Split each fleet's monthly leaks into refunds, billed, unrecorded and plainly unpaid surcharges."""
+    return diagnosis.leakage_causes(open_views(spark, data_dir, config).leaks(*OTHER_CHARGES))
+
+
+def surcharge_outages(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Find the runs of days on which a vendor's meters all but stopped charging the surcharge."""
+    return diagnosis.surcharge_outages(open_views(spark, data_dir, config).entries("vendor_id"))

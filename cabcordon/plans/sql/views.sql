@@ -14,6 +14,10 @@ WITH RECURSIVE raw_trips AS (
         duration_minutes < 1 AND fare > 20 AS short_expensive,
         trip_distance = 0 AND fare > 0 AS no_distance,
         too_fast OR short_expensive OR no_distance AS is_ghost,
+        round(100 * (
+            total_amount - fare - extra - tip_amount - tolls_amount
+            - coalesce(congestion_surcharge, 0) - coalesce(airport_fee, 0)
+        )) AS unitemised_cents,
         year(pickup_time) AS year, date_trunc('month', pickup_time)::TIMESTAMP AS month,
         pickup_time::DATE AS trip_date, dayofweek(pickup_time) AS weekday, hour(pickup_time) AS hour,
         nullif(regexp_extract(source_file, '\d{4}-(0[1-9]|1[0-2])'), '') AS period

@@ -46,9 +46,9 @@ class Views:
         """The clean trips into the zone in the audited years."""
         return zones.entering_zone(self.clean(*extras), self.zone, self.config.audit_from_year)
 
-    def leaks(self) -> DataFrame:
+    def leaks(self, *extras: str) -> DataFrame:
         """The entries that paid no surcharge."""
-        return leakage.leakage_trips(self.entries())
+        return leakage.leakage_trips(self.entries(*extras))
 
     def zone_speeds(self) -> DataFrame:
         """The clean trips picked up in the zone, with weekday, hour and speed."""

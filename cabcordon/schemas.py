@@ -16,11 +16,12 @@ class MissingColumnsError(ValueError):
 
 
 class Field(NamedTuple):
-    """A column, its type and, where they differ from its name, the names it has in raw files."""
+    """A column and its type, with its names in raw files if they differ. An absent optional column reads as null."""
 
     name: str
     type: str
     raw_names: tuple[str, ...] = ()
+    optional: bool = False
 
     @property
     def raw_name(self) -> str:
@@ -32,6 +33,12 @@ class Field(NamedTuple):
         accepted = {name.lower() for name in self.raw_names or (self.name,)}
         return next((column for column in columns if column.lower() in accepted), None)
 
+    def expression(self, columns: Iterable[str]) -> str:
+        """SQL that gives this field from raw ``columns``."""
+        column = self.find(columns)
+        value = f"`{column}`" if column else "NULL"
+        return f"CAST({value} AS {self.type}) AS {self.name}"
+
 
 ZONE_LOOKUP = (
     Field("locationid", "bigint"),
@@ -55,8 +62,14 @@ _TRIP_EXTRAS = {
     "vendor_id": Field("vendor_id", "bigint", ("vendor_id", "VendorID")),
     "rate_code": Field("rate_code", "int", ("rate_code", "RatecodeID")),
     "payment_type": Field("payment_type", "int"),
+    "extra": Field("extra", "double"),
+    "tolls_amount": Field("tolls_amount", "double"),
+    "airport_fee": Field("airport_fee", "double", optional=True),
 }
 
+# The extras that make up a total, together with fare, tip and surcharge.
+OTHER_CHARGES = ("extra", "tolls_amount", "airport_fee")
+
 
 def trip_fields(fleet: Fleet, extras: Iterable[str] = ()) -> tuple[Field, ...]:
     """The fields of a fleet's trip files: those of every unified trip, then the named extras."""
@@ -83,8 +96,8 @@ def raw_schema(fields: Iterable[Field]) -> str:
 
 
 def missing_columns(columns: Sequence[str], fields: Iterable[Field]) -> list[str]:
-    """The raw names of the fields that none of ``columns`` holds."""
-    return [field.raw_name for field in fields if field.find(columns) is None]
+    """The raw names of the required fields that none of ``columns`` holds."""
+    return [field.raw_name for field in fields if not field.optional and field.find(columns) is None]
 
 
 def conform(raw: DataFrame, fields: Sequence[Field], origin: str) -> DataFrame:
@@ -92,4 +105,4 @@ def conform(raw: DataFrame, fields: Sequence[Field], origin: str) -> DataFrame:
     columns = raw.columns
     if missing := missing_columns(columns, fields):
         raise MissingColumnsError(origin, missing)
-    return raw.selectExpr(*(f"CAST(`{field.find(columns)}` AS {field.type}) AS {field.name}" for field in fields))
+    return raw.selectExpr(*(field.expression(columns) for field in fields))

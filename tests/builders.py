@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 
 from cabcordon.config import DEFAULTS, FLEETS, YELLOW
 from cabcordon.operators import cleaning, zones
-from cabcordon.schemas import trip_fields
+from cabcordon.schemas import OTHER_CHARGES, trip_fields
 from cabcordon.session import small_table
 
-EXTRAS = ("source_file", "vendor_id", "rate_code", "payment_type")
+EXTRAS = ("source_file", "vendor_id", "rate_code", "payment_type", *OTHER_CHARGES)
 
 # Locations 1, 2 and 7 form the zone, and 3 to 6 and 9 its border.
 LOOKUP = [
@@ -66,6 +66,7 @@ def trip(pickup="2025-02-03 09:00", seconds=600, **changes):
         "vendor_id": 1,
         "rate_code": 1,
         "payment_type": 1,
+        **dict.fromkeys(OTHER_CHARGES, 0.0),
         **changes,
     }
 
@@ -183,6 +184,8 @@ def awkward_trips(rng, count):
             vendor_id=pick(1, 2),
             rate_code=pick(1, 2, 3),
             payment_type=pick(1, 1, 2),
+            tolls_amount=pick(0.0, 0.0, 6.94),
+            airport_fee=pick(0.0, 0.0, 1.75),
         )
         if rng.random() < 0.2:
             period = rng.choice(["2023-12", "2024-12", "2025-06", "2024-13", "2025-03 (a+b 100%)", "extra"])
