@@ -14,6 +14,8 @@ from cabcordon.sources.workspace import materialize
 _INPUTS = ("taxi_type", "vendor_id", "rate_code", "pickup_time", "pickup_loc")
 _HOURS_PER_DAY_PART = 4
 _HASHED_FEATURES = 2**14
+# Each effect on the log odds has a normal prior with a standard deviation of a half, which more examples outweigh.
+_PRIOR_PRECISION = 4
 
 
 def score_later_entries(entries: DataFrame, training_year: int = DEFAULTS.years.before) -> DataFrame:
@@ -37,8 +39,8 @@ def score_later_entries(entries: DataFrame, training_year: int = DEFAULTS.years.
         return later.select(*_INPUTS, "leaked", F.lit(0.5).alias("risk"))
 
     hasher = FeatureHasher(inputCols=list(categories), outputCol="features", numFeatures=_HASHED_FEATURES)
-    # The penalty is a fixed prior on each effect, so it matters less as the examples grow.
-    regression = LogisticRegression(weightCol="count", regParam=4 / examples, standardization=False, maxIter=30, tol=1e-4)
+    penalty = _PRIOR_PRECISION / examples
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-3)
     model = regression.fit(hasher.transform(cells))
     scored = model.transform(hasher.transform(later))
     return scored.select(*_INPUTS, "leaked", vector_to_array(F.col("probability"))[1].alias("risk"))

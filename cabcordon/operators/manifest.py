@@ -99,10 +99,12 @@ def months_in_both_years(landed: DataFrame, years: PolicyYears = DEFAULTS.years)
 
 
 def fully_delivered_periods(trips: DataFrame, periods: Sequence[str]) -> list[str]:
-    """Those of the periods that have a ``source_file`` from as many fleets as any of them has. This runs a Spark job."""
-    files = trips.select("taxi_type", "source_file").distinct().withColumn("period", file_period("source_file"))
-    fleets = dict(files.where(F.col("period").isin(*periods)).groupBy("period").agg(F.count_distinct("taxi_type")).collect())
-    return sorted(period for period, count in fleets.items() if count == max(fleets.values()))
+    """Those of the periods for which no fleet's ``source_file`` is absent. This runs a Spark job."""
+    files = trips.select("taxi_type", "source_file").distinct()
+    deliveries = files.select("taxi_type", file_period("source_file").alias("period"))
+    delivered = set(map(tuple, deliveries.where(F.col("period").isin(*periods)).distinct().collect()))
+    fleets = {fleet for fleet, _ in delivered}
+    return [period for period in periods if all((fleet, period) in delivered for fleet in fleets)]
 
 
 def _dataset_links(all_of: Sequence[str], any_of: Sequence[str]) -> Column:

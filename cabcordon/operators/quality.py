@@ -65,20 +65,32 @@ def late_rows(trips: DataFrame) -> DataFrame:
 
 
 def repeated_trips(trips: DataFrame) -> DataFrame:
-    """The trips that agree with another row in all unified columns, with their copies and the files they came in."""
+    """The trips that agree with another row in all unified columns, with their copies and the files they came in.
+
+    Repeats are rare, so a first pass shuffles only a hash of each row. The rows whose hash recurs are then compared
+    in full, which also settles any collisions.
+    """
+    hashed = trips.withColumn("hash", F.xxhash64(*TRIP_COLUMNS))
+    recurring = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "recurring")
     return (
-        trips.groupBy(*TRIP_COLUMNS)
-        .agg(F.count("*").alias("copies"), F.collect_set("source_file").alias("names"))
+        hashed.join(broadcast_if_small(recurring), "hash", "left_semi")
+        .groupBy(*TRIP_COLUMNS, "source_file")
+        .count()
+        .groupBy(*TRIP_COLUMNS)
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("files"), F.min("source_file").alias("first_file"))
         .where(F.col("copies") > 1)
-        .select(
-            *TRIP_COLUMNS,
-            "copies",
-            F.size("names").cast("bigint").alias("files"),
-            F.array_min("names").alias("first_file"),
-        )
     )
 
 
+def unseen_rows(arriving: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each distinct arriving row that is not among the seen ones.
+
+    Unlike ``subtract``, which joins first, this combines the copies of a row before they are shuffled.
+    """
+    both = arriving.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
+    return both.groupBy(*arriving.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
 def refund_matches(trips: DataFrame) -> DataFrame:
     """Per fleet and month, the refunds, how many of them reverse a charge, and the fares so reversed.
 

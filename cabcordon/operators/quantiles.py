@@ -15,6 +15,14 @@ from cabcordon.functions.arithmetic import log_band
 from cabcordon.operators.joins import join_null_safe
 
 
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, each distinct non-null ``value`` and its number of ``rows``.
+
+    Spark computes this once even if a query asks for it here and through ``exact_quantiles``.
+    """
+    return rows.dropna(subset=value).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows"))
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -29,13 +37,9 @@ def exact_quantiles(
     it is interpolated linearly, or else the lower one. ``resolution`` sets the width of the bands and only affects
     speed: few large groups want fine bands, many small groups coarse ones.
     """
-    values = (
-        rows.dropna(subset=value)
-        .groupBy(*keys, F.col(value).alias("value"))
-        .agg(F.count("*").alias("rows"))
-        # A band that cannot be null adds no filter to the join below, so both its sides reuse one scan and shuffle.
-        .withColumn("band", F.coalesce(log_band(F.col("value"), resolution), F.lit(0)))
-    )
+    # A band that cannot be null adds no filter to the join below, so both its sides reuse one scan and shuffle.
+    band = F.zeroifnull(log_band(F.col("value"), resolution))
+    values = value_counts(rows, keys, value).withColumn("band", band)
     positions = {name: (F.col("value_count") - 1) * fraction for name, fraction in quantiles.items()}
     ranks = {name: (F.floor(position), F.ceil(position)) for name, position in positions.items()}
     first_rank, count = F.col("first_rank"), F.col("rows")

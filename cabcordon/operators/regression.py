@@ -14,7 +14,9 @@ from cabcordon.functions.arithmetic import varies
 _COLLINEARITY_TOLERANCE = 1e-10
 
 
-def least_squares(rows: DataFrame, keys: Sequence[str], response: Column, regressors: Mapping[str, Column]) -> DataFrame:
+def least_squares(
+    rows: DataFrame, keys: Sequence[str], response: Column, regressors: Mapping[str, Column]
+) -> DataFrame:
     """Per group: its complete ``rows``, the ``intercept``, one coefficient per named regressor, and ``r_squared``.
 
     Tasks add up covariances, so a group may be of any size. The normal equations are then solved in columns, which

@@ -116,7 +116,8 @@ def clipped_heatmap(features: DataFrame, deviations: float = 3.0) -> DataFrame:
     while narrowed := _narrowed_intervals(_with_interval(unsettled, intervals), deviations).collect():
         for row in narrowed:
             intervals[row.cell] = row.interval.asDict()
-        unsettled = counts.where(F.array_contains(constant([row.cell for row in narrowed], "array<int>"), F.col("cell")))
+        cells = constant([row.cell for row in narrowed], "array<int>")
+        unsettled = counts.where(F.array_contains(cells, F.col("cell")))
 
     kept = F.when(_is_kept(), F.col("count"))
     return (

@@ -7,7 +7,7 @@ from cabcordon.config import DEFAULTS
 from cabcordon.functions.clock import month_of, year_of, year_start
 from cabcordon.functions.trips import paid_surcharge
 from cabcordon.operators.joins import join_null_safe
-from cabcordon.operators.quantiles import exact_quantiles
+from cabcordon.operators.quantiles import exact_quantiles, value_counts
 from cabcordon.operators.regression import least_squares
 
 CARD_PAYMENT = 1
@@ -34,10 +34,15 @@ def tips_by_surcharge(ratios: DataFrame) -> DataFrame:
     surcharge = F.when(paid_surcharge(), "paid").when(F.isnull("congestion_surcharge"), "unknown").otherwise("none")
     rated = ratios.dropna(subset="tip_ratio").withColumns({"year": year_of("pickup_time"), "surcharge": surcharge})
     keys = ("year", "payment_type", "surcharge")
-    means = rated.groupBy(*keys).agg(
-        F.count("*").alias("trips"),
-        F.avg((F.col("tip_amount") > 0).cast("int")).alias("tipped_share"),
-        F.avg("tip_ratio").alias("avg_tip_ratio"),
+    ratio, trips = F.col("value"), F.col("rows")
+    means = (
+        value_counts(rated, keys, "tip_ratio")
+        .groupBy(*keys)
+        .agg(
+            F.sum(trips).alias("trips"),
+            (F.sum(F.when(ratio > 0, trips).otherwise(0)) / F.sum(trips)).alias("tipped_share"),
+            (F.sum(ratio * trips) / F.sum(trips)).alias("avg_tip_ratio"),
+        )
     )
     medians = exact_quantiles(rated, keys, "tip_ratio", {"median_tip_ratio": 0.5}, resolution=4096)
     return join_null_safe(means, medians.drop("value_count"), keys)

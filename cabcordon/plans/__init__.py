@@ -2,7 +2,7 @@
 
 A job is a function of ``(spark, data_dir)`` that returns its result. ``data_dir`` is any folder that
 ``sources.inputs.open_inputs`` understands, and ``config`` changes the audit's parameters. Jobs that publish datasets
-also take ``out_dir``; without it they use a new folder under ``spark.checkpoint.dir``.
+also take ``out_dir``; without it they write under ``spark.checkpoint.dir``, for as long as the application runs.
 
 The ``sql`` folder states the jobs' results in plain SQL, which the tests compare them with.
 """

@@ -2,18 +2,21 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cabcordon.config import DEFAULTS, AuditConfig
-from cabcordon.operators import cleaning, demand, flows, imputation, kpis, leakage, manifest, speed, tipping, zones
+from cabcordon.operators import cleaning, demand, flows, imputation, kpis, manifest, speed, tipping, zones
 from cabcordon.plans.cleaning import cleaning_datasets
 from cabcordon.plans.imputation import publish_estimate
 from cabcordon.plans.ingestion import trip_links
 from cabcordon.plans.leakage import publish_leakage
 from cabcordon.plans.views import Views
 from cabcordon.plans.weather import cached_weather
+from cabcordon.session import side_by_side, small_table
 from cabcordon.sources.datasets import Datasets
 from cabcordon.sources.inputs import Inputs, open_inputs
 
@@ -36,7 +39,7 @@ def full_audit_run(
 
 
 def run_audit(inputs: Inputs, datasets: Datasets, config: AuditConfig = DEFAULTS) -> dict[str, DataFrame]:
-    """Publish the audit's datasets and return them by name. Each stage reads what the one before has written.
+    """Publish the audit's datasets and return them by name. Later stages read what earlier ones have written.
 
     Two working datasets are left beside them: ``pending_downloads`` and the reusable ``weather_cache``.
     """
@@ -44,43 +47,52 @@ def run_audit(inputs: Inputs, datasets: Datasets, config: AuditConfig = DEFAULTS
     trips, landed = inputs.trips("source_file"), inputs.landed_files()
     is_imputed = imputation.needs_imputation(landed, config)
 
-    published = datasets.publish_all(
-        {
-            "unified_trips": trips.drop("source_file"),
-            "congestion_zone": views.zone,
-            "pending_downloads": manifest.pending_files(trip_links(inputs, config), landed),
-        }
+    prepared, zone, estimate, weather, _ = side_by_side(
+        inputs.spark,
+        lambda: _publish_trips(datasets, trips.drop("source_file"), config),
+        lambda: datasets.publish("congestion_zone", views.zone),
+        lambda: publish_estimate(datasets, trips, is_imputed, config),
+        lambda: cached_weather(datasets, inputs, config),
+        lambda: datasets.publish("pending_downloads", manifest.pending_files(trip_links(inputs, config), landed)),
     )
-    del published["pending_downloads"]
-    unified, zone = published["unified_trips"], published["congestion_zone"]
-    published[config.imputed_dataset] = publish_estimate(datasets, trips, is_imputed, config)
-    weather = cached_weather(datasets, inputs, config)
-
-    published |= datasets.publish_all(cleaning_datasets(cleaning.trip_metrics(unified, config.first_year), config))
-    clean = published["clean_trips"]
-
-    published |= publish_leakage(datasets, clean, zone, config)
-    border_counts = flows.border_counts(flows.border_dropoffs(clean, views.border, config.years))
-    return published | datasets.publish_all(
-        {
-            "q1_yellow_green": flows.quarter_comparison(zones.entering_zone(unified, zone), years=config.years),
-            "monthly_kpis": kpis.monthly_kpis(clean),
-            "border_effect": flows.border_effect(border_counts, config.years),
-            "velocity_heatmap": speed.velocity_heatmap(speed.speed_features(zones.zone_trips(clean, zone))),
-            "crowding_out": tipping.tipping_summary(tipping.tip_ratios(clean)),
-            "rain_tax": demand.rain_demand(demand.daily_trips(clean), weather),
-            "dashboard_zone_counts": kpis.zone_trip_counts(clean),
-            "dashboard_leakage": leakage.monthly_leakage(published["leakage_trips"]),
-        }
+    unified, clean = prepared["unified_trips"], prepared["clean_trips"]
+    leakage_results, summaries = side_by_side(
+        inputs.spark,
+        lambda: publish_leakage(datasets, clean, zone, config),
+        lambda: datasets.publish_all(_summaries(unified, clean, zone, views.border, weather, config)),
     )
+    return {config.imputed_dataset: estimate, "congestion_zone": zone, **prepared, **leakage_results, **summaries}
 
 
 def control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Per dataset, its rows and the sum of all its numbers except location ids, by which two runs can be compared."""
-    return reduce(DataFrame.unionByName, (_control_total(name, rows) for name, rows in datasets.items()))
+    rows = reduce(DataFrame.union, (_row_totals(name, frame) for name, frame in datasets.items()))
+    totals = rows.groupBy("dataset").agg(F.count("*").alias("row_count"), F.sum("total").alias("control_total"))
+    return small_table(rows.sparkSession, zip(datasets), "dataset string").join(totals, "dataset", "left").fillna(0)
 
 
-def _control_total(name: str, rows: DataFrame) -> DataFrame:
+def _publish_trips(datasets: Datasets, trips: DataFrame, config: AuditConfig) -> dict[str, DataFrame]:
+    unified = datasets.publish("unified_trips", trips)
+    metrics = cleaning.trip_metrics(unified, config.first_year)
+    return {"unified_trips": unified, **datasets.publish_all(cleaning_datasets(metrics, config))}
+
+
+def _summaries(
+    unified: DataFrame, clean: DataFrame, zone: DataFrame, border: DataFrame, weather: DataFrame, config: AuditConfig
+) -> dict[str, DataFrame]:
+    border_counts = flows.border_counts(flows.border_dropoffs(clean, border, config.years))
+    return {
+        "q1_yellow_green": flows.quarter_comparison(zones.entering_zone(unified, zone), years=config.years),
+        "monthly_kpis": kpis.monthly_kpis(clean),
+        "border_effect": flows.border_effect(border_counts, config.years),
+        "velocity_heatmap": speed.velocity_heatmap(speed.speed_features(zones.zone_trips(clean, zone))),
+        "crowding_out": tipping.tipping_summary(tipping.tip_ratios(clean)),
+        "rain_tax": demand.rain_demand(demand.daily_trips(clean), weather),
+        "dashboard_zone_counts": kpis.zone_trip_counts(clean),
+    }
+
+
+def _row_totals(name: str, rows: DataFrame) -> DataFrame:
     numbers = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
-    row_total = " + ".join(["0D", *(f"zeroifnull({column})" for column in numbers if column not in _LOCATION_COLUMNS)])
-    return rows.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count", f"zeroifnull(sum({row_total})) AS control_total")
+    total = reduce(add, (F.zeroifnull(column) for column in numbers if column not in _LOCATION_COLUMNS), F.lit(0.0))
+    return rows.select(F.lit(name).alias("dataset"), total.alias("total"))

@@ -10,7 +10,7 @@ from cabcordon.sources.inputs import open_inputs
 
 
 def publish_estimate(datasets: Datasets, trips: DataFrame, is_needed: bool, config: AuditConfig) -> DataFrame:
-    """Publish the imputed statistics if they are needed. If not, write nothing, except to empty an outdated estimate."""
+    """Publish the imputed statistics if they are needed; if not, only empty an outdated estimate."""
     estimate = imputation.impute_period(trips, config.donor_weights)
     if is_needed:
         return datasets.publish(config.imputed_dataset, estimate)

@@ -85,9 +85,8 @@ def trip_file_report(fleets: Sequence[TripFiles]) -> DataFrame:
             F.sum("fare_sum").alias("fare_sum"),
         )
     )
-    zero_if_empty = {
-        name: F.when(F.col("accepted"), F.zeroifnull(name)) for name in ("trips", "pickup_locations", "dropoff_locations")
-    }
+    counts = ("trips", "pickup_locations", "dropoff_locations")
+    zero_if_empty = {name: F.when(F.col("accepted"), F.zeroifnull(name)) for name in counts}
     verdicts = reduce(DataFrame.unionByName, (files.verdicts() for files in fleets))
     return verdicts.join(figures, file, "left").withColumns(zero_if_empty)
 

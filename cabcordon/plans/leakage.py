@@ -10,13 +10,15 @@ from cabcordon.sources.datasets import Datasets
 
 
 def publish_leakage(datasets: Datasets, clean: DataFrame, zone: DataFrame, config: AuditConfig) -> dict[str, DataFrame]:
-    """Publish ``leakage_trips``, ``compliance_stats`` and ``top_leakage_pickups``, and return them by name."""
+    """Publish the leaking trips, the compliance figures and the leaks' two summaries; return them by name."""
     entries = zones.entering_zone(clean, zone, config.audit_from_year)
     published = datasets.publish_all(
         {"leakage_trips": leakage.leakage_trips(entries), "compliance_stats": leakage.compliance_stats(entries)}
     )
-    top_pickups = leakage.top_leakage_pickups(published["leakage_trips"])
-    return published | {"top_leakage_pickups": datasets.publish("top_leakage_pickups", top_pickups)}
+    leaks = published["leakage_trips"]
+    return published | datasets.publish_all(
+        {"top_leakage_pickups": leakage.top_leakage_pickups(leaks), "dashboard_leakage": leakage.monthly_leakage(leaks)}
+    )
 
 
 def leakage_audit(

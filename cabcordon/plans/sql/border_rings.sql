@@ -4,7 +4,8 @@ WITH RECURSIVE neighbours AS (
         SELECT unnest([pickup_loc, dropoff_loc]) AS here, unnest([dropoff_loc, pickup_loc]) AS there, trip_distance
         FROM clean
     )
-    WHERE here <> there AND here IN (SELECT locationid FROM zone_lookup) AND there IN (SELECT locationid FROM zone_lookup)
+    WHERE here <> there
+        AND here IN (SELECT locationid FROM zone_lookup) AND there IN (SELECT locationid FROM zone_lookup)
     GROUP BY ALL HAVING avg((trip_distance <= 2)::INT) > 0.5
 ), walks(here, steps) AS (
     SELECT locationid, 0 FROM zone_ids

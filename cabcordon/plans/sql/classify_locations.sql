@@ -1,3 +1,3 @@
 SELECT locationid, borough, zone_name,
-    CASE WHEN locationid IN (FROM zone_ids) THEN 'zone' WHEN borough = 'Manhattan' THEN 'border' ELSE 'other' END AS area
+    if(locationid IN (FROM zone_ids), 'zone', if(borough = 'Manhattan', 'border', 'other')) AS area
 FROM zone_lookup

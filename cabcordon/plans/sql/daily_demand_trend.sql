@@ -5,9 +5,8 @@ WITH days AS (
     SELECT taxi_type, trip_date, count(pickup_time) AS trip_count
     FROM days LEFT JOIN clean USING (taxi_type, trip_date) GROUP BY ALL
 )
-SELECT *,
-    (SELECT avg(trip_count) FROM counts WHERE taxi_type = today.taxi_type AND today.trip_date - trip_date BETWEEN 0 AND 6)
-        AS avg_7_days,
-    (SELECT trip_count FROM counts WHERE taxi_type = today.taxi_type AND trip_date = today.trip_date - 364)
-        AS trips_year_before
-FROM counts today
+SELECT today.*,
+    avg(other.trip_count) FILTER (today.trip_date - other.trip_date BETWEEN 0 AND 6) AS avg_7_days,
+    max(other.trip_count) FILTER (today.trip_date - other.trip_date = 364) AS trips_year_before
+FROM counts today JOIN counts other ON today.taxi_type = other.taxi_type
+GROUP BY ALL

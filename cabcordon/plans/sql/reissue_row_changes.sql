@@ -9,7 +9,8 @@ WITH editions AS (
     INTERSECT ALL
     SELECT * EXCLUDE is_new FROM both_editions WHERE NOT is_new
 ), files AS (
-    SELECT DISTINCT source_file, issued_at, (SELECT count(*) FROM common WHERE source_file = editions.source_file) AS kept
+    SELECT DISTINCT source_file, issued_at,
+        (SELECT count(*) FROM common WHERE source_file = editions.source_file) AS kept
     FROM editions
 )
 SELECT 'Yellow' AS taxi_type, source_file, issued_at, kept, count(*) FILTER (NOT is_new) - kept AS removed,

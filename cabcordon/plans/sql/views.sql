@@ -24,7 +24,8 @@ WITH RECURSIVE raw_trips AS (
     FROM raw_trips
 ), zone_ids AS (
     SELECT locationid FROM zone_lookup
-    WHERE borough = 'Manhattan' AND zone_name <> '' AND NOT regexp_matches(zone_name, 'Harlem|Inwood|Washington Heights')
+    WHERE borough = 'Manhattan' AND zone_name <> ''
+        AND NOT regexp_matches(zone_name, 'Harlem|Inwood|Washington Heights')
 ), clean AS (
     SELECT *,
         coalesce(pickup_loc IN (FROM zone_ids), false) AS starts_inside,
@@ -47,22 +48,23 @@ WITH RECURSIVE raw_trips AS (
 ), links AS (
     SELECT page_id, fetched_at, href, split_part(href, '/', -1) AS filename
     FROM (
-        SELECT *, array_to_string([
+        SELECT *, if(written[1] IN ('"', ''''), written[2:-2], written) AS unquoted, array_to_string([
             CASE WHEN piece = '&amp;' THEN '&' WHEN piece LIKE '&#%' THEN chr(piece[3:-2]::INT) ELSE piece END
-            FOR piece IN regexp_extract_all(if(written[1] IN ('"', ''''), written[2:-2], written), '&amp;|&#\d+;|[^&]+|&')
+            FOR piece IN regexp_extract_all(unquoted, '&amp;|&#\d+;|[^&]+|&')
         ], '') AS href
         FROM anchors
     )
     WHERE contains(href, '2025') AND contains(href, 'parquet') AND regexp_matches(href, 'yellow|green')
 ), answers AS (
     SELECT response_id, site, fetched_at, if(json_valid(body), body, NULL)::JSON AS doc,
-        json_extract_string(doc, '$.daily.time[*]') AS dates, json_extract(doc, '$.daily.precipitation_sum[*]') AS amounts
+        json_extract_string(doc, '$.daily.time[*]') AS dates,
+        json_extract(doc, '$.daily.precipitation_sum[*]') AS amounts
     FROM weather_responses
 ), valid_answers AS (
     FROM answers
     WHERE json_type(doc, '$.daily.time') = 'ARRAY' AND json_type(doc, '$.daily.precipitation_sum') = 'ARRAY'
         AND len(dates) = len(amounts)
-        AND len(dates) = len([d FOR d IN dates IF regexp_full_match(d, '\d{4}-\d\d-\d\d') AND try_cast(d AS DATE) NOTNULL])
+        AND len(dates) = len([d FOR d IN dates IF d SIMILAR TO '\d{4}-\d\d-\d\d' AND try_cast(d AS DATE) NOTNULL])
         AND len([a FOR a IN amounts IF json_type(a) NOT IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')]) = 0
 ), readings AS (
     SELECT * REPLACE (try_cast(trip_date AS DATE) AS trip_date, try_cast(precipitation AS DOUBLE) AS precipitation)

@@ -41,8 +41,8 @@ def gathered(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 class Datasets:
     """An output folder that holds each dataset as ``<name>.parquet``.
 
-    Without ``root``, a new folder in the session's shared scratch space is used. With a ``run_id``, finished datasets
-    are stamped with it and are not computed again when a run with that id is restarted.
+    Without ``root``, a scratch folder is used. With a ``run_id``, finished datasets are stamped with it and are not
+    computed again when a run with that id is restarted.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, run_id: str | None = None):

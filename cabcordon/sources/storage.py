@@ -60,12 +60,14 @@ class Storage:
         if self.exists(target) or not system.rename(location, self._path_class(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
-    def new_folder(self, parent: str, prefix: str) -> str:
-        """Create a folder with a name of its own and return its path."""
+    def new_folder(self, parent: str, prefix: str, until_exit: bool = False) -> str:
+        """Create a folder with a name of its own, optionally only until the application ends; return its path."""
         folder = f"{parent}/{prefix}{uuid4().hex}"
         system, location = self._resolve(folder)
         if not system.mkdirs(location):
             raise OSError(f"cannot create {folder}")
+        if until_exit:
+            system.deleteOnExit(location)
         self._own_folders.add(folder)
         return folder
 

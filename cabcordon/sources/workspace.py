@@ -1,35 +1,32 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
-import atexit
-import shutil
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabcordon.sources.storage import Storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
+    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    temporary = tempfile.mkdtemp(prefix="cabcordon-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    spark.conf.set(SHARED_FOLDER_SETTING, temporary)
-    return temporary
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder, whose content lasts until the application ends."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The folder that a job was given for its output, or else a new one in the shared folder."""
+    """The folder that a job was given for its output, or else a scratch folder."""
     return out_dir or scratch_path(spark, "output")
 
 
@@ -42,3 +39,8 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return Storage(spark).new_folder(shared, "cabcordon-", until_exit=True)

@@ -54,11 +54,14 @@ class Feeds(Inputs):
         return self._fixed.weather_responses()
 
     def _stream(self, name: str, path: str, fields: Sequence[Field]) -> DataFrame:
-        schema = raw_schema(fields)
         if self._storage.is_file(path):
             path = self._cut_into_parts(name, path, fields)
-        backlog = len(self.spark.read.schema(schema).parquet(path).inputFiles()) if self._storage.glob(path) else 0
-        files_per_batch = min(math.ceil(backlog / BACKLOG_BATCHES) or 1, _MAX_FILES_PER_BATCH)
+        schema = raw_schema(fields)
+        backlog = self.spark.read.schema(schema).parquet(path).inputFiles() if self._storage.glob(path) else []
+        if backlog:
+            # Under a declared schema an absent column would silently read as nulls.
+            conform(self.spark.read.parquet(path), fields, path)
+        files_per_batch = min(math.ceil(len(backlog) / BACKLOG_BATCHES) or 1, _MAX_FILES_PER_BATCH)
         return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def _cut_into_parts(self, name: str, path: str, fields: Sequence[Field]) -> str:

@@ -1,7 +1,7 @@
 """Where streams end. Every sink can be given a batch again after a stop without losing or doubling rows.
 
 A sink works off the files that have landed and then returns. It keeps its checkpoint in its own folder, so calling it
-again with that folder carries on where it left off.
+again with that folder carries on where it left off. None uses a watermark: rows come months late and must still count.
 """
 
 import math
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cabcordon.functions.clock import month_of
+from cabcordon.functions.clock import date_of
+from cabcordon.operators.quality import unseen_rows
 from cabcordon.session import session_settings, small_table
 from cabcordon.sources.datasets import gathered, write_dataset
 from cabcordon.sources.snapshots import Snapshots
@@ -26,68 +27,54 @@ _MAX_STATE_PARTITIONS = 64
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:
     """Append a stream to the Parquet dataset ``<folder>/rows`` exactly once, and return all that it holds."""
     path = f"{folder}/rows"
-    _available_now(stream.writeStream.format("parquet").option("path", path), folder).start().awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    _available_now(stream.writeStream.format("parquet"), folder).start(path).awaitTermination()
+    return _stored(stream, path)
 
 
 def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Keep a streaming aggregate in the snapshots under ``<folder>/snapshots``, and return the latest.
 
-    There is no watermark, as rows come months late and must still count. Each batch yields the new figures of the
-    keys it touched, so storing them twice does no harm.
+    Each batch yields the new figures of the keys it touched, so storing them twice does no harm.
     """
     spark = aggregate.sparkSession
     store = Snapshots(spark, f"{folder}/snapshots")
 
-    def stored_rows() -> DataFrame:
-        if snapshot := store.latest():
-            return spark.read.schema(aggregate.schema).parquet(snapshot.path("rows"))
-        return small_table(spark, [], aggregate.schema.toDDL())
+    def latest_rows() -> DataFrame:
+        snapshot = store.latest()
+        return _stored(aggregate, snapshot.path("rows") if snapshot else None)
 
     def store_batch(changes: DataFrame, _batch_id: int) -> None:
-        store.commit({"rows": _upsert(stored_rows(), changes, keys)})
+        store.commit({"rows": _upsert(latest_rows(), changes, keys)})
 
     writer = _available_now(aggregate.writeStream.outputMode("update").foreachBatch(store_batch), folder)
     partitions = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_STATE_PARTITION)
+    # A query takes its own copy of the settings when it starts.
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(min(partitions, _MAX_STATE_PARTITIONS))}):
         query = writer.start()
     query.awaitTermination()
-    return stored_rows()
+    return latest_rows()
 
 
 def append_distinct_trips(trips: DataFrame, folder: str) -> DataFrame:
     """Append each distinct trip once to the dataset ``<folder>/rows``, and return all that it holds.
 
     ``dropDuplicates`` would keep every trip in streaming state for ever, and send all copies of one to a single
-    task. Here the output is the memory: a batch is made distinct, with partial aggregation, and compared only with
-    the stored pickup months that it touches. Batches have their own folders, so a replay overwrites its first try.
+    task. Here the output is the memory: a batch is compared with just the stored pickup months that it touches.
+    Each batch has its own folder, so a replay overwrites its first try.
     """
-    spark = trips.sparkSession
-    path, columns = f"{folder}/rows", trips.columns
-    schema = f"{trips.schema.toDDL()}, batch bigint, pickup_month int"
-
-    def stored_rows() -> DataFrame:
-        if Storage(spark).exists(path):
-            return spark.read.schema(schema).parquet(path)
-        return small_table(spark, [], schema)
+    path = f"{folder}/rows"
+    day = date_of("pickup_time")
+    by_month = trips.withColumn("pickup_month", F.zeroifnull(F.year(day) * 100 + F.month(day)))
+    layout = by_month.withColumn("batch", F.lit(None).cast("bigint"))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        month = month_of("pickup_time")
-        batch = batch.withColumn("pickup_month", F.zeroifnull(F.year(month) * 100 + F.month(month)))
         months = [row.pickup_month for row in batch.select("pickup_month").distinct().collect()]
-        seen = stored_rows().where((F.col("batch") < batch_id) & F.col("pickup_month").isin(months)).drop("batch")
-        new = (
-            batch.withColumn("is_new", F.lit(True))
-            .unionByName(seen.withColumn("is_new", F.lit(False)))
-            .groupBy(*batch.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-        write_dataset(gathered(new, ["pickup_month"]), f"{path}/batch={batch_id}", ["pickup_month"])
+        seen = _stored(layout, path).where((F.col("batch") < batch_id) & F.col("pickup_month").isin(months))
+        new = gathered(unseen_rows(batch, seen.drop("batch")), ["pickup_month"])
+        write_dataset(new, f"{path}/batch={batch_id}", ["pickup_month"])
 
-    _available_now(trips.writeStream.foreachBatch(store_batch), folder).start().awaitTermination()
-    return stored_rows().select(*columns)
+    _available_now(by_month.writeStream.foreachBatch(store_batch), folder).start().awaitTermination()
+    return _stored(trips, path)
 
 
 def _available_now(writer: DataStreamWriter, folder: str) -> DataStreamWriter:
@@ -95,6 +82,14 @@ def _available_now(writer: DataStreamWriter, folder: str) -> DataStreamWriter:
 
 
 def _upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changed rows and the other stored ones. A join and a union would run the stateful batch twice."""
+    """The changed rows and the other stored ones. An anti join and a union would run the stateful batch twice."""
     both = changes.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
     return both.groupBy(*keys).agg(F.max_by(F.struct(*changes.columns), "is_new").alias("row")).select("row.*")
+
+
+def _stored(like: DataFrame, path: str | None) -> DataFrame:
+    """The rows under a path, in the columns of ``like``; none if nothing has been written yet."""
+    spark = like.sparkSession
+    if path is None or not Storage(spark).exists(path):
+        return small_table(spark, [], like.schema.toDDL())
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)

@@ -1,6 +1,7 @@
 WITH instants AS (
     SELECT pickup_loc, pickup_time, count(*) AS n,
-        pickup_time > lag(pickup_time) OVER (PARTITION BY pickup_loc ORDER BY pickup_time) + INTERVAL 30 MINUTES AS opens
+        pickup_time > lag(pickup_time) OVER (PARTITION BY pickup_loc ORDER BY pickup_time)
+            + INTERVAL 30 MINUTES AS opens
     FROM leaks GROUP BY pickup_loc, pickup_time
 )
 SELECT pickup_loc, min(pickup_time) AS first_pickup, max(pickup_time) AS last_pickup, sum(n)::BIGINT AS leaks

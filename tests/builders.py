@@ -94,7 +94,8 @@ def names_frame(spark, *names):
 
 
 def weather_body(readings):
-    return json.dumps({"daily": {"time": [day for day, _ in readings], "precipitation_sum": [mm for _, mm in readings]}})
+    daily = {"time": [day for day, _ in readings], "precipitation_sum": [mm for _, mm in readings]}
+    return json.dumps({"daily": daily})
 
 
 def raw_table(fleet, trips, extras=EXTRAS):
