@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -42,6 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     offered = {"out_dir": options.out, "config": config, "run_id": options.run_id}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cabcordon").setLevel(logging.INFO)
     spark = build_session(options.master)
     result = job(spark, options.data_dir, **accepted)
     if options.out and "out_dir" not in accepted:
@@ -55,7 +58,7 @@ def _is_job(function: Job) -> bool:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0].replace('``', '')}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="cabcordon",
         description="Taxi trip analytics and road-pricing audits on Apache Spark.",

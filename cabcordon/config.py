@@ -1,10 +1,13 @@
 """The parameters of an audit and the fleets it covers."""
 
 import calendar
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Self
 
+PERIOD_PATTERN = "[0-9]{4}-(?:0[1-9]|1[0-2])"
+
 
 @dataclass(frozen=True)
 class Fleet:
@@ -66,6 +69,15 @@ class AuditConfig:
 
     weather_site: str = "central"
 
+    def __post_init__(self) -> None:
+        if self.years.before >= self.years.after:
+            raise ValueError(f"the year before pricing must precede the year after it: {self.years}")
+        if not self.donor_weights:
+            raise ValueError("at least one donor period is needed")
+        for period in (self.imputed_period, *(donor for donor, _ in self.donor_weights)):
+            if not re.fullmatch(PERIOD_PATTERN, period):
+                raise ValueError(f"{period!r} is not a period written YYYY-MM")
+
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> Self:
         """Build a configuration from parsed JSON; settings that are left out keep their defaults."""

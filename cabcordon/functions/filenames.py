@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabcordon.config import PERIOD_PATTERN
+
 
 def last_segment(path: Column | str) -> Column:
     """All text after the last slash, or the whole text if it has none."""
@@ -11,7 +13,7 @@ def last_segment(path: Column | str) -> Column:
 
 def file_period(filename: Column | str) -> Column:
     """The first YYYY-MM in a file name; null if it has none."""
-    return F.regexp_substr(filename, F.lit("[0-9]{4}-(?:0[1-9]|1[0-2])"))
+    return F.regexp_substr(filename, F.lit(PERIOD_PATTERN))
 
 
 def scanned_name(in_folder: bool) -> Column:

@@ -19,13 +19,14 @@ _ASSIGN = rf"{_SPACE}*+={_SPACE}*+"
 _ATTRIBUTE = rf"[^>][^ \t\n\f\r/>=]*+(?:{_ASSIGN}{_VALUE})?+"
 _TAG_REST = rf"(?:{_GAP}{_ATTRIBUTE})*+{_GAP}"
 
-_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
-_RAW_TEXT = "|".join(rf"<{tag}{_NAME_END}{_TAG_REST}.*?(?:</{tag}{_NAME_END}|\z)" for tag in ("script", "style"))
-_ANCHOR = rf"<a{_NAME_END}(?:{_GAP}(?!href{_ASSIGN}){_ATTRIBUTE})*+{_GAP}href{_ASSIGN}((?>{_VALUE})){_TAG_REST}>"
-_OTHER_TAG = rf"<[a-z][^ \t\n\f\r/>]*+{_TAG_REST}"
+# What may follow an opening angle bracket.
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
+_RAW_TEXT = "|".join(rf"{tag}{_NAME_END}{_TAG_REST}.*?(?:</{tag}{_NAME_END}|\z)" for tag in ("script", "style"))
+_ANCHOR = rf"a{_NAME_END}(?:{_GAP}(?!href{_ASSIGN}){_ATTRIBUTE})*+{_GAP}href{_ASSIGN}((?>{_VALUE})){_TAG_REST}>"
+_TAG_WITH_ATTRIBUTES = rf"[a-z][^ \t\n\f\r/<>]*+(?!>){_TAG_REST}"
 
 # Everything that can hide a look-alike is matched too, which steps over it; only anchors fill the group.
-_MARKUP = f"(?is)(?=<)(?:{_COMMENT}|{_RAW_TEXT}|{_ANCHOR}|{_OTHER_TAG})"
+_MARKUP = f"<(?is:{_ANCHOR}|{_COMMENT}|{_RAW_TEXT}|{_TAG_WITH_ATTRIBUTES})"
 
 # In an attribute, a name without its semicolon is left alone before "=", as in the query string "?a=1&copy=2".
 _ENTITY_OR_TEXT = "&#[0-9]++;?|&#[xX][0-9a-fA-F]++;?|&[a-zA-Z0-9]*+[;=]?|[^&]++"

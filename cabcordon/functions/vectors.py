@@ -14,14 +14,9 @@ def literal(values: np.ndarray) -> Column:
     return constant(values.tolist(), "array<" * values.ndim + "double" + ">" * values.ndim)
 
 
-def total(vector: Column | str) -> Column:
-    """The sum of the elements."""
-    return F.aggregate(vector, F.lit(0.0), add)
-
-
 def dot(left: Column | str, right: Column | str) -> Column:
     """The inner product."""
-    return total(F.zip_with(left, right, mul))
+    return F.aggregate(F.zip_with(left, right, mul), F.lit(0.0), add)
 
 
 def matrix_times(matrix: np.ndarray, vector: Column | str) -> Column:

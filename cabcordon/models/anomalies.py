@@ -1,8 +1,8 @@
 """How unusual a trip's time, distance and amounts are together, learned from the trips themselves.
 
-Each reading is put in a band, a missing or negative reading being a band like any other. The model is a small
-Bayesian network of band frequencies: the time given the distance, the fare given both, and so on. A long trip is
-therefore not odd for being dear, while a short one is, and flat fares or unrecorded cash tips need no special rule.
+Each reading is put in a band. The model is a small Bayesian network of band frequencies: the time given the distance,
+the fare given both, and so on. A long trip is therefore not odd for being dear, while a short one is, and flat fares
+or unrecorded cash tips need no special rule. A missing reading is no sign of fraud and adds nothing to the score.
 """
 
 from functools import reduce
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabcordon.functions.arithmetic import log_band
 from cabcordon.operators.joins import broadcast_if_small
-from cabcordon.sources.workspace import materialize
+from cabcordon.workspace import materialize
 
 # Each reading, and the readings that are expected to explain it.
 _EXPLAINED_BY = {
@@ -31,17 +31,25 @@ _MISSING_BAND = _OUTERMOST_BAND + 1
 _PRIOR_TRIPS = 2
 
 
-def anomaly_scores(clean: DataFrame) -> DataFrame:
-    """Add a ``score``, the trip's surprise in bits, and ``oddest``, the reading that contributes most to it."""
+def anomaly_scores(clean: DataFrame, suspicious_share: float = 0.005) -> DataFrame:
+    """Add each trip's surprise in bits as ``score``, and the reading that contributes most to it as ``oddest``.
+
+    At most ``suspicious_share`` of the trips, those with the highest scores, are marked ``suspicious``.
+    """
     bands = {f"{name}_band": _band(value) for name, value in _readings().items()}
     banded = clean.withColumns(bands)
     cells = materialize(banded.groupBy(*bands).count(), "cells")
-    scores = materialize(_score_cells(cells).select(*bands, "score", "oddest"), "cell-scores")
-    return banded.join(broadcast_if_small(scores), list(bands)).select(*clean.columns, "score", "oddest")
+    scores = materialize(_score_cells(cells).select(*cells.columns, "score", "oddest"), "cell-scores")
+    # Scores lie in a narrow range, so rounding them up leaves the percentile a few thousand distinct values.
+    coarse_score = F.ceil(F.col("score") * 100) / 100
+    threshold = scores.agg(F.percentile(coarse_score, 1 - suspicious_share, F.col("count"))).first()[0]
+    return banded.join(broadcast_if_small(scores), list(bands)).select(
+        *clean.columns, "score", "oddest", (F.col("score") > threshold).alias("suspicious")
+    )
 
 
 def _readings() -> dict[str, Column]:
-    itemised = reduce(add, (F.zeroifnull(name) for name in ("fare", "tip_amount", "congestion_surcharge")))
+    itemised = F.col("fare") + F.col("tip_amount") + F.zeroifnull("congestion_surcharge")
     return {
         "distance": F.col("trip_distance"),
         "duration": F.col("duration_minutes"),
@@ -66,7 +74,8 @@ def _score_cells(cells: DataFrame) -> DataFrame:
 
     def surprise(reading: str, causes: tuple[str, ...]) -> Column:
         prior = _PRIOR_TRIPS * trips_alike(reading) / all_trips
-        return F.log2((trips_alike(*causes) + _PRIOR_TRIPS) / (trips_alike(*causes, reading) + prior))
+        bits = F.log2((trips_alike(*causes) + _PRIOR_TRIPS) / (trips_alike(*causes, reading) + prior))
+        return F.when(F.col(f"{reading}_band") != _MISSING_BAND, bits).otherwise(0.0)
 
     scored = cells.withColumns({reading: surprise(reading, causes) for reading, causes in _EXPLAINED_BY.items()})
     oddest = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in _EXPLAINED_BY))

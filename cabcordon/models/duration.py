@@ -13,7 +13,7 @@ from cabcordon.functions.trips import has_duration
 from cabcordon.functions.vectors import literal
 from cabcordon.operators.joins import broadcast_if_small
 from cabcordon.operators.routes import ROUTE
-from cabcordon.sources.workspace import materialize
+from cabcordon.workspace import materialize
 
 # The hours of a working day, then those of a weekend day.
 _TIME_SLOTS = 48

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS, PolicyYears
 from cabcordon.operators.joins import broadcast_if_small
-from cabcordon.sources.workspace import materialize
+from cabcordon.workspace import materialize
 
 _YEARLY_HARMONICS = 3
 _DAYS_PER_YEAR = 365.25

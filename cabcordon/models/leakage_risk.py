@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cabcordon.config import DEFAULTS
 from cabcordon.functions.clock import in_years, year_start
 from cabcordon.functions.trips import paid_surcharge
-from cabcordon.sources.workspace import materialize
+from cabcordon.workspace import materialize
 
 _INPUTS = ("taxi_type", "vendor_id", "rate_code", "pickup_time", "pickup_loc")
 _HOURS_PER_DAY_PART = 4

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cabcordon.functions.arithmetic import constant
 from cabcordon.functions.vectors import literal, squared_distance
-from cabcordon.sources.workspace import materialize
+from cabcordon.workspace import materialize
 
 _HOURS = 24
 

@@ -1,12 +1,13 @@
-"""Each zone location's demand without pricing, as a blend of locations outside the zone.
+"""Each zone location's demand without pricing, as a blend of locations outside the zone (the donors).
 
-The blend starts as all outside locations pooled and scaled to the location's earlier demand. A ridge regression then
-adds weight to those whose earlier months strayed from that pool in the same way (compare Ben-Michael, Feller and
-Rothstein, "The Augmented Synthetic Control Method", 2021). The regression is solved in its dual form, over months
-rather than locations, so locations are never paired and only month-by-month sums are collected.
+The blend starts as all donors pooled and scaled to the location's earlier demand. A ridge regression then adds weight
+to those whose earlier months strayed from that pool in the same way (compare Ben-Michael, Feller and Rothstein, "The
+Augmented Synthetic Control Method", 2021). The regression is solved in its dual form, over months rather than
+locations, so locations are never paired and only month-by-month sums are collected.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -15,107 +16,115 @@ from pyspark.sql import functions as F
 from cabcordon.config import DEFAULTS
 from cabcordon.functions.arithmetic import constant, percent_change
 from cabcordon.functions.clock import month_of, period_of
-from cabcordon.functions.vectors import dot, literal, matrix_times, total
+from cabcordon.functions.vectors import dot, literal, matrix_times
 from cabcordon.operators.joins import broadcast_if_small
-from cabcordon.sources.workspace import materialize
+from cabcordon.session import small_table
+from cabcordon.workspace import materialize
+
+_SCHEMA = (
+    "locationid bigint, role string, observed_trips bigint, synthetic_trips double, effect_trips double, "
+    "effect_pct double, gap_score double, p_value double"
+)
 
 # The ridge penalties tried, in units of the donors' mean sum of squares per month.
 _PENALTIES = np.logspace(-3, 4, 29)
 
 
+class _Ridge(NamedTuple):
+    """A regression of the total of a location's later strays on its earlier ones."""
+
+    error: float
+    # Multiplied with a location's strays, this gives the part of that total which the regression leaves unexplained.
+    contrast: np.ndarray
+    inverse_gram: np.ndarray
+
+
 def pricing_impact(
     clean: DataFrame, zone: DataFrame, periods: Sequence[str], priced_from: int = DEFAULTS.years.after
 ) -> DataFrame:
     """Observed against synthetic pickups in the priced ones of ``periods``, per location with earlier pickups.
 
-    Outside locations get the same analysis as placebos (``role``), each with its own series left out of the blend.
+    Donors get the same analysis as placebos (``role``), each with its own series left out of the blend.
     ``gap_score`` is the mean monthly gap in units of the location's earlier noise, and ``p_value`` the share of
-    placebos whose score is as far from 0. There are no rows unless outside locations have pickups both before and
-    after.
+    placebos whose score is as far from 0. There are no rows unless the donors have pickups both before and after.
     """
-    periods = sorted(periods)
     is_earlier = np.array([period < str(priced_from) for period in periods], dtype=bool)
-    earlier, priced = literal(is_earlier.astype(float)), literal((~is_earlier).astype(float))
-    is_donor = F.col("role") == "placebo"
+    panel = materialize(_monthly_pickups(clean, zone, periods), "panel")
+    panel = panel.withColumn("size", _sum_over("pickups", is_earlier)).where(F.col("size") > 0)
 
-    panel = materialize(_monthly_pickups(clean, zone, periods), "panel").withColumn("size", dot("pickups", earlier))
-    panel = panel.where(F.col("size") > 0)
-    pool = _vector_sum(panel.where(is_donor), F.col("pickups"), len(periods))
-    pool_size = max(pool[is_earlier].sum(), 1.0)
-    panel = panel.where(F.lit(bool(pool[is_earlier].any() and pool[~is_earlier].any())))
+    pool = _vector_sum(panel.where("is_donor"), F.col("pickups"), len(periods))
+    if not (pool[is_earlier].any() and pool[~is_earlier].any()):
+        return small_table(clean.sparkSession, [], _SCHEMA)
 
-    # Dividing by the root of the mean count gives large and small locations the same counting noise, about 1.
-    scale = F.sqrt(F.col("size") / max(int(is_earlier.sum()), 1))
-    strays = F.zip_with("pickups", literal(pool / pool_size), lambda own, share: (own - share * F.col("size")) / scale)
-    panel = panel.withColumn("strays", strays)
-
-    donors = panel.where(is_donor)
-    products = F.flatten(F.transform("strays", lambda left: F.transform("strays", lambda right: left * right)))
-    gram = _vector_sum(donors, products, len(periods) ** 2).reshape(len(periods), len(periods))
-    contrast, inverse = _best_ridge(gram, is_earlier, donors.count())
-
-    # The two factors take a donor out of the pool and out of the regression.
-    pool_share_left = F.when(is_donor, 1 - F.col("size") / pool_size).otherwise(1.0)
-    leverage = F.when(is_donor, dot("strays", matrix_times(inverse, "strays"))).otherwise(0.0)
-    gap = dot("strays", literal(contrast)) / (1 - leverage)
-    earlier_variance = dot(F.transform("strays", lambda stray: stray * stray), earlier) / total(earlier)
-    observed = dot("pickups", priced)
-    synthetic = F.greatest(observed - F.try_divide(gap * scale, pool_share_left), F.lit(0.0))
-    return _with_p_values(
-        panel.where(pool_share_left > 0).select(
-            "locationid",
-            "role",
-            observed.cast("bigint").alias("observed_trips"),
-            synthetic.alias("synthetic_trips"),
-            (observed - synthetic).alias("effect_trips"),
-            percent_change(synthetic, observed).alias("effect_pct"),
-            (gap / total(priced) / F.sqrt(F.greatest(earlier_variance, F.lit(1.0)))).alias("gap_score"),
-        )
-    )
+    panel = _with_strays(panel, pool, is_earlier)
+    ridge = _best_ridge(panel.where("is_donor"), is_earlier)
+    return _with_p_values(_effects(panel, ridge, is_earlier))
 
 
 def _monthly_pickups(clean: DataFrame, zone: DataFrame, periods: Sequence[str]) -> DataFrame:
-    """Per location, its ``role`` and its ``pickups`` in each of the periods."""
+    """Per location, whether it ``is_donor`` and its ``pickups`` in each of the periods."""
     counts = clean.dropna(subset="pickup_loc").groupBy("pickup_loc", month_of("pickup_time").alias("month")).count()
     series = (
         counts.withColumn("period", period_of("month"))
-        .where(F.col("period").isin(periods))
+        .where(F.col("period").isin(list(periods)))
         .groupBy(F.col("pickup_loc").alias("locationid"))
         .agg(F.map_from_entries(F.collect_list(F.struct("period", "count"))).alias("by_period"))
     )
-    pickups = F.transform(
-        constant(periods, "array<string>"), lambda period: F.coalesce(F.try_element_at("by_period", period), F.lit(0.0))
-    )
-    roles = broadcast_if_small(zone.distinct().withColumn("role", F.lit("zone")))
-    located = series.join(roles, "locationid", "left").fillna({"role": "placebo"})
-    return located.select("locationid", "role", pickups.alias("pickups"))
+    calendar = constant(list(periods), "array<string>")
+    pickups = F.transform(calendar, lambda period: F.coalesce(F.try_element_at("by_period", period), F.lit(0.0)))
+    treated = broadcast_if_small(zone.distinct().withColumn("is_donor", F.lit(False)))
+    located = series.join(treated, "locationid", "left").fillna({"is_donor": True})
+    return located.select("locationid", "is_donor", pickups.alias("pickups"))
 
 
-def _vector_sum(rows: DataFrame, vector: Column, length: int) -> np.ndarray:
-    sums = np.zeros(length)
-    for position, value in rows.select(F.posexplode(vector)).groupBy("pos").sum("col").collect():
-        sums[position] = value
-    return sums
+def _with_strays(panel: DataFrame, pool: np.ndarray, is_earlier: np.ndarray) -> DataFrame:
+    """Add how far each month ``strays`` from the location's ``share`` of the pool, in units of ``scale``.
 
+    The scale is the root of the mean count, which gives large and small locations the same counting noise, about 1.
+    """
+    share, scale = F.col("size") / float(pool[is_earlier].sum()), F.sqrt(F.col("size") / int(is_earlier.sum()))
+    strays = F.zip_with("pickups", literal(pool), lambda own, pooled: (own - share * pooled) / scale)
+    return panel.withColumns({"share": share, "scale": scale, "strays": strays})
 
-def _best_ridge(gram: np.ndarray, is_earlier: np.ndarray, donors: int) -> tuple[np.ndarray, np.ndarray]:
-    """Regress the donors' summed later strays on their earlier ones, with a penalty chosen by cross-validation.
 
-    Returns the weights that turn a series into its unexplained later total, and the penalised inverse Gram matrix.
-    """
-    block = np.ix_(is_earlier, is_earlier)
-    months = int(is_earlier.sum())
-    unit = max(np.trace(gram[block]) / max(months, 1), 1.0)
-    fits = []
-    for penalty in _PENALTIES * unit:
+def _best_ridge(donors: DataFrame, is_earlier: np.ndarray) -> _Ridge:
+    """Fit the donors with each penalty, and keep the fit that generalised cross-validation rates best."""
+    months, earlier_months, count = len(is_earlier), int(is_earlier.sum()), donors.count()
+    products = F.flatten(F.transform("strays", lambda left: F.transform("strays", lambda right: left * right)))
+    gram = _vector_sum(donors, products, months**2).reshape(months, months)
+    earlier = np.ix_(is_earlier, is_earlier)
+
+    def fit(penalty: float) -> _Ridge:
         inverse = np.zeros_like(gram)
-        inverse[block] = np.linalg.inv(gram[block] + penalty * np.eye(months))
+        inverse[earlier] = np.linalg.inv(gram[earlier] + penalty * np.eye(earlier_months))
         contrast = ~is_earlier - inverse @ gram @ ~is_earlier
-        # Generalised cross-validation; the pool has used up one degree of freedom.
-        freedom = max(donors - 1 - np.trace(inverse @ gram), 1e-9)
-        fits.append((contrast @ gram @ contrast / freedom**2, contrast, inverse))
-    _, contrast, inverse = min(fits, key=lambda fit: fit[0])
-    return contrast, inverse
+        # The pool has used up one degree of freedom.
+        freedom = max(count - 1 - np.trace(inverse @ gram), 1e-9)
+        return _Ridge(contrast @ gram @ contrast / freedom**2, contrast, inverse)
+
+    unit = max(np.trace(gram[earlier]) / earlier_months, 1.0)
+    return min(map(fit, _PENALTIES * unit), key=lambda ridge: ridge.error)
+
+
+def _effects(panel: DataFrame, ridge: _Ridge, is_earlier: np.ndarray) -> DataFrame:
+    is_donor = F.col("is_donor")
+    # Dividing by these two takes a donor out of the pool and out of the regression.
+    rest_of_pool = 1 - F.when(is_donor, F.col("share")).otherwise(0.0)
+    rest_of_fit = 1 - F.when(is_donor, dot("strays", matrix_times(ridge.inverse_gram, "strays"))).otherwise(0.0)
+
+    gap = dot("strays", literal(ridge.contrast)) / rest_of_fit
+    variance = _sum_over(F.transform("strays", lambda stray: stray * stray), is_earlier) / int(is_earlier.sum())
+    observed = _sum_over("pickups", ~is_earlier)
+    synthetic = F.greatest(observed - gap * F.col("scale") / rest_of_pool, F.lit(0.0))
+    return panel.where(rest_of_pool > 0).select(
+        "locationid",
+        F.when(is_donor, "placebo").otherwise("zone").alias("role"),
+        observed.cast("bigint").alias("observed_trips"),
+        synthetic.alias("synthetic_trips"),
+        (observed - synthetic).alias("effect_trips"),
+        percent_change(synthetic, observed).alias("effect_pct"),
+        (gap / int((~is_earlier).sum()) / F.sqrt(F.greatest(variance, F.lit(1.0)))).alias("gap_score"),
+    )
 
 
 def _with_p_values(effects: DataFrame) -> DataFrame:
@@ -126,3 +135,14 @@ def _with_p_values(effects: DataFrame) -> DataFrame:
     as_extreme = F.count_if(is_placebo).over(by_gap)
     placebos = F.count_if(is_placebo).over(by_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return effects.withColumn("p_value", (as_extreme + itself) / (placebos + itself))
+
+
+def _sum_over(vector: Column | str, chosen: np.ndarray) -> Column:
+    return dot(vector, literal(chosen.astype(float)))
+
+
+def _vector_sum(rows: DataFrame, vector: Column, length: int) -> np.ndarray:
+    sums = np.zeros(length)
+    for position, value in rows.select(F.posexplode(vector)).groupBy("pos").sum("col").collect():
+        sums[position] = value
+    return sums

@@ -1,8 +1,8 @@
 """The dashboard's figures. They are derived from the small published summaries, never from the trips."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS, PolicyYears
@@ -18,26 +18,25 @@ def annual_kpis(monthly: DataFrame, year: int = DEFAULTS.years.after) -> DataFra
 
 def before_after(monthly: DataFrame, years: PolicyYears = DEFAULTS.years) -> DataFrame:
     """One row comparing trips, revenue and mean duration of the two years; none unless both have trips."""
-    in_year = [in_years("month", year) for year in years]
-    trips, revenue, duration = (
-        [aggregate(F.when(condition, F.col(column))) for condition in in_year]
-        for aggregate, column in (
-            (sum_or_zero, "total_trips"),
-            (sum_or_zero, "total_revenue"),
-            (F.avg, "avg_duration_minutes"),
-        )
+
+    def per_year(aggregate: Callable[[Column], Column], column: str) -> list[Column]:
+        return [aggregate(F.when(in_years("month", year), F.col(column))) for year in years]
+
+    trips_before, trips_after = per_year(sum_or_zero, "total_trips")
+    revenue_before, revenue_after = per_year(sum_or_zero, "total_revenue")
+    duration_before, duration_after = per_year(F.avg, "avg_duration_minutes")
+    comparison = monthly.agg(
+        trips_before.alias(f"trips_{years.before}"),
+        trips_after.alias(f"trips_{years.after}"),
+        percent_change(trips_before, trips_after).alias("trips_change_pct"),
+        revenue_before.alias(f"revenue_{years.before}"),
+        revenue_after.alias(f"revenue_{years.after}"),
+        percent_change(revenue_before, revenue_after).alias("revenue_change_pct"),
+        duration_before.alias(f"duration_{years.before}"),
+        duration_after.alias(f"duration_{years.after}"),
+        (duration_after - duration_before).alias("duration_change"),
     )
-    return monthly.agg(
-        trips[0].alias(f"trips_{years.before}"),
-        trips[1].alias(f"trips_{years.after}"),
-        percent_change(*trips).alias("trips_change_pct"),
-        revenue[0].alias(f"revenue_{years.before}"),
-        revenue[1].alias(f"revenue_{years.after}"),
-        percent_change(*revenue).alias("revenue_change_pct"),
-        duration[0].alias(f"duration_{years.before}"),
-        duration[1].alias(f"duration_{years.after}"),
-        (duration[1] - duration[0]).alias("duration_change"),
-    ).where(F.least(*(f"trips_{year}" for year in years)) > 0)
+    return comparison.where((F.col(f"trips_{years.before}") > 0) & (F.col(f"trips_{years.after}") > 0))
 
 
 def velocity_pivot(heatmap: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from cabcordon.functions.clock import in_years, year_of
 from cabcordon.functions.trips import has_route
 from cabcordon.operators.joins import broadcast_if_small, join_null_safe
 from cabcordon.operators.zones import ending_in, zone_trips
-from cabcordon.sources.workspace import materialize
+from cabcordon.workspace import materialize
 
 _STEPS_PER_WRITE = 8
 
@@ -141,16 +141,17 @@ def _settled_scores(links: DataFrame, damping: float, tolerance: float) -> DataF
     """Pass scores along the links until they stop changing."""
     node = ["year", "locationid"]
     score, previous = F.col("score"), F.col("previous")
+    outgoing = broadcast_if_small(links.withColumnsRenamed({"year": "source_year", "locationid": "source"}))
+    leaves_node = (F.col("source_year") == F.col("year")) & F.col("source").eqNullSafe(F.col("locationid"))
+    target = [F.col("year"), F.col("target").alias("locationid")]
     next_score = (1 - damping + damping * F.sum(score * F.col("share"))).alias("score")
     slowest_decay = damping**_STEPS_PER_WRITE
 
     scores, change = links.select(*node).distinct().withColumn("score", F.lit(1.0)), math.inf
-    links = broadcast_if_small(links)
     while change > tolerance:
         start, earlier_change = scores.withColumnRenamed("score", "previous"), change
         for _ in range(_STEPS_PER_WRITE):
-            passed_on = join_null_safe(links, scores, node)
-            scores = passed_on.groupBy("year", F.col("target").alias("locationid")).agg(next_score)
+            scores = scores.join(outgoing, leaves_node).groupBy(*target).agg(next_score)
         both = materialize(join_null_safe(scores, start, node), "scores")
         change = both.agg(F.max(F.abs(previous / score - 1))).first()[0] or 0.0
 

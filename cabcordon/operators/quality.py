@@ -13,7 +13,7 @@ from cabcordon.functions.trips import has_duration, has_route, unitemised_cents
 from cabcordon.operators.joins import broadcast_if_small
 from cabcordon.operators.zones import flag_ends
 from cabcordon.schemas import TRIP_COLUMNS
-from cabcordon.sources.workspace import materialize
+from cabcordon.workspace import materialize
 
 _MEASURES = ("trip_distance", "fare", "tip_amount", "total_amount")
 

@@ -16,30 +16,25 @@ from cabcordon.operators.joins import join_null_safe
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, each distinct non-null ``value`` and its number of ``rows``.
-
-    Spark computes this once even if a query asks for it here and through ``exact_quantiles``.
-    """
+    """Per group, each distinct non-null ``value`` and its number of ``rows``."""
     return rows.dropna(subset=value).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows"))
 
 
 def exact_quantiles(
-    rows: DataFrame,
+    counts: DataFrame,
     keys: Sequence[str],
-    value: str,
     quantiles: Mapping[str, float],
     interpolate: bool = True,
     resolution: int = 1024,
 ) -> DataFrame:
-    """Per group, its number of non-null values as ``value_count`` and one column per named quantile.
+    """Per group, its ``value_count`` and one column per named quantile, from ``value_counts`` by these keys or more.
 
     Quantile ``p`` of ``n`` sorted values is the one at position ``(n - 1) * p``, counted from 0. Between two values
     it is interpolated linearly, or else the lower one. ``resolution`` sets the width of the bands and only affects
     speed: few large groups want fine bands, many small groups coarse ones.
     """
     # A band that cannot be null adds no filter to the join below, so both its sides reuse one scan and shuffle.
-    band = F.zeroifnull(log_band(F.col("value"), resolution))
-    values = value_counts(rows, keys, value).withColumn("band", band)
+    values = counts.withColumn("band", F.zeroifnull(log_band(F.col("value"), resolution)))
     positions = {name: (F.col("value_count") - 1) * fraction for name, fraction in quantiles.items()}
     ranks = {name: (F.floor(position), F.ceil(position)) for name, position in positions.items()}
     first_rank, count = F.col("first_rank"), F.col("rows")
@@ -57,7 +52,7 @@ def exact_quantiles(
         .where(reduce(or_, (holds(rank) for pair in ranks.values() for rank in pair)))
         .drop("rows")
     )
-    within_band = Window.partitionBy(*keys, "band").orderBy("value")
+    within_band = Window.partitionBy(*keys, "band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     ranked = join_null_safe(values, wanted_bands, [*keys, "band"]).withColumn(
         "first_rank", first_rank + F.sum(count).over(within_band) - count
     )

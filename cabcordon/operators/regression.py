@@ -1,9 +1,11 @@
-"""Ordinary least squares per group, in a single aggregation."""
+"""Ordinary least squares per group, in a single aggregation.
+
+Tasks add up covariances, so a group may be of any size. The normal equations are then solved in columns, which suits
+a handful of regressors. Variables are numbered from 0, with the response last.
+"""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import combinations_with_replacement
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,47 +21,44 @@ def least_squares(
 ) -> DataFrame:
     """Per group: its complete ``rows``, the ``intercept``, one coefficient per named regressor, and ``r_squared``.
 
-    Tasks add up covariances, so a group may be of any size. The normal equations are then solved in columns, which
-    suits a handful of regressors. All figures are null where the fit is not unique, and ``r_squared`` also where
-    the response is constant.
+    All figures are null where the fit is not unique, and ``r_squared`` also where the response is constant.
     """
-    last = len(regressors)
-    variables = [f"v{index}" for index in range(last + 1)]
-    values = (value.alias(name) for name, value in zip(variables, [*regressors.values(), response], strict=True))
-    pairs = list(combinations_with_replacement(range(last + 1), 2))
-    system = (
-        rows.select(*keys, *values)
-        .dropna(subset=variables)
+    names, last = list(regressors), len(regressors)
+    system = _eliminate(_moments(rows, keys, [*regressors.values(), response]), last)
+    for step in reversed(range(last)):
+        known = sum(_cell(step, later) * F.col(names[later]) for later in range(step + 1, last))
+        system = system.withColumn(names[step], (_cell(step, last) - known) / _cell(step, step))
+
+    intercept = F.col(f"mean_{last}") - sum(F.col(name) * F.col(f"mean_{index}") for index, name in enumerate(names))
+    r_squared = 1 - F.try_divide(_cell(last, last), f"variance_{last}")
+    return system.select(*keys, "rows", intercept.alias("intercept"), *names, r_squared.alias("r_squared"))
+
+
+def _moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[Column]) -> DataFrame:
+    """Each variable's mean and variance, the latter null if it is constant, and the covariances as cells."""
+    names = [f"variable_{index}" for index in range(len(variables))]
+    pairs = combinations_with_replacement(range(len(variables)), 2)
+    return (
+        rows.withColumns(dict(zip(names, variables, strict=True)))
+        .dropna(subset=names)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("rows"),
-            *(F.avg(name).alias(f"mean_{index}") for index, name in enumerate(variables)),
-            *(F.when(varies(name), F.var_pop(name)).alias(f"variance_{index}") for index, name in enumerate(variables)),
-            *(F.covar_pop(variables[i], variables[j]).alias(f"cell_{i}_{j}") for i, j in pairs),
+            *(F.avg(name).alias(f"mean_{index}") for index, name in enumerate(names)),
+            *(F.when(varies(name), F.var_pop(name)).alias(f"variance_{index}") for index, name in enumerate(names)),
+            *(F.covar_pop(names[i], names[j]).alias(f"cell_{i}_{j}") for i, j in pairs),
         )
     )
 
-    # Gaussian elimination on the upper triangle. A vanishing pivot becomes null, and so does all that follows.
+
+def _eliminate(system: DataFrame, last: int) -> DataFrame:
+    """Gaussian elimination on the upper triangle. A vanishing pivot becomes null, and so does all that follows."""
     for step in range(last):
         pivot = F.when(_cell(step, step) > F.col(f"variance_{step}") * _COLLINEARITY_TOLERANCE, _cell(step, step))
-        reduced = {
-            f"cell_{i}_{j}": _cell(i, j) - _cell(step, i) * _cell(step, j) / pivot for i, j in pairs if i > step
-        }
+        below = combinations_with_replacement(range(step + 1, last + 1), 2)
+        reduced = {f"cell_{i}_{j}": _cell(i, j) - _cell(step, i) * _cell(step, j) / pivot for i, j in below}
         system = system.withColumns({f"cell_{step}_{step}": pivot, **reduced})
-
-    names = list(regressors)
-    for step in reversed(range(last)):
-        known = reduce(add, (_cell(step, later) * F.col(names[later]) for later in range(step + 1, last)), F.lit(0.0))
-        system = system.withColumn(names[step], (_cell(step, last) - known) / _cell(step, step))
-
-    fitted_mean = reduce(add, (F.col(name) * F.col(f"mean_{index}") for index, name in enumerate(names)))
-    return system.select(
-        *keys,
-        "rows",
-        (F.col(f"mean_{last}") - fitted_mean).alias("intercept"),
-        *names,
-        (1 - F.try_divide(_cell(last, last), f"variance_{last}")).alias("r_squared"),
-    )
+    return system
 
 
 def _cell(row: int, column: int) -> Column:

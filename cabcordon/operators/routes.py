@@ -7,8 +7,8 @@ from cabcordon.functions.arithmetic import whole_cents
 from cabcordon.functions.clock import year_of
 from cabcordon.functions.trips import has_duration, has_route
 from cabcordon.operators.joins import broadcast_if_small, join_null_safe
-from cabcordon.operators.quantiles import exact_quantiles
-from cabcordon.sources.workspace import materialize
+from cabcordon.operators.quantiles import exact_quantiles, value_counts
+from cabcordon.workspace import materialize
 
 ROUTE = ["pickup_loc", "dropoff_loc"]
 
@@ -22,22 +22,20 @@ def route_matrix(clean: DataFrame) -> DataFrame:
     keys = ["year", *ROUTE]
     totals = trips.groupBy(*keys).agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     quantiles = {"median_minutes": 0.5, "p90_minutes": 0.9}
-    durations = exact_quantiles(
-        trips.where(has_duration()), keys, "duration_minutes", quantiles, resolution=_BAND_RESOLUTION
-    )
-    return join_null_safe(totals, durations.drop("value_count"), keys, "left")
+    durations = value_counts(trips.where(has_duration()), keys, "duration_minutes")
+    typical = exact_quantiles(durations, keys, quantiles, resolution=_BAND_RESOLUTION)
+    return join_null_safe(totals, typical.drop("value_count"), keys, "left")
 
 
 def fare_outliers(clean: DataFrame, factor: float = 3) -> DataFrame:
     """The trips whose fare is more than ``factor`` times the (lower) median of their route's positive fares."""
     charged = clean.where((F.col("fare") > 0) & has_route())
-    medians = exact_quantiles(
-        charged, ROUTE, "fare", {"median_fare": 0.5}, interpolate=False, resolution=_BAND_RESOLUTION
-    )
-    # Once written, the medians have a known size, and can usually go to the trips instead of the other way round.
-    usual_fares = materialize(medians.withColumnRenamed("value_count", "route_trips"), "route-fares")
+    fares = value_counts(charged, ROUTE, "fare")
+    medians = exact_quantiles(fares, ROUTE, {"median_fare": 0.5}, interpolate=False, resolution=_BAND_RESOLUTION)
+    # Once written, the limits have a known size, and can usually go to the trips instead of the other way round.
+    limits = materialize(medians.withColumn("max_cents", factor * whole_cents(F.col("median_fare"))), "route-fares")
     return (
-        charged.join(broadcast_if_small(usual_fares), ROUTE)
-        .where(whole_cents(F.col("fare")) > factor * whole_cents(F.col("median_fare")))
-        .select("taxi_type", "pickup_time", *ROUTE, "fare", "route_trips", "median_fare")
+        charged.join(broadcast_if_small(limits), ROUTE)
+        .where(whole_cents(F.col("fare")) > F.col("max_cents"))
+        .select("taxi_type", "pickup_time", *ROUTE, "fare", F.col("value_count").alias("route_trips"), "median_fare")
     )

@@ -1,6 +1,5 @@
 """Traffic speed, as the plain mean of trip speeds rather than total distance over total time."""
 
-import math
 from functools import reduce
 from operator import add
 
@@ -8,13 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS, PolicyYears
-from cabcordon.functions.arithmetic import constant, varies
 from cabcordon.functions.clock import hour_of, in_years, month_of, weekday_of
 from cabcordon.functions.trips import has_duration
 from cabcordon.operators.zones import flag_ends
-from cabcordon.sources.workspace import materialize
-
-HOURS_PER_WEEK = 7 * 24
 
 
 def speed_features(clean: DataFrame) -> DataFrame:
@@ -102,35 +97,6 @@ def event_study(features: DataFrame, zone: DataFrame) -> DataFrame:
     ).drop("variance")
 
 
-def clipped_heatmap(features: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """The heatmap after dropping speeds far from their cell's mean, again and again until none is.
-
-    What remains of a cell is always an interval of speeds. So the trips are counted per distinct speed once, and
-    each pass over those counts only narrows the 168 intervals.
-    """
-    counts = features.dropna(subset="speed_mph").groupBy("weekday", "hour", "speed_mph").count()
-    counts = materialize(counts.withColumn("cell", (F.col("weekday") * 24 + F.col("hour")).cast("int")), "speeds")
-
-    intervals = [{"low": -math.inf, "high": math.inf, "centre": 0.0}] * HOURS_PER_WEEK
-    unsettled = counts
-    while narrowed := _narrowed_intervals(_with_interval(unsettled, intervals), deviations).collect():
-        for row in narrowed:
-            intervals[row.cell] = row.interval.asDict()
-        cells = constant([row.cell for row in narrowed], "array<int>")
-        unsettled = counts.where(F.array_contains(cells, F.col("cell")))
-
-    kept = F.when(_is_kept(), F.col("count"))
-    return (
-        _with_interval(counts, intervals)
-        .groupBy("weekday", "hour")
-        .agg(
-            F.sum("count").alias("trips"),
-            F.sum(kept).alias("kept_trips"),
-            (F.sum(kept * F.col("speed_mph")) / F.sum(kept)).alias("avg_speed"),
-        )
-    )
-
-
 def _zone_and_control(features: DataFrame, zone: DataFrame) -> DataFrame:
     """The trips with a speed that either start in the zone (``pickup_inside``) or have neither end in it."""
     flagged = flag_ends(features.dropna(subset="speed_mph"), zone)
@@ -139,30 +105,3 @@ def _zone_and_control(features: DataFrame, zone: DataFrame) -> DataFrame:
 
 def _variance_of_mean(value: Column) -> Column:
     return F.try_divide(F.var_samp(value), F.count(value))
-
-
-def _with_interval(counts: DataFrame, intervals: list[dict[str, float]]) -> DataFrame:
-    by_cell = constant(intervals, "array<struct<low: double, high: double, centre: double>>")
-    return counts.withColumn("interval", by_cell[F.col("cell")])
-
-
-def _is_kept() -> Column:
-    return F.col("speed_mph").between(F.col("interval.low"), F.col("interval.high"))
-
-
-def _narrowed_intervals(counts: DataFrame, deviations: float) -> DataFrame:
-    """The next interval of each cell that still holds a speed too far from its mean."""
-    # Moments are taken about the previous mean, which keeps the subtraction in the variance accurate.
-    offset, weight = F.col("speed_mph") - F.col("interval.centre"), F.col("count")
-    n, first, second = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
-    mean = F.max("interval.centre") + first / n
-    reach = deviations * F.sqrt(F.try_divide(second - first * first / n, n - 1))
-    slowest, fastest = F.min("speed_mph"), F.max("speed_mph")
-    interval = F.struct(
-        F.greatest(slowest, mean - reach).alias("low"),
-        F.least(fastest, mean + reach).alias("high"),
-        mean.alias("centre"),
-    )
-    narrows = varies("speed_mph") & ((slowest < mean - reach) | (fastest > mean + reach))
-    cells = counts.where(_is_kept()).groupBy("cell").agg(interval.alias("interval"), narrows.alias("narrows"))
-    return cells.where("narrows")

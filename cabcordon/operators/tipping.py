@@ -32,19 +32,16 @@ def tipping_summary(ratios: DataFrame) -> DataFrame:
 def tips_by_surcharge(ratios: DataFrame) -> DataFrame:
     """Tipping per year, ``payment_type`` and whether a surcharge was paid, not paid or not recorded."""
     surcharge = F.when(paid_surcharge(), "paid").when(F.isnull("congestion_surcharge"), "unknown").otherwise("none")
-    rated = ratios.dropna(subset="tip_ratio").withColumns({"year": year_of("pickup_time"), "surcharge": surcharge})
+    groups = {"year": year_of("pickup_time"), "surcharge": surcharge, "tipped": F.col("tip_amount") > 0}
     keys = ("year", "payment_type", "surcharge")
-    ratio, trips = F.col("value"), F.col("rows")
-    means = (
-        value_counts(rated, keys, "tip_ratio")
-        .groupBy(*keys)
-        .agg(
-            F.sum(trips).alias("trips"),
-            (F.sum(F.when(ratio > 0, trips).otherwise(0)) / F.sum(trips)).alias("tipped_share"),
-            (F.sum(ratio * trips) / F.sum(trips)).alias("avg_tip_ratio"),
-        )
+    counts = value_counts(ratios.withColumns(groups), [*keys, "tipped"], "tip_ratio")
+    trips = F.col("rows")
+    means = counts.groupBy(*keys).agg(
+        F.sum(trips).alias("trips"),
+        (F.sum(trips * F.col("tipped").cast("int")) / F.sum(trips)).alias("tipped_share"),
+        (F.sum(trips * F.col("value")) / F.sum(trips)).alias("avg_tip_ratio"),
     )
-    medians = exact_quantiles(rated, keys, "tip_ratio", {"median_tip_ratio": 0.5}, resolution=4096)
+    medians = exact_quantiles(counts, keys, {"median_tip_ratio": 0.5}, resolution=4096)
     return join_null_safe(means, medians.drop("value_count"), keys)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcordon.config import DEFAULTS, AuditConfig
-from cabcordon.operators import flows, manifest, occupancy, sketches, speed, tipping, zones
+from cabcordon.operators import clipping, flows, manifest, occupancy, sketches, speed, tipping, zones
 from cabcordon.plans.extracts import border_counts
 from cabcordon.plans.views import open_views
 from cabcordon.sources.datasets import Datasets
@@ -49,7 +49,7 @@ def velocity_heatmap(
 
 def clipped_velocity_heatmap(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Give the speed heatmap without the odd speeds that the fixed ghost limits let through."""
-    return speed.clipped_heatmap(open_views(spark, data_dir, config).zone_speeds())
+    return clipping.clipped_heatmap(open_views(spark, data_dir, config).zone_speeds())
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

@@ -14,7 +14,7 @@ from cabcordon.sources.datasets import Datasets
 from cabcordon.sources.inputs import Downloads, Inputs, Tables, open_inputs
 from cabcordon.sources.landing import LandingFolder
 from cabcordon.sources.trip_files import TripFiles, read_trip_files
-from cabcordon.sources.workspace import materialize, scratch_path
+from cabcordon.workspace import materialize, scratch_path
 
 
 def trip_links(inputs: Inputs, config: AuditConfig) -> DataFrame:

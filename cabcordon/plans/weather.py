@@ -9,7 +9,7 @@ from cabcordon.plans.views import open_views
 from cabcordon.sources.datasets import Datasets
 from cabcordon.sources.inputs import Inputs, open_inputs
 from cabcordon.sources.snapshots import Snapshots
-from cabcordon.sources.workspace import materialize, output_folder
+from cabcordon.workspace import materialize, output_folder
 
 
 def cached_weather(datasets: Datasets, inputs: Inputs, config: AuditConfig) -> DataFrame:

@@ -1,15 +1,18 @@
 """Publishing named Parquet datasets, and reading back only those that were written to the end."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcordon.session import concurrently
-from cabcordon.sources.storage import Storage
-from cabcordon.sources.workspace import output_folder
+from cabcordon.storage import Storage
+from cabcordon.workspace import output_folder
 
-SUCCESS_MARKER = "_SUCCESS"
+_log = logging.getLogger(__name__)
+
+_SUCCESS_MARKER = "_SUCCESS"
 
 
 class IncompleteDatasetError(FileNotFoundError):
@@ -61,7 +64,7 @@ class Datasets:
 
     def is_complete(self, name: str) -> bool:
         """Whether a dataset exists and was written to the end."""
-        return self._storage.exists(f"{self.path(name)}/{SUCCESS_MARKER}")
+        return self._storage.exists(f"{self.path(name)}/{_SUCCESS_MARKER}")
 
     def read(self, name: str) -> DataFrame:
         """Read a complete dataset; raise ``IncompleteDatasetError`` otherwise."""
@@ -72,10 +75,13 @@ class Datasets:
     def publish(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a dataset, and return it as read back from its files."""
         path = self.path(name)
-        if not (self._stamp and self._storage.exists(f"{path}/{self._stamp}") and self.is_complete(name)):
+        if self._stamp and self._storage.exists(f"{path}/{self._stamp}") and self.is_complete(name):
+            _log.info("kept %s, which this run had already finished", path)
+        else:
             write_dataset(frame, path, partition_by)
             if self._stamp:
                 self._storage.touch(f"{path}/{self._stamp}")
+            _log.info("published %s", path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def publish_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

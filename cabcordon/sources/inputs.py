@@ -14,9 +14,9 @@ from cabcordon.operators.unify import normalize_trips, unified_trips
 from cabcordon.schemas import Field, conform
 from cabcordon.session import concurrently, small_table
 from cabcordon.sources.landing import LandingFolder
-from cabcordon.sources.storage import Storage
 from cabcordon.sources.trip_files import read_trip_files
 from cabcordon.sources.zone_csv import read_zone_lookup
+from cabcordon.storage import Storage
 
 
 class Inputs(ABC):

@@ -3,6 +3,7 @@
 Characters that mean something in a path are percent-encoded in a stored name, and decoded wherever it is read.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -14,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from cabcordon.functions.filenames import scanned_name
 from cabcordon.session import small_table
-from cabcordon.sources.storage import Entry, Storage
+from cabcordon.storage import Entry, Storage
+
+_log = logging.getLogger(__name__)
 
 _PARTITION_PREFIX = "source_file="
 _HIDDEN_PREFIX = re.compile(r"^[._]")
@@ -70,6 +73,7 @@ class LandingFolder:
                 if entry.is_folder and unquote(name) not in landed:
                     visible_name = _HIDDEN_PREFIX.sub(lambda match: f"%{ord(match[0]):02X}", name)
                     self._storage.rename(entry.path, f"{self._root}/{visible_name}")
+                    _log.info("landed %s", unquote(name))
 
     def row_counts(self, wanted: DataFrame) -> DataFrame:
         """The ``row_count`` of each landed file that ``wanted.filename`` names, read back from the folder."""

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcordon.sources.datasets import Datasets
-from cabcordon.sources.storage import Storage
+from cabcordon.storage import Storage
 
 _COMMIT_MARKER = "_COMMITTED"
 _SNAPSHOT_NAME = re.compile(r"v(\d+)-[0-9a-f]+")

@@ -12,7 +12,7 @@ from cabcordon.operators.unify import normalize_trips
 from cabcordon.schemas import MissingColumnsError, missing_columns, raw_schema, trip_fields
 from cabcordon.session import concurrently, small_table
 from cabcordon.sources.landing import landed_name, scan_files
-from cabcordon.sources.storage import Entry, Storage
+from cabcordon.storage import Entry, Storage
 
 _GLOB_CHARACTERS = frozenset("*?[{")
 

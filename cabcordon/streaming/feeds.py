@@ -11,7 +11,7 @@ from cabcordon.schemas import LISTING_PAGES, Field, conform, raw_schema, trip_fi
 from cabcordon.session import concurrently
 from cabcordon.sources.datasets import Datasets, write_dataset
 from cabcordon.sources.inputs import Inputs
-from cabcordon.sources.storage import Storage
+from cabcordon.storage import Storage
 
 # A backlog is worked off in about this many batches, so that a stop costs only part of the work.
 BACKLOG_BATCHES = 3

@@ -14,9 +14,9 @@ from cabcordon.plans.cleaning import cleaning_datasets
 from cabcordon.plans.views import Views
 from cabcordon.session import concurrently
 from cabcordon.sources.inputs import open_inputs
-from cabcordon.sources.workspace import output_folder
 from cabcordon.streaming.feeds import Feeds
 from cabcordon.streaming.sinks import append_distinct_trips, append_rows, upsert_aggregate
+from cabcordon.workspace import output_folder
 
 
 def stream_ghost_filter(

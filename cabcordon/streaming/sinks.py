@@ -16,7 +16,7 @@ from cabcordon.operators.quality import unseen_rows
 from cabcordon.session import session_settings, small_table
 from cabcordon.sources.datasets import gathered, write_dataset
 from cabcordon.sources.snapshots import Snapshots
-from cabcordon.sources.storage import Storage
+from cabcordon.storage import Storage
 
 # Aggregates are combined before the shuffle and their keys are mostly calendar slots, so their state is small. More
 # partitions than this would only add checkpoint files to every batch.

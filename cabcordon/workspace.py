@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabcordon.sources.storage import Storage
+from cabcordon.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

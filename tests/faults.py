@@ -5,7 +5,7 @@ from itertools import count
 
 import pytest
 
-from cabcordon.sources.storage import Storage
+from cabcordon.storage import Storage
 
 
 class Stopped(Exception):
