@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
+from threading import RLock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 8
+_SETTINGS_LOCK = RLock()
 
 # These only affect speed: every job gives the same rows on a session built elsewhere.
 _SETTINGS = {
@@ -35,18 +37,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings for the length of a block. Threads take turns, so that none restores another's values."""
+    with _SETTINGS_LOCK, ExitStack() as restore:
         for key, value in settings.items():
+            earlier = spark.conf.get(key, None)
             spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
+            if earlier is None:
+                restore.callback(spark.conf.unset, key)
             else:
-                spark.conf.set(key, value)
+                restore.callback(spark.conf.set, key, earlier)
+        yield
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

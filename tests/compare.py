@@ -1,9 +1,7 @@
 """Comparing results as bags of rows, and looking at plans and files."""
 
 import math
-from contextlib import redirect_stdout
 from datetime import date
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -31,9 +29,7 @@ def select_rows(data_dir, query):
 
 def plan_of(frame):
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def file_states(folder):
