@@ -10,14 +10,15 @@ _TOTALS = ("trip_count", "revenue", "congestion_revenue", "distance_sum", "dista
 
 
 def monthly_kpis(clean: DataFrame) -> DataFrame:
-    """Trips, revenue, surcharge revenue, mean distance and mean duration per pickup month."""
-    return clean.groupBy(month_of("pickup_time").alias("month")).agg(
+    """Trips, revenue, surcharge revenue, mean distance and mean duration per pickup month; a batch is sorted."""
+    months = clean.groupBy(month_of("pickup_time").alias("month")).agg(
         F.count("*").alias("total_trips"),
         F.sum("total_amount").alias("total_revenue"),
         F.sum("congestion_surcharge").alias("congestion_revenue"),
         F.avg("trip_distance").alias("avg_distance"),
         F.avg("duration_minutes").alias("avg_duration_minutes"),
     )
+    return months if clean.isStreaming else months.orderBy("month")
 
 
 def monthly_movement(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -32,8 +33,9 @@ def monthly_movement(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def zone_trip_counts(clean: DataFrame) -> DataFrame:
-    """Trips and revenue per pickup location; null is a location of its own."""
-    return clean.groupBy("pickup_loc").agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("revenue"))
+    """Trips and revenue per pickup location, busiest first; null is a location of its own."""
+    counts = clean.groupBy("pickup_loc").agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("revenue"))
+    return counts.orderBy(F.desc("trip_count"), F.asc_nulls_last("pickup_loc"))
 
 
 def location_totals(clean: DataFrame) -> DataFrame:

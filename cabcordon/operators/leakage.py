@@ -31,9 +31,11 @@ def top_leakage_pickups(leaks: DataFrame, k: int = 3) -> DataFrame:
 
 
 def monthly_leakage(leaks: DataFrame) -> DataFrame:
-    """Per pickup month, the leaks and what they paid in total. For the surcharge they owe, see ``lost_surcharge``."""
-    return leaks.groupBy(month_of("pickup_time").alias("month")).agg(
-        F.count("*").alias("leakage_trips"), F.sum("total_amount").alias("leakage_revenue")
+    """The leaks and what they paid in total, in month order. For the surcharge they owe, see ``lost_surcharge``."""
+    return (
+        leaks.groupBy(month_of("pickup_time").alias("month"))
+        .agg(F.count("*").alias("leakage_trips"), F.sum("total_amount").alias("leakage_revenue"))
+        .orderBy("month")
     )
 
 

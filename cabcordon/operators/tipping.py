@@ -21,11 +21,12 @@ def tip_ratios(clean: DataFrame) -> DataFrame:
 
 
 def tipping_summary(ratios: DataFrame) -> DataFrame:
-    """Per month, the mean surcharge and mean tip ratio, both over the trips that have a ratio."""
+    """The mean surcharge and mean tip ratio in month order, both over the trips that have a ratio."""
     return (
         ratios.dropna(subset="tip_ratio")
         .groupBy("month")
         .agg(F.avg("congestion_surcharge").alias("avg_surcharge"), F.avg("tip_ratio").alias("avg_tip_ratio"))
+        .orderBy("month")
     )
 
 

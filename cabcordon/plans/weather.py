@@ -1,5 +1,7 @@
 """Jobs that keep the daily weather and relate demand to it."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,17 @@ from cabcordon.sources.inputs import Inputs, open_inputs
 from cabcordon.sources.snapshots import Snapshots
 from cabcordon.workspace import materialize, output_folder
 
+_log = logging.getLogger(__name__)
+
 
 def cached_weather(datasets: Datasets, inputs: Inputs, config: AuditConfig) -> DataFrame:
     """The dataset ``weather_cache``, filled from the newest valid answer unless it already holds days."""
     if datasets.is_complete("weather_cache") and not (cache := datasets.read("weather_cache")).isEmpty():
         return cache
-    return datasets.publish("weather_cache", weather.latest_weather(inputs.weather_responses(), config.weather_site))
+    cache = datasets.publish("weather_cache", weather.latest_weather(inputs.weather_responses(), config.weather_site))
+    if cache.isEmpty():
+        _log.warning("no weather for site %r, so every day counts as dry", config.weather_site)
+    return cache
 
 
 def rain_demand(
