@@ -1,203 +1,20 @@
-"""Locations as a graph whose links are trips.
+"""Locations as an undirected graph whose links are trips."""
 
-Trips are read once, to sum them per link. The iterations then join and aggregate those links, and write their state
-to the shared folder every few steps so that lineage stays short.
-"""
-
-import math
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcordon.config import DEFAULTS, PolicyYears
-from cabcordon.functions.arithmetic import sum_or_zero, uniform_hash
-from cabcordon.functions.clock import in_years, year_of
-from cabcordon.functions.trips import has_route
-from cabcordon.operators.joins import broadcast_if_small, join_null_safe
-from cabcordon.operators.zones import ending_in, zone_trips
-from cabcordon.workspace import materialize
-
-_STEPS_PER_WRITE = 8
-
-
-def border_rings(clean: DataFrame, lookup: DataFrame, zone: DataFrame, max_miles: float = 2) -> DataFrame:
-    """Per known location, its ``neighbours`` and the fewest steps between neighbours to the zone (``ring``).
-
-    Two locations are neighbours if most trips between them are at most ``max_miles`` long. The ring is null where
-    the zone cannot be reached.
-    """
-    pairs = _location_pairs(
-        ending_in(zone_trips(clean, lookup), lookup),
-        (2 * F.count_if(F.col("trip_distance") <= max_miles) > F.count("trip_distance")).alias("is_close"),
-    )
-    stay_put = lookup.select("locationid", F.col("locationid").alias("neighbour"), F.lit(0).alias("steps"))
-    walk = _both_ways(pairs.where("is_close").drop("is_close")).withColumn("steps", F.lit(1))
-    links = materialize(walk.unionByName(stay_put), "neighbours")
-
-    rings, steps_taken, outermost = zone.withColumn("ring", F.lit(0)), 0, 0
-    while outermost == steps_taken:
-        for _ in range(_STEPS_PER_WRITE):
-            rings = (
-                rings.join(broadcast_if_small(links), "locationid")
-                .groupBy(F.col("neighbour").alias("locationid"))
-                .agg(F.min(F.col("ring") + F.col("steps")).alias("ring"))
-            )
-        rings = materialize(rings, "rings")
-        steps_taken += _STEPS_PER_WRITE
-        outermost = rings.agg(F.max("ring")).first()[0]
-
-    degrees = links.groupBy("locationid").agg(F.sum("steps").alias("neighbours"))
-    return degrees.join(rings, "locationid", "left").select("locationid", "ring", "neighbours")
-
-
-def flow_rank(
-    clean: DataFrame, years: PolicyYears = DEFAULTS.years, damping: float = 0.85, tolerance: float = 1e-7
-) -> DataFrame:
-    """Each year's PageRank ``score`` of every location, with trips as link weights.
-
-    It iterates until no score has changed by more than ``tolerance``, relatively, since the last write.
-    """
-    flows = (
-        clean.where(in_years("pickup_time", *years) & has_route())
-        .groupBy(year_of("pickup_time").alias("year"), "pickup_loc", "dropoff_loc")
-        .count()
-        .toDF("year", "locationid", "target", "trips")
-    )
-    links = materialize(_links_with_hub(materialize(flows, "flows")), "links")
-    scores = _settled_scores(links, damping, tolerance)
-    yearly_total = F.sum("score").over(Window.partitionBy("year"))
-    return scores.dropna(subset="locationid").withColumn("score", F.col("score") / yearly_total)
-
-
-def travel_communities(clean: DataFrame, lookup: DataFrame, min_gain: float = 1e-4) -> DataFrame:
-    """Groups of locations that mostly exchange trips with each other, each named after its smallest id.
-
-    Starting from the boroughs, locations move to the group they are most strongly tied to, until no move raises
-    modularity by more than ``min_gain``. Simultaneous moves can undo each other, so a step is kept only if it helps;
-    otherwise it is tried again with half the movers, down to the single best move, which always does.
-    """
-    links = materialize(_both_ways(_location_pairs(clean, F.count("*").alias("weight"))), "links")
-    total_weight = links.agg(F.sum("weight")).first()[0] or 1
-    members = (
-        links.groupBy("locationid")
-        .agg(F.sum("weight").alias("trips"))
-        .join(broadcast_if_small(lookup), "locationid", "left")
-        .select("locationid", "trips", _smallest_member("borough"))
-    )
-
-    moves, state = _best_moves(members, links, total_weight)
-    moving_share = 1.0
-    for attempt in count():
-        if state.top_gain is None or state.top_gain <= min_gain:
-            break
-        its_turn = uniform_hash("locationid", F.lit(attempt)) < moving_share
-        moving = (F.col("gain") > min_gain) & (its_turn | (F.col("locationid") == state.top_location))
-        community = F.when(moving, F.col("best")).otherwise(F.col("community")).alias("community")
-        trial, outcome = _best_moves(moves.select("locationid", "trips", community), links, total_weight)
-        if outcome.modularity > state.modularity + min_gain / 2:
-            moves, state = trial, outcome
-        else:
-            moving_share /= 2
-    return moves.select("locationid", "trips", _smallest_member("community"))
 
-
-def _location_pairs(trips: DataFrame, measure: Column) -> DataFrame:
-    """A measure over the trips between each two different locations, either direction."""
+def location_pairs(trips: DataFrame, measure: Column) -> DataFrame:
+    """A measure over the trips between each two different locations (``low``, ``high``), in either direction."""
     ends = ("pickup_loc", "dropoff_loc")
     between = trips.where(F.col("pickup_loc") != F.col("dropoff_loc"))
     return between.groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).agg(measure)
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair as two links from a ``locationid`` to its ``neighbour``."""
     directions = (
         F.struct(F.col(start).alias("locationid"), F.col(end).alias("neighbour"))
         for start, end in (("low", "high"), ("high", "low"))
     )
     return pairs.select(F.inline(F.array(*directions)), "*").drop("low", "high")
-
-
-def _links_with_hub(flows: DataFrame) -> DataFrame:
-    """The ``share`` of its score that each location passes to each ``target``.
-
-    Locations without departures pass their score to an added hub, whose id is null, and the hub passes it to all
-    locations alike. Up to a common factor that gives the usual scores, and leaves one join and one sum per step.
-    """
-    departures = F.sum("trips").over(Window.partitionBy("year", "locationid"))
-    direct = flows.select("year", "locationid", "target", (F.col("trips") / departures).alias("share"))
-    locations = (
-        flows.select("year", "locationid", F.lit(0.0).alias("stranded"))
-        .union(flows.select("year", "target", F.lit(1.0)))
-        .groupBy("year", "locationid")
-        .agg(F.min("stranded").alias("stranded"))
-    )
-    hub = F.lit(None).cast("bigint")
-    to_hub = locations.select("year", "locationid", hub, "stranded")
-    from_hub = locations.select("year", hub, "locationid", 1 / F.count("*").over(Window.partitionBy("year")))
-    return direct.union(to_hub).union(from_hub)
-
-
-def _settled_scores(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Pass scores along the links until they stop changing."""
-    node = ["year", "locationid"]
-    score, previous = F.col("score"), F.col("previous")
-    outgoing = broadcast_if_small(links.withColumnsRenamed({"year": "source_year", "locationid": "source"}))
-    leaves_node = (F.col("source_year") == F.col("year")) & F.col("source").eqNullSafe(F.col("locationid"))
-    target = [F.col("year"), F.col("target").alias("locationid")]
-    next_score = (1 - damping + damping * F.sum(score * F.col("share"))).alias("score")
-    slowest_decay = damping**_STEPS_PER_WRITE
-
-    scores, change = links.select(*node).distinct().withColumn("score", F.lit(1.0)), math.inf
-    while change > tolerance:
-        start, earlier_change = scores.withColumnRenamed("score", "previous"), change
-        for _ in range(_STEPS_PER_WRITE):
-            scores = scores.join(outgoing, leaves_node).groupBy(*target).agg(next_score)
-        both = materialize(join_null_safe(scores, start, node), "scores")
-        change = both.agg(F.max(F.abs(previous / score - 1))).first()[0] or 0.0
-
-        # Locations that no trip leaves soak up score at the slowest possible rate. Once only that is left, the rest
-        # of its geometric series is added at once. Below a decay of one third this converges whatever the graph.
-        is_slow = 0.8 * slowest_decay < change / earlier_change and slowest_decay < 1 / 3
-        remainder = slowest_decay / (1 - slowest_decay) if is_slow else 0.0
-        scores = both.select(*node, (score + (score - previous) * remainder).alias("score"))
-    return scores
-
-
-def _smallest_member(group: str) -> Column:
-    return F.min("locationid").over(Window.partitionBy(group)).alias("community")
-
-
-def _best_moves(members: DataFrame, links: DataFrame, total_weight: int) -> tuple[DataFrame, Row]:
-    """Each location's ``best`` other group with the ``gain`` of moving there, and a summary of the grouping."""
-    members = members.withColumn("volume", F.sum("trips").over(Window.partitionBy("community")))
-    neighbours = members.drop("trips").toDF("neighbour", "candidate", "candidate_volume")
-    ties = (
-        links.join(neighbours, "neighbour")
-        .groupBy("locationid", "candidate", "candidate_volume")
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-    def surplus(weight: Column, volume: Column) -> Column:
-        """Trips exchanged with a group beyond those expected by chance, as a share of all link weight."""
-        return (weight - F.col("trips") * (volume / total_weight)) / total_weight
-
-    is_own = F.col("candidate") == F.col("community")
-    own_weight = sum_or_zero(F.when(is_own, F.col("weight")))
-    attraction = surplus(F.col("weight"), F.col("candidate_volume")).alias("attraction")
-    best = F.max(F.when(~is_own, F.struct(attraction, "candidate")))
-    moves = (
-        ties.join(members, "locationid")
-        .groupBy(*members.columns)
-        .agg(
-            best["candidate"].alias("best"),
-            (2 * (best["attraction"] - surplus(own_weight, F.col("volume") - F.col("trips")))).alias("gain"),
-            surplus(own_weight, F.col("volume")).alias("modularity"),
-        )
-    )
-    moves = materialize(moves, "moves")
-    summary = moves.agg(
-        F.sum("modularity").alias("modularity"),
-        F.max("gain").alias("top_gain"),
-        F.max_by("locationid", F.struct("gain", "locationid")).alias("top_location"),
-    )
-    return moves, summary.first()

@@ -17,7 +17,7 @@ _MONTHLY_FOLDERS = ("taxi_type", "pickup_month")
 def cleaning_datasets(metrics: DataFrame, config: AuditConfig) -> dict[str, DataFrame]:
     """The two outputs of cleaning, by dataset name."""
     return {
-        "audit_log": cleaning.ghost_trips(metrics, config.limits),
+        "audit_log": gathered(cleaning.ghost_trips(metrics, config.limits)),
         "clean_trips": cleaning.clean_trips(metrics, config.limits),
     }
 
@@ -41,7 +41,7 @@ def ghost_audit_log(
 ) -> DataFrame:
     """Publish ``audit_log``: the trips that are too fast, short but expensive, or paid for without distance."""
     ghosts = cleaning.ghost_trips(open_views(spark, data_dir, config).metrics(), config.limits)
-    return Datasets(spark, out_dir).publish("audit_log", ghosts)
+    return Datasets(spark, out_dir).publish("audit_log", gathered(ghosts))
 
 
 def write_partitioned_trips(
@@ -68,7 +68,7 @@ def unlogged_trip_quarantine(
     """Publish ``quarantine``: the rows that reach neither the audit log nor the clean trips, with the reason."""
     trips = open_inputs(spark, data_dir).trips("source_file")
     unlogged = cleaning.unlogged_trips(trips, config.first_year, config.limits)
-    return Datasets(spark, out_dir).publish("quarantine", unlogged)
+    return Datasets(spark, out_dir).publish("quarantine", gathered(unlogged))
 
 
 def ghost_rules_by_vendor(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

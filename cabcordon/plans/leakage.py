@@ -6,14 +6,17 @@ from cabcordon.config import DEFAULTS, AuditConfig
 from cabcordon.operators import diagnosis, leakage, sketches, zones
 from cabcordon.plans.views import open_views
 from cabcordon.schemas import OTHER_CHARGES
-from cabcordon.sources.datasets import Datasets
+from cabcordon.sources.datasets import Datasets, gathered
 
 
 def publish_leakage(datasets: Datasets, clean: DataFrame, zone: DataFrame, config: AuditConfig) -> dict[str, DataFrame]:
     """Publish the leaking trips, the compliance figures and the leaks' two summaries; return them by name."""
     entries = zones.entering_zone(clean, zone, config.audit_from_year)
     published = datasets.publish_all(
-        {"leakage_trips": leakage.leakage_trips(entries), "compliance_stats": leakage.compliance_stats(entries)}
+        {
+            "leakage_trips": gathered(leakage.leakage_trips(entries)),
+            "compliance_stats": leakage.compliance_stats(entries),
+        }
     )
     leaks = published["leakage_trips"]
     return published | datasets.publish_all(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcordon.config import DEFAULTS, AuditConfig
-from cabcordon.operators import graphs, kpis, routes, sketches
+from cabcordon.operators import communities, flow_rank, kpis, rings, routes, sketches
 from cabcordon.plans.views import open_views
 
 
@@ -31,15 +31,15 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str, config: AuditConf
 def border_rings(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Infer from short trips how many steps each location lies from the zone, to refine the border without a map."""
     views = open_views(spark, data_dir, config)
-    return graphs.border_rings(views.clean(), views.lookup, views.zone)
+    return rings.border_rings(views.clean(), views.lookup, views.zone)
 
 
 def location_flow_rank(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Rank locations by where the flow of cabs gathers, before and after pricing."""
-    return graphs.flow_rank(open_views(spark, data_dir, config).clean(), config.years)
+    return flow_rank.flow_rank(open_views(spark, data_dir, config).clean(), config.years)
 
 
 def travel_communities(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Group locations into travel markets, to see whether the zone's boundary cuts through one."""
     views = open_views(spark, data_dir, config)
-    return graphs.travel_communities(views.clean(), views.lookup)
+    return communities.travel_communities(views.clean(), views.lookup)

@@ -22,7 +22,7 @@ class IncompleteDatasetError(FileNotFoundError):
 def write_dataset(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int) -> None:
     """Write Parquet in place of all earlier output at the path, in one folder per value of ``partition_by``.
 
-    Rows are written by the tasks that hold them; see ``gathered`` for rows that are not yet grouped by folder.
+    Rows are written by the tasks that hold them; see ``gathered`` for rows that are thinly spread.
     """
     (
         frame.write.mode("overwrite")
@@ -33,8 +33,8 @@ def write_dataset(frame: DataFrame, path: str, partition_by: Sequence[str] = (),
     )
 
 
-def gathered(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows so that each output folder gets few files of a good size.
+def gathered(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Shuffle rows so that each output folder gets few files of a good size, rather than a sliver from every task.
 
     Unlike ``repartition``, rebalancing splits a dominant folder over many tasks.
     """
