@@ -34,7 +34,7 @@ _PRIOR_TRIPS = 2
 def anomaly_scores(clean: DataFrame, suspicious_share: float = 0.005) -> DataFrame:
     """Add each trip's surprise in bits as ``score``, and the reading that contributes most to it as ``oddest``.
 
-    At most ``suspicious_share`` of the trips, those with the highest scores, are marked ``suspicious``.
+    About ``suspicious_share`` of the trips, those with the highest scores, are marked ``suspicious``.
     """
     bands = {f"{name}_band": _band(value) for name, value in _readings().items()}
     banded = clean.withColumns(bands)

@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.cabcordon.maxBroadcastBytes"
+_DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
 
-def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Ask for a broadcast if the frame's files, or other statistics, show that it is small.
 
     A broadcast leaves the trips where they are, so a dominant location costs nothing. A larger frame, or one of
     unknown size, gets an ordinary shuffle join, whose skewed partitions adaptive execution splits.
     """
+    max_bytes = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return F.broadcast(frame) if int(str(size)) <= max_bytes else frame
 

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcordon.functions.clock import month_of, period_of, slot_of, year_of
@@ -16,9 +16,21 @@ _COUNTERS_PER_HEAVY_ROUTE = 12
 
 def speed_quantiles(features: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Slow, typical and fast speeds per weekday and hour, each off by at most ``1 / accuracy`` in rank."""
-    estimates = F.percentile_approx("speed_mph", list(_SPEED_QUANTILES.values()), accuracy)
-    named = (estimates[index].alias(name) for index, name in enumerate(_SPEED_QUANTILES))
-    return features.dropna(subset="speed_mph").groupBy("weekday", "hour").agg(F.count("*").alias("trips"), *named)
+
+    def cell(weekday: int) -> Column:
+        speed = F.when(F.col("weekday") == weekday, F.col("speed_mph"))
+        estimates = F.percentile_approx(speed, list(_SPEED_QUANTILES.values()), accuracy)
+        return F.struct(F.count(speed).alias("trips"), estimates.alias("estimates"))
+
+    named = (F.col("cell.estimates")[index].alias(name) for index, name in enumerate(_SPEED_QUANTILES))
+    # Beyond 128 groups of sketches Spark sorts its input, so these are 24 groups of seven rather than 168 of one.
+    return (
+        features.groupBy("hour")
+        .agg(F.array(*map(cell, range(7))).alias("week"))
+        .select("hour", F.posexplode("week").alias("weekday", "cell"))
+        .where(F.col("cell.trips") > 0)
+        .select(F.col("weekday").cast("bigint"), "hour", "cell.trips", *named)
+    )
 
 
 def distinct_routes(clean: DataFrame, precision: int = 14) -> DataFrame:

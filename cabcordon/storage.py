@@ -39,6 +39,11 @@ class Storage:
         system, location = self._resolve(path)
         return system.exists(location) and system.getFileStatus(location).isFile()
 
+    def modified_at(self, path: str) -> int:
+        """When a file was last changed, in milliseconds since 1970."""
+        system, location = self._resolve(path)
+        return system.getFileStatus(location).getModificationTime()
+
     def children(self, folder: str) -> list[Entry]:
         """What lies directly in a folder, by name; nothing if the folder does not exist."""
         system, location = self._resolve(folder)

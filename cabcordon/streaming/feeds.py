@@ -9,12 +9,12 @@ from cabcordon.config import GREEN, YELLOW, Fleet
 from cabcordon.operators.unify import unified_trips
 from cabcordon.schemas import LISTING_PAGES, Field, conform, raw_schema, trip_fields
 from cabcordon.session import concurrently
-from cabcordon.sources.datasets import Datasets, write_dataset
+from cabcordon.sources.datasets import write_dataset
 from cabcordon.sources.inputs import Inputs
 from cabcordon.storage import Storage
 
 # A backlog is worked off in about this many batches, so that a stop costs only part of the work.
-BACKLOG_BATCHES = 3
+_BACKLOG_BATCHES = 3
 _MAX_FILES_PER_BATCH = 1000
 
 
@@ -28,7 +28,7 @@ class Feeds(Inputs):
     def __init__(self, fixed: Inputs, work_dir: str):
         super().__init__(fixed.spark, fixed.root)
         self._fixed = fixed
-        self._parts = Datasets(fixed.spark, work_dir)
+        self._work_dir = work_dir
         self._storage = Storage(fixed.spark)
 
     def trip_path(self, fleet: Fleet) -> str:
@@ -61,13 +61,17 @@ class Feeds(Inputs):
         if backlog:
             # Under a declared schema an absent column would silently read as nulls.
             conform(self.spark.read.parquet(path), fields, path)
-        files_per_batch = min(math.ceil(len(backlog) / BACKLOG_BATCHES) or 1, _MAX_FILES_PER_BATCH)
+        files_per_batch = min(math.ceil(len(backlog) / _BACKLOG_BATCHES) or 1, _MAX_FILES_PER_BATCH)
         return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def _cut_into_parts(self, name: str, path: str, fields: Sequence[Field]) -> str:
         """Consecutive rows stay together, so that each batch touches few months, as it does with real files."""
-        if not self._parts.is_complete(name):
+        parts = f"{self._work_dir}/{name}"
+        stamp = f"{parts}/_CUT_FROM_{self._storage.modified_at(path)}"
+        if not self._storage.glob(f"{parts}/_CUT_FROM_*"):
             rows = conform(self.spark.read.parquet(path), fields, path).toDF(*(field.raw_name for field in fields))
-            rows_per_part = math.ceil(rows.count() / BACKLOG_BATCHES)
-            write_dataset(rows, self._parts.path(name), maxRecordsPerFile=rows_per_part)
-        return self._parts.path(name)
+            write_dataset(rows, parts, maxRecordsPerFile=math.ceil(rows.count() / _BACKLOG_BATCHES))
+            self._storage.touch(stamp)
+        if not self._storage.exists(stamp):
+            raise ValueError(f"{path} has changed since it was streamed; deliver new rows as new files in a folder")
+        return parts

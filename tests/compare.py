@@ -2,11 +2,19 @@
 
 import math
 from datetime import date
+from importlib.resources import files
 from pathlib import Path
 
 import duckdb
 
-from cabcordon.plans.definitions import with_views
+from cabcordon.plans.definitions import definition, with_views
+
+DEFINITIONS = {
+    Path(file.name).stem: definition(Path(file.name).stem, package)
+    for package in ("cabcordon.plans", "cabcordon.streaming")
+    for file in (files(package) / "sql").iterdir()
+    if file.name != "views.sql"
+}
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -15,8 +23,8 @@ def run_sql(data_dir, statement):
     """The column names and types, spelled as Spark does, and the rows of a statement over a folder of tables."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            files = f"{table}/*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
+            pattern = f"{table}/*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{pattern}')")
         result = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
