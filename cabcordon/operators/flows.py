@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS, PolicyYears
 from cabcordon.functions.arithmetic import percent_change, sum_or_zero
 from cabcordon.functions.clock import date_of, in_years, year_of
-from cabcordon.operators.zones import ending_in, flag_ends
+from cabcordon.operators.joins import broadcast_if_small
+from cabcordon.operators.zones import ending_in, ending_outside, flag_ends
+from cabcordon.workspace import materialize
+
+# Standard errors on either side of a 95% interval.
+_Z_95 = 1.96
 
 
 def quarter_comparison(
@@ -45,17 +50,49 @@ def like_for_like_flows(
     """
     starts, ends = F.col("pickup_inside"), F.col("dropoff_inside")
     flow = F.when(starts & ends, "inside").when(ends, "entering").when(starts, "leaving").otherwise("outside")
-    counts = (
-        flag_ends(clean.where(in_years("pickup_time", *years)), zone)
-        .groupBy(
-            "taxi_type",
-            flow.alias("flow"),
-            year_of("pickup_time").alias("year"),
-            F.month(date_of("pickup_time")).alias("month_number"),
-        )
+    counts = _covered_counts(flag_ends(clean, zone), flow.alias("flow"), covered_months, years)
+    return _year_on_year(counts, ["taxi_type", "flow"], years)
+
+
+def border_spillover(
+    clean: DataFrame, zone: DataFrame, border: DataFrame, covered_months: DataFrame, years: PolicyYears = DEFAULTS.years
+) -> DataFrame:
+    """Each border location's dropoffs beyond what the growth of all other places outside the zone would give it.
+
+    Only ``covered_months`` count. The excess is in percent of the expected trips, with a 95% interval that treats
+    trips as independent, and that is null if any of the counts behind it is 0.
+    """
+    outside = ending_outside(clean.dropna(subset="dropoff_loc"), zone)
+    located = outside.join(broadcast_if_small(border.distinct()), F.col("dropoff_loc") == F.col("locationid"), "left")
+    counts = _covered_counts(located, F.col("locationid"), covered_months, years)
+    counts = materialize(_year_on_year(counts, ["locationid"], years), "dropoffs")
+
+    before, after = (F.col(f"trips_{year}") for year in years)
+    elsewhere = counts.where(F.isnull("locationid")).select(before, after).first() or (0, 0)
+    before_elsewhere, after_elsewhere = map(F.lit, elsewhere)
+    expected = before * F.try_divide(after_elsewhere, before_elsewhere)
+    log_variance = sum(F.try_divide(F.lit(1), count) for count in (before, after, before_elsewhere, after_elsewhere))
+    margin = F.exp(_Z_95 * F.sqrt(log_variance))
+    return counts.dropna(subset="locationid").select(
+        F.col("locationid").alias("dropoff_loc"),
+        before,
+        after,
+        expected.alias("expected_trips"),
+        percent_change(expected, after).alias("excess_pct"),
+        percent_change(expected, after / margin).alias("excess_pct_low"),
+        percent_change(expected, after * margin).alias("excess_pct_high"),
+    )
+
+
+def _covered_counts(trips: DataFrame, key: Column, covered_months: DataFrame, years: PolicyYears) -> DataFrame:
+    """The trips per fleet, key, year and month, in the covered months of the two years."""
+    year, month = year_of("pickup_time").alias("year"), F.month(date_of("pickup_time")).alias("month_number")
+    return (
+        trips.where(in_years("pickup_time", *years))
+        .groupBy("taxi_type", key, year, month)
         .agg(F.count("*").alias("trips"))
+        .join(covered_months, ["taxi_type", "month_number"])
     )
-    return _year_on_year(counts.join(covered_months, ["taxi_type", "month_number"]), ["taxi_type", "flow"], years)
 
 
 def _year_on_year(counts: DataFrame, keys: Sequence[str], years: PolicyYears) -> DataFrame:

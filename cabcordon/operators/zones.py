@@ -41,6 +41,11 @@ def ending_in(trips: DataFrame, locations: DataFrame) -> DataFrame:
     return _match(trips, "dropoff_loc", locations, "left_semi")
 
 
+def ending_outside(trips: DataFrame, locations: DataFrame) -> DataFrame:
+    """The trips dropped off at none of the locations."""
+    return _match(trips, "dropoff_loc", locations, "left_anti")
+
+
 def entering_zone(trips: DataFrame, zone: DataFrame, min_year: int | None = None) -> DataFrame:
     """The trips that start outside the zone and end inside it, optionally only from a pickup year on."""
     if min_year is not None:

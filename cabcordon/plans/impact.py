@@ -26,6 +26,13 @@ def border_effect(
     return Datasets(spark, out_dir).publish("border_effect", effect)
 
 
+def border_spillover(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Tell whether border locations really gained dropoffs, net of missing months and of growth elsewhere."""
+    views = open_views(spark, data_dir, config)
+    covered = manifest.months_in_both_years(views.inputs.landed_files(), config.years)
+    return flows.border_spillover(views.clean(), views.zone, views.border, covered, config.years)
+
+
 def like_for_like_flows(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Compare trips into, out of, inside and outside the zone over the months that both years have files for."""
     views = open_views(spark, data_dir, config)
