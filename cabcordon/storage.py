@@ -1,7 +1,7 @@
 """File and folder operations through Hadoop, so that paths mean the same here as in ``spark.read``."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -59,6 +59,18 @@ class Storage:
         system, location = self._resolve(path)
         system.createNewFile(location)
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create or replace a small file."""
+        system, location = self._resolve(path)
+        with closing(system.create(location, True)) as stream:
+            stream.write(content)
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
+        system, location = self._resolve(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes())
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not yet taken."""
         system, location = self._resolve(source)
