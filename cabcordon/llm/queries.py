@@ -3,16 +3,32 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcordon.llm import exact_dedup, sentence_pieces, sharding, token_files
+from cabcordon.llm import (
+    exact_dedup,
+    mixing,
+    neighbours,
+    page_diff,
+    quality,
+    sentence_pieces,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from cabcordon.llm.workers import whole_text
-from cabcordon.workspace import output_folder
+from cabcordon.operators.joins import broadcast_if_small, join_null_safe
+from cabcordon.workspace import materialize, output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
+SOURCE_WEIGHTS = (5, 2, 1)
+# The rows whose id is a multiple of this are the queries of the neighbour search.
+QUERY_STRIDE = 100
+FOLDS = 5
 SHARDS = 40
 # The bytes that a record takes in a shard besides its text.
 RECORD_HEADER = 16
@@ -30,6 +46,23 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
 
 
+def source_weights(documents: DataFrame) -> dict[str | None, float]:
+    """``SOURCE_WEIGHTS``, given in turn to the sources that the documents have."""
+    names = documents.select(F.col("source").cast("string")).distinct().take(mixing.MAX_PATTERNS + 1)
+    return mixing.cycled_weights((name for (name,) in names), SOURCE_WEIGHTS)
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fold whose labels are never learned from. A null id is in no fold."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def huffman_token_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +92,45 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes from each document, beside its source's size and target."""
+    documents = read_table(spark, data_dir, "documents")
+    sized = documents.select("doc_id", "source", mixing.word_count().alias("size"), mixing.id_and_text().alias("identity"))
+    sized = materialize(sized, "sizes")
+    mix = mixing.mix_sources(sized, source_weights(sized), size=F.col("size"), identity=F.col("identity"))
+    copies = F.size("drawn_for")
+    return join_null_safe(mix.documents, broadcast_if_small(mix.quotas), ["source"]).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), "source", copies.alias("copies")
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for each row whose id is a multiple of ``QUERY_STRIDE``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, with the page that it was compared with and the lines that this removed."""
+    extracts = page_diff.extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracts.select("page_id", "url", "text", n_chars, "partner_url", "shared_lines")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id among its near duplicates."""
+    groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return groups.select("doc_id", digits, "component_id", "group_size", "kept")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from heuristics alone, and whether it is good enough to keep."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = quality.score_quality(documents, quality.train_quality_model(documents), "score")
+    return scored.select("doc_id", "score", (F.col("score") >= quality.THRESHOLD).alias("keep"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shuffle the documents into shards of equal counts, and give each one's place and checksum as read back."""
     folder = f"{output_folder(spark, out_dir)}/shards"
@@ -73,3 +145,10 @@ def shuffled_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir), "score")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)

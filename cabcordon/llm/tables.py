@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabcordon.llm.workers import whole_text
 from cabcordon.operators.joins import broadcast_if_small
 from cabcordon.workspace import materialize, scratch_path
 
@@ -70,18 +71,23 @@ def lookup(per_key: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(per_key, "lookup"))
 
 
-def bounded_sample(frame: DataFrame, keys: Sequence[str], max_rows: int, max_chars: int, seed: int) -> list[Row]:
-    """A seeded sample of rows with distinct ``keys``, for fitting a model in the main program.
+def in_seeded_order(frame: DataFrame, keys: Sequence[str], share: float, seed: int) -> DataFrame:
+    """A little more than ``share`` of the rows with distinct ``keys``, sorted by a seeded ``draw``."""
+    drawn = frame.withColumn("draw", F.xxhash64(F.lit(seed), *keys))
+    chosen = drawn.where(F.pmod("draw", F.lit(_DRAWS)) < 1.1 * share * _DRAWS)
+    return chosen.dropDuplicates(["draw"]).orderBy("draw")
+
 
-    It holds at most ``max_rows`` rows, and at most ``max_chars`` characters in their ``text``. A text that does not fit
-    is passed over, never cut.
+def sample_texts(documents: DataFrame, max_rows: int, max_chars: int, seed: int) -> list[str]:
+    """A seeded sample of distinct texts for fitting a model in the main program, within both bounds.
+
+    A text that does not fit is passed over, never cut.
     """
-    share = min(1.0, 1.1 * max_rows / max(frame.count(), 1))
-    drawn = frame.withColumn("draw", F.xxhash64(F.lit(seed), *keys))
-    candidates = drawn.where(F.pmod("draw", F.lit(_DRAWS)) < share * _DRAWS).dropDuplicates(["draw"])
+    texts = documents.select(whole_text().alias("text"))
+    drawn = in_seeded_order(texts, ["text"], max_rows / max(texts.count(), 1), seed)
     sample = []
-    for row in candidates.orderBy("draw").toLocalIterator(prefetchPartitions=True):
+    for row in drawn.toLocalIterator(prefetchPartitions=True):
         if len(sample) < max_rows and len(row.text) <= max_chars:
-            sample.append(row)
+            sample.append(row.text)
             max_chars -= len(row.text)
     return sample

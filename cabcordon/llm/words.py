@@ -1,5 +1,6 @@
 """The words of a slice of texts, arranged so that work is done once per distinct word."""
 
+import string
 from collections.abc import Callable, Iterable
 from itertools import islice
 from typing import AnyStr, NamedTuple, Self
@@ -12,6 +13,9 @@ from cabcordon.llm import ragged
 
 # Space, and tab to carriage return: what separates words throughout this package.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„…–—·"
+# An odd number near 2 ** 64 divided by the golden ratio, which spreads a value over the high bits of a product.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A full cache takes about 100 MB.
 _CACHED_WORDS = 650_000
@@ -38,6 +42,26 @@ class Words(NamedTuple):
         """For each text, the sum over its words of a value given per distinct word."""
         return ragged.row_sums(values[self.numbers], self.offsets)
 
+    def spread(self, per_text: np.ndarray) -> np.ndarray:
+        """For each distinct word, the sum over its occurrences of a value given per text."""
+        return np.bincount(self.numbers, np.repeat(per_text, np.diff(self.offsets)), len(self.distinct))
+
+    def text_counts(self) -> np.ndarray:
+        """For each distinct word, the number of texts that hold it."""
+        pairs = np.sort(ragged.row_numbers(self.offsets) << 32 | self.numbers)
+        return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] & 0xFFFFFFFF, minlength=len(self.distinct))
+
+    def respelled(self, spell: Callable[[pa.Array], pa.Array]) -> Self:
+        """The same texts with each word spelled anew, which may make different words the same."""
+        coded = spell(self.distinct).dictionary_encode()
+        return type(self)(coded.dictionary, coded.indices.to_numpy()[self.numbers], self.offsets)
+
+    def only(self, wanted: np.ndarray) -> Self:
+        """The same texts with only some of the distinct words."""
+        stays = wanted[self.numbers]
+        numbers = (np.cumsum(wanted) - 1)[self.numbers[stays]]
+        return type(self)(self.distinct.filter(wanted), numbers, ragged.offsets_of(stays)[self.offsets])
+
 
 class WordCache(dict):
     """Maps words to their packed token ids, remembering a bounded number of them. It never changes a result."""
