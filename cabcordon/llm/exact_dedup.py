@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cabcordon.llm.tables import StoredTable, by_id, locator, lookup, stored, without_rows
+from cabcordon.llm.tables import RowSet, StoredTable, by_id, locator, lookup, stored
 from cabcordon.llm.words import WHITE_SPACE
 from cabcordon.session import session_settings
 from cabcordon.storage import Storage
@@ -53,7 +53,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
     table = stored(documents)
-    return without_rows(table.rows, _decide_once(table).where(~F.col("kept")))
+    return RowSet(_decide_once(table).where(~F.col("kept"))).drop(table.rows, locator(table.rows))
 
 
 class DedupStream:
@@ -143,22 +143,22 @@ class DedupStream:
             hits = _written(hits.select("locator", "original"), f"{staging}/hits")
 
             texts = _written(self._fetch(hits), f"{staging}/texts")
-            originals = texts.toDF("original", "original_text")
-            compared = hits.join(texts, "locator").join(originals.hint("merge"), "original")
+            copies = RowSet(hits)
+            originals = copies.drop(texts, F.col("locator")).select("digest", F.col("text").alias("original_text"))
+            compared = copies.keep(texts, F.col("locator")).join(originals.hint("merge"), "digest")
             collisions = compared.where(F.col("text") != F.col("original_text"))
             variants = collisions.select("locator", F.concat(F.lit("="), "text").alias("variant"))
             settled = arrivals.join(_written(variants, f"{staging}/variants"), "locator", "left")
             settled.fillna({"variant": ""}).write.mode("overwrite").parquet(self._path(f"settled/batch={number}"))
 
     def _fetch(self, hits: DataFrame) -> DataFrame:
-        """The text, without white space, at both locators of each hit. Only files that hold one are opened."""
+        """The squeezed text and its digest at both locators of each hit. Only files that hold one are opened."""
         wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
         rows = hits.sparkSession.read.schema(self._schema).parquet(self._table)
         located = rows.select(locator(rows).alias("locator"), "text").where(F.col("locator.file").isin(files))
-        marks = lookup(wanted.select(F.xxhash64("locator").alias("mark")).distinct())
-        found = located.join(marks, F.xxhash64("locator") == F.col("mark"), "left_semi")
-        return found.withColumn("text", squeezed(F.col("text")))
+        found = RowSet(wanted).keep(located, F.col("locator")).withColumn("text", squeezed(F.col("text")))
+        return found.withColumn("digest", self._digest(F.col("text")))
 
     def _settled(self) -> DataFrame:
         arrivals = self._arrivals(self._spark.read.schema(self._schema).parquet(self._table))

@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from cabcordon.llm.components import component_roots, local_roots
 from cabcordon.llm.gray_index import GrayIndex
-from cabcordon.llm.tables import by_id, locator, lookup, stored, without_rows
+from cabcordon.llm.tables import RowSet, by_id, locator, lookup, stored
 from cabcordon.llm.words import to_strings
 from cabcordon.llm.workers import Batches, batch_function, map_batches
 from cabcordon.operators.joins import broadcast_if_small
@@ -64,7 +64,7 @@ def simhash_groups(
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The rows that ``simhash_groups`` keeps, with all their columns."""
     rows = stored(documents).rows
-    return without_rows(rows, simhash_groups(rows, shingle_words, max_distance).where(~F.col("kept")))
+    return RowSet(simhash_groups(rows, shingle_words, max_distance).where(~F.col("kept"))).drop(rows, locator(rows))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -44,23 +44,37 @@ def by_id(*before: Column) -> Column:
     return F.struct(*before, F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "locator")
 
 
-def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """A Parquet scan less the rows named in the ``locator`` column of ``unwanted``.
+class RowSet:
+    """The rows named in a frame's ``locator`` column, as a filter for wide rows.
 
     The locators are packed into bit masks of 64 rows, so that far more of them fit in a broadcast and the texts can
-    stay where they are. Beyond the broadcast limit, the rows are shuffled once.
+    stay where they are. Beyond the broadcast limit, the filtered rows are shuffled once.
     """
 
-    def span(place: Column) -> Column:
+    def __init__(self, named: DataFrame):
+        place = F.col("locator")
+        spans = named.groupBy(self._span(place).alias("span"))
+        self._masks = lookup(spans.agg(F.bit_or(self._bit(place)).alias("mask")))
+
+    def keep(self, rows: DataFrame, place: Column) -> DataFrame:
+        """The rows whose locator, given by ``place``, is in the set."""
+        return rows.join(self._masks, self._holds(place), "left_semi")
+
+    def drop(self, rows: DataFrame, place: Column) -> DataFrame:
+        """The other rows."""
+        return rows.join(self._masks, self._holds(place), "left_anti")
+
+    def _holds(self, place: Column) -> Column:
+        return (self._span(place) == self._masks["span"]) & (self._bit(place).bitwiseAND(self._masks["mask"]) != 0)
+
+    @staticmethod
+    def _span(place: Column) -> Column:
         return F.unhex(F.md5(F.concat_ws(":", place["file"], F.shiftright(place["row"], 6))))
 
-    def bit(place: Column) -> Column:
+    @staticmethod
+    def _bit(place: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("long"), (place["row"] % 64).cast("int"))
 
-    named, own = F.col("locator"), locator(rows)
-    masks = lookup(unwanted.groupBy(span(named).alias("span")).agg(F.bit_or(bit(named)).alias("mask")))
-    return rows.join(masks, (span(own) == masks["span"]) & (bit(own).bitwiseAND(masks["mask"]) != 0), "left_anti")
-
 
 def lookup(per_key: DataFrame) -> DataFrame:
     """Prepare a table with one row per key for a join with rows among which one key may dominate.
