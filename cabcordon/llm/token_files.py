@@ -16,6 +16,7 @@ from copy import copy
 from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,9 @@ from cabcordon.workspace import scratch_path
 
 _CODED = "n_tokens long, bits binary, checkpoints array<long>"
 
-# A plain word is a run of Latin-1 letters and any closing punctuation. No normaliser combines these characters.
+# A plain word is a run of Latin-1 letters and any ASCII punctuation after it. No normaliser combines these.
 _LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
-_PUNCTUATION = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_PUNCTUATION}]*)")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(punctuation)}]*)")
 
 
 class TextEncoder:
@@ -56,7 +56,8 @@ class TextEncoder:
         self.id_type = "H" if self.id_count <= 1 << 16 else "I"
         self._end = self._pack([end_id])
 
-        probe = f"{_LETTERS}{_PUNCTUATION}  It's\ttwo\nWords, 42. "
+        added = " ".join(f"a{token.content}" for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = f"{_LETTERS}{punctuation}  It's\ttwo\nWords, 42. {added}"
         if by_word and copy(self)._word_by_word(probe) != self._whole(probe):
             raise ValueError(f"{tokenizer_file} does not encode a text word by word")
 
