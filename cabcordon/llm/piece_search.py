@@ -1,14 +1,13 @@
 """Cutting a string into vocabulary pieces in one pass: a Viterbi search driven by an Aho-Corasick automaton."""
 
 import math
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Mapping
-from functools import lru_cache
 from itertools import pairwise
 
 # How far below the least likely piece SentencePiece scores a character that the vocabulary lacks.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 20
 
 
 class PieceSearch:
@@ -23,7 +22,6 @@ class PieceSearch:
         self._scores = scores
         self._merges = merges
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
 
         # A state stands for a prefix of some piece; state 0 is the empty one.
         self._children: list[dict[str, int]] = [{}]
@@ -34,37 +32,54 @@ class PieceSearch:
         self._output_links = [0] * len(self._pieces)
         self._link()
 
+        # For each state's piece, whether it may follow the pieces that it has been tried after.
+        self._may_follow: defaultdict[int, dict[str, bool]] = defaultdict(dict)
+        self._pairs_tried = 0
+        # The last text, and at each position of it the state, the best score and the last piece of the best path.
+        self._text = ""
+        self._trellis = [(0, 0.0, "")]
+
     def segment(self, text: str) -> list[str]:
-        """The best pieces for a text. A character that no piece covers is returned on its own."""
-        children, pieces, scores = self._children, self._pieces, self._scores
-        failure_links, output_links = self._failure_links, self._output_links
-        best_scores, last_pieces = [0.0], [""]
-        state = 0
-        for character in text:
+        """The best pieces for a text. A character that no piece covers is returned on its own.
+
+        The pass resumes where the text parts from the one before, so texts in sorted order take far less work.
+        """
+        children, pieces, scores, merges = self._children, self._pieces, self._scores, self._merges
+        failure_links, output_links, may_follow = self._failure_links, self._output_links, self._may_follow
+        shared, trellis = 0, self._trellis
+        for character, earlier in zip(text, self._text, strict=False):
+            if character != earlier:
+                break
+            shared += 1
+        del trellis[shared + 1 :]
+        self._text, state = text, trellis[-1][0]
+
+        for character in text[shared:]:
             while state and character not in children[state]:
                 state = failure_links[state]
             state = children[state].get(character, 0)
 
             last = character
-            best = -math.inf if character in scores else best_scores[-1] + self._unknown_score
+            best = -math.inf if merges or character in scores else trellis[-1][1] + self._unknown_score
             match = state if pieces[state] else output_links[state]
             while match:
                 piece = pieces[match]
-                score = best_scores[-len(piece)] + scores[piece]
-                if not self._merges:
-                    if score > best:
-                        best, last = score, piece
-                elif self._may_follow(last_pieces[-len(piece)], piece):
-                    best, last = score, piece
-                    break
+                _, score, previous = trellis[-len(piece)]
+                if merges:
+                    if (is_allowed := may_follow[match].get(previous)) is None:
+                        is_allowed = self._try_pair(previous, match)
+                    if is_allowed:
+                        best, last = score + scores[piece], piece
+                        break
+                elif score + scores[piece] > best:
+                    best, last = score + scores[piece], piece
                 match = output_links[match]
-            best_scores.append(best)
-            last_pieces.append(last)
+            trellis.append((state, best, last))
 
         path, end = [], len(text)
         while end:
-            path.append(last_pieces[end])
-            end -= len(last_pieces[end])
+            path.append(piece := trellis[end][2])
+            end -= len(piece)
         return path[::-1]
 
     def _insert(self, piece: str) -> None:
@@ -90,13 +105,19 @@ class PieceSearch:
                 self._output_links[state] = suffix if self._pieces[suffix] else self._output_links[suffix]
                 waiting.append(state)
 
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging by priority, leftmost first, turns the characters of both pieces into just these pieces."""
+    def _try_pair(self, left: str, state: int) -> bool:
+        """Whether merging by priority, leftmost first, turns the characters of two pieces into just these pieces."""
+        right, scores = self._pieces[state], self._scores
         symbols = list(left + right)
         while len(symbols) > 1:
-            priorities = [self._scores.get(first + second, -math.inf) for first, second in pairwise(symbols)]
+            priorities = [scores.get(first + second, -math.inf) for first, second in pairwise(symbols)]
             if (highest := max(priorities)) == -math.inf:
                 break
             place = priorities.index(highest)
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols == ([left, right] if left else [right])
+
+        self._pairs_tried += 1
+        if self._pairs_tried % _REMEMBERED_PAIRS == 0:
+            self._may_follow.clear()
+        self._may_follow[state][left] = survive = symbols == ([left, right] if left else [right])
+        return survive

@@ -7,7 +7,7 @@ equal the library's own for unigram and BPE models.
 import re
 from array import array
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from string import punctuation
 
@@ -25,7 +25,6 @@ from cabcordon.llm.workers import batch_function, whole_text
 
 # What a space becomes in a piece.
 _SPACE_MARK = "▁"
-_WORD = re.compile(f"{_SPACE_MARK}*[^{_SPACE_MARK}]+|{_SPACE_MARK}+")
 _Kind = ModelProto.SentencePiece
 
 
@@ -63,9 +62,9 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        split = _WORD.findall if self._pieces_stay_in_words else lambda text: [text]
-        packed = [self._words.joined(split(self._normaliser.normalize(text))) for text in to_strings(texts)]
-        return ragged.to_lists(*ragged.from_binary(pa.array(packed, pa.binary()), "i"))
+        words = [self._word_pattern.findall(self._normaliser.normalize(text)) for text in to_strings(texts)]
+        self._words.learn_sorted(chain.from_iterable(words))
+        return ragged.to_lists(*ragged.from_binary(pa.array(map(self._words.joined, words), pa.binary()), "i"))
 
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""
@@ -108,8 +107,12 @@ class PieceModel:
         return {_byte(each.piece): number for number, each in enumerate(self._model.pieces) if each.type == _Kind.BYTE}
 
     @cached_property
-    def _pieces_stay_in_words(self) -> bool:
-        return not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in self._piece_ids)
+    def _word_pattern(self) -> re.Pattern:
+        """Cuts a text where no piece can span the cut: before spaces and around line ends, in most models."""
+        if any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in self._piece_ids):
+            return re.compile(".+", re.DOTALL)
+        line_end = "\n" if self._byte_ids and not any("\n" in piece for piece in self._piece_ids) else ""
+        return re.compile(f"{_SPACE_MARK}*+[^{_SPACE_MARK}{line_end}]+|{_SPACE_MARK}+|\n")
 
     @cached_property
     def _detached_marks(self) -> set[str]:

@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Callable, Iterable
-from itertools import islice
+from itertools import filterfalse, islice
 from typing import AnyStr, NamedTuple, Self
 
 import numpy as np
@@ -81,6 +81,12 @@ class WordCache(dict):
             self[word] = ids
         return ids
 
+    def learn_sorted(self, words: Iterable[AnyStr]) -> None:
+        """Encode the new ones among the words in sorted order, for an encoder that profits from shared prefixes."""
+        for word in sorted(set(filterfalse(self.__contains__, words))):
+            if len(word) <= _LONGEST_CACHED_WORD:
+                self.__missing__(word)
+
     def joined(self, words: Iterable[AnyStr]) -> bytes:
         """The ids of the words, one after the other."""
         return b"".join(map(self.__getitem__, words))
