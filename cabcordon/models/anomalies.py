@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcordon.functions.arithmetic import log_band
-from cabcordon.operators.joins import broadcast_if_small
+from cabcordon.operators.joins import broadcast_if_small, join_null_safe
 from cabcordon.workspace import materialize
 
 # Each reading, and the readings that are expected to explain it.
@@ -23,10 +23,8 @@ _EXPLAINED_BY = {
     "tip": ("fare",),
     "other_charges": ("fare",),
 }
+# Bands widen with the reading, so the model stays small however extreme the readings are.
 _BAND_RESOLUTION = 3
-# Readings beyond about 20,000 share the outermost bands, which bounds the size of the model.
-_OUTERMOST_BAND = 30
-_MISSING_BAND = _OUTERMOST_BAND + 1
 # With fewer trips than this in like circumstances, a reading is mostly judged by how common it is overall.
 _PRIOR_TRIPS = 2
 
@@ -36,14 +34,14 @@ def anomaly_scores(clean: DataFrame, suspicious_share: float = 0.005) -> DataFra
 
     About ``suspicious_share`` of the trips, those with the highest scores, are marked ``suspicious``.
     """
-    bands = {f"{name}_band": _band(value) for name, value in _readings().items()}
+    bands = {f"{name}_band": log_band(value, _BAND_RESOLUTION) for name, value in _readings().items()}
     banded = clean.withColumns(bands)
     cells = materialize(banded.groupBy(*bands).count(), "cells")
     scores = materialize(_score_cells(cells).select(*cells.columns, "score", "oddest"), "cell-scores")
     # Scores lie in a narrow range, so rounding them up leaves the percentile a few thousand distinct values.
     coarse_score = F.ceil(F.col("score") * 100) / 100
     threshold = scores.agg(F.percentile(coarse_score, 1 - suspicious_share, F.col("count"))).first()[0]
-    return banded.join(broadcast_if_small(scores), list(bands)).select(
+    return join_null_safe(banded, broadcast_if_small(scores), list(bands)).select(
         *clean.columns, "score", "oddest", (F.col("score") > threshold).alias("suspicious")
     )
 
@@ -59,11 +57,6 @@ def _readings() -> dict[str, Column]:
     }
 
 
-def _band(value: Column) -> Column:
-    bounded = F.greatest(F.least(log_band(value, _BAND_RESOLUTION), F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND))
-    return F.when(value.isNull(), _MISSING_BAND).otherwise(bounded)
-
-
 def _score_cells(cells: DataFrame) -> DataFrame:
     all_trips = F.lit(cells.agg(F.sum("count")).first()[0] or 1)
 
@@ -75,7 +68,7 @@ def _score_cells(cells: DataFrame) -> DataFrame:
     def surprise(reading: str, causes: tuple[str, ...]) -> Column:
         prior = _PRIOR_TRIPS * trips_alike(reading) / all_trips
         bits = F.log2((trips_alike(*causes) + _PRIOR_TRIPS) / (trips_alike(*causes, reading) + prior))
-        return F.when(F.col(f"{reading}_band") != _MISSING_BAND, bits).otherwise(0.0)
+        return F.when(F.isnotnull(f"{reading}_band"), bits).otherwise(0.0)
 
     scored = cells.withColumns({reading: surprise(reading, causes) for reading, causes in _EXPLAINED_BY.items()})
     oddest = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in _EXPLAINED_BY))

@@ -17,11 +17,11 @@ from cabcordon.workspace import materialize
 
 # The hours of a working day, then those of a weekend day.
 _TIME_SLOTS = 48
-# Longer readings are meter faults, and count as this long.
-_LONGEST_MILES = 200
 _BANDS_PER_LOG_MILE = 16
 # A time slot or route needs about this many trips before its own figure outweighs the general one.
 _PRIOR_TRIPS = 20
+# Beyond this exponent, a double would be zero or infinite.
+_LARGEST_EXPONENT = 700.0
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class DurationModel:
     def fit(cls, trips: DataFrame) -> Self:
         """Learn from trips with a positive duration, in two scans whose results do not grow with the trips."""
         log_minutes = F.log("duration_minutes")
-        # At most 48 slots by 85 distance bands.
+        # 48 slots by some 37 bands for every tenfold of the distance.
         cells = (
             trips.groupBy(_time_slot().alias("slot"), F.floor(_log_miles() * _BANDS_PER_LOG_MILE).alias("band"))
             .agg(F.count("*"), F.avg(_log_miles()), F.avg(log_minutes))
@@ -52,8 +52,9 @@ class DurationModel:
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``. A route that is unknown, or has a null end, gets the general estimate."""
         log_minutes = _general_estimate(self.curve, self.slot_effects) + F.coalesce("route_effect", F.lit(0.0))
+        finite = F.greatest(F.least(log_minutes, F.lit(_LARGEST_EXPONENT)), F.lit(-_LARGEST_EXPONENT))
         routed = trips.join(broadcast_if_small(self.route_effects), ROUTE, "left")
-        return routed.select(*trips.columns, F.exp(log_minutes).alias("predicted_minutes"))
+        return routed.select(*trips.columns, F.exp(finite).alias("predicted_minutes"))
 
 
 def predict_priced_trips(clean: DataFrame, priced_from: int = DEFAULTS.years.after) -> DataFrame:
@@ -68,7 +69,7 @@ def _time_slot() -> Column:
 
 
 def _log_miles() -> Column:
-    return F.log1p(F.least(F.abs("trip_distance"), F.lit(_LONGEST_MILES)))
+    return F.log1p(F.abs(F.zeroifnull("trip_distance")))
 
 
 def _general_estimate(curve: np.ndarray, slot_effects: np.ndarray) -> Column:

@@ -6,7 +6,8 @@ Augmented Synthetic Control Method", 2021). The regression is solved in its dual
 locations, so locations are never paired and only month-by-month sums are collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -14,16 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS
-from cabcordon.functions.arithmetic import constant, percent_change
+from cabcordon.functions.arithmetic import constant, percent_change, sum_or_zero
 from cabcordon.functions.clock import month_of, period_of
 from cabcordon.functions.vectors import dot, literal, matrix_times
-from cabcordon.operators.joins import broadcast_if_small
-from cabcordon.session import small_table
+from cabcordon.session import concurrently, small_table
 from cabcordon.workspace import materialize
 
-_SCHEMA = (
-    "locationid bigint, role string, observed_trips bigint, synthetic_trips double, effect_trips double, "
-    "effect_pct double, gap_score double, p_value double"
+_FLEET_EFFECTS = (
+    "locationid bigint, observed_trips bigint, synthetic_trips double, monthly_gap double, variance double, "
+    "earlier_months bigint, priced_months bigint"
 )
 
 # The ridge penalties tried, in units of the donors' mean sum of squares per month.
@@ -40,41 +40,76 @@ class _Ridge(NamedTuple):
 
 
 def pricing_impact(
-    clean: DataFrame, zone: DataFrame, periods: Sequence[str], priced_from: int = DEFAULTS.years.after
+    clean: DataFrame, zone: DataFrame, periods: Mapping[str, Sequence[str]], priced_from: int = DEFAULTS.years.after
 ) -> DataFrame:
-    """Observed against synthetic pickups in the priced ones of ``periods``, per location with earlier pickups.
+    """Observed against synthetic pickups from ``priced_from`` on, for every zone location and every other with pickups.
+
+    Each fleet is modelled over its own ``periods``, and the fleets are then added up. ``priced_trips`` are all of a
+    location's pickups since pricing. ``observed_trips`` are those that could be compared: of fleets that served it
+    before, in months that they delivered. ``earlier_months`` and ``priced_months`` count those months over the fleets.
+    Where no fleet can be modelled, the estimates are null and ``reason`` says why.
 
     Donors get the same analysis as placebos (``role``), each with its own series left out of the blend.
     ``gap_score`` is the mean monthly gap in units of the location's earlier noise, and ``p_value`` the share of
-    placebos whose score is as far from 0. There are no rows unless the donors have pickups both before and after.
+    placebos whose score is as far from 0.
     """
+    spark = clean.sparkSession
+    located = clean.dropna(subset="pickup_loc").withColumnRenamed("pickup_loc", "locationid")
+    counts = located.groupBy("taxi_type", "locationid", month_of("pickup_time").alias("month")).count()
+    treated = zone.distinct().withColumn("is_donor", F.lit(False))
+    counts = counts.withColumn("period", period_of("month")).join(treated, "locationid", "full")
+    counts = materialize(counts.fillna({"is_donor": True}), "pickups")
+
+    def model(fleet: str) -> DataFrame:
+        return _fleet_effects(counts.where(F.col("taxi_type") == fleet), periods[fleet], priced_from)
+
+    fleets = reduce(DataFrame.unionByName, concurrently(spark, model, periods), small_table(spark, [], _FLEET_EFFECTS))
+    effects = fleets.groupBy("locationid").agg(*(F.sum(name).alias(name) for name in fleets.columns[1:]))
+    is_priced = F.col("period") >= str(priced_from)
+    locations = counts.groupBy("locationid", "is_donor").agg(
+        sum_or_zero(F.when(is_priced, F.col("count"))).alias("priced_trips"), F.count_if(~is_priced).alias("history")
+    )
+
+    observed, synthetic = F.col("observed_trips"), F.col("synthetic_trips")
+    reason = F.when(F.col("history") == 0, "no_earlier_pickups").otherwise("no_comparable_months")
+    return locations.join(effects, "locationid", "left").select(
+        "locationid",
+        F.when(F.col("is_donor"), "placebo").otherwise("zone").alias("role"),
+        "priced_trips",
+        F.zeroifnull(observed).alias("observed_trips"),
+        synthetic,
+        (observed - synthetic).alias("effect_trips"),
+        percent_change(synthetic, observed).alias("effect_pct"),
+        (F.col("monthly_gap") / F.sqrt("variance")).alias("gap_score"),
+        *(F.zeroifnull(name).alias(name) for name in ("earlier_months", "priced_months")),
+        F.when(synthetic.isNull(), reason).alias("reason"),
+    ).transform(_with_p_values)
+
+
+def _fleet_effects(counts: DataFrame, periods: Sequence[str], priced_from: int) -> DataFrame:
+    """One fleet's effects at the locations that it served before; none unless donors have pickups before and after."""
     is_earlier = np.array([period < str(priced_from) for period in periods], dtype=bool)
-    panel = materialize(_monthly_pickups(clean, zone, periods), "panel")
+    panel = materialize(_monthly_pickups(counts, periods), "panel")
     panel = panel.withColumn("size", _sum_over("pickups", is_earlier)).where(F.col("size") > 0)
 
     pool = _vector_sum(panel.where("is_donor"), F.col("pickups"), len(periods))
     if not (pool[is_earlier].any() and pool[~is_earlier].any()):
-        return small_table(clean.sparkSession, [], _SCHEMA)
+        return small_table(counts.sparkSession, [], _FLEET_EFFECTS)
 
     panel = _with_strays(panel, pool, is_earlier)
-    ridge = _best_ridge(panel.where("is_donor"), is_earlier)
-    return _with_p_values(_effects(panel, ridge, is_earlier))
+    return _effects(panel, _best_ridge(panel.where("is_donor"), is_earlier), is_earlier)
 
 
-def _monthly_pickups(clean: DataFrame, zone: DataFrame, periods: Sequence[str]) -> DataFrame:
+def _monthly_pickups(counts: DataFrame, periods: Sequence[str]) -> DataFrame:
     """Per location, whether it ``is_donor`` and its ``pickups`` in each of the periods."""
-    counts = clean.dropna(subset="pickup_loc").groupBy("pickup_loc", month_of("pickup_time").alias("month")).count()
     series = (
-        counts.withColumn("period", period_of("month"))
-        .where(F.col("period").isin(list(periods)))
-        .groupBy(F.col("pickup_loc").alias("locationid"))
+        counts.where(F.col("period").isin(list(periods)))
+        .groupBy("locationid", "is_donor")
         .agg(F.map_from_entries(F.collect_list(F.struct("period", "count"))).alias("by_period"))
     )
     calendar = constant(list(periods), "array<string>")
     pickups = F.transform(calendar, lambda period: F.coalesce(F.try_element_at("by_period", period), F.lit(0.0)))
-    treated = broadcast_if_small(zone.distinct().withColumn("is_donor", F.lit(False)))
-    located = series.join(treated, "locationid", "left").fillna({"is_donor": True})
-    return located.select("locationid", "is_donor", pickups.alias("pickups"))
+    return series.select("locationid", "is_donor", pickups.alias("pickups"))
 
 
 def _with_strays(panel: DataFrame, pool: np.ndarray, is_earlier: np.ndarray) -> DataFrame:
@@ -118,23 +153,24 @@ def _effects(panel: DataFrame, ridge: _Ridge, is_earlier: np.ndarray) -> DataFra
     synthetic = F.greatest(observed - gap * F.col("scale") / rest_of_pool, F.lit(0.0))
     return panel.where(rest_of_pool > 0).select(
         "locationid",
-        F.when(is_donor, "placebo").otherwise("zone").alias("role"),
         observed.cast("bigint").alias("observed_trips"),
         synthetic.alias("synthetic_trips"),
-        (observed - synthetic).alias("effect_trips"),
-        percent_change(synthetic, observed).alias("effect_pct"),
-        (gap / int((~is_earlier).sum()) / F.sqrt(F.greatest(variance, F.lit(1.0)))).alias("gap_score"),
+        (gap * F.col("scale") / int((~is_earlier).sum())).alias("monthly_gap"),
+        (F.greatest(variance, F.lit(1.0)) * F.col("scale") ** 2).alias("variance"),
+        F.lit(int(is_earlier.sum())).alias("earlier_months"),
+        F.lit(int((~is_earlier).sum())).alias("priced_months"),
     )
 
 
 def _with_p_values(effects: DataFrame) -> DataFrame:
-    is_placebo = F.col("role") == "placebo"
+    is_scored = F.isnotnull("gap_score")
+    is_placebo = is_scored & (F.col("role") == "placebo")
     itself = (~is_placebo).cast("int")
     # This window runs over one row per location.
     by_gap = Window.orderBy(F.abs("gap_score").desc())
     as_extreme = F.count_if(is_placebo).over(by_gap)
     placebos = F.count_if(is_placebo).over(by_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return effects.withColumn("p_value", (as_extreme + itself) / (placebos + itself))
+    return effects.withColumn("p_value", F.when(is_scored, (as_extreme + itself) / (placebos + itself)))
 
 
 def _sum_over(vector: Column | str, chosen: np.ndarray) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS, FLEETS, PolicyYears
 from cabcordon.functions.arithmetic import constant
+from cabcordon.functions.clock import month_of, period_of
 from cabcordon.functions.filenames import file_period, last_segment
 from cabcordon.functions.markup import decode_entities, raw_hrefs, unquote
 from cabcordon.operators.joins import broadcast_if_small
@@ -98,13 +99,15 @@ def months_in_both_years(landed: DataFrame, years: PolicyYears = DEFAULTS.years)
     return present.where(F.col("count") == len(years)).drop("count")
 
 
-def fully_delivered_periods(trips: DataFrame, periods: Sequence[str]) -> list[str]:
-    """Those of the periods for which no fleet's ``source_file`` is absent. This runs a Spark job."""
-    files = trips.select("taxi_type", "source_file").distinct()
-    deliveries = files.select("taxi_type", file_period("source_file").alias("period"))
-    delivered = set(map(tuple, deliveries.where(F.col("period").isin(*periods)).distinct().collect()))
-    fleets = {fleet for fleet, _ in delivered}
-    return [period for period in periods if all((fleet, period) in delivered for fleet in fleets)]
+def delivered_periods(trips: DataFrame, periods: Sequence[str]) -> dict[str, list[str]]:
+    """For each fleet, those of the periods that one of its files covers. This runs a Spark job.
+
+    A file covers the period in its name or, if that has none, the months of its pickups.
+    """
+    files = trips.select("taxi_type", "source_file", month_of("pickup_time").alias("month")).distinct()
+    covered = files.select("taxi_type", F.coalesce(file_period("source_file"), period_of("month")).alias("period"))
+    by_fleet = covered.where(F.col("period").isin(*periods)).groupBy("taxi_type")
+    return dict(by_fleet.agg(F.sort_array(F.collect_set("period"))).collect())
 
 
 def _dataset_links(all_of: Sequence[str], any_of: Sequence[str]) -> Column:

@@ -38,8 +38,8 @@ def learned_ghost_scores(spark: SparkSession, data_dir: str, config: AuditConfig
 def synthetic_control_impact(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Estimate how many pickups pricing cost or gained each zone location, with outside locations as placebos.
 
-    Months that lack a fleet's file are left out, since the fleets serve different parts of the city.
+    Each fleet is modelled over the months that it delivered, so one fleet's gap costs the other nothing.
     """
     views = open_views(spark, data_dir, config)
-    periods = manifest.fully_delivered_periods(views.inputs.trips("source_file"), config.periods)
+    periods = manifest.delivered_periods(views.inputs.trips("source_file"), config.periods)
     return synthetic_control.pricing_impact(views.clean(), views.zone, periods, config.years.after)
