@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cabcordon import plans, streaming
 from cabcordon.config import DEFAULTS, AuditConfig
+from cabcordon.plans.audit import control_totals
+from cabcordon.plans.stages import STAGES, run_stage
 from cabcordon.session import build_session
 from cabcordon.sources.datasets import Datasets
 
@@ -36,8 +38,12 @@ def available_jobs() -> dict[str, Job]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, store its result if an output folder is given, and show the first rows."""
-    jobs = available_jobs()
-    options = _parser(jobs).parse_args(arguments)
+    stage_jobs = {f"{name}_stage": _stage_job(name) for name in STAGES}
+    jobs = available_jobs() | stage_jobs
+    parser = _parser(jobs)
+    options = parser.parse_args(arguments)
+    if options.job in stage_jobs and not options.out:
+        parser.error("a stage needs --out, the folder whose datasets it reads and writes")
     job = jobs[options.job]
     config = AuditConfig.from_dict(json.loads(options.config.read_text())) if options.config else DEFAULTS
     offered = {"out_dir": options.out, "config": config, "run_id": options.run_id}
@@ -52,6 +58,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.rows, truncate=False)
 
 
+def _stage_job(name: str) -> Job:
+    def job(spark: SparkSession, data_dir: str, out_dir: str, config: AuditConfig) -> DataFrame:
+        return control_totals(run_stage(spark, name, data_dir, out_dir, config))
+
+    stage = STAGES[name]
+    job.__doc__ = f"Publish {', '.join(stage.writes + stage.then)} from the published {' and '.join(stage.reads)}."
+    return job
+
+
 def _is_job(function: Job) -> bool:
     parameters = inspect.signature(function).parameters.values()
     return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]

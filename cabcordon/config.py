@@ -2,7 +2,7 @@
 
 import calendar
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Self
 
@@ -67,6 +67,8 @@ class AuditConfig:
     link_all_of: tuple[str, ...] = ("2025", "parquet")
     link_any_of: tuple[str, ...] = ("yellow", "green")
 
+    # The rain analysis uses the table of daily weather at this path if one is given, and else this site's answers.
+    weather_cache: str | None = None
     weather_site: str = "central"
 
     def __post_init__(self) -> None:
@@ -92,6 +94,12 @@ class AuditConfig:
         converted = {name: convert(settings[name]) for name, convert in converters.items() if name in settings}
         return cls(**{**settings, **converted})
 
+    def to_dict(self, names: Iterable[str]) -> dict[str, Any]:
+        """The named settings, as ``from_dict`` takes them."""
+        nested = {"limits": self.limits._asdict(), "years": self.years._asdict()}
+        nested["donor_weights"] = dict(self.donor_weights)
+        return {name: nested.get(name, getattr(self, name)) for name in names}
+
     @property
     def donor_files(self) -> list[str]:
         """The files that the imputed period is estimated from."""
@@ -115,3 +123,22 @@ def _words(value: str | list[str]) -> tuple[str, ...]:
 
 
 DEFAULTS = AuditConfig()
+
+CLEANING_SETTINGS = ("first_year", "limits")
+ZONE_SETTINGS = ("zone_borough", "zone_excludes")
+ENTRY_SETTINGS = (*CLEANING_SETTINGS, *ZONE_SETTINGS, "audit_from_year")
+LINK_SETTINGS = ("link_all_of", "link_any_of")
+
+# The settings that decide the rows of each published dataset. They are stored with it, and compared before reuse.
+DATASET_SETTINGS = {
+    **dict.fromkeys(("audit_log", "clean_trips"), CLEANING_SETTINGS),
+    **dict.fromkeys(("monthly_kpis", "crowding_out", "dashboard_zone_counts"), CLEANING_SETTINGS),
+    **dict.fromkeys(("leakage_trips", "compliance_stats", "top_leakage_pickups", "dashboard_leakage"), ENTRY_SETTINGS),
+    "congestion_zone": ZONE_SETTINGS,
+    "q1_yellow_green": (*ZONE_SETTINGS, "years"),
+    "border_effect": (*CLEANING_SETTINGS, *ZONE_SETTINGS, "years"),
+    "velocity_heatmap": (*CLEANING_SETTINGS, *ZONE_SETTINGS),
+    "rain_tax": (*CLEANING_SETTINGS, "weather_cache", "weather_site"),
+    "weather_cache": ("weather_site",),
+    "pending_downloads": LINK_SETTINGS,
+}

@@ -44,6 +44,12 @@ def period_of(time: Column | str) -> Column:
     return F.date_format(date_of(time), "yyyy-MM")
 
 
+def month_number(time: Column | str) -> Column:
+    """The month as the number YYYYMM."""
+    day = date_of(time)
+    return F.year(day) * 100 + F.month(day)
+
+
 def year_of(time: Column | str) -> Column:
     """The year, as a bigint."""
     return F.year(date_of(time)).cast("bigint")

@@ -1,20 +1,33 @@
 """A speed heatmap from which outliers are dropped again and again, until none is left.
 
-What remains of a cell is always an interval of speeds. So the trips are counted per distinct speed once, and each
-pass over those counts only narrows the intervals, of which there is one per hour of the week.
+A scan sums each cell's speeds in narrow bands, and the clipping is played through on those sums. That is exact unless
+a bound falls inside a band. Then the trips are scanned again, with bands that narrow towards the bounds just found, so
+each scan resolves them a few hundred times more finely. No trip is shuffled or stored.
 """
 
-import math
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcordon.functions.arithmetic import constant
-from cabcordon.operators.quantiles import value_counts
-from cabcordon.workspace import materialize
+from cabcordon.functions.arithmetic import constant, log_band
+from cabcordon.session import small_table
 
 _HOURS_PER_WEEK = 7 * 24
-_ALL_SPEEDS = {"low": -math.inf, "high": math.inf, "centre": 0.0, "settled": False}
+_SPEED_RESOLUTION = 64
+# Within this share of a bound, bands are cut by the distance from it, which is magnified until every double differs.
+_NEAR = 0.02
+_MAGNIFICATION = 1e30
+_DISTANCE_RESOLUTION = 8
+
+
+class _Clipped(NamedTuple):
+    kept_trips: int
+    avg_speed: float
+    bounds: list[float]
+    is_exact: bool
 
 
 def clipped_heatmap(features: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -22,46 +35,54 @@ def clipped_heatmap(features: DataFrame, deviations: float = 3.0) -> DataFrame:
 
     A pass drops all speeds more than ``deviations`` sample standard deviations from the mean of the remaining ones.
     """
-    counts = materialize(value_counts(features, ["weekday", "hour"], "speed_mph"), "speeds")
-    is_kept = F.col("value").between(F.col("low"), F.col("high"))
-    in_play = is_kept & ~F.col("settled")
-    next_interval = _next_interval(deviations)
+    speeds = features.dropna(subset="speed_mph").select(F.expr("int(weekday * 24 + hour) AS cell"), "speed_mph")
+    bounds: dict[int, list[float]] = {cell: [] for cell in range(_HOURS_PER_WEEK)}
+    finished = []
+    while bounds:
+        bands, bounds = _bands(speeds, bounds), {}
+        for cell, own in bands.groupby("cell"):
+            clipped = _clip(own, deviations)
+            if clipped.is_exact:
+                finished.append((*divmod(cell, 24), int(own.trips.sum()), clipped.kept_trips, clipped.avg_speed))
+            else:
+                bounds[cell] = clipped.bounds
+    schema = "weekday bigint, hour bigint, trips bigint, kept_trips bigint, avg_speed double"
+    return small_table(features.sparkSession, finished, schema)
+
+
+def _bands(speeds: DataFrame, bounds: dict[int, list[float]]) -> pd.DataFrame:
+    """The moments of each band of the given cells: a few hundred rows per cell, however many trips it has."""
+    speed = F.col("speed_mph")
+    own_bounds = constant([bounds.get(cell) for cell in range(_HOURS_PER_WEEK)], "array<array<double>>")[F.col("cell")]
+
+    def band_around(bound: Column) -> Column:
+        is_near = F.abs(speed - bound) <= _NEAR * (1 + F.abs(bound))
+        return F.when(is_near, log_band((speed - bound) * _MAGNIFICATION, _DISTANCE_RESOLUTION))
 
-    intervals = [_ALL_SPEEDS] * _HOURS_PER_WEEK
+    finer = [F.xxhash64(F.transform(own_bounds, band_around))] if any(bounds.values()) else []
+    moments = {"trips": F.count, "low": F.min, "high": F.max, "centre": F.avg, "spread": F.var_pop}
+    grouped = speeds.where(own_bounds.isNotNull()).groupBy("cell", log_band(speed, _SPEED_RESOLUTION), *finer)
+    summed = grouped.agg(*(moment(speed).alias(name) for name, moment in moments.items()))
+    return summed.select("cell", *moments).toArrow().to_pandas()
+
+
+def _clip(bands: pd.DataFrame, deviations: float) -> _Clipped:
+    """Clip whole bands. One that a bound cuts goes with its centre, and makes the outcome a mere estimate."""
+    trips, low, high, centre, spread = bands[["trips", "low", "high", "centre", "spread"]].to_numpy().T
+    centre = centre.clip(low, high)
+    kept, bounds, is_exact = np.ones(len(bands), bool), [], True
     while True:
-        updates = _with_intervals(counts, intervals).where(in_play).groupBy("cell").agg(next_interval).collect()
-        for cell, interval in updates:
-            intervals[cell] = interval.asDict()
-        if all(interval.settled for _, interval in updates):
+        mean = np.average(centre[kept], weights=trips[kept])
+        slowest, fastest = low[kept].min(), high[kept].max()
+        if slowest == fastest:
             break
-
-    kept = F.when(is_kept, F.col("rows"))
-    return (
-        _with_intervals(counts, intervals)
-        .groupBy("weekday", "hour")
-        .agg(
-            F.sum("rows").alias("trips"),
-            F.sum(kept).alias("kept_trips"),
-            (F.sum(kept * F.col("value")) / F.sum(kept)).alias("avg_speed"),
-        )
-    )
-
-
-def _with_intervals(counts: DataFrame, intervals: list[dict]) -> DataFrame:
-    by_cell = constant(intervals, "array<struct<low: double, high: double, centre: double, settled: boolean>>")
-    cell = F.expr("int(weekday * 24 + hour)")
-    return counts.withColumns({"cell": cell, "interval": by_cell[cell]}).select("*", "interval.*")
-
-
-def _next_interval(deviations: float) -> Column:
-    """An aggregate over a cell's remaining speeds: the interval to keep, which is ``settled`` if it holds them all."""
-    # Moments are taken about the previous mean, which keeps the subtraction in the variance accurate.
-    offset, weight = F.col("value") - F.col("centre"), F.col("rows")
-    n, first, second = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
-    mean = F.max("centre") + first / n
-    slowest, fastest = F.min("value"), F.max("value")
-    variance = F.try_divide(second - first * first / n, n - 1)
-    reach = F.when((slowest < fastest) & (variance > 0), deviations * F.sqrt(variance))
-    low, high = F.greatest(slowest, mean - reach), F.least(fastest, mean + reach)
-    settled = (low == slowest) & (high == fastest)
-    return F.struct(low.alias("low"), high.alias("high"), mean.alias("centre"), settled.alias("settled"))
+        squares = trips[kept] @ (spread[kept] + (centre[kept] - mean) ** 2)
+        reach = deviations * np.sqrt(squares / (trips[kept].sum() - 1))
+        lower, upper = mean - reach, mean + reach
+        bounds += [bound for bound in (lower, upper) if slowest <= bound <= fastest]
+        is_exact &= not (kept & ((low < lower) & (lower <= high) | (low <= upper) & (upper < high))).any()
+        dropped = kept & ((centre < lower) | (upper < centre))
+        if not dropped.any():
+            break
+        kept &= ~dropped
+    return _Clipped(int(trips[kept].sum()), float(mean), bounds, is_exact)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabcordon.functions.arithmetic import sum_or_zero, uniform_hash
 from cabcordon.operators.graphs import both_ways, location_pairs
-from cabcordon.operators.joins import broadcast_if_small
+from cabcordon.operators.joins import broadcast_if_small, unsplit_if_small
 from cabcordon.workspace import materialize
 
 
@@ -18,7 +18,7 @@ def travel_communities(clean: DataFrame, lookup: DataFrame, min_gain: float = 1e
     modularity by more than ``min_gain``. Simultaneous moves can undo each other, so a step is kept only if it helps;
     otherwise it is tried again with half the movers, down to the single best move, which always does.
     """
-    links = materialize(both_ways(location_pairs(clean, F.count("*").alias("weight"))), "links")
+    links = unsplit_if_small(materialize(both_ways(location_pairs(clean, F.count("*").alias("weight"))), "links"))
     total_weight = links.agg(F.sum("weight")).first()[0] or 1
     members = (
         links.groupBy("locationid")
@@ -74,7 +74,7 @@ def _best_moves(members: DataFrame, links: DataFrame, total_weight: int) -> tupl
             surplus(own_weight, F.col("volume")).alias("modularity"),
         )
     )
-    moves = materialize(moves, "moves")
+    moves = unsplit_if_small(materialize(moves, "moves"))
     summary = moves.agg(
         F.sum("modularity").alias("modularity"),
         F.max("gain").alias("top_gain"),

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.cabcordon.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
+# A Bloom filter has at most this many words of 64 bits, which is enough for some 30 million keys.
+_FILTER_WORDS = 1 << 22
+
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Ask for a broadcast if the frame's files, or other statistics, show that it is small.
@@ -15,9 +18,15 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     A broadcast leaves the trips where they are, so a dominant location costs nothing. A larger frame, or one of
     unknown size, gets an ordinary shuffle join, whose skewed partitions adaptive execution splits.
     """
-    max_bytes = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(frame) if int(str(size)) <= max_bytes else frame
+    return F.broadcast(frame) if _is_small(frame) else frame
+
+
+def unsplit_if_small(frame: DataFrame) -> DataFrame:
+    """Make a frame one partition if it is small enough to broadcast.
+
+    Its joins, windows and aggregations then need no shuffle, each of which would cost a Spark job.
+    """
+    return frame.coalesce(1) if _is_small(frame) else frame
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,3 +34,27 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def possible_matches(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], groups: tuple[str, int] | None = None
+) -> DataFrame:
+    """All rows that agree with a row of ``wanted`` in the keys, null with null, and a few that do not.
+
+    The rows are not shuffled: they are tested against a Bloom filter, which is broadcast since its size has a fixed
+    bound. The more keys it holds, the more other rows get through, so the caller must still compare them.
+    ``groups`` names a column and the number of its values. Each then gets its own share of the filter, so that the
+    many keys of one do not let the rows of the others through.
+    """
+    column, count = groups or ("0", 1)
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"xxhash64({column}, pmod(shiftright({digest}, 18), {max(1, _FILTER_WORDS // max(count, 1))}))")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    is_set = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _is_small(frame: DataFrame) -> bool:
+    max_bytes = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes

@@ -8,6 +8,8 @@ from cabcordon.functions.clock import month_of, slot_of
 from cabcordon.functions.trips import paid_surcharge
 from cabcordon.operators.joins import broadcast_if_small
 from cabcordon.operators.sampling import stratified_sample
+from cabcordon.operators.zones import flag_ends
+from cabcordon.workspace import materialize
 
 BURST_GAP_MINUTES = 30
 
@@ -115,6 +117,44 @@ def review_sample(leaks: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
     return drawn.select("taxi_type", "month", F.col("stratum_rows").alias("stratum_leaks"), *details)
 
 
+def boundary_sensitivity(audited: DataFrame, zone: DataFrame, lookup: DataFrame) -> DataFrame:
+    """For each location, the whole audit's entries, leaks and compliance if it alone lay on the other side.
+
+    ``audited`` are the clean trips of the audited years. Only routes with exactly one end at a location can change
+    with it, so trips are summed per route once, and each route is credited to its two ends.
+    """
+    counts = (F.count("*").alias("entries"), F.count_if(~paid_surcharge()).alias("leaks"))
+    routes = materialize(flag_ends(audited.groupBy("pickup_loc", "dropoff_loc").agg(*counts), zone), "routes")
+    starts_inside, ends_inside = F.col("pickup_inside"), F.col("dropoff_inside")
+    measures = ("entries", "leaks")
+    entering = routes.where(ends_inside & ~starts_inside)
+    actual = entering.agg(*(sum_or_zero(name).alias(name) for name in measures)).first()
+
+    # For each end: whether the other end lets the route be an entry, and whether moving this one makes it so.
+    ends = {"pickup_loc": (ends_inside, starts_inside), "dropoff_loc": (~starts_inside, ~ends_inside)}
+    effects = (
+        F.struct(F.col(end).alias("locationid"), F.when(~matters, 0).when(gains, 1).otherwise(-1).alias("sign"))
+        for end, (matters, gains) in ends.items()
+    )
+    changes = (
+        routes.where(~F.col("pickup_loc").eqNullSafe(F.col("dropoff_loc")))
+        .select(F.inline(F.array(*effects)), *measures)
+        .groupBy("locationid")
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in measures))
+    )
+    members = broadcast_if_small(zone.distinct().withColumn("in_zone", F.lit(True)))
+    located = lookup.join(members, "locationid", "left").join(changes, "locationid", "left").fillna(0, measures)
+    entries, leaks = (F.col(name) + actual[name] for name in measures)
+    return located.select(
+        "locationid",
+        F.isnotnull("in_zone").alias("in_zone"),
+        entries.alias("entries"),
+        leaks.alias("leaks"),
+        *(F.col(name).alias(f"{name}_change") for name in measures),
+        F.try_divide(entries - leaks, entries).alias("compliance_rate"),
+    )
+
+
 def leak_slots(leaks: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
     """First and last pickup and number of leaks, per pickup location and time ``slot`` of ``gap_minutes``.
 

@@ -10,7 +10,7 @@ from cabcordon.functions.arithmetic import sum_or_zero
 from cabcordon.functions.clock import month_of
 from cabcordon.functions.filenames import file_period
 from cabcordon.functions.trips import has_duration, has_route, unitemised_cents
-from cabcordon.operators.joins import broadcast_if_small
+from cabcordon.operators.joins import broadcast_if_small, possible_matches
 from cabcordon.operators.zones import flag_ends
 from cabcordon.schemas import TRIP_COLUMNS
 from cabcordon.workspace import materialize
@@ -67,26 +67,25 @@ def late_rows(trips: DataFrame) -> DataFrame:
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """The trips that agree with another row in all unified columns, with their copies and the files they came in.
 
-    Repeats are rare, so a first pass shuffles only a hash of each row. The rows whose hash recurs are then compared
-    in full, which also settles any collisions.
+    This is one aggregation, so the copies of a row are combined before they are shuffled.
     """
-    hashed = trips.withColumn("hash", F.xxhash64(*TRIP_COLUMNS))
-    recurring = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "recurring")
     return (
-        hashed.join(broadcast_if_small(recurring), "hash", "left_semi")
-        .groupBy(*TRIP_COLUMNS, "source_file")
-        .count()
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.sum("count").alias("copies"), F.count("*").alias("files"), F.min("source_file").alias("first_file"))
+        trips.groupBy(*TRIP_COLUMNS)
+        .agg(F.count("*").alias("copies"), F.collect_set("source_file").alias("names"))
         .where(F.col("copies") > 1)
+        .withColumns({"files": F.size("names").cast("bigint"), "first_file": F.array_min("names")})
+        .drop("names")
     )
 
 
-def unseen_rows(arriving: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each distinct arriving row that is not among the seen ones.
+def unseen_rows(arriving: DataFrame, seen: DataFrame, period: str) -> DataFrame:
+    """Each distinct arriving row that is not among the seen ones. ``period`` is a column with few values.
 
+    Of the seen rows, only those of the arriving periods are read, and only those that may have arrived are shuffled.
     Unlike ``subtract``, which joins first, this combines the copies of a row before they are shuffled.
     """
+    periods = [value for (value,) in arriving.select(period).distinct().collect()]
+    seen = possible_matches(seen.where(F.col(period).isin(periods)), arriving, arriving.columns, (period, len(periods)))
     both = arriving.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
     return both.groupBy(*arriving.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
@@ -95,13 +94,15 @@ def refund_matches(trips: DataFrame) -> DataFrame:
     """Per fleet and month, the refunds, how many of them reverse a charge, and the fares so reversed.
 
     A refund reverses a charge with the opposite fare and the same times, locations and distance. Such rows are
-    interchangeable, so counting both kinds gives the number of pairs without ever forming them.
+    interchangeable, so counting both kinds gives the number of pairs without ever forming them. Refunds are rare, so
+    they are read first, and only the charges that may match one are shuffled.
     """
     fare = F.col("fare")
     journey = ("taxi_type", "pickup_time", "dropoff_time", "pickup_loc", "dropoff_loc", "trip_distance")
+    billed = trips.where(F.col("pickup_time").isNotNull() & (fare != 0)).withColumn("amount", F.abs(fare))
     refunded = (
-        trips.where(F.col("pickup_time").isNotNull() & (fare != 0))
-        .groupBy(*journey, F.abs(fare).alias("amount"))
+        possible_matches(billed, billed.where(fare < 0), [*journey, "amount"])
+        .groupBy(*journey, "amount")
         .agg(F.count_if(fare < 0).alias("refunds"), F.count_if(fare > 0).alias("charges"))
         .where(F.col("refunds") > 0)
     )

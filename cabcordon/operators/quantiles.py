@@ -1,7 +1,8 @@
 """Exact quantiles of groups that are too large for one task.
 
-``percentile`` holds all distinct values of a group in the memory of one task. Here a coarse histogram first shows in
-which band of values each wanted rank lies, and only the values of those bands are sorted.
+``percentile`` holds all distinct values of a group in the memory of one task. Here a first scan builds a histogram,
+which shows in which band of values each wanted rank lies. A second scan lets only the values of those bands through,
+and a band that is still too large to sort is divided again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,53 +13,74 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcordon.functions.arithmetic import log_band
-from cabcordon.operators.joins import join_null_safe
+from cabcordon.operators.joins import join_null_safe, possible_matches
+from cabcordon.workspace import materialize
 
-
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, each distinct non-null ``value`` and its number of ``rows``."""
-    return rows.dropna(subset=value).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows"))
+_SUBDIVISIONS = 1024
 
 
 def exact_quantiles(
-    counts: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
+    value: Column,
     quantiles: Mapping[str, float],
+    *,
+    sums: Mapping[str, Column] | None = None,
     interpolate: bool = True,
     resolution: int = 1024,
+    max_band_rows: int = 2_000_000,
 ) -> DataFrame:
-    """Per group, its ``value_count`` and one column per named quantile, from ``value_counts`` by these keys or more.
+    """Per group, the named ``sums`` over all its rows, its ``value_count``, and the quantiles of its non-null values.
 
     Quantile ``p`` of ``n`` sorted values is the one at position ``(n - 1) * p``, counted from 0. Between two values
     it is interpolated linearly, or else the lower one. ``resolution`` sets the width of the bands and only affects
     speed: few large groups want fine bands, many small groups coarse ones.
     """
-    # A band that cannot be null adds no filter to the join below, so both its sides reuse one scan and shuffle.
-    values = counts.withColumn("band", F.zeroifnull(log_band(F.col("value"), resolution)))
+    sums = sums or {}
     positions = {name: (F.col("value_count") - 1) * fraction for name, fraction in quantiles.items()}
     ranks = {name: (F.floor(position), F.ceil(position)) for name, position in positions.items()}
-    first_rank, count = F.col("first_rank"), F.col("rows")
-
-    def holds(rank: Column) -> Column:
-        return (first_rank <= rank) & (rank < first_rank + count)
-
-    group = Window.partitionBy(*keys)
-    wanted_bands = (
-        values.groupBy(*keys, "band")
-        .agg(F.sum(count).alias("rows"))
-        .withColumns(
-            {"first_rank": F.sum(count).over(group.orderBy("band")) - count, "value_count": F.sum(count).over(group)}
-        )
-        .where(reduce(or_, (holds(rank) for pair in ranks.values() for rank in pair)))
-        .drop("rows")
-    )
-    within_band = Window.partitionBy(*keys, "band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = join_null_safe(values, wanted_bands, [*keys, "band"]).withColumn(
-        "first_rank", first_rank + F.sum(count).over(within_band) - count
-    )
+    first_rank, count, low, high = map(F.col, ("first_rank", "rows", "low", "high"))
+
+    def holds(rank: Column, margin: int = 0) -> Column:
+        return (first_rank + margin <= rank) & (rank < first_rank + count - margin)
+
+    def holds_any(margin: int = 0) -> Column:
+        return reduce(or_, (holds(rank, margin) for pair in ranks.values() for rank in pair))
+
+    def ranked(parts: DataFrame, whole: Sequence[str], start: Column) -> DataFrame:
+        running = F.sum(count).over(Window.partitionBy(*whole).orderBy(low))
+        return parts.withColumn("first_rank", start + running - count)
+
+    extent = (F.count("value").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+    values = rows.withColumn("value", value).withColumn("band", log_band(F.col("value"), resolution))
+    histogram = values.groupBy(*keys, "band").agg(*extent, *(F.sum(term).alias(name) for name, term in sums.items()))
+    totals = {name: F.sum(name).over(Window.partitionBy(*keys)) for name in [*sums, "value_count"]}
+    bands = ranked(histogram.withColumn("value_count", count).withColumns(totals), keys, F.lit(0))
+    bands = materialize(bands.where(holds_any() | (F.col("value_count") == 0)), "bands")
+
+    # A band's least and greatest value are known, so it is open only if a wanted rank lies strictly between them.
+    is_open = F.coalesce(holds_any(margin=1) & (low < high), F.lit(False))
+    group, place, settled = [*keys, *totals], [*keys, "band"], []
+    while True:
+        settled.append(bands.where(~is_open))
+        bands = bands.where(is_open)
+        inside = join_null_safe(possible_matches(values.select(*place, "value"), bands, place), bands, place)
+        if bands.where(count > max_band_rows).isEmpty():
+            break
+        # Halving keeps the differences finite.
+        finer = F.floor(F.try_divide(F.col("value") / 2 - low / 2, high / 2 - low / 2) * _SUBDIVISIONS)
+        values = materialize(inside.withColumn("band", F.struct("band", finer.alias("finer"))), "band-values")
+        parts = ranked(values.groupBy(*group, "first_rank", "band").agg(*extent), [*keys, "first_rank"], first_rank)
+        bands = materialize(parts.where(holds_any()), "bands")
+
+    points = ranked(inside.groupBy(*group, "first_rank", "value").agg(*extent), [*keys, "first_rank"], first_rank)
+    spans = (frame.select(*group, first_rank, count, low, high) for frame in [points.where(holds_any()), *settled])
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(holds(rank), F.when(rank == first_rank, low).otherwise(high)))
 
     def quantile(name: str) -> Column:
-        lower, upper = (F.max(F.when(holds(rank), F.col("value"))) for rank in ranks[name])
+        lower, upper = map(value_at, ranks[name])
         return (lower + (upper - lower) * (positions[name] - ranks[name][0]) if interpolate else lower).alias(name)
 
-    return ranked.groupBy(*keys, "value_count").agg(*map(quantile, quantiles))
+    return reduce(DataFrame.union, spans).groupBy(*group).agg(*map(quantile, quantiles))

@@ -6,32 +6,34 @@ from pyspark.sql import functions as F
 from cabcordon.functions.arithmetic import whole_cents
 from cabcordon.functions.clock import year_of
 from cabcordon.functions.trips import has_duration, has_route
-from cabcordon.operators.joins import broadcast_if_small, join_null_safe
-from cabcordon.operators.quantiles import exact_quantiles, value_counts
+from cabcordon.operators.joins import broadcast_if_small
+from cabcordon.operators.quantiles import exact_quantiles
 from cabcordon.workspace import materialize
 
 ROUTE = ["pickup_loc", "dropoff_loc"]
 
 # There are many routes, most of them small, so their histograms are kept coarse.
-_BAND_RESOLUTION = 32
+_BAND_RESOLUTION = 16
 
 
 def route_matrix(clean: DataFrame) -> DataFrame:
     """Per year and route: trips, revenue, and the exact median and 90th percentile of the positive durations."""
-    trips = clean.withColumn("year", year_of("pickup_time"))
-    keys = ["year", *ROUTE]
-    totals = trips.groupBy(*keys).agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
-    quantiles = {"median_minutes": 0.5, "p90_minutes": 0.9}
-    durations = value_counts(trips.where(has_duration()), keys, "duration_minutes")
-    typical = exact_quantiles(durations, keys, quantiles, resolution=_BAND_RESOLUTION)
-    return join_null_safe(totals, typical.drop("value_count"), keys, "left")
+    return exact_quantiles(
+        clean.withColumn("year", year_of("pickup_time")),
+        ["year", *ROUTE],
+        F.when(has_duration(), F.col("duration_minutes")),
+        {"median_minutes": 0.5, "p90_minutes": 0.9},
+        sums={"trips": F.lit(1), "revenue": F.col("total_amount")},
+        resolution=_BAND_RESOLUTION,
+    ).drop("value_count")
 
 
 def fare_outliers(clean: DataFrame, factor: float = 3) -> DataFrame:
     """The trips whose fare is more than ``factor`` times the (lower) median of their route's positive fares."""
     charged = clean.where((F.col("fare") > 0) & has_route())
-    fares = value_counts(charged, ROUTE, "fare")
-    medians = exact_quantiles(fares, ROUTE, {"median_fare": 0.5}, interpolate=False, resolution=_BAND_RESOLUTION)
+    medians = exact_quantiles(
+        charged, ROUTE, F.col("fare"), {"median_fare": 0.5}, interpolate=False, resolution=_BAND_RESOLUTION
+    )
     # Once written, the limits have a known size, and can usually go to the trips instead of the other way round.
     limits = materialize(medians.withColumn("max_cents", factor * whole_cents(F.col("median_fare"))), "route-fares")
     return (

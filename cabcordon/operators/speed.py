@@ -28,10 +28,17 @@ def velocity_heatmap(features: DataFrame) -> DataFrame:
     return features.dropna(subset="speed_mph").groupBy("weekday", "hour").agg(F.avg("speed_mph").alias("avg_speed"))
 
 
-def sliding_speed(features: DataFrame, length: str = "60 minutes", every: str = "15 minutes") -> DataFrame:
-    """The trips and their mean speed in overlapping windows of pickup time."""
-    windows = features.dropna(subset="speed_mph").groupBy(F.window("pickup_time", length, every))
-    figures = windows.agg(F.count("*").alias("trips"), F.avg("speed_mph").alias("avg_speed"))
+def speed_steps(features: DataFrame, every: str = "15 minutes") -> DataFrame:
+    """The trips and the sum of their speeds in consecutive steps of pickup time, each known by its ``step_start``."""
+    steps = features.dropna(subset="speed_mph").groupBy(F.window("pickup_time", every))
+    sums = steps.agg(F.count("*").alias("trips"), F.sum("speed_mph").alias("speed_sum"))
+    return sums.select(F.col("window.start").alias("step_start"), "trips", "speed_sum")
+
+
+def sliding_speed(steps: DataFrame, length: str = "60 minutes", every: str = "15 minutes") -> DataFrame:
+    """The trips and their mean speed in overlapping windows, added up from ``speed_steps``."""
+    windows = steps.groupBy(F.window("step_start", length, every))
+    figures = windows.agg(F.sum("trips").alias("trips"), (F.sum("speed_sum") / F.sum("trips")).alias("avg_speed"))
     return figures.select(F.col("window.start").alias("window_start"), "trips", "avg_speed")
 
 

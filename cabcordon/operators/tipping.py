@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cabcordon.config import DEFAULTS
 from cabcordon.functions.clock import month_of, year_of, year_start
 from cabcordon.functions.trips import paid_surcharge
-from cabcordon.operators.joins import join_null_safe
-from cabcordon.operators.quantiles import exact_quantiles, value_counts
+from cabcordon.operators.quantiles import exact_quantiles
 from cabcordon.operators.regression import least_squares
 
 CARD_PAYMENT = 1
@@ -33,17 +32,12 @@ def tipping_summary(ratios: DataFrame) -> DataFrame:
 def tips_by_surcharge(ratios: DataFrame) -> DataFrame:
     """Tipping per year, ``payment_type`` and whether a surcharge was paid, not paid or not recorded."""
     surcharge = F.when(paid_surcharge(), "paid").when(F.isnull("congestion_surcharge"), "unknown").otherwise("none")
-    groups = {"year": year_of("pickup_time"), "surcharge": surcharge, "tipped": F.col("tip_amount") > 0}
-    keys = ("year", "payment_type", "surcharge")
-    counts = value_counts(ratios.withColumns(groups), [*keys, "tipped"], "tip_ratio")
-    trips = F.col("rows")
-    means = counts.groupBy(*keys).agg(
-        F.sum(trips).alias("trips"),
-        (F.sum(trips * F.col("tipped").cast("int")) / F.sum(trips)).alias("tipped_share"),
-        (F.sum(trips * F.col("value")) / F.sum(trips)).alias("avg_tip_ratio"),
-    )
-    medians = exact_quantiles(counts, keys, {"median_tip_ratio": 0.5}, resolution=4096)
-    return join_null_safe(means, medians.drop("value_count"), keys)
+    rated = ratios.dropna(subset="tip_ratio").withColumns({"year": year_of("pickup_time"), "surcharge": surcharge})
+    keys, ratio, trips = ("year", "payment_type", "surcharge"), F.col("tip_ratio"), F.col("value_count")
+    sums = {"tipped_share": (F.col("tip_amount") > 0).cast("int"), "avg_tip_ratio": ratio}
+    groups = exact_quantiles(rated, keys, ratio, {"median_tip_ratio": 0.5}, sums=sums, resolution=4096)
+    means = ((F.col(name) / trips).alias(name) for name in sums)
+    return groups.select(*keys, trips.alias("trips"), *means, "median_tip_ratio")
 
 
 def tip_response(ratios: DataFrame, priced_from: int = DEFAULTS.years.after) -> DataFrame:

@@ -11,7 +11,11 @@ from cabcordon.schemas import conform, trip_fields
 
 def normalize_trips(raw: DataFrame, fleet: Fleet, extras: Sequence[str] = ()) -> DataFrame:
     """A fleet's rows in the ten unified columns, followed by the named extras. Values are not changed."""
-    trips = conform(raw, trip_fields(fleet, extras), f"the {fleet.file_prefix} trip data")
+    return of_fleet(conform(raw, trip_fields(fleet, extras), f"the {fleet.file_prefix} trip data"), fleet)
+
+
+def of_fleet(trips: DataFrame, fleet: Fleet) -> DataFrame:
+    """Put the fleet's ``taxi_type`` before the other columns."""
     return trips.select(F.lit(fleet.taxi_type).alias("taxi_type"), "*")
 
 

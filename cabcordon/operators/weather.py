@@ -4,6 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS
+from cabcordon.operators.joins import broadcast_if_small
+from cabcordon.workspace import materialize
+
+# What tells one answer from another, in the order of their age.
+ANSWER_KEY = ["fetched_at", "response_id"]
+_RECENCY = "struct<fetched_at: timestamp_ntz, response_id: bigint, position: int>"
 
 # The body is parsed inside an envelope, because on its own Spark would overlook text after its closing brace.
 _ENVELOPE = (
@@ -51,31 +57,52 @@ def flatten_daily_weather(responses: DataFrame) -> DataFrame:
     return daily_readings(parse_responses(responses))
 
 
-def latest_weather(responses: DataFrame, site: str = DEFAULTS.weather_site) -> DataFrame:
-    """``precipitation`` by ``trip_date`` from the site's newest valid answer. A repeated date keeps its highest."""
+def newest_answer(responses: DataFrame, site: str = DEFAULTS.weather_site) -> DataFrame:
+    """The site's newest valid answer, parsed; no row if it has none."""
     parsed = parse_responses(responses.where(F.col("site") == site))
-    newest = parsed.orderBy(F.asc_nulls_first("problem"), F.desc("fetched_at"), F.desc("response_id")).limit(1)
-    return daily_readings(newest).groupBy("trip_date").agg(F.max("precipitation").alias("precipitation"))
+    best = parsed.orderBy(F.asc_nulls_first("problem"), F.desc("fetched_at"), F.desc("response_id")).limit(1)
+    return best.where(F.isnull("problem"))
+
+
+def daily_weather(answer: DataFrame) -> DataFrame:
+    """``precipitation`` by ``trip_date`` from one parsed answer. A repeated date keeps its highest."""
+    return daily_readings(answer).groupBy("trip_date").agg(F.max("precipitation").alias("precipitation"))
+
+
+def unmerged_responses(responses: DataFrame, merged: DataFrame) -> DataFrame:
+    """The responses whose ``ANSWER_KEY`` is not among the merged ones. Only the keys are compared."""
+    new = materialize(responses.select(*ANSWER_KEY).join(merged, ANSWER_KEY, "left_anti"), "new-answers")
+    # As a plain bound, the earliest time lets the scan skip older files and row groups.
+    earliest = new.agg(F.min("fetched_at").cast("string")).first()[0]
+    recent = responses.where(F.col("fetched_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    return recent.join(broadcast_if_small(new), ANSWER_KEY, "left_semi")
+
+
+def first_cache(days: DataFrame, site: str) -> DataFrame:
+    """One site's daily weather as a cache to merge into. Any reading counts as newer than its values."""
+    return days.withColumns({"site": F.lit(site), "recency": F.lit(None).cast(_RECENCY)})
 
 
 def merge_readings(cache: DataFrame, readings: DataFrame) -> DataFrame:
     """The cache (``site``, ``trip_date``, ``precipitation``) with each day's newest non-null reading merged in.
 
-    ``change`` says whether a row was inserted, updated or left unchanged. A null never replaces a value.
+    ``recency`` records where a value came from, so an older answer never replaces it, in whatever order answers are
+    merged. ``change`` says whether a row was inserted, updated or left unchanged. A null never replaces a value.
     """
-    recency = F.when(F.isnotnull("precipitation"), F.struct("fetched_at", "response_id", "position"))
-    newest = readings.groupBy("site", "trip_date").agg(F.max_by("precipitation", recency).alias("reading"))
-    merged = F.coalesce("reading", "precipitation")
+    recency = F.when(F.isnotnull("precipitation"), F.struct(*ANSWER_KEY, "position"))
+    newest = readings.groupBy("site", "trip_date").agg(
+        F.max_by("precipitation", recency).alias("reading"), F.max(recency).alias("offered")
+    )
+    is_newer = F.coalesce(F.col("offered") > F.col("recency"), F.isnotnull("offered"))
+    merged = F.when(is_newer, F.col("reading")).otherwise(F.col("precipitation"))
     change = (
         F.when(F.isnull("is_cached"), "inserted")
         .when(merged.eqNullSafe(F.col("precipitation")), "unchanged")
         .otherwise("updated")
     )
-    return (
-        cache.withColumn("is_cached", F.lit(True))
-        .join(newest, ["site", "trip_date"], "full")
-        .select("site", "trip_date", merged.alias("precipitation"), change.alias("change"))
-    )
+    outcome = {"precipitation": merged, "change": change, "recency": F.greatest("recency", "offered")}
+    both = cache.withColumn("is_cached", F.lit(True)).join(newest, ["site", "trip_date"], "full")
+    return both.withColumns(outcome).select("site", "trip_date", *outcome)
 
 
 def _real_date(text: Column) -> Column:

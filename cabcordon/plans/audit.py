@@ -1,22 +1,20 @@
 """The whole audit as one job: raw trips, lookup and weather in, every published dataset out."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cabcordon.config import DEFAULTS, AuditConfig
-from cabcordon.operators import cleaning, demand, flows, imputation, kpis, manifest, speed, tipping, zones
-from cabcordon.plans.cleaning import cleaning_datasets
-from cabcordon.plans.imputation import publish_estimate
-from cabcordon.plans.ingestion import trip_links
-from cabcordon.plans.leakage import publish_leakage
-from cabcordon.plans.views import Views
-from cabcordon.plans.weather import cached_weather
-from cabcordon.session import side_by_side, small_table
+from cabcordon.operators import imputation, manifest
+from cabcordon.plans.ingestion import congestion_zone, trip_links, unify_trips
+from cabcordon.plans.stages import STAGES, cached_weather, run_stage
+from cabcordon.plans.views import PublishedViews, Views
+from cabcordon.session import concurrently, side_by_side, small_table
 from cabcordon.sources.datasets import Datasets
 from cabcordon.sources.inputs import Inputs, open_inputs
 
@@ -35,33 +33,63 @@ def full_audit_run(
     Every dataset is replaced, so a stopped run can simply be started again. If both attempts are given the same
     ``run_id``, the second keeps what the first had finished.
     """
-    return control_totals(run_audit(open_inputs(spark, data_dir), Datasets(spark, out_dir, run_id), config))
+    return control_totals(run_audit(open_inputs(spark, data_dir), Datasets(spark, out_dir, run_id, config)))
 
 
-def run_audit(inputs: Inputs, datasets: Datasets, config: AuditConfig = DEFAULTS) -> dict[str, DataFrame]:
+def audit_stages_from_published(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: AuditConfig = DEFAULTS,
+    second_max_mph: int = 55,
+) -> DataFrame:
+    """Run every stage on its own from published datasets, twice, to show what another ghost speed limit changes.
+
+    Only the cleaning stage is told the limit; the others take it over with the clean trips. Returns the control totals
+    of both passes. The folder is left as the second made it.
+    """
+    folder = Datasets(spark, out_dir).root
+    unify_trips(spark, data_dir, folder)
+    congestion_zone(spark, data_dir, folder, config)
+
+    def one_pass(max_mph: float) -> list[tuple]:
+        published = {}
+        for stage in STAGES:
+            limits = config.limits._replace(max_mph=max_mph) if stage == "cleaning" else DEFAULTS.limits
+            published |= run_stage(spark, stage, data_dir, folder, replace(config, limits=limits))
+        return [(int(max_mph), *totals) for totals in control_totals(published).collect()]
+
+    rows = one_pass(config.limits.max_mph) + one_pass(second_max_mph)
+    return small_table(spark, rows, "max_mph int, dataset string, row_count bigint, control_total double")
+
+
+def run_audit(inputs: Inputs, datasets: Datasets) -> dict[str, DataFrame]:
     """Publish the audit's datasets and return them by name. Later stages read what earlier ones have written.
 
     Two working datasets are left beside them: ``pending_downloads`` and the reusable ``weather_cache``.
     """
-    views = Views(inputs, config)
+    spark, config, views = inputs.spark, datasets.config, PublishedViews(inputs, datasets)
     trips, landed = inputs.trips("source_file"), inputs.landed_files()
     is_imputed = imputation.needs_imputation(landed, config)
 
-    prepared, zone, estimate, weather, _ = side_by_side(
-        inputs.spark,
-        lambda: _publish_trips(datasets, trips.drop("source_file"), config),
-        lambda: datasets.publish("congestion_zone", views.zone),
-        lambda: publish_estimate(datasets, trips, is_imputed, config),
-        lambda: cached_weather(datasets, inputs, config),
+    def in_turn(stages: Sequence[str]) -> dict[str, DataFrame]:
+        return reduce(or_, (STAGES[stage].run(views) for stage in stages))
+
+    def unify_and_clean() -> dict[str, DataFrame]:
+        return {"unified_trips": datasets.publish("unified_trips", trips.drop("source_file")), **in_turn(["cleaning"])}
+
+    prepared, zone, estimate, _, _ = side_by_side(
+        spark,
+        unify_and_clean,
+        lambda: datasets.publish("congestion_zone", Views(inputs, config).zone),
+        lambda: _publish_estimate(datasets, trips, is_imputed),
+        lambda: cached_weather(views),
         lambda: datasets.publish("pending_downloads", manifest.pending_files(trip_links(inputs, config), landed)),
     )
-    unified, clean = prepared["unified_trips"], prepared["clean_trips"]
-    leakage_results, summaries = side_by_side(
-        inputs.spark,
-        lambda: publish_leakage(datasets, clean, zone, config),
-        lambda: datasets.publish_all(_summaries(unified, clean, zone, views.border, weather, config)),
-    )
-    return {config.imputed_dataset: estimate, "congestion_zone": zone, **prepared, **leakage_results, **summaries}
+    chained = ["leakage", "dashboard"]
+    independent = ([name] for name in STAGES if name not in ("cleaning", *chained))
+    analyses = concurrently(spark, in_turn, [chained, *independent])
+    return reduce(or_, analyses, {config.imputed_dataset: estimate, "congestion_zone": zone, **prepared})
 
 
 def control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,25 +99,11 @@ def control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return small_table(rows.sparkSession, zip(datasets), "dataset string").join(totals, "dataset", "left").fillna(0)
 
 
-def _publish_trips(datasets: Datasets, trips: DataFrame, config: AuditConfig) -> dict[str, DataFrame]:
-    unified = datasets.publish("unified_trips", trips)
-    metrics = cleaning.trip_metrics(unified, config.first_year)
-    return {"unified_trips": unified, **datasets.publish_all(cleaning_datasets(metrics, config))}
-
-
-def _summaries(
-    unified: DataFrame, clean: DataFrame, zone: DataFrame, border: DataFrame, weather: DataFrame, config: AuditConfig
-) -> dict[str, DataFrame]:
-    border_counts = flows.border_counts(flows.border_dropoffs(clean, border, config.years))
-    return {
-        "q1_yellow_green": flows.quarter_comparison(zones.entering_zone(unified, zone), years=config.years),
-        "monthly_kpis": kpis.monthly_kpis(clean),
-        "border_effect": flows.border_effect(border_counts, config.years),
-        "velocity_heatmap": speed.velocity_heatmap(speed.speed_features(zones.zone_trips(clean, zone))),
-        "crowding_out": tipping.tipping_summary(tipping.tip_ratios(clean)),
-        "rain_tax": demand.rain_demand(demand.daily_trips(clean), weather),
-        "dashboard_zone_counts": kpis.zone_trip_counts(clean),
-    }
+def _publish_estimate(datasets: Datasets, trips: DataFrame, is_needed: bool) -> DataFrame:
+    """Publish the imputed statistics if they are needed; if not, only empty an outdated estimate."""
+    name, estimate = datasets.config.imputed_dataset, imputation.impute_period(trips, datasets.config.donor_weights)
+    rows = estimate if is_needed else estimate.limit(0)
+    return datasets.publish(name, rows) if is_needed or datasets.exists(name) else rows
 
 
 def _row_totals(name: str, rows: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS, YELLOW, AuditConfig
 from cabcordon.functions.clock import period_of
-from cabcordon.operators import cleaning, quality
-from cabcordon.plans.views import open_views
+from cabcordon.operators import cleaning, drift, quality, restatement
+from cabcordon.plans.stages import STAGES, publish
+from cabcordon.plans.views import open_output, open_views
 from cabcordon.schemas import OTHER_CHARGES
 from cabcordon.sources.datasets import Datasets, gathered
 from cabcordon.sources.inputs import Tables, open_inputs
@@ -14,14 +15,6 @@ from cabcordon.sources.inputs import Tables, open_inputs
 _MONTHLY_FOLDERS = ("taxi_type", "pickup_month")
 
 
-def cleaning_datasets(metrics: DataFrame, config: AuditConfig) -> dict[str, DataFrame]:
-    """The two outputs of cleaning, by dataset name."""
-    return {
-        "audit_log": gathered(cleaning.ghost_trips(metrics, config.limits)),
-        "clean_trips": cleaning.clean_trips(metrics, config.limits),
-    }
-
-
 def publish_by_month(datasets: Datasets, trips: DataFrame) -> DataFrame:
     """Replace ``trips_by_month``, which has a folder per fleet and pickup month, and return it as read back."""
     by_month = gathered(trips.withColumn("pickup_month", period_of("pickup_time")), _MONTHLY_FOLDERS)
@@ -32,16 +25,14 @@ def ghost_trip_filter(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``clean_trips``, which are returned, and the ghost trips as ``audit_log``."""
-    outputs = cleaning_datasets(open_views(spark, data_dir, config).metrics(), config)
-    return Datasets(spark, out_dir).publish_all(outputs)["clean_trips"]
+    return STAGES["cleaning"].run(open_output(spark, data_dir, out_dir, config))["clean_trips"]
 
 
 def ghost_audit_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``audit_log``: the trips that are too fast, short but expensive, or paid for without distance."""
-    ghosts = cleaning.ghost_trips(open_views(spark, data_dir, config).metrics(), config.limits)
-    return Datasets(spark, out_dir).publish("audit_log", gathered(ghosts))
+    return publish(open_output(spark, data_dir, out_dir, config), "audit_log")
 
 
 def write_partitioned_trips(
@@ -111,3 +102,15 @@ def reissue_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows the newest edition of each reissued file would change, before it is swapped in."""
     tables = Tables(spark, data_dir)
     return quality.edition_changes(tables.trips("source_file"), tables.reissues(YELLOW))
+
+
+def restated_audit(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Show how each month's figures move as reissues are applied, repeats removed and refunded trips cancelled."""
+    tables = Tables(spark, data_dir)
+    versions = restatement.trip_versions(tables.trips("source_file"), tables.reissues(YELLOW))
+    return restatement.restated_months(versions, open_views(spark, data_dir, config).zone, config)
+
+
+def trip_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each file's distances, amounts and durations with the fleet's previous file, to catch changed meters."""
+    return drift.distribution_shifts(open_inputs(spark, data_dir).trips("source_file"))

@@ -1,41 +1,37 @@
 """Jobs behind the dashboard.
 
 The first three publish summaries. The others read the summaries that are published in ``out_dir``, and touch the
-trips only to publish one that is absent.
+trips only to publish one that is absent, or was made with other settings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcordon.config import DEFAULTS, AuditConfig
-from cabcordon.operators import dashboard, kpis, leakage
-from cabcordon.plans.impact import tip_crowding_out, velocity_heatmap
-from cabcordon.plans.views import open_views
+from cabcordon.operators import dashboard
+from cabcordon.plans.stages import publish
+from cabcordon.plans.views import open_output
 from cabcordon.session import concurrently
-from cabcordon.sources.datasets import Datasets
 
 
 def monthly_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``monthly_kpis``: trips, revenue, surcharge revenue, mean distance and mean duration per month."""
-    monthly = kpis.monthly_kpis(open_views(spark, data_dir, config).clean())
-    return Datasets(spark, out_dir).publish("monthly_kpis", monthly)
+    return publish(open_output(spark, data_dir, out_dir, config), "monthly_kpis")
 
 
 def dashboard_zone_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``dashboard_zone_counts``: trips and revenue per pickup location."""
-    counts = kpis.zone_trip_counts(open_views(spark, data_dir, config).clean())
-    return Datasets(spark, out_dir).publish("dashboard_zone_counts", counts)
+    return publish(open_output(spark, data_dir, out_dir, config), "dashboard_zone_counts")
 
 
 def dashboard_leakage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``dashboard_leakage``: the leaking trips and what they paid, per month."""
-    monthly = leakage.monthly_leakage(open_views(spark, data_dir, config).leaks())
-    return Datasets(spark, out_dir).publish("dashboard_leakage", monthly)
+    return publish(open_output(spark, data_dir, out_dir, config), "dashboard_leakage")
 
 
 def annual_kpis(
@@ -76,24 +72,13 @@ def dashboard_trends(
     return dashboard.dashboard_trends(*summaries)
 
 
-_PUBLISHERS = {
-    "monthly_kpis": monthly_kpis,
-    "dashboard_zone_counts": dashboard_zone_counts,
-    "dashboard_leakage": dashboard_leakage,
-    "velocity_heatmap": velocity_heatmap,
-    "crowding_out": tip_crowding_out,
-}
-
-
 def _published(
     spark: SparkSession, data_dir: str, out_dir: str | None, config: AuditConfig, *names: str
 ) -> list[DataFrame]:
-    """Read the named summaries from the output folder, first running the job of any that is not there."""
-    datasets = Datasets(spark, out_dir)
+    """Read the named summaries from the output folder, first publishing any that is absent or outdated."""
+    views = open_output(spark, data_dir, out_dir, config)
 
     def read(name: str) -> DataFrame:
-        if datasets.is_complete(name):
-            return datasets.read(name)
-        return _PUBLISHERS[name](spark, data_dir, datasets.root, config)
+        return views.datasets.read(name) if views.datasets.is_current(name) else publish(views, name)
 
     return concurrently(spark, read, names)

@@ -7,6 +7,7 @@ import re
 from importlib.resources import files
 
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
+_AT_SPEED_LIMIT = re.compile(r"\$\{(\w+) at (\d+) mph\}")
 
 
 def definition(name: str, package: str = "cabcordon.plans") -> str:
@@ -15,11 +16,18 @@ def definition(name: str, package: str = "cabcordon.plans") -> str:
 
 
 def with_views(query: str) -> str:
-    """Complete a query with the shared views, and with the definitions it includes by writing ``${name}``."""
+    """Complete a query with the shared views, and with the definitions it includes by writing ``${name}``.
+
+    ``${name at 55 mph}`` includes a definition with its own views, in which that is the ghost speed limit.
+    """
     return f"{_read('cabcordon.plans', 'views')}SELECT * FROM (\n{_with_includes(query)})"
 
 
 def _with_includes(query: str) -> str:
+    def at_speed_limit(match: re.Match) -> str:
+        return f"({definition(match[1])})".replace("avg_speed_mph > 65", f"avg_speed_mph > {match[2]}")
+
+    query = _AT_SPEED_LIMIT.sub(at_speed_limit, query)
     return _INCLUDE.sub(lambda match: f"(\n{_with_includes(_read('cabcordon.plans', match[1]))})", query)
 
 

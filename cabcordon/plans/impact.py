@@ -3,27 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcordon.config import DEFAULTS, AuditConfig
-from cabcordon.operators import clipping, flows, manifest, occupancy, sketches, speed, tipping, zones
-from cabcordon.plans.extracts import border_counts
-from cabcordon.plans.views import open_views
-from cabcordon.sources.datasets import Datasets
+from cabcordon.operators import clipping, flows, manifest, occupancy, sketches, speed, tipping
+from cabcordon.plans.stages import publish
+from cabcordon.plans.views import open_output, open_views
 
 
 def q1_fleet_entries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``q1_yellow_green``: each fleet's first-quarter zone entries in the two years, ghost trips included."""
-    views = open_views(spark, data_dir, config)
-    entries = zones.entering_zone(views.inputs.trips(), views.zone)
-    return Datasets(spark, out_dir).publish("q1_yellow_green", flows.quarter_comparison(entries, years=config.years))
+    return publish(open_output(spark, data_dir, out_dir, config), "q1_yellow_green")
 
 
 def border_effect(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``border_effect``: whether more trips now end in the zone's borough but outside the zone."""
-    effect = flows.border_effect(border_counts(spark, data_dir, config), config.years)
-    return Datasets(spark, out_dir).publish("border_effect", effect)
+    return publish(open_output(spark, data_dir, out_dir, config), "border_effect")
 
 
 def border_spillover(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -50,8 +46,7 @@ def velocity_heatmap(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``velocity_heatmap``: the mean speed of trips starting in the zone, by weekday and hour."""
-    heatmap = speed.velocity_heatmap(open_views(spark, data_dir, config).zone_speeds())
-    return Datasets(spark, out_dir).publish("velocity_heatmap", heatmap)
+    return publish(open_output(spark, data_dir, out_dir, config), "velocity_heatmap")
 
 
 def clipped_velocity_heatmap(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -85,8 +80,7 @@ def tip_crowding_out(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``crowding_out``: mean surcharge beside mean tip ratio, month by month."""
-    ratios = tipping.tip_ratios(open_views(spark, data_dir, config).clean())
-    return Datasets(spark, out_dir).publish("crowding_out", tipping.tipping_summary(ratios))
+    return publish(open_output(spark, data_dir, out_dir, config), "crowding_out")
 
 
 def tips_by_surcharge(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

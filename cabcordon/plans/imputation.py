@@ -9,22 +9,14 @@ from cabcordon.sources.datasets import Datasets
 from cabcordon.sources.inputs import open_inputs
 
 
-def publish_estimate(datasets: Datasets, trips: DataFrame, is_needed: bool, config: AuditConfig) -> DataFrame:
-    """Publish the imputed statistics if they are needed; if not, only empty an outdated estimate."""
-    estimate = imputation.impute_period(trips, config.donor_weights)
-    if is_needed:
-        return datasets.publish(config.imputed_dataset, estimate)
-    nothing = estimate.limit(0)
-    return datasets.publish(config.imputed_dataset, nothing) if datasets.exists(config.imputed_dataset) else nothing
-
-
 def impute_missing_december(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
-    """Publish one row of estimated statistics for the imputed period; return no row if it has landed after all."""
+    """Publish one row of estimated statistics for the imputed period; do nothing if it has landed after all."""
     inputs = open_inputs(spark, data_dir)
     is_needed = imputation.needs_imputation(inputs.landed_files(), config)
-    return publish_estimate(Datasets(spark, out_dir), inputs.trips("source_file"), is_needed, config)
+    estimate = imputation.impute_period(inputs.trips("source_file"), config.donor_weights)
+    return Datasets(spark, out_dir).publish(config.imputed_dataset, estimate) if is_needed else estimate.limit(0)
 
 
 def impute_december_by_location(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

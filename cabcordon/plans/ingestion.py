@@ -47,7 +47,7 @@ def land_listed_files(
     resumed. Returns each wanted file, why it is wanted, whether it has landed, and its rows as read back.
     """
     publisher = Tables(spark, data_dir)
-    stock = [publisher.raw_trips(fleet) for fleet in FLEETS]
+    stock = [rows for fleet in FLEETS for rows in publisher.raw_trips(fleet)]
     folder = LandingFolder(spark, out_dir or scratch_path(spark, "landing"))
 
     listed = manifest.linked_files(trip_links(publisher, config)).select("filename", F.lit("listed").alias("reason"))
@@ -100,7 +100,7 @@ def congestion_zone(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``congestion_zone``: the location ids of the priced zone."""
-    return Datasets(spark, out_dir).publish("congestion_zone", open_views(spark, data_dir, config).zone)
+    return Datasets(spark, out_dir, config=config).publish("congestion_zone", open_views(spark, data_dir, config).zone)
 
 
 def classify_locations(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

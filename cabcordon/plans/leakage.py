@@ -1,53 +1,38 @@
 """Jobs that audit whether trips into the zone paid the surcharge."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS, AuditConfig
-from cabcordon.operators import diagnosis, leakage, sketches, zones
-from cabcordon.plans.views import open_views
+from cabcordon.functions.clock import year_start
+from cabcordon.operators import diagnosis, leakage, sketches
+from cabcordon.plans.stages import STAGES, publish
+from cabcordon.plans.views import PublishedViews, open_output, open_views
 from cabcordon.schemas import OTHER_CHARGES
-from cabcordon.sources.datasets import Datasets, gathered
-
-
-def publish_leakage(datasets: Datasets, clean: DataFrame, zone: DataFrame, config: AuditConfig) -> dict[str, DataFrame]:
-    """Publish the leaking trips, the compliance figures and the leaks' two summaries; return them by name."""
-    entries = zones.entering_zone(clean, zone, config.audit_from_year)
-    published = datasets.publish_all(
-        {
-            "leakage_trips": gathered(leakage.leakage_trips(entries)),
-            "compliance_stats": leakage.compliance_stats(entries),
-        }
-    )
-    leaks = published["leakage_trips"]
-    return published | datasets.publish_all(
-        {"top_leakage_pickups": leakage.top_leakage_pickups(leaks), "dashboard_leakage": leakage.monthly_leakage(leaks)}
-    )
 
 
 def leakage_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Audit the published clean trips and zone, publishing them first if need be; return the leaking trips."""
-    views, datasets = open_views(spark, data_dir, config), Datasets(spark, out_dir)
-    clean = datasets.read_or_publish("clean_trips", views.clean)
-    zone = datasets.read_or_publish("congestion_zone", lambda: views.zone)
-    return publish_leakage(datasets, clean, zone, config)["leakage_trips"]
+    views = open_output(spark, data_dir, out_dir, config)
+    views.datasets.read_or_publish("clean_trips", views.clean)
+    views.datasets.read_or_publish("congestion_zone", lambda: views.zone)
+    return STAGES["leakage"].run(PublishedViews(views.inputs, views.datasets))["leakage_trips"]
 
 
 def compliance_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``compliance_stats``: how many trips entered the zone, and how many of them paid."""
-    stats = leakage.compliance_stats(open_views(spark, data_dir, config).entries())
-    return Datasets(spark, out_dir).publish("compliance_stats", stats)
+    return publish(open_output(spark, data_dir, out_dir, config), "compliance_stats")
 
 
 def top_leakage_pickups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``top_leakage_pickups``: the three locations that send the most unpaid trips into the zone."""
-    top = leakage.top_leakage_pickups(open_views(spark, data_dir, config).leaks())
-    return Datasets(spark, out_dir).publish("top_leakage_pickups", top)
+    return publish(open_output(spark, data_dir, out_dir, config), "top_leakage_pickups")
 
 
 def compliance_rollup(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -89,3 +74,10 @@ def leakage_causes(spark: SparkSession, data_dir: str, config: AuditConfig = DEF
 def surcharge_outages(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Find the runs of days on which a vendor's meters all but stopped charging the surcharge."""
     return diagnosis.surcharge_outages(open_views(spark, data_dir, config).entries("vendor_id"))
+
+
+def zone_boundary_sensitivity(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Show how entries, leaks and compliance would change if any one location lay on the other side of the boundary."""
+    views = open_views(spark, data_dir, config)
+    audited = views.clean().where(F.col("pickup_time") >= year_start(config.audit_from_year))
+    return leakage.boundary_sensitivity(audited, views.zone, views.lookup)

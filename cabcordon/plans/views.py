@@ -1,13 +1,18 @@
 """The populations of trips that the jobs study."""
 
+import logging
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcordon.config import AuditConfig
 from cabcordon.operators import cleaning, leakage, speed, zones
+from cabcordon.sources.datasets import Datasets
 from cabcordon.sources.inputs import Inputs, open_inputs
 
+_log = logging.getLogger(__name__)
+
 
 class Views:
     """Lazy views of the inputs under one configuration. ``extras`` name further trip columns to carry along.
@@ -27,20 +32,25 @@ class Views:
     @cached_property
     def zone(self) -> DataFrame:
         """The ids of the priced zone."""
-        return zones.congestion_zone(self.lookup, self.config.zone_borough, self.config.zone_excludes)
+        borough, excludes = self.config.zone_borough, self.config.zone_excludes
+        return self._view("congestion_zone", lambda: zones.congestion_zone(self.lookup, borough, excludes))
 
     @cached_property
     def border(self) -> DataFrame:
         """The ids of the rest of the zone's borough."""
         return zones.border_zones(self.lookup, self.zone, self.config.zone_borough)
 
+    def trips(self, *extras: str) -> DataFrame:
+        """All rows of both fleets."""
+        return self._view("unified_trips", lambda: self.inputs.trips(*extras))
+
     def metrics(self, *extras: str) -> DataFrame:
         """The trips from the first year on, with duration and speed."""
-        return cleaning.trip_metrics(self.inputs.trips(*extras), self.config.first_year)
+        return cleaning.trip_metrics(self.trips(*extras), self.config.first_year)
 
     def clean(self, *extras: str) -> DataFrame:
         """The trips that pass the ghost test."""
-        return cleaning.clean_trips(self.metrics(*extras), self.config.limits)
+        return self._view("clean_trips", lambda: cleaning.clean_trips(self.metrics(*extras), self.config.limits))
 
     def entries(self, *extras: str) -> DataFrame:
         """The clean trips into the zone in the audited years."""
@@ -48,13 +58,47 @@ class Views:
 
     def leaks(self, *extras: str) -> DataFrame:
         """The entries that paid no surcharge."""
-        return leakage.leakage_trips(self.entries(*extras))
+        return self._view("leakage_trips", lambda: leakage.leakage_trips(self.entries(*extras)))
 
     def zone_speeds(self) -> DataFrame:
         """The clean trips picked up in the zone, with weekday, hour and speed."""
         return speed.speed_features(zones.zone_trips(self.clean(), self.zone))
 
+    def _view(self, dataset: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """A view that the audit also publishes, as the named dataset."""
+        return derive()
+
+
+class PublishedViews(Views):
+    """Views that are read from an output folder, without extras. A dataset that is not there is an error."""
+
+    def __init__(self, inputs: Inputs, datasets: Datasets):
+        super().__init__(inputs, datasets.config)
+        self.datasets = datasets
+
+    def _view(self, dataset: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        return self.datasets.read(dataset)
+
+
+class OutputViews(PublishedViews):
+    """Views that are read from an output folder as far as it has them under the present settings.
+
+    The others are derived from the nearest dataset that it does have, or else from the inputs.
+    """
+
+    def _view(self, dataset: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        if self.datasets.is_current(dataset):
+            return self.datasets.read(dataset)
+        if self.datasets.is_complete(dataset):
+            _log.warning("not using %s, which was made with other settings", self.datasets.path(dataset))
+        return derive()
+
 
 def open_views(spark: SparkSession, data_dir: str, config: AuditConfig) -> Views:
     """Views of the inputs in a folder."""
     return Views(open_inputs(spark, data_dir), config)
+
+
+def open_output(spark: SparkSession, data_dir: str, out_dir: str | None, config: AuditConfig) -> OutputViews:
+    """Views for a job that publishes in ``out_dir``, and builds on what is published there."""
+    return OutputViews(open_inputs(spark, data_dir), Datasets(spark, out_dir, config=config))

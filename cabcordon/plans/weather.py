@@ -1,38 +1,45 @@
 """Jobs that keep the daily weather and relate demand to it."""
 
-import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcordon.config import DEFAULTS, AuditConfig
 from cabcordon.operators import demand, weather
-from cabcordon.plans.views import open_views
-from cabcordon.sources.datasets import Datasets
-from cabcordon.sources.inputs import Inputs, open_inputs
+from cabcordon.plans.stages import publish
+from cabcordon.plans.views import open_output, open_views
+from cabcordon.sources.datasets import Datasets, gathered, pin_settings
+from cabcordon.sources.inputs import open_inputs
 from cabcordon.sources.snapshots import Snapshots
 from cabcordon.workspace import materialize, output_folder
 
-_log = logging.getLogger(__name__)
-
-
-def cached_weather(datasets: Datasets, inputs: Inputs, config: AuditConfig) -> DataFrame:
-    """The dataset ``weather_cache``, filled from the newest valid answer unless it already holds days."""
-    if datasets.is_complete("weather_cache") and not (cache := datasets.read("weather_cache")).isEmpty():
-        return cache
-    cache = datasets.publish("weather_cache", weather.latest_weather(inputs.weather_responses(), config.weather_site))
-    if cache.isEmpty():
-        _log.warning("no weather for site %r, so every day counts as dry", config.weather_site)
-    return cache
-
 
 def rain_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Publish ``rain_tax``: each day's trip count with a flag for rain."""
-    views, datasets = open_views(spark, data_dir, config), Datasets(spark, out_dir)
-    flagged = demand.rain_demand(demand.daily_trips(views.clean()), cached_weather(datasets, views.inputs, config))
-    return datasets.publish("rain_tax", flagged)
+    return publish(open_output(spark, data_dir, out_dir, config), "rain_tax")
+
+
+def rain_from_landed_cache(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: AuditConfig = DEFAULTS,
+    cache_path: str | None = None,
+) -> DataFrame:
+    """Publish ``rain_tax`` from a weather cache that is already there, so that no weather answer is needed.
+
+    The cache is at ``cache_path``, or else where the settings say, or else it is ``daily_weather.parquet`` if that has
+    landed. It is used as it is, even if old or empty. Without one, this is ``rain_demand``. ``weather_source`` tells
+    which it was: cache, response or none.
+    """
+    cache_path = cache_path or config.weather_cache or open_inputs(spark, data_dir).landed_weather_cache()
+    views = open_output(spark, data_dir, out_dir, replace(config, weather_cache=cache_path))
+    days = publish(views, "rain_tax")
+    source = "cache" if cache_path else "response" if views.datasets.is_current("weather_cache") else "none"
+    return days.withColumn("weather_source", F.lit(source))
 
 
 def flatten_daily_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,16 +55,21 @@ def weather_cache_upsert(
 ) -> DataFrame:
     """Merge new and revised readings of all sites into the snapshots under ``site_weather``, and say what changed.
 
-    The first run starts from the daily weather among the inputs, as that of the configured site.
+    The first run starts from the daily weather among the inputs, as that of the configured site. Later runs parse only
+    the answers that have not been merged.
     """
-    inputs = open_inputs(spark, data_dir)
-    store = Snapshots(spark, f"{output_folder(spark, out_dir)}/site_weather")
+    inputs, folder = open_inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/site_weather"
+    pin_settings(spark, folder, config, ["weather_site"])
+    store, responses = Snapshots(spark, folder), inputs.weather_responses()
     if snapshot := store.latest():
-        cache = snapshot.read("site_weather")
+        cache, merged = snapshot.read("site_weather"), snapshot.read("merged_answers")
+        responses = weather.unmerged_responses(responses, merged)
+        merged = gathered(merged.union(responses.select(*weather.ANSWER_KEY)))
     else:
-        cache = inputs.daily_weather().withColumn("site", F.lit(config.weather_site))
-    merged = weather.merge_readings(cache, weather.flatten_daily_weather(inputs.weather_responses()))
-    return store.commit({"site_weather": merged})["site_weather"]
+        cache = weather.first_cache(inputs.daily_weather(), config.weather_site)
+        merged = responses.select(*weather.ANSWER_KEY)
+    updated = weather.merge_readings(cache, weather.flatten_daily_weather(responses))
+    return store.commit({"site_weather": updated, "merged_answers": merged})["site_weather"].drop("recency")
 
 
 def rain_elasticity(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# By default, a stream ignores a file that lands with a time stamp a week older than those it has seen.
+ANY_FILE_AGE = "36500d"
+
 _MAX_CONCURRENT_ACTIONS = 8
 _SETTINGS_LOCK = RLock()
 

@@ -1,11 +1,16 @@
 """Publishing named Parquet datasets, and reading back only those that were written to the end."""
 
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 from urllib.parse import quote
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from cabcordon.config import DATASET_SETTINGS, DEFAULTS, AuditConfig
 from cabcordon.session import concurrently
 from cabcordon.storage import Storage
 from cabcordon.workspace import output_folder
@@ -13,12 +18,26 @@ from cabcordon.workspace import output_folder
 _log = logging.getLogger(__name__)
 
 _SUCCESS_MARKER = "_SUCCESS"
+_SETTINGS_FILE = "_SETTINGS.json"
 
 
 class IncompleteDatasetError(FileNotFoundError):
     """A dataset is absent, or its writer stopped half way."""
 
 
+class ChangedSettingsError(ValueError):
+    """Stored results were made with other settings than those asked for now."""
+
+
+def pin_settings(spark: SparkSession, folder: str, config: AuditConfig, names: Sequence[str]) -> None:
+    """Record the settings of a folder that is built up over many runs, and refuse to add to it under others."""
+    storage, path, settings = Storage(spark), f"{folder}/{_SETTINGS_FILE}", _settings_text(config, names)
+    if not (recorded := _recorded_text(storage, path)):
+        storage.write_bytes(path, settings.encode())
+    elif recorded != settings:
+        raise ChangedSettingsError(f"{folder} was built with {recorded}; use a new output folder for {settings}")
+
+
 def write_dataset(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int) -> None:
     """Write Parquet in place of all earlier output at the path, in one folder per value of ``partition_by``.
 
@@ -45,13 +64,17 @@ class Datasets:
     """An output folder that holds each dataset as ``<name>.parquet``.
 
     Without ``root``, a scratch folder is used. With a ``run_id``, finished datasets are stamped with it and are not
-    computed again when a run with that id is restarted.
+    computed again when a run with that id and the same settings is restarted.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, run_id: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, run_id: str | None = None, config: AuditConfig = DEFAULTS
+    ):
         self.spark = spark
         self.root = output_folder(spark, root)
-        self._stamp = f"_RUN_{quote(run_id, safe='')}" if run_id else None
+        self.config = config
+        self._schemas: dict[str, StructType] = {}
+        self._stamp = f"_RUN_{quote(run_id, safe='')}_{crc32(repr(config).encode()):08x}" if run_id else None
         self._storage = Storage(spark)
 
     def path(self, name: str) -> str:
@@ -66,23 +89,37 @@ class Datasets:
         """Whether a dataset exists and was written to the end."""
         return self._storage.exists(f"{self.path(name)}/{_SUCCESS_MARKER}")
 
+    def is_current(self, name: str) -> bool:
+        """Whether a dataset is complete, and was made with the present values of the settings that it depends on."""
+        names = DATASET_SETTINGS.get(name)
+        return self.is_complete(name) and (not names or self._recorded(name) == _settings_text(self.config, names))
+
+    def settings(self, name: str) -> dict[str, Any]:
+        """The settings that a complete dataset was made with; raise ``IncompleteDatasetError`` if there is none."""
+        self._require(name, self.is_complete(name) and (name not in DATASET_SETTINGS or bool(self._recorded(name))))
+        recorded = json.loads(self._recorded(name) or "{}")
+        return {setting: getattr(AuditConfig.from_dict(recorded), setting) for setting in recorded}
+
     def read(self, name: str) -> DataFrame:
         """Read a complete dataset; raise ``IncompleteDatasetError`` otherwise."""
-        if not self.is_complete(name):
-            raise IncompleteDatasetError(f"{self.path(name)} is absent or half-written")
-        return self.spark.read.parquet(self.path(name))
+        self._require(name, self.is_complete(name))
+        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+        return reader.parquet(self.path(name))
 
     def publish(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a dataset, and return it as read back from its files."""
         path = self.path(name)
-        if self._stamp and self._storage.exists(f"{path}/{self._stamp}") and self.is_complete(name):
+        if self._stamp and self._storage.exists(f"{path}/{self._stamp}") and self.is_current(name):
             _log.info("kept %s, which this run had already finished", path)
         else:
             write_dataset(frame, path, partition_by)
+            if names := DATASET_SETTINGS.get(name):
+                self._storage.write_bytes(f"{path}/{_SETTINGS_FILE}", _settings_text(self.config, names).encode())
             if self._stamp:
                 self._storage.touch(f"{path}/{self._stamp}")
             _log.info("published %s", path)
-        return self.spark.read.schema(frame.schema).parquet(path)
+        self._schemas[name] = frame.schema
+        return self.read(name)
 
     def publish_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish independent datasets side by side."""
@@ -90,5 +127,20 @@ class Datasets:
         return dict(zip(frames, published, strict=True))
 
     def read_or_publish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Read a dataset, first publishing the result of ``build`` if there is no complete one."""
-        return self.read(name) if self.is_complete(name) else self.publish(name, build())
+        """Read a dataset, first publishing the result of ``build`` if there is no current one."""
+        return self.read(name) if self.is_current(name) else self.publish(name, build())
+
+    def _recorded(self, name: str) -> str:
+        return _recorded_text(self._storage, f"{self.path(name)}/{_SETTINGS_FILE}")
+
+    def _require(self, name: str, is_whole: bool) -> None:
+        if not is_whole:
+            raise IncompleteDatasetError(f"{self.path(name)} is absent or half-written")
+
+
+def _settings_text(config: AuditConfig, names: Sequence[str]) -> str:
+    return json.dumps(config.to_dict(names))
+
+
+def _recorded_text(storage: Storage, path: str) -> str:
+    return storage.read_bytes(path).decode() if storage.exists(path) else ""

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcordon import schemas
-from cabcordon.config import FLEETS, GREEN, YELLOW, Fleet
+from cabcordon.config import FLEETS, Fleet
 from cabcordon.functions.filenames import scanned_name
-from cabcordon.operators.unify import normalize_trips, unified_trips
-from cabcordon.schemas import Field, conform
+from cabcordon.operators.unify import of_fleet
+from cabcordon.schemas import Field
 from cabcordon.session import concurrently, small_table
 from cabcordon.sources.landing import LandingFolder
+from cabcordon.sources.layouts import layouts, list_files, read_table
 from cabcordon.sources.trip_files import read_trip_files
 from cabcordon.sources.zone_csv import read_zone_lookup
 from cabcordon.storage import Storage
@@ -31,8 +32,8 @@ class Inputs(ABC):
         """The path or pattern under which a fleet's rows lie."""
 
     @abstractmethod
-    def trips(self, *extras: str) -> DataFrame:
-        """Both fleets' rows in the unified columns, followed by the named extra columns."""
+    def fleet_trips(self, fleet: Fleet, extras: Sequence[str] = (), files: Sequence[str] | None = None) -> DataFrame:
+        """A fleet's rows in the unified columns and the named extras, from all its files or from only some."""
 
     @abstractmethod
     def zone_lookup(self) -> DataFrame:
@@ -50,16 +51,26 @@ class Inputs(ABC):
     def weather_responses(self) -> DataFrame:
         """``response_id``, ``site``, ``fetched_at`` and ``body`` of every answer of the weather archive."""
 
+    def trips(self, *extras: str) -> DataFrame:
+        """Both fleets' rows in the unified columns, followed by the named extra columns."""
+        fleets = concurrently(self.spark, lambda fleet: self.fleet_trips(fleet, extras), FLEETS)
+        return reduce(DataFrame.unionByName, fleets)
+
     def daily_weather(self) -> DataFrame:
         """The weather cache that an earlier run left: ``precipitation`` by ``trip_date``."""
         return self._table("daily_weather", schemas.DAILY_WEATHER)
 
+    def landed_weather_cache(self) -> str | None:
+        """The path of that cache, if it is among the landed files. This runs a Spark job."""
+        is_absent = self.landed_files().where(F.col("filename") == "daily_weather.parquet").isEmpty()
+        return None if is_absent else self.table_path("daily_weather")
+
     def table_path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.root}/{name}.parquet"
 
     def _table(self, name: str, fields: Sequence[Field]) -> DataFrame:
-        return conform(self.spark.read.parquet(self.table_path(name)), fields, self.table_path(name))
+        return read_table(self.spark, self.table_path(name), fields)
 
 
 class Tables(Inputs):
@@ -70,18 +81,20 @@ class Tables(Inputs):
     def trip_path(self, fleet: Fleet) -> str:
         return self.table_path(f"{fleet.file_prefix}_trips")
 
-    def raw_trips(self, fleet: Fleet) -> DataFrame:
-        """A fleet's rows with its own columns."""
-        return self.spark.read.parquet(self.trip_path(fleet))
+    def raw_trips(self, fleet: Fleet) -> list[DataFrame]:
+        """A fleet's rows with their own columns, as one frame per layout."""
+        path = self.trip_path(fleet)
+        if Storage(self.spark).is_file(path):
+            return [self.spark.read.parquet(path)]
+        return [layout.rows for layout in layouts(self.spark, list_files(self.spark, path), path)]
 
     def reissues(self, fleet: Fleet) -> DataFrame:
         """Whole new editions of a fleet's files, as unified trips with ``source_file`` and ``issued_at``."""
-        raw = self.spark.read.parquet(self.table_path(f"{fleet.file_prefix}_reissues"))
-        return normalize_trips(raw, fleet, ("source_file", "issued_at"))
+        fields = schemas.trip_fields(fleet, ("source_file", "issued_at"))
+        return of_fleet(self._table(f"{fleet.file_prefix}_reissues", fields), fleet)
 
-    def trips(self, *extras: str) -> DataFrame:
-        yellow, green = concurrently(self.spark, self.raw_trips, (YELLOW, GREEN))
-        return unified_trips(yellow, green, extras)
+    def fleet_trips(self, fleet: Fleet, extras: Sequence[str] = (), files: Sequence[str] | None = None) -> DataFrame:
+        return of_fleet(read_table(self.spark, self.trip_path(fleet), schemas.trip_fields(fleet, extras), files), fleet)
 
     def zone_lookup(self) -> DataFrame:
         return self._table("zone_lookup", schemas.ZONE_LOOKUP)
@@ -107,10 +120,12 @@ class Downloads(Inputs):
         return f"{self.root}/{fleet.file_prefix}_*.parquet"
 
     def trips(self, *extras: str) -> DataFrame:
-        fleets = [read_trip_files(self.spark, self.trip_path(fleet), fleet, extras) for fleet in FLEETS]
-        if not any(files.missing for files in fleets):
+        if not any(Storage(self.spark).matches(self.trip_path(fleet)) for fleet in FLEETS):
             raise FileNotFoundError(f"{self.root} holds neither trip tables nor monthly trip files")
-        return reduce(DataFrame.unionByName, (files.require_all() for files in fleets))
+        return super().trips(*extras)
+
+    def fleet_trips(self, fleet: Fleet, extras: Sequence[str] = (), files: Sequence[str] | None = None) -> DataFrame:
+        return read_trip_files(self.spark, self.trip_path(fleet), fleet, extras, files).require_all()
 
     def zone_lookup(self) -> DataFrame:
         found = Storage(self.spark).glob(f"{self.root}/*zone_lookup.csv")

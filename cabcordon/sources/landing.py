@@ -5,8 +5,7 @@ Characters that mean something in a path are percent-encoded in a stored name, a
 
 import logging
 import re
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Collection, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +27,9 @@ def landed_name(file: Entry) -> str:
     return unquote(file.name)
 
 
-def scan_files(spark: SparkSession, files: Sequence[Entry], schema: StructType) -> DataFrame:
-    """The rows of one or more Parquet files, or folders of parts, each with its file's name as ``source_file``."""
-    scans = (
-        spark.read.schema(schema)
-        .parquet(*(file.path for file in files if file.is_folder == is_folder))
-        .withColumn("source_file", scanned_name(is_folder))
-        for is_folder in {file.is_folder for file in files}
-    )
-    rows = reduce(DataFrame.unionByName, scans)
+def with_source_file(scan: DataFrame, files: Collection[Entry]) -> DataFrame:
+    """Add the name of each row's file as ``source_file``. The files scanned are all plain, or all folders of parts."""
+    rows = scan.withColumn("source_file", scanned_name(all(file.is_folder for file in files)))
     encoded = {file.name: landed_name(file) for file in files if file.name != landed_name(file)}
     return rows.replace(encoded, subset="source_file") if encoded else rows
 
@@ -81,7 +74,8 @@ class LandingFolder:
         # What is collected here is a part of the folder's listing.
         names = [row.filename for row in self.listing().join(wanted, "filename", "left_semi").collect()]
         counts = small_table(self._spark, [(name, 0) for name in names], "filename string, rows bigint")
-        if names:
-            rows = scan_files(self._spark, [files[name] for name in names], StructType())
-            counts = counts.union(rows.groupBy("source_file").count())
+        for is_folder in {files[name].is_folder for name in names}:
+            alike = [files[name] for name in names if files[name].is_folder == is_folder]
+            scan = self._spark.read.schema(StructType()).parquet(*(file.path for file in alike))
+            counts = counts.union(with_source_file(scan, alike).groupBy("source_file").count())
         return counts.groupBy("filename").agg(F.sum("rows").alias("row_count"))

@@ -9,9 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from cabcordon.sources.datasets import Datasets
 from cabcordon.storage import Storage
 
+KEPT_VERSIONS = 3
+
 _COMMIT_MARKER = "_COMMITTED"
-_SNAPSHOT_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
-_KEPT_SNAPSHOTS = 3
+_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+
+
+class Versions:
+    """Numbered folders, of which only those count that were marked after they had been filled."""
+
+    def __init__(self, storage: Storage, root: str):
+        self._storage = storage
+        self._root = root
+
+    def latest(self) -> str | None:
+        """The newest committed folder, if there is one."""
+        folders = (folder for _, folder in reversed(self._numbered_folders()))
+        return next((folder for folder in folders if self._storage.exists(f"{folder}/{_COMMIT_MARKER}")), None)
+
+    def begin(self) -> str:
+        """Create the next folder."""
+        number = max((number for number, _ in self._numbered_folders()), default=0) + 1
+        return self._storage.new_folder(self._root, f"v{number:08d}-")
+
+    def commit(self, folder: str) -> None:
+        """Make a folder count."""
+        self._storage.touch(f"{folder}/{_COMMIT_MARKER}")
+
+    def _numbered_folders(self) -> list[tuple[int, str]]:
+        matches = ((_VERSION_NAME.fullmatch(entry.name), entry.path) for entry in self._storage.children(self._root))
+        return sorted((int(match[1]), path) for match, path in matches if match)
 
 
 class Snapshots:
@@ -24,29 +51,22 @@ class Snapshots:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._root = root
         self._storage = Storage(spark)
+        self._versions = Versions(self._storage, root)
         self._written: deque[str] = deque()
 
     def latest(self) -> Datasets | None:
         """The newest committed snapshot, if there is one."""
-        for _, folder in reversed(self._numbered_folders()):
-            if self._storage.exists(f"{folder}/{_COMMIT_MARKER}"):
-                return Datasets(self._spark, folder)
-        return None
+        folder = self._versions.latest()
+        return Datasets(self._spark, folder) if folder else None
 
     def commit(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store the next state, which may be computed from the latest one, and return it as read back."""
-        number = max((number for number, _ in self._numbered_folders()), default=0) + 1
-        folder = self._storage.new_folder(self._root, f"v{number:08d}-")
+        folder = self._versions.begin()
         stored = Datasets(self._spark, folder).publish_all(frames)
-        self._storage.touch(f"{folder}/{_COMMIT_MARKER}")
+        self._versions.commit(folder)
 
         self._written.append(folder)
-        if len(self._written) > _KEPT_SNAPSHOTS:
+        if len(self._written) > KEPT_VERSIONS:
             self._storage.discard(self._written.popleft())
         return stored
-
-    def _numbered_folders(self) -> list[tuple[int, str]]:
-        matches = ((_SNAPSHOT_NAME.fullmatch(entry.name), entry.path) for entry in self._storage.children(self._root))
-        return sorted((int(match[1]), path) for match, path in matches if match)

@@ -4,14 +4,17 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabcordon.config import Fleet
 from cabcordon.operators.unify import normalize_trips
 from cabcordon.schemas import MissingColumnsError, missing_columns, raw_schema, trip_fields
-from cabcordon.session import concurrently, small_table
-from cabcordon.sources.landing import landed_name, scan_files
+from cabcordon.session import small_table
+from cabcordon.sources.landing import landed_name, with_source_file
+from cabcordon.sources.layouts import layouts, list_files
 from cabcordon.storage import Entry, Storage
 
 _GLOB_CHARACTERS = frozenset("*?[{")
@@ -39,26 +42,41 @@ class TripFiles:
 
 
 def read_trip_files(
-    spark: SparkSession, paths: str | Sequence[str], fleet: Fleet, extras: Sequence[str] = ("source_file",)
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    fleet: Fleet,
+    extras: Sequence[str] = ("source_file",),
+    parts: Sequence[str] | None = None,
 ) -> TripFiles:
     """Read a fleet's files, given as a name pattern, one path or a list; a "file" may be a folder of parts.
 
-    Spark can neither merge differing number types nor tell an absent column from a null one. So each file's footer
-    is checked, and the files that share a layout are read in one scan and cast together.
+    A file is rejected whole if any part lacks a required column. ``parts`` limits the reading to some of the URIs that
+    ``list_files`` gives for the paths.
     """
-    files = _expand(spark, [paths] if isinstance(paths, str) else paths)
-    schemas = concurrently(spark, lambda file: spark.read.parquet(file.path).schema, files)
+    paths = [paths] if isinstance(paths, str) else paths
+    by_path = {file.path: file for file in _expand(spark, paths)}
     fields = trip_fields(fleet, extras)
 
+    def file_of(part: str) -> Entry:
+        path = unquote(part)
+        while path not in by_path:
+            path = path[: path.rindex("/")]
+        return by_path[path]
+
+    parts = list_files(spark, *paths) if parts is None else parts
+    found = layouts(spark, parts, apart=lambda part: file_of(part).is_folder)
     missing = defaultdict(list)
-    layouts = defaultdict(list)
-    for file, schema in zip(files, schemas, strict=True):
-        absent = missing_columns([*schema.names, "source_file"], fields)
-        missing[landed_name(file)] += absent
-        if not absent:
-            layouts[schema].append(file)
-
-    scans = [scan_files(spark, group, schema) for schema, group in layouts.items()]
+    for layout in found:
+        absent = missing_columns([*layout.rows.columns, "source_file"], fields)
+        for file in set(map(file_of, layout.files)):
+            missing[landed_name(file)] += absent
+
+    scans = []
+    for layout in found:
+        files = set(map(file_of, layout.files))
+        rejected = [name for name in map(landed_name, files) if missing[name]]
+        if len(rejected) < len(files):
+            scans.append(with_source_file(layout.rows, files).where(~F.col("source_file").isin(rejected)))
     scans = scans or [small_table(spark, [], raw_schema(fields))]
     trips = reduce(DataFrame.unionByName, (normalize_trips(scan, fleet, extras) for scan in scans))
     return TripFiles(fleet, trips, dict(missing))

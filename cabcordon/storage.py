@@ -25,6 +25,7 @@ class Storage:
     """The file systems of one Spark session."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._own_folders: set[str] = set()
@@ -54,6 +55,11 @@ class Storage:
         system, location = self._resolve(pattern)
         return _entries(system.globStatus(location) or [])
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any file or folder matches a pattern."""
+        system, location = self._resolve(pattern)
+        return bool(system.globStatus(location))
+
     def touch(self, path: str) -> None:
         """Create an empty marker file, unless it exists."""
         system, location = self._resolve(path)
@@ -71,6 +77,13 @@ class Storage:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes())
 
+    def parquet_columns(self, path: str) -> str:
+        """The names and types of the columns in a Parquet file's footer."""
+        parquet = self._jvm.org.apache.parquet
+        only_schema = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        footer = parquet.hadoop.ParquetFileReader.readFooter(self._hadoop_conf, self._path_class(path), only_schema)
+        return footer.getFileMetaData().getSchema().getFields().toString()
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not yet taken."""
         system, location = self._resolve(source)

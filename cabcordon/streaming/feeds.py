@@ -1,35 +1,36 @@
 """Reading the inputs that grow, trips and listing pages, as streams of files."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabcordon.config import GREEN, YELLOW, Fleet
 from cabcordon.operators.unify import unified_trips
-from cabcordon.schemas import LISTING_PAGES, Field, conform, raw_schema, trip_fields
-from cabcordon.session import concurrently
+from cabcordon.schemas import LISTING_PAGES, Field, raw_schema, trip_fields
+from cabcordon.session import ANY_FILE_AGE, concurrently
 from cabcordon.sources.datasets import write_dataset
 from cabcordon.sources.inputs import Inputs
+from cabcordon.sources.layouts import Layout, layouts, list_files
 from cabcordon.storage import Storage
 
 # A backlog is worked off in about this many batches, so that a stop costs only part of the work.
 _BACKLOG_BATCHES = 3
 _MAX_FILES_PER_BATCH = 1000
+_RECORD = "_FILES.json"
 
 
 class Feeds(Inputs):
-    """Other inputs, with their trips and listing pages as streams. The rest stays fixed.
-
-    A folder or name pattern is watched where it lies, and files that land later are picked up. An input that is one
-    single file can be neither watched nor read in batches, so it is first cut into parts under ``work_dir``, once.
-    """
+    """Other inputs, with their trips and listing pages as streams. The rest stays fixed."""
 
     def __init__(self, fixed: Inputs, work_dir: str):
         super().__init__(fixed.spark, fixed.root)
         self._fixed = fixed
         self._work_dir = work_dir
-        self._storage = Storage(fixed.spark)
 
     def trip_path(self, fleet: Fleet) -> str:
         return self._fixed.trip_path(fleet)
@@ -41,6 +42,9 @@ class Feeds(Inputs):
         yellow, green = concurrently(self.spark, stream, (YELLOW, GREEN))
         return unified_trips(yellow, green, extras)
 
+    def fleet_trips(self, fleet: Fleet, extras: Sequence[str] = (), files: Sequence[str] | None = None) -> DataFrame:
+        return self._fixed.fleet_trips(fleet, extras, files)
+
     def listing_pages(self) -> DataFrame:
         return self._stream("pages", self.table_path("listing_pages"), LISTING_PAGES)
 
@@ -54,24 +58,81 @@ class Feeds(Inputs):
         return self._fixed.weather_responses()
 
     def _stream(self, name: str, path: str, fields: Sequence[Field]) -> DataFrame:
-        if self._storage.is_file(path):
-            path = self._cut_into_parts(name, path, fields)
-        schema = raw_schema(fields)
-        backlog = self.spark.read.schema(schema).parquet(path).inputFiles() if self._storage.glob(path) else []
-        if backlog:
-            # Under a declared schema an absent column would silently read as nulls.
-            conform(self.spark.read.parquet(path), fields, path)
-        files_per_batch = min(math.ceil(len(backlog) / _BACKLOG_BATCHES) or 1, _MAX_FILES_PER_BATCH)
-        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-    def _cut_into_parts(self, name: str, path: str, fields: Sequence[Field]) -> str:
-        """Consecutive rows stay together, so that each batch touches few months, as it does with real files."""
-        parts = f"{self._work_dir}/{name}"
-        stamp = f"{parts}/_CUT_FROM_{self._storage.modified_at(path)}"
-        if not self._storage.glob(f"{parts}/_CUT_FROM_*"):
-            rows = conform(self.spark.read.parquet(path), fields, path).toDF(*(field.raw_name for field in fields))
-            write_dataset(rows, parts, maxRecordsPerFile=math.ceil(rows.count() / _BACKLOG_BATCHES))
-            self._storage.touch(stamp)
-        if not self._storage.exists(stamp):
-            raise ValueError(f"{path} has changed since it was streamed; deliver new rows as new files in a folder")
-        return parts
+        return _Intake(self.spark, path, fields, f"{self._work_dir}/{name}").stream()
+
+
+class _Intake:
+    """Admits the files under a path to a stream with one declared schema, checking each footer once.
+
+    A file that lacks a column is refused, and one with the declared columns is streamed where it lies. One with other
+    types or names is cast, as the batch reader casts it, into a copy under ``folder`` that is streamed in its place. An
+    input that is one single file can be neither watched nor read in batches, so it is copied too, in consecutive parts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[Field], folder: str):
+        self._spark = spark
+        self._path = path
+        self._fields = fields
+        self._folder = folder
+        self._storage = Storage(spark)
+
+    def stream(self) -> DataFrame:
+        """The rows of all files, under the fields' raw names."""
+        records = self._records()
+        copies = f"{self._folder}/intake-*"
+        if self._storage.is_file(self._path):
+            version = [str(self._storage.modified_at(self._path))]
+            if not records:
+                rows = self._cast(Layout([self._path], self._spark.read.parquet(self._path)))
+                self._admit([], version, [rows], math.ceil(rows.count() / _BACKLOG_BATCHES))
+            elif records[0]["copied"] != version:
+                raise ValueError(f"{self._path} has changed since it was streamed; deliver new rows as new files")
+            return self._watch(copies, _BACKLOG_BATCHES)
+
+        known = {file for record in records for file in (*record["direct"], *record["copied"])}
+        found = layouts(self._spark, [file for file in list_files(self._spark, self._path) if file not in known])
+        drifted = [layout for layout in found if not self._is_declared(layout)]
+        copied = [file for layout in drifted for file in layout.files]
+        direct = [file for layout in found if self._is_declared(layout) for file in layout.files]
+        if found:
+            self._admit(direct, copied, [self._cast(layout) for layout in drifted])
+
+        late = F.format_string("%s landed while the stream was starting; run it again", "_metadata.file_path")
+        is_streamed = (
+            F.when(_is_among([*direct, *(file for record in records for file in record["direct"])]), True)
+            .when(_is_among([*copied, *(file for record in records for file in record["copied"])]), False)
+            .otherwise(F.raise_error(late))
+        )
+        in_place = self._watch(self._path, len(direct) + len(copied)).where(is_streamed)
+        return in_place.select(*(field.raw_name for field in self._fields)).union(self._watch(copies, len(copied)))
+
+    def _is_declared(self, layout: Layout) -> bool:
+        columns = {(name.lower(), kind) for name, kind in layout.rows.dtypes}
+        return all((field.raw_name.lower(), field.type) in columns for field in self._fields)
+
+    def _cast(self, layout: Layout) -> DataFrame:
+        return layout.conformed(self._fields).toDF(*(field.raw_name for field in self._fields))
+
+    def _admit(self, direct: list[str], copied: list[str], copies: list[DataFrame], rows_per_file: int = 0) -> None:
+        """Write the copies and the record of the files out of sight, and reveal them together by one rename."""
+        with self._storage.staging(self._folder) as staging:
+            intake = f"{staging}/intake"
+            if copies:
+                write_dataset(reduce(DataFrame.union, copies), intake, maxRecordsPerFile=rows_per_file)
+            self._storage.write_bytes(f"{intake}/{_RECORD}", json.dumps({"direct": direct, "copied": copied}).encode())
+            self._storage.rename(intake, f"{self._folder}/intake-{uuid4().hex}")
+
+    def _records(self) -> list[dict[str, list[str]]]:
+        entries = self._storage.glob(f"{self._folder}/intake-*/{_RECORD}")
+        return [json.loads(self._storage.read_bytes(entry.path)) for entry in entries]
+
+    def _watch(self, path: str, backlog: int) -> DataFrame:
+        files_per_batch = min(math.ceil(backlog / _BACKLOG_BATCHES) or math.inf, _MAX_FILES_PER_BATCH)
+        reader = self._spark.readStream.schema(raw_schema(self._fields))
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
+
+
+def _is_among(files: Collection[str]) -> Column:
+    """Whether a row's file is one of these. Spark applies such a filter to the listing, before it opens any file."""
+    # Written as SQL because ``isin`` makes a call into the JVM per value.
+    return F.expr(f"_metadata.file_path IN ({', '.join(map(json.dumps, ['', *files]))})")

@@ -2,32 +2,51 @@
 
 Each one works off what has landed in ``data_dir``, and returns its stored result. Run again with the same ``out_dir``,
 on a schedule or after a failure, it resumes from its checkpoint. No row is dropped for being late, so the result
-equals that of the batch operators, which these jobs share.
+equals that of the batch operators, which these jobs share. A stream refuses to resume under other settings.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcordon.config import DEFAULTS, AuditConfig
-from cabcordon.operators import demand, kpis, leakage, manifest, speed
-from cabcordon.plans.cleaning import cleaning_datasets
+from cabcordon.config import CLEANING_SETTINGS, DEFAULTS, ENTRY_SETTINGS, LINK_SETTINGS, ZONE_SETTINGS, AuditConfig
+from cabcordon.functions.clock import month_number
+from cabcordon.operators import cleaning, demand, kpis, leakage, manifest, speed
 from cabcordon.plans.views import Views
 from cabcordon.session import concurrently
+from cabcordon.sources.datasets import gathered, pin_settings
 from cabcordon.sources.inputs import open_inputs
 from cabcordon.streaming.feeds import Feeds
 from cabcordon.streaming.sinks import append_distinct_trips, append_rows, upsert_aggregate
 from cabcordon.workspace import output_folder
 
+_QUEUE_PARTS = 16
+
+# The settings that decide what each stream has stored.
+_SETTINGS: dict[str, Sequence[str]] = {
+    "ghost_filter": CLEANING_SETTINGS,
+    "dedup_trips": (),
+    "monthly_kpis": CLEANING_SETTINGS,
+    "hourly_compliance": ENTRY_SETTINGS,
+    "zone_speed": (*CLEANING_SETTINGS, *ZONE_SETTINGS),
+    "leakage_bursts": ENTRY_SETTINGS,
+    "rain_demand": CLEANING_SETTINGS,
+    "new_links": LINK_SETTINGS,
+}
+
 
 def stream_ghost_filter(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Append each landed trip to either the clean trips or the audit log; return both, told apart by ``verdict``."""
     views, folder = _open("ghost_filter", spark, data_dir, out_dir, config)
-    outputs = cleaning_datasets(views.metrics(), config)
-    ghosts, clean = concurrently(
-        spark, lambda name: append_rows(outputs[name], f"{folder}/{name}"), ("audit_log", "clean_trips")
-    )
+    metrics = views.metrics()
+    outputs = {
+        "audit_log": gathered(cleaning.ghost_trips(metrics, config.limits)),
+        "clean_trips": cleaning.clean_trips(metrics, config.limits),
+    }
+    ghosts, clean = concurrently(spark, lambda name: append_rows(outputs[name], f"{folder}/{name}"), outputs)
     return ghosts.withColumn("verdict", F.lit("ghost")).unionByName(clean.withColumn("verdict", F.lit("clean")))
 
 
@@ -52,7 +71,8 @@ def stream_hourly_compliance(
 ) -> DataFrame:
     """Monitor zone entries and leaks hour by hour."""
     views, folder = _open("hourly_compliance", spark, data_dir, out_dir, config)
-    return upsert_aggregate(leakage.hourly_compliance(views.entries()), ["hour_start"], folder)
+    hours = leakage.hourly_compliance(views.entries())
+    return upsert_aggregate(hours, ["hour_start"], folder, month_number("hour_start"))
 
 
 def stream_zone_speed(
@@ -60,7 +80,8 @@ def stream_zone_speed(
 ) -> DataFrame:
     """Track the mean speed in the zone over the last hour, every quarter of an hour."""
     views, folder = _open("zone_speed", spark, data_dir, out_dir, config)
-    return upsert_aggregate(speed.sliding_speed(views.zone_speeds()), ["window_start"], folder)
+    quarters = speed.speed_steps(views.zone_speeds())
+    return speed.sliding_speed(upsert_aggregate(quarters, ["step_start"], folder, month_number("step_start")))
 
 
 def stream_leakage_bursts(
@@ -68,7 +89,8 @@ def stream_leakage_bursts(
 ) -> DataFrame:
     """Detect runs of leaks from one pickup location, such as a meter outage causes, open ones included."""
     views, folder = _open("leakage_bursts", spark, data_dir, out_dir, config)
-    return leakage.leakage_bursts(upsert_aggregate(leakage.leak_slots(views.leaks()), ["pickup_loc", "slot"], folder))
+    slots = leakage.leak_slots(views.leaks())
+    return leakage.leakage_bursts(upsert_aggregate(slots, ["pickup_loc", "slot"], folder, month_number("first_pickup")))
 
 
 def stream_rain_demand(
@@ -86,10 +108,12 @@ def stream_new_links(
     """Watch the fetched listing pages, and queue each linked trip file once until it has landed."""
     views, folder = _open("new_links", spark, data_dir, out_dir, config)
     sightings = manifest.link_sightings(views.inputs.listing_pages(), config.link_all_of, config.link_any_of)
-    return manifest.not_landed(upsert_aggregate(sightings, ["filename"], folder), views.inputs.landed_files())
+    landed, part = views.inputs.landed_files(), F.pmod(F.hash("filename"), F.lit(_QUEUE_PARTS))
+    return upsert_aggregate(manifest.not_landed(sightings, landed), ["filename"], folder, part, stale=landed)
 
 
 def _open(name: str, spark: SparkSession, data_dir: str, out_dir: str | None, config: AuditConfig) -> tuple[Views, str]:
     """Streaming views of the inputs, and the folder in which the named job keeps its checkpoint and result."""
     folder = f"{output_folder(spark, out_dir)}/streams/{name}"
+    pin_settings(spark, folder, config, _SETTINGS[name])
     return Views(Feeds(open_inputs(spark, data_dir), f"{folder}/feed"), config), folder

@@ -4,25 +4,19 @@ A sink works off the files that have landed and then returns. It keeps its check
 again with that folder carries on where it left off. None uses a watermark: rows come months late and must still count.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cabcordon.functions.clock import date_of
+from cabcordon.functions.clock import month_number
 from cabcordon.operators.quality import unseen_rows
-from cabcordon.session import session_settings, small_table
+from cabcordon.session import small_table
 from cabcordon.sources.datasets import gathered, write_dataset
-from cabcordon.sources.snapshots import Snapshots
+from cabcordon.sources.keyed_table import KeyedTable
 from cabcordon.storage import Storage
 
-# Aggregates are combined before the shuffle and their keys are mostly calendar slots, so their state is small. More
-# partitions than this would only add checkpoint files to every batch.
-_CORES_PER_STATE_PARTITION = 4
-_MAX_STATE_PARTITIONS = 64
-
 
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:
     """Append a stream to the Parquet dataset ``<folder>/rows`` exactly once, and return all that it holds."""
@@ -31,47 +25,42 @@ def append_rows(stream: DataFrame, folder: str) -> DataFrame:
     return _stored(stream, path)
 
 
-def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Keep a streaming aggregate in the snapshots under ``<folder>/snapshots``, and return the latest.
+def upsert_aggregate(
+    aggregate: DataFrame, keys: Sequence[str], folder: str, part: Column | None = None, stale: DataFrame | None = None
+) -> DataFrame:
+    """Keep a streaming aggregate in the ``KeyedTable`` at ``<folder>/table``, and return its rows.
 
-    Each batch yields the new figures of the keys it touched, so storing them twice does no harm.
+    Each batch yields the new figures of the keys it touched, so storing them twice does no harm. It rewrites only
+    their ``part`` of the table. Stored rows with the keys in ``stale`` are removed first. The state has as many
+    partitions as ``spark.sql.shuffle.partitions`` said on the first run.
     """
-    spark = aggregate.sparkSession
-    store = Snapshots(spark, f"{folder}/snapshots")
-
-    def latest_rows() -> DataFrame:
-        snapshot = store.latest()
-        return _stored(aggregate, snapshot.path("rows") if snapshot else None)
-
-    def store_batch(changes: DataFrame, _batch_id: int) -> None:
-        store.commit({"rows": _upsert(latest_rows(), changes, keys)})
-
-    writer = _available_now(aggregate.writeStream.outputMode("update").foreachBatch(store_batch), folder)
-    partitions = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_STATE_PARTITION)
-    # A query takes its own copy of the settings when it starts.
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(min(partitions, _MAX_STATE_PARTITIONS))}):
-        query = writer.start()
-    query.awaitTermination()
-    return latest_rows()
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/table")
+    table.create(aggregate.schema)
+    if stale is not None:
+        table.remove(stale, F.lit(0) if part is None else part)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows, keys, part))
+    _available_now(writer, folder).start().awaitTermination()
+    return table.read()
 
 
 def append_distinct_trips(trips: DataFrame, folder: str) -> DataFrame:
     """Append each distinct trip once to the dataset ``<folder>/rows``, and return all that it holds.
 
     ``dropDuplicates`` would keep every trip in streaming state for ever, and send all copies of one to a single
-    task. Here the output is the memory: a batch is compared with just the stored pickup months that it touches.
-    Each batch has its own folder, so a replay overwrites its first try.
+    task. Here the output is the memory: a batch scans just the stored pickup months that it touches, and shuffles only
+    those of their rows that may be its own. Each batch has its own folder, so a replay overwrites its first try.
     """
-    path = f"{folder}/rows"
-    day = date_of("pickup_time")
-    by_month = trips.withColumn("pickup_month", F.zeroifnull(F.year(day) * 100 + F.month(day)))
+    spark, path = trips.sparkSession, f"{folder}/rows"
+    by_month = trips.withColumn("pickup_month", F.zeroifnull(month_number("pickup_time")))
     layout = by_month.withColumn("batch", F.lit(None).cast("bigint"))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        months = [row.pickup_month for row in batch.select("pickup_month").distinct().collect()]
-        seen = _stored(layout, path).where((F.col("batch") < batch_id) & F.col("pickup_month").isin(months))
-        new = gathered(unseen_rows(batch, seen.drop("batch")), ["pickup_month"])
-        write_dataset(new, f"{path}/batch={batch_id}", ["pickup_month"])
+        with Storage(spark).staging(folder) as staging:
+            write_dataset(batch, f"{staging}/batch")
+            batch = _stored(by_month, f"{staging}/batch")
+            seen = _stored(layout, path).where(F.col("batch") < batch_id).drop("batch")
+            new = gathered(unseen_rows(batch, seen, "pickup_month"), ["pickup_month"])
+            write_dataset(new, f"{path}/batch={batch_id}", ["pickup_month"])
 
     _available_now(by_month.writeStream.foreachBatch(store_batch), folder).start().awaitTermination()
     return _stored(trips, path)
@@ -81,15 +70,9 @@ def _available_now(writer: DataStreamWriter, folder: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
 
 
-def _upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changed rows and the other stored ones. An anti join and a union would run the stateful batch twice."""
-    both = changes.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-    return both.groupBy(*keys).agg(F.max_by(F.struct(*changes.columns), "is_new").alias("row")).select("row.*")
-
-
-def _stored(like: DataFrame, path: str | None) -> DataFrame:
+def _stored(like: DataFrame, path: str) -> DataFrame:
     """The rows under a path, in the columns of ``like``; none if nothing has been written yet."""
     spark = like.sparkSession
-    if path is None or not Storage(spark).exists(path):
+    if not Storage(spark).exists(path):
         return small_table(spark, [], like.schema.toDDL())
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
