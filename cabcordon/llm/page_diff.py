@@ -1,17 +1,15 @@
 """The main text of web pages, found by deleting what a page shares with the pages at the nearest URLs of its host.
 
-Pages are parsed where they lie, and only their lines are shuffled, once. The URL order is cut into short runs, each with
-a copy of the pages just beyond its ends. So a host of any size is spread over all tasks, a task looks at five pages at a
-time, and a page has the same neighbours wherever the cuts fall.
+Pages are parsed where they lie, and only their lines are shuffled, once. The URL order is cut into short runs, each
+with a copy of the pages just beyond its ends. So a host of any size is spread over all tasks, a task looks at five
+pages at a time, and a page has the same neighbours wherever the cuts fall.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
-from os.path import commonprefix
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,40 +19,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cabcordon.llm.alignment import common_subsequence
-from cabcordon.llm.page_lines import Kind, Line, Region, page_lines
+from cabcordon.llm.main_text import Page, main_text
+from cabcordon.llm.page_lines import Line, page_lines
 from cabcordon.llm.words import to_strings
 from cabcordon.llm.workers import Batches, map_batches, slices, whole_text
 
-# How many pages to each side are considered, and how many of them must have a line for it to count as shared.
+# How many pages to each side a page is compared with.
 _REACH = 2
-_PARTNERS = 2
-
 _RUN_PAGES = 256
 _MAX_RUNS = 100_000
 _CHARACTERS_PER_BATCH = 1 << 22
 _URL = "(?s)^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
 
 
-class Page(NamedTuple):
-    """A page's address and its lines."""
-
-    url: str | None
-    host: bytes
-    path: bytes
-    lines: list[Line]
-
-
-class Extract(NamedTuple):
-    """The main text, the nearest page that it was compared with, and how many lines were deleted as shared."""
-
-    text: str
-    partner_url: str | None
-    shared_lines: int
-
-
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """For each row of ``page_id``, ``url`` and ``html``, the first two and the fields of ``Extract``.
+    """For each row of ``page_id``, ``url`` and ``html``, the first two and those of ``main_text.Extract``.
 
     The text has one line per block. It is empty for null or empty html. A page without a host, or alone on its host, or
     whose neighbours are copies of it, is cleaned by its markup alone. Repeated rows each get a result.
@@ -71,51 +50,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return map_batches(runs, partial(_difference, to_arrow_schema(shape.schema)), shape.schema)
 
 
-def main_text(page: Page, neighbours: Sequence[Page]) -> Extract:
-    """Compare a page with its neighbours, which are given from the nearest in URL order to the furthest.
-
-    Lines aligned with both partners are the site's template and are deleted, unless they continue the page's own running
-    text. The markup then removes what no comparison can show, such as this page's reader comments.
-    """
-    texts = [line.text for line in page.lines]
-    content = {place for place, line in enumerate(page.lines) if line.region != Region.FURNITURE}
-    declared = _declared(page.lines, content)
-
-    partners = []
-    same_host = (other for other in neighbours if page.host and other.host == page.host)
-    for other in sorted(same_host, key=lambda other: (other.path == page.path, -len(commonprefix([other.path, page.path])))):
-        aligned = common_subsequence(texts, [line.text for line in other.lines])
-        if aligned and not aligned >= declared:
-            partners.append((other.url, aligned))
-        if len(partners) == _PARTNERS:
-            break
-
-    shared = set.intersection(*(aligned for _, aligned in partners)) if partners else set()
-    template = shared - _running_text(page.lines, content - shared, shared)
-    text = "\n".join(texts[place] for place in sorted(_declared(page.lines, content - template)))
-    return Extract(text, partners[0][0] if partners else None, len(template))
-
-
-def _running_text(lines: list[Line], own: set[int], shared: set[int]) -> set[int]:
-    """The shared lines that stand among the page's own like one of them, as when two articles quote one passage."""
-    parents = {lines[place].parent for place in own}
-    styles = {(lines[place].parent, lines[place].style) for place in own}
-    span = range(min(own, default=0), max(own, default=0))
-
-    def belongs(place: int, line: Line) -> bool:
-        if (line.parent, line.style) in styles:
-            return place in span or line.region == Region.ARTICLE or (line.parent > 0 and line.kind != Kind.CONTAINER)
-        return line.kind == Kind.HEADING and line.parent in parents and (place in span or line.region == Region.ARTICLE)
-
-    return {place for place in shared if belongs(place, lines[place])}
-
-
-def _declared(lines: list[Line], places: set[int]) -> set[int]:
-    """Those lines that the markup declares as article, or failing that as main content, or else all of them."""
-    region = max((lines[place].region for place in places), default=None)
-    return {place for place in places if lines[place].region == region}
-
-
 def _url_key() -> Column:
     """Sorts by host and then path, and tells apart the fetches of one address."""
     url = F.replace(F.coalesce("url", F.lit("")), F.lit("\0"))

@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 from zlib import crc32
 
@@ -24,16 +25,23 @@ class Kind(IntEnum):
     CONTAINER = 0
     PROSE = 1
     HEADING = 2
+    TITLE = 3
 
 
 class Line(NamedTuple):
-    """A block's text. ``parent`` numbers the block around it (0 for the body); ``style`` hashes the tags down to it."""
+    """A block's text, and its place in the page.
+
+    ``parent`` numbers the block around it (0 for the body), and ``style`` hashes the tags and classes down to it.
+    ``depth`` counts the blocks that hold it, and ``shared_depth`` those that also hold the line before.
+    """
 
     text: str
     region: int
     kind: int
     parent: int
     style: int
+    depth: int
+    shared_depth: int
 
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -42,6 +50,7 @@ _CONTAINERS = frozenset(
     """address article aside center details dialog div dl fieldset figure footer form header hgroup hr legend main menu
     nav ol section summary table tbody tfoot thead tr ul""".split()
 )
+_KINDS = dict.fromkeys(_PROSE, Kind.PROSE) | dict.fromkeys(_HEADINGS, Kind.HEADING) | {"h1": Kind.TITLE}
 _BLOCKS = _HEADINGS | _PROSE | _CONTAINERS
 _WITHOUT_CONTENT = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _WHOLE_PAGE = frozenset("html head body".split())
@@ -74,65 +83,71 @@ def page_lines(html: str) -> list[Line]:
     return reader.lines
 
 
-class _Element(NamedTuple):
+class _Block(NamedTuple):
+    """An open block. ``place`` is its position among the open elements."""
+
     tag: str
     region: Region
-    block_depth: int
+    place: int = 0
+    depth: int = 0
     number: int = 0
     parent: int = 0
     style: int = 0
 
 
+class _Element(NamedTuple):
+    """An open element, and the innermost block that is it or holds it."""
+
+    tag: str
+    region: Region
+    block: _Block
+
+
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[Line] = []
-        self._open = [_Element("body", Region.UNDECLARED, 0)]
-        self._depths: defaultdict[str, list[int]] = defaultdict(list)
-        self._blocks_seen = 0
+        self._open = [_Element("body", Region.UNDECLARED, _Block("body", Region.UNDECLARED))]
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
+        self._block_numbers = count(1)
+        self._shared_depth = 0
         self._pieces: list[str] = []
-        self._only_links = True
-
-    @property
-    def _block(self) -> _Element:
-        return self._open[self._open[-1].block_depth]
+        self._words_in_link: set[bool] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _BLOCKS and self._open[-1].region != Region.HIDDEN
-        if is_block or tag == "br":
+        if (tag in _BLOCKS or tag == "br") and self._open[-1].region != Region.HIDDEN:
             self._end_line()
-        if tag in _BLOCKS:
-            while self._is_ended_by(tag):
-                self._close_from(self._open[-1].block_depth)
+        while tag in _BLOCKS and self._is_ended_by(tag):
+            self._close_from(self._open[-1].block.place)
         if tag in _WITHOUT_CONTENT or tag in _WHOLE_PAGE:
             return
 
         attributes = {name: value or "" for name, value in attrs}
-        element = _Element(tag, _region(tag, attributes, self._open[-1].region), self._open[-1].block_depth)
+        region, block = _region(tag, attributes, self._open[-1].region), self._open[-1].block
         if tag in _BLOCKS:
-            self._blocks_seen += 1
-            style = crc32(f"{tag}.{attributes.get('class', '')}".encode(), self._block.style)
-            element = _Element(tag, element.region, len(self._open), self._blocks_seen, self._block.number, style)
-        self._depths[tag].append(len(self._open))
-        self._open.append(element)
+            style = crc32(f"{tag}.{attributes.get('class', '')}".encode(), block.style)
+            number = next(self._block_numbers)
+            block = _Block(tag, region, len(self._open), block.depth + 1, number, block.number, style)
+        self._places[tag].append(len(self._open))
+        self._open.append(_Element(tag, region, block))
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._depths[tag]:
+        if not self._places[tag]:
             return
-        depth = self._depths[tag][-1]
-        ends_blocks = depth <= self._open[-1].block_depth
-        if ends_blocks and tag not in _BLOCKS and self._open[depth].region == self._open[depth - 1].region:
+        place = self._places[tag][-1]
+        ends_blocks = place <= self._open[-1].block.place
+        if ends_blocks and tag not in _BLOCKS and self._open[place].region == self._open[place - 1].region:
             return  # A misplaced end of plain formatting does not end the blocks opened since its start.
-        if ends_blocks and self._open[depth - 1].region != Region.HIDDEN:
+        if ends_blocks and self._open[place - 1].region != Region.HIDDEN:
             self._end_line()
-        self._close_from(depth)
+        self._close_from(place)
 
     def handle_data(self, data: str) -> None:
-        region = self._open[-1].region
-        if region != Region.HIDDEN and region >= self._block.region:
+        _, region, block = self._open[-1]
+        if region != Region.HIDDEN and region >= block.region:
             self._pieces.append(data)
-            if self._only_links and not self._depths["a"]:
-                self._only_links = not any(map(str.isalnum, data))
+            if any(map(str.isalnum, data)):
+                self._words_in_link.add(bool(self._places["a"]))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; some versions of the base class raise an error on it."""
@@ -143,22 +158,25 @@ class _LineReader(HTMLParser):
         self._end_line()
 
     def _is_ended_by(self, tag: str) -> bool:
-        block = self._block
-        is_shielded = self._open[-1].region == Region.HIDDEN and block.region != Region.HIDDEN
+        _, region, block = self._open[-1]
+        is_shielded = region == Region.HIDDEN and block.region != Region.HIDDEN
         return not is_shielded and (block.tag == "p" or block.tag in _ENDED_BY.get(tag, ()))
 
-    def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._depths[self._open.pop().tag].pop()
+    def _close_from(self, place: int) -> None:
+        while len(self._open) > place:
+            self._places[self._open.pop().tag].pop()
+        self._shared_depth = min(self._shared_depth, self._open[-1].block.depth)
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            block = self._block
-            kind = Kind.HEADING if block.tag in _HEADINGS else Kind.PROSE if block.tag in _PROSE else Kind.CONTAINER
-            is_menu = self._only_links and block.region != Region.ARTICLE and kind != Kind.HEADING and block.tag != "p"
-            self.lines.append(Line(text, Region.FURNITURE if is_menu else block.region, kind, block.parent, block.style))
+            block = self._open[-1].block
+            kind = _KINDS.get(block.tag, Kind.CONTAINER)
+            may_be_menu = block.region != Region.ARTICLE and kind < Kind.HEADING and block.tag != "p"
+            region = Region.FURNITURE if may_be_menu and self._words_in_link == {True} else block.region
+            self.lines.append(Line(text, region, kind, block.parent, block.style, block.depth, self._shared_depth))
+            self._shared_depth = block.depth
         self._pieces.clear()
-        self._only_links = True
+        self._words_in_link.clear()
 
 
 def _region(tag: str, attributes: dict[str, str], around: Region) -> Region:
