@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cabcordon.llm.tables import RowSet, StoredTable, by_id, locator, lookup, stored
 from cabcordon.llm.words import WHITE_SPACE
-from cabcordon.session import session_settings
+from cabcordon.session import ANY_FILE_AGE, session_settings
 from cabcordon.storage import Storage
 from cabcordon.workspace import scratch_path
 
@@ -27,6 +27,8 @@ _DISK_BACKED_STATE = {
     # Otherwise every partition of the state reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# Roughly how much larger a document is than its entry in the log of arrivals.
+_BYTES_PER_LOGGED_BYTE = 40
 
 
 def squeezed(text: Column) -> Column:
@@ -86,13 +88,10 @@ class DedupStream:
         """Work off the files that have landed since the last call. After a failure, call it again."""
         # A stream refuses the path of a single file, but takes a pattern that matches only that file.
         source = f"{self._table[:-1]}[{self._table[-1]}]" if self._storage.is_file(self._table) else self._table
-        landed = self._spark.readStream.schema(self._schema).option("maxBytesPerTrigger", self._batch_bytes)
-        arrivals = self._arrivals(landed.parquet(source))
+        arrivals = self._arrivals(self._watch(source, self._schema, self._batch_bytes))
         self._run(arrivals.writeStream.format("parquet").option("path", self._path("arrivals")), "arrivals")
 
-        # An arrival takes about a fortieth of the bytes of its document.
-        logged = self._spark.readStream.schema(arrivals.schema).option("maxBytesPerTrigger", self._batch_bytes // 40 + 1)
-        arrivals = logged.parquet(self._path("arrivals"))
+        arrivals = self._watch(self._path("arrivals"), arrivals.schema, self._batch_bytes // _BYTES_PER_LOGGED_BYTE + 1)
         state = arrivals.groupBy("digest").agg(F.min(by_id(F.col("arrived_at"))).alias("first"))
         # The sink gets a batch's arrivals together with the entries of the state that they touched.
         both = arrivals.unionByName(state, allowMissingColumns=True)
@@ -108,7 +107,11 @@ class DedupStream:
         rank = by_id((-F.col("characters")).alias("shortness"))
         groups = settled.groupBy("digest", "variant").agg(F.min(rank).alias("keeper"), F.count("*").alias("size"))
         copied = groups.where(F.col("size") > 1).select(
-            "digest", "variant", "size", F.col("keeper.doc_id").alias("keep_id"), F.col("keeper.locator").alias("keeper")
+            "digest",
+            "variant",
+            "size",
+            F.col("keeper.doc_id").alias("keep_id"),
+            F.col("keeper.locator").alias("keeper"),
         )
         is_alone = F.col("size").isNull()
         return settled.join(lookup(copied), ["digest", "variant"], "left").select(
@@ -130,13 +133,15 @@ class DedupStream:
         )
 
     def _settle(self, batch: DataFrame, number: int) -> None:
-        """Check a batch's hits and store its rows. A replayed batch replaces its own earlier attempt.
+        """Check a batch's hits and store its rows. They appear by one rename, so a replayed batch counts once.
 
         ``variant`` is empty for a text equal to the first with its digest. Any other text is its own variant, so that
         texts whose digests collide are still grouped by their bytes.
         """
         with self._storage.staging(self._work_dir) as staging:
             batch = _written(batch, f"{staging}/batch")
+            if self._storage.exists(target := self._path(f"settled-{number}")):
+                return
             firsts = batch.where(F.col("first").isNotNull()).select("digest", F.col("first.locator").alias("original"))
             arrivals = batch.where(F.col("first").isNull()).drop("first", "arrived_at")
             hits = arrivals.join(firsts, "digest").where(F.col("locator") != F.col("original"))
@@ -149,7 +154,8 @@ class DedupStream:
             collisions = compared.where(F.col("text") != F.col("original_text"))
             variants = collisions.select("locator", F.concat(F.lit("="), "text").alias("variant"))
             settled = arrivals.join(_written(variants, f"{staging}/variants"), "locator", "left")
-            settled.fillna({"variant": ""}).write.mode("overwrite").parquet(self._path(f"settled/batch={number}"))
+            settled.fillna({"variant": ""}).write.parquet(f"{staging}/settled")
+            self._storage.rename(f"{staging}/settled", target)
 
     def _fetch(self, hits: DataFrame) -> DataFrame:
         """The squeezed text and its digest at both locators of each hit. Only files that hold one are opened."""
@@ -163,10 +169,13 @@ class DedupStream:
     def _settled(self) -> DataFrame:
         arrivals = self._arrivals(self._spark.read.schema(self._schema).parquet(self._table))
         shape = arrivals.drop("arrived_at").withColumn("variant", F.lit(""))
-        marks = self._storage.glob(self._path("settled/batch=*/_SUCCESS"))
-        folders = [mark.path.rpartition("/")[0] for mark in marks]
+        folders = [folder.path for folder in self._storage.glob(self._path("settled-*"))]
         return self._spark.read.schema(shape.schema).parquet(*folders) if folders else shape.limit(0)
 
+    def _watch(self, path: str, schema: StructType | str, batch_bytes: int) -> DataFrame:
+        options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": ANY_FILE_AGE}
+        return self._spark.readStream.schema(schema).options(**options).parquet(path)
+
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", self._path(f"checkpoints/{name}")).trigger(availableNow=True)
         with session_settings(self._spark, _DISK_BACKED_STATE):

@@ -67,9 +67,9 @@ def mix_sources(
 
     ``sources`` is the array of sources that a row belongs to (by default its ``source``), and ``size`` defaults to its
     words. Sizes are summed per membership pattern, and ``cheapest_flow`` routes them to the quotas. Each pattern's rows
-    are then gone through, again and again, in an order seeded by their ``identity`` (by default id and text), and handed
-    to its sources in turn. So what a source takes from a pattern is within one document of the flow, and the rows of a
-    pattern are taken equally often, give or take one. The documents themselves are not shuffled.
+    are then gone through, again and again, in an order seeded by their ``identity`` (by default id and text), and
+    handed to its sources in turn. So what a source takes from a pattern is within one document of the flow, and the
+    rows of a pattern are taken equally often, give or take one. The documents themselves are not shuffled.
 
     Null is a source like any other, and one without a weight gets nothing. A null or negative size is 0. Rows of the
     same identity and pattern are taken together, like one document. More than ``MAX_PATTERNS`` patterns is an error,

@@ -3,8 +3,8 @@
 Neither queries nor vectors are broadcast or collected. A list is stored as segments of bounded size, however many rows
 share one vector, and blocks of queries travel to the segments of the lists that they probe.
 
-Inputs have ``vec_id`` and ``embedding``. A row takes no part if its id or vector is null, or if the vector is zero, holds
-a null or non-finite component, or differs in length from most others.
+Inputs have ``vec_id`` and ``embedding``. A row takes no part if its id or vector is null, or if the vector is zero,
+holds a null or non-finite component, or differs in length from most others.
 """
 
 import math
@@ -37,12 +37,14 @@ class VectorIndex:
     list_rows: np.ndarray
     list_segments: np.ndarray
 
-    def search(self, queries: DataFrame, k: int = 10, probes: int | None = None, significance: float = 2.1) -> DataFrame:
-        """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance, ``score``.
+    def search(
+        self, queries: DataFrame, k: int = 10, probes: int | None = None, significance: float = 2.1
+    ) -> DataFrame:
+        """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance ``score``.
 
-        Ties go to the smaller id. Rows with the query's own id are no candidates, and a repeated query is answered once.
-        The nearest list is scanned first, and its ``k``-th distance is the radius with which the others start. A query
-        probes further lists while those so far have too few rows. See ``vector_scan.scan`` for ``significance``.
+        Ties go to the smaller id. Rows with the query's own id are no candidates, and a repeated query is answered
+        once. The nearest list is scanned first, and its ``k``-th distance is the radius with which the others start. A
+        query probes further lists while those so far have too few rows. See ``vector_scan.scan`` for ``significance``.
         """
         usable = _usable(queries).where(F.size("embedding") == len(self.layout.centre))
         tag = F.xxhash64("embedding").alias("tag")
@@ -141,8 +143,8 @@ def _pack(layout: Layout, rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("vec_id")
     originals = _matrix(rows["embedding"].combine_chunks(), len(layout.centre))
     precision = np.float32 if pa.types.is_float32(rows["embedding"].type.value_type) else np.float64
-    arrays = {"ids": rows["vec_id"].to_numpy(), "originals": originals.astype(precision), "blocks": layout.rotated(originals)}
-    packed = {name: [array.tobytes()] for name, array in arrays.items()}
+    arrays = (rows["vec_id"].to_numpy(), originals.astype(precision), layout.rotated(originals))
+    packed = {name: [array.tobytes()] for name, array in zip(("ids", "originals", "blocks"), arrays, strict=True)}
     return pa.table({"list": rows["list"][:1], "segment": rows["segment"][:1], **packed})
 
 

@@ -87,7 +87,7 @@ class QualityModel:
         weights = np.zeros(_BUCKETS)
         optimiser = Adam(weights, _RATE)
         for _ in range(_STEPS):
-            gradient = sum(features.gradient(sigmoid(features.logits(weights)) - targets) for features, targets in examples)
+            gradient = sum(part.gradient(sigmoid(part.logits(weights)) - targets) for part, targets in examples)
             optimiser.step(gradient / max(len(texts), 1) + _PENALTY * weights)
         return cls(labels, weights)
 

@@ -95,12 +95,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, beside its source's size and target."""
     documents = read_table(spark, data_dir, "documents")
-    sized = documents.select("doc_id", "source", mixing.word_count().alias("size"), mixing.id_and_text().alias("identity"))
-    sized = materialize(sized, "sizes")
+    size, identity = mixing.word_count().alias("size"), mixing.id_and_text().alias("identity")
+    sized = materialize(documents.select("doc_id", "source", size, identity), "sizes")
     mix = mixing.mix_sources(sized, source_weights(sized), size=F.col("size"), identity=F.col("identity"))
-    copies = F.size("drawn_for")
-    return join_null_safe(mix.documents, broadcast_if_small(mix.quotas), ["source"]).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), "source", copies.alias("copies")
+    counted = mix.documents.withColumn("copies", F.size("drawn_for"))
+    return join_null_safe(counted, broadcast_if_small(mix.quotas), ["source"]).select(
+        "doc_id", "size", "source_size", "target", F.expr("size * copies AS taken"), "source", "copies"
     )
 
 

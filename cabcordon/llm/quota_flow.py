@@ -66,7 +66,8 @@ def cheapest_flow(
 
     for step in range(1, max_repeats * STEPS_PER_PASS + 1):
         for pattern, size in sizes.items():
-            while (room := size * step // STEPS_PER_PASS - flows[pattern].total()) and (path := augmenting_path(pattern)):
+            capacity = size * step // STEPS_PER_PASS
+            while (room := capacity - flows[pattern].total()) and (path := augmenting_path(pattern)):
                 withdrawn = [(rival, source) for (_, source), (rival, _) in zip(path, path[1:], strict=False)]
                 amount = min(room, lacking[path[-1][1]], *(flows[rival][source] for rival, source in withdrawn))
                 for giver, source in path:

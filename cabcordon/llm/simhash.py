@@ -31,8 +31,9 @@ def simhash_groups(
     """Group documents whose fingerprints are linked, directly or not, by at most ``max_distance`` differing bits.
 
     Gives one row per input row: ``doc_id``, ``fingerprint``, ``component_id`` (the smallest id in its group),
-    ``group_size``, ``kept`` and the row's ``locator``. Exactly one row of a group is kept: the one with the smallest id,
-    and of repeated rows the first. Null, empty and blank texts have the fingerprint zero, which links like any other.
+    ``group_size``, ``kept`` and the row's ``locator``. Exactly one row of a group is kept: the one with the smallest
+    id, and of repeated rows the first. Null, empty and blank texts have the fingerprint zero, which links like any
+    other.
 
     ``max_cell`` bounds the fingerprints in one tree of the index, and does not affect the result.
     """
@@ -91,8 +92,8 @@ def _cells(distinct: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
     """Deal fingerprints into cells of bounded size, such that any two within the distance share a cell.
 
     If the bits are dealt into ``max_distance + 1`` hands, two such fingerprints agree in a whole hand. A cell is a
-    ``mask`` of bits and their values, the ``key``. A crowded cell is divided in the same way by the bits that still vary
-    in it.
+    ``mask`` of bits and their values, the ``key``. A crowded cell is divided in the same way by the bits that still
+    vary in it.
     """
 
     def divided(members: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Toxicity scores from a bag of subword embeddings and a linear softmax.
 
-A word that was never seen, such as a misspelled insult, shares most of its character n-grams, and so their vectors, with
-the words that were.
+A word that was never seen, such as a misspelled insult, shares most of its character n-grams, and so their vectors,
+with the words that were.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ from cabcordon.workspace import materialize
 
 THRESHOLD = 0.5
 
-_BUCKET_BITS = 22
+BUCKET_BITS = 22
 _DIMENSIONS = 8
 _MAX_VOCABULARY = 100_000
 _STEPS = 150
@@ -55,20 +55,22 @@ class ToxicityModel:
         classes there is no such evidence, and every text gets the smoothed share of toxic examples, or a third.
         """
         classes = [
-            [SubwordBags.of(part, _BUCKET_BITS) for part in slices(pa.array(texts, pa.string()))] for texts in (clean, toxic)
+            [SubwordBags.of(part, BUCKET_BITS) for part in slices(pa.array(texts, pa.string()))]
+            for texts in (clean, toxic)
         ]
         evidence = _evidence(*classes)
         vocabulary = np.flatnonzero(evidence > 0)
         vocabulary = vocabulary[np.argsort(-evidence[vocabulary], kind="stable")[:_MAX_VOCABULARY]]
         weights = np.random.default_rng(seed).standard_normal((_DIMENSIONS, 2))
-        model = cls(vocabulary, np.zeros((len(vocabulary), _DIMENSIONS)), weights, np.log([len(clean) + 2, len(toxic) + 1]))
+        biases = np.log([len(clean) + 2, len(toxic) + 1])
+        model = cls(vocabulary, np.zeros((len(vocabulary), _DIMENSIONS)), weights, biases)
         if len(vocabulary):
             model._descend(classes, (evidence[vocabulary] / evidence.max()) ** _POWER)
         return model
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The softmax's probability that each text is toxic."""
-        bags = SubwordBags.of(texts, _BUCKET_BITS)
+        bags = SubwordBags.of(texts, BUCKET_BITS)
         return pa.array(self._probabilities(bags, bags.sizes(), self._bucket_margins))
 
     def _probabilities(self, bags: SubwordBags, sizes: np.ndarray, margins: np.ndarray) -> np.ndarray:
@@ -80,12 +82,12 @@ class ToxicityModel:
 
     @cached_property
     def _bucket_margins(self) -> np.ndarray:
-        margins = np.zeros(1 << _BUCKET_BITS, np.float32)
+        margins = np.zeros(1 << BUCKET_BITS, np.float32)
         margins[self.vocabulary] = self._margins()
         return margins
 
     def _descend(self, classes: list[list[SubwordBags]], rates: np.ndarray) -> None:
-        numbers = np.full(1 << _BUCKET_BITS, -1, np.int32)
+        numbers = np.full(1 << BUCKET_BITS, -1, np.int32)
         numbers[self.vocabulary] = np.arange(len(self.vocabulary))
         examples = [[(bags.restricted(numbers), np.maximum(bags.sizes(), 1)) for bags in parts] for parts in classes]
         counts = [sum(len(sizes) for _, sizes in parts) for parts in examples]
@@ -128,7 +130,8 @@ def train_toxicity_model(
     chosen = F.broadcast(clean_ids.union(toxic_ids))
     examples = materialize(documents.select("doc_id", "text").join(chosen, "doc_id"), "examples")
     clean, toxic = (
-        sample_texts(examples.where(F.col("is_toxic") == wanted), class_rows, class_chars, seed) for wanted in (False, True)
+        sample_texts(examples.where(F.col("is_toxic") == wanted), class_rows, class_chars, seed)
+        for wanted in (False, True)
     )
     return ToxicityModel.fit(clean, toxic, seed)
 
@@ -152,10 +155,10 @@ def _evidence(clean: list[SubwordBags], toxic: list[SubwordBags]) -> np.ndarray:
     A word counts once per text, so that one repetitive text proves nothing.
     """
     counts = [
-        sum(bags.spread_words(bags.words.text_counts(), 1 << _BUCKET_BITS).astype(np.float32) for bags in parts)
+        sum(bags.spread_words(bags.words.text_counts(), 1 << BUCKET_BITS).astype(np.float32) for bags in parts)
         for parts in (clean, toxic)
     ]
-    evidence = np.zeros(1 << _BUCKET_BITS, np.float32)
+    evidence = np.zeros(1 << BUCKET_BITS, np.float32)
     if all(each.any() for each in counts):
         seen = np.flatnonzero(counts[0] + counts[1])
         in_clean, in_toxic = (each[seen] + 0.5 for each in counts)

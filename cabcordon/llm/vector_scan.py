@@ -112,7 +112,8 @@ def scan(queries: Vectors, radii: np.ndarray, segment: Vectors, k: int, signific
 
         sums = squared_distances(query_blocks[0], strip[0])
         blocks_read += sums.size
-        asking, offered = np.nonzero((sums <= allowances[0] * limits[:, None]) & (queries.ids[:, None] != segment.ids[places]))
+        is_other = queries.ids[:, None] != segment.ids[places]
+        asking, offered = np.nonzero(is_other & (sums <= allowances[0] * limits[:, None]))
         sums = sums[asking, offered]
         for query_block, block, allowance in zip(query_blocks[1:], strip[1:], allowances[1:], strict=True):
             blocks_read += len(sums)
