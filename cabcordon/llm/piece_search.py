@@ -7,7 +7,7 @@ from itertools import pairwise
 
 # How far below the least likely piece SentencePiece scores a character that the vocabulary lacks.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 1 << 20
+_REMEMBERED_PAIRS = 1 << 19
 
 
 class PieceSearch:

@@ -7,7 +7,7 @@ equal the library's own for unigram and BPE models.
 import re
 from array import array
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 from string import punctuation
 
@@ -62,8 +62,10 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        words = [self._word_pattern.findall(self._normaliser.normalize(text)) for text in to_strings(texts)]
-        self._words.learn_sorted(chain.from_iterable(words))
+        distinct: dict[str, str] = {}
+        found = (self._word_pattern.findall(self._normaliser.normalize(text)) for text in to_strings(texts))
+        words = [list(map(distinct.setdefault, each, each)) for each in found]
+        self._words.learn_sorted(distinct)
         return ragged.to_lists(*ragged.from_binary(pa.array(map(self._words.joined, words), pa.binary()), "i"))
 
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:

@@ -4,7 +4,7 @@ A word that was never seen, such as a misspelled insult, shares most of its char
 with the words that were.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -31,7 +31,6 @@ _SOFTMAX_RATE = 0.3
 _BIAS_RATE = 0.05
 # A subword's link to a class is measured so many standard errors below its estimate.
 _CAUTION = 2.0
-_POWER = 2
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,18 +53,14 @@ class ToxicityModel:
         at a rate that follows the evidence that its subword is more frequent in one class. Without examples of both
         classes there is no such evidence, and every text gets the smoothed share of toxic examples, or a third.
         """
-        classes = [
-            [SubwordBags.of(part, BUCKET_BITS) for part in slices(pa.array(texts, pa.string()))]
-            for texts in (clean, toxic)
-        ]
-        evidence = _evidence(*classes)
+        evidence = _evidence(clean, toxic)
         vocabulary = np.flatnonzero(evidence > 0)
         vocabulary = vocabulary[np.argsort(-evidence[vocabulary], kind="stable")[:_MAX_VOCABULARY]]
         weights = np.random.default_rng(seed).standard_normal((_DIMENSIONS, 2))
         biases = np.log([len(clean) + 2, len(toxic) + 1])
         model = cls(vocabulary, np.zeros((len(vocabulary), _DIMENSIONS)), weights, biases)
         if len(vocabulary):
-            model._descend(classes, (evidence[vocabulary] / evidence.max()) ** _POWER)
+            model._descend((clean, toxic), (evidence[vocabulary] / evidence.max()) ** 2)
         return model
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -86,11 +81,12 @@ class ToxicityModel:
         margins[self.vocabulary] = self._margins()
         return margins
 
-    def _descend(self, classes: list[list[SubwordBags]], rates: np.ndarray) -> None:
+    def _descend(self, classes: Sequence[Sequence[str]], rates: np.ndarray) -> None:
         numbers = np.full(1 << BUCKET_BITS, -1, np.int32)
         numbers[self.vocabulary] = np.arange(len(self.vocabulary))
-        examples = [[(bags.restricted(numbers), np.maximum(bags.sizes(), 1)) for bags in parts] for parts in classes]
-        counts = [sum(len(sizes) for _, sizes in parts) for parts in examples]
+        examples = [
+            [(bags.restricted(numbers), np.maximum(bags.sizes(), 1)) for bags in _bags(texts)] for texts in classes
+        ]
         signs = np.array([-1.0, 1.0])
         optimisers = (
             Adam(self.embeddings, _EMBEDDING_RATE * rates[:, None]),
@@ -101,7 +97,7 @@ class ToxicityModel:
             margins, per_subword, overall = self._margins(), np.zeros(len(rates)), 0.0
             for label, parts in enumerate(examples):
                 for bags, sizes in parts:
-                    errors = (self._probabilities(bags, sizes, margins) - label) / counts[label]
+                    errors = (self._probabilities(bags, sizes, margins) - label) / len(classes[label])
                     per_subword += bags.spread(errors / sizes, len(rates))
                     overall += errors.sum()
             gradients = (
@@ -149,19 +145,26 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(batch_function(documents.sparkSession, model, "double")(whole_text()) < threshold)
 
 
-def _evidence(clean: list[SubwordBags], toxic: list[SubwordBags]) -> np.ndarray:
+def _bags(texts: Sequence[str]) -> Iterator[SubwordBags]:
+    """The bags of a few megabytes of text at a time. They are several times larger than it, and so are never kept."""
+    for part in slices(texts, np.array([len(text) for text in texts], np.int64)):
+        yield SubwordBags.of(pa.array([text.encode() for text in part], pa.string()), BUCKET_BITS)
+
+
+def _evidence(clean: Sequence[str], toxic: Sequence[str]) -> np.ndarray:
     """For each bucket, a lower bound on the size of the log ratio of its rates in the two classes.
 
     A word counts once per text, so that one repetitive text proves nothing.
     """
-    counts = [
-        sum(bags.spread_words(bags.words.text_counts(), 1 << BUCKET_BITS).astype(np.float32) for bags in parts)
-        for parts in (clean, toxic)
-    ]
-    evidence = np.zeros(1 << BUCKET_BITS, np.float32)
-    if all(each.any() for each in counts):
-        seen = np.flatnonzero(counts[0] + counts[1])
-        in_clean, in_toxic = (each[seen] + 0.5 for each in counts)
-        ratio = np.log(in_toxic / counts[1].sum()) - np.log(in_clean / counts[0].sum())
+    counts = np.zeros((2, 1 << BUCKET_BITS), np.float32)
+    for label, texts in enumerate((clean, toxic)):
+        for bags in _bags(texts):
+            counts[label] += bags.spread_words(bags.words.text_counts(), 1 << BUCKET_BITS)
+
+    evidence, totals = np.zeros(1 << BUCKET_BITS, np.float32), counts.sum(axis=1)
+    if totals.all():
+        seen = counts.any(axis=0)
+        in_clean, in_toxic = counts[0][seen] + 0.5, counts[1][seen] + 0.5
+        ratio = np.log(in_toxic / totals[1]) - np.log(in_clean / totals[0])
         evidence[seen] = np.abs(ratio) - _CAUTION * np.sqrt(1 / in_clean + 1 / in_toxic)
     return evidence

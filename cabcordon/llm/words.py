@@ -82,8 +82,8 @@ class WordCache(dict):
         return ids
 
     def learn_sorted(self, words: Iterable[AnyStr]) -> None:
-        """Encode the new ones among the words in sorted order, for an encoder that profits from shared prefixes."""
-        for word in sorted(set(filterfalse(self.__contains__, words))):
+        """Encode the new ones among distinct words in sorted order, for an encoder that reuses shared prefixes."""
+        for word in sorted(filterfalse(self.__contains__, words)):
             if len(word) <= _LONGEST_CACHED_WORD:
                 self.__missing__(word)
 

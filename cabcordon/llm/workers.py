@@ -38,8 +38,9 @@ def batch_function(
     ship_library(spark)
     shared = spark.sparkContext.broadcast(transform)
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(part) for part in slices(values)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from map(shared.value, slices(values))
 
     return F.arrow_udf(apply, return_type)
 
