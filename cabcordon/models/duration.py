@@ -26,9 +26,14 @@ _LARGEST_EXPONENT = 700.0
 
 @dataclass(frozen=True)
 class DurationModel:
-    """The logarithm of the minutes as a curve over distance, plus an effect of the time slot and one of the route."""
+    """The logarithm of the minutes as a curve over distance, plus an effect of the time slot and one of the route.
+
+    The curve is known up to ``reach``, the logarithm of the longest distances learned from. Beyond that, minutes grow
+    in proportion to the miles.
+    """
 
     curve: np.ndarray
+    reach: float
     slot_effects: np.ndarray
     route_effects: DataFrame
 
@@ -43,15 +48,18 @@ class DurationModel:
             .drop("band")
             .collect()
         )
-        curve, slot_effects = _weighted_ridge(*np.array(cells, dtype=float).reshape(-1, 4).T)
+        slots, counts, distances, durations = np.array(cells, dtype=float).reshape(-1, 4).T
+        curve, slot_effects = _weighted_ridge(slots, counts, distances, durations)
+        reach = float(distances.max(initial=0))
 
-        residual = log_minutes - _general_estimate(curve, slot_effects)
+        residual = log_minutes - _general_estimate(curve, reach, slot_effects)
         routes = trips.groupBy(*ROUTE).agg((F.sum(residual) / (F.count("*") + _PRIOR_TRIPS)).alias("route_effect"))
-        return cls(curve, slot_effects, materialize(routes, "route-effects"))
+        return cls(curve, reach, slot_effects, materialize(routes, "route-effects"))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``. A route that is unknown, or has a null end, gets the general estimate."""
-        log_minutes = _general_estimate(self.curve, self.slot_effects) + F.coalesce("route_effect", F.lit(0.0))
+        general = _general_estimate(self.curve, self.reach, self.slot_effects)
+        log_minutes = general + F.coalesce("route_effect", F.lit(0.0))
         finite = F.greatest(F.least(log_minutes, F.lit(_LARGEST_EXPONENT)), F.lit(-_LARGEST_EXPONENT))
         routed = trips.join(broadcast_if_small(self.route_effects), ROUTE, "left")
         return routed.select(*trips.columns, F.exp(finite).alias("predicted_minutes"))
@@ -72,10 +80,11 @@ def _log_miles() -> Column:
     return F.log1p(F.abs(F.zeroifnull("trip_distance")))
 
 
-def _general_estimate(curve: np.ndarray, slot_effects: np.ndarray) -> Column:
+def _general_estimate(curve: np.ndarray, reach: float, slot_effects: np.ndarray) -> Column:
     level, linear, root = curve.tolist()
-    distance = _log_miles()
-    return level + linear * distance + root * F.sqrt(distance) + literal(slot_effects)[_time_slot()]
+    known = F.least(_log_miles(), F.lit(reach))
+    beyond = _log_miles() - known
+    return level + linear * known + root * F.sqrt(known) + beyond + literal(slot_effects)[_time_slot()]
 
 
 def _weighted_ridge(

@@ -76,12 +76,12 @@ def run_audit(inputs: Inputs, datasets: Datasets) -> dict[str, DataFrame]:
         return reduce(or_, (STAGES[stage].run(views) for stage in stages))
 
     def unify_and_clean() -> dict[str, DataFrame]:
-        return {"unified_trips": datasets.publish("unified_trips", trips.drop("source_file")), **in_turn(["cleaning"])}
+        return {"unified_trips": views.publish("unified_trips", trips.drop("source_file")), **in_turn(["cleaning"])}
 
     prepared, zone, estimate, _, _ = side_by_side(
         spark,
         unify_and_clean,
-        lambda: datasets.publish("congestion_zone", Views(inputs, config).zone),
+        lambda: views.publish("congestion_zone", Views(inputs, config).zone),
         lambda: _publish_estimate(datasets, trips, is_imputed),
         lambda: cached_weather(views),
         lambda: datasets.publish("pending_downloads", manifest.pending_files(trip_links(inputs, config), landed)),

@@ -15,10 +15,12 @@ def leakage_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Audit the published clean trips and zone, publishing them first if need be; return the leaking trips."""
-    views = open_output(spark, data_dir, out_dir, config)
-    views.datasets.read_or_publish("clean_trips", views.clean)
-    views.datasets.read_or_publish("congestion_zone", lambda: views.zone)
-    return STAGES["leakage"].run(PublishedViews(views.inputs, views.datasets))["leakage_trips"]
+    available = open_output(spark, data_dir, out_dir, config)
+    views = PublishedViews(available.inputs, available.datasets)
+    for dataset, derive in (("clean_trips", available.clean), ("congestion_zone", lambda: available.zone)):
+        if not views.datasets.is_current(dataset):
+            views.publish(dataset, derive())
+    return STAGES["leakage"].run(views)["leakage_trips"]
 
 
 def compliance_stats(

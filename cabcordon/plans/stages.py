@@ -75,7 +75,7 @@ STAGES = {
 
 def publish(views: PublishedViews, name: str) -> DataFrame:
     """Replace one of the stages' datasets, and return it as read back."""
-    return views.datasets.publish(name, _RECIPES[name](views))
+    return views.publish(name, _RECIPES[name](views))
 
 
 def run_stage(

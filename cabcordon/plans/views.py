@@ -75,9 +75,15 @@ class PublishedViews(Views):
     def __init__(self, inputs: Inputs, datasets: Datasets):
         super().__init__(inputs, datasets.config)
         self.datasets = datasets
+        self._published: dict[str, DataFrame] = {}
+
+    def publish(self, dataset: str, frame: DataFrame) -> DataFrame:
+        """Replace a dataset, and return it as read back, which is also what later views of it give."""
+        self._published[dataset] = self.datasets.publish(dataset, frame)
+        return self._published[dataset]
 
     def _view(self, dataset: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        return self.datasets.read(dataset)
+        return self._published[dataset] if dataset in self._published else self.datasets.read(dataset)
 
 
 class OutputViews(PublishedViews):
@@ -88,7 +94,7 @@ class OutputViews(PublishedViews):
 
     def _view(self, dataset: str, derive: Callable[[], DataFrame]) -> DataFrame:
         if self.datasets.is_current(dataset):
-            return self.datasets.read(dataset)
+            return super()._view(dataset, derive)
         if self.datasets.is_complete(dataset):
             _log.warning("not using %s, which was made with other settings", self.datasets.path(dataset))
         return derive()

@@ -22,6 +22,8 @@ from cabcordon.storage import Storage
 _BACKLOG_BATCHES = 3
 _MAX_FILES_PER_BATCH = 1000
 _RECORD = "_FILES.json"
+# The narrower types that the Parquet reader turns into a declared one by itself.
+_WIDENED = {"int": "bigint", "float": "double"}
 
 
 class Feeds(Inputs):
@@ -107,7 +109,7 @@ class _Intake:
         return in_place.select(*(field.raw_name for field in self._fields)).union(self._watch(copies, len(copied)))
 
     def _is_declared(self, layout: Layout) -> bool:
-        columns = {(name.lower(), kind) for name, kind in layout.rows.dtypes}
+        columns = {(name.lower(), read) for name, kind in layout.rows.dtypes for read in (kind, _WIDENED.get(kind))}
         return all((field.raw_name.lower(), field.type) in columns for field in self._fields)
 
     def _cast(self, layout: Layout) -> DataFrame:
