@@ -1,12 +1,16 @@
 """Mixing sources, which may overlap, to target weights by dropping and repeating whole documents."""
 
 import json
+import math
+from bisect import insort
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate, cycle, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cabcordon.llm.quota_flow import Source, capped_targets, cheapest_flow
@@ -20,7 +24,9 @@ MAX_PATTERNS = 1_000_000
 
 # Draws are first summed in 4,096 bands, so that only the bands in which a quota ends have to be sorted.
 _BAND_SHIFT = 52
-_CUT = "struct<passes long, draw long, inclusive boolean>"
+# Where a pattern's last share ends, so many of the following documents are tried for filling it up.
+_FILLERS = 32
+_CUT = "struct<passes long, draw long, extra_draws array<long>>"
 _RULES = f"mix_pattern string, mix_shares array<struct<source string, start {_CUT}, stop {_CUT}>>"
 
 
@@ -71,9 +77,10 @@ def mix_sources(
     handed to its sources in turn. So what a source takes from a pattern is within one document of the flow, and the
     rows of a pattern are taken equally often, give or take one. The documents themselves are not shuffled.
 
-    Null is a source like any other, and one without a weight gets nothing. A null or negative size is 0. Rows of the
-    same identity and pattern are taken together, like one document. More than ``MAX_PATTERNS`` patterns is an error,
-    since the flow is solved in the main program.
+    Null is a source like any other, and one without a weight gets nothing. A null or negative size is 0, as is that of
+    a null or empty text, and a long text is taken whole or not at all. Rows of the same identity and pattern are taken
+    together, like one document. Other columns pass through, and no rows give an empty mix. More than ``MAX_PATTERNS``
+    patterns is an error, since the flow is solved in the main program.
     """
     spark = documents.sparkSession
     members = F.array("source") if sources is None else sources
@@ -82,20 +89,20 @@ def mix_sources(
     draw = F.xxhash64(F.lit(seed), id_and_text() if identity is None else identity)
     drawn = materialize(documents.select(pattern.alias("pattern"), draw.alias("draw"), words.alias("size")), "draws")
 
-    totals = sorted(drawn.groupBy("pattern").agg(F.sum("size")).take(MAX_PATTERNS + 1))
+    totals = dict(sorted(drawn.groupBy("pattern").agg(F.sum("size")).take(MAX_PATTERNS + 1)))
     if len(totals) > MAX_PATTERNS:
         raise ValueError(f"the documents have more than {MAX_PATTERNS} patterns of sources")
-    sizes = {tuple(json.loads(name)): total for name, total in totals}
-    source_sizes = _by_source({source: total for source in members} for members, total in sizes.items())
+    sizes = {tuple(json.loads(name)): total for name, total in totals.items()}
+    source_sizes = _by_source(dict.fromkeys(names, total) for names, total in sizes.items())
     caps = {source: max_repeats * total for source, total in source_sizes.items()}
     targets = capped_targets(weights, caps, Fraction(share) * sum(sizes.values()))
     flows = cheapest_flow(sizes, {source: round(target) for source, target in targets.items()}, max_repeats)
 
-    rules = broadcast_if_small(_rules(drawn, totals, flows.values()))
+    rules = broadcast_if_small(_rules(drawn, totals, dict(zip(totals, flows.values(), strict=True))))
     ruled = documents.join(rules, pattern == rules["mix_pattern"], "left")
     drawn_for = _drawn_for(rules["mix_shares"], draw)
     routed = _by_source(flows.values())
-    quotas = [(source, total, float(targets[source]), routed.get(source, 0)) for source, total in source_sizes.items()]
+    quotas = [(source, total, float(targets[source]), routed[source]) for source, total in source_sizes.items()]
     return Mix(
         ruled.withColumn("drawn_for", drawn_for).drop(rules["mix_pattern"], rules["mix_shares"]),
         ruled.select(F.struct(documents["*"]).alias("row"), F.explode(drawn_for)).select("row.*"),
@@ -103,53 +110,78 @@ def mix_sources(
     )
 
 
-def _by_source(amounts: Iterable[Mapping[Source, int]]) -> dict[Source, int]:
-    sums: dict[Source, int] = {}
+def _by_source(amounts: Iterable[Mapping[Source, int]]) -> Counter:
+    sums = Counter()
     for each in amounts:
-        for source, amount in each.items():
-            sums[source] = sums.get(source, 0) + amount
+        sums.update(each)
     return sums
 
 
-def _rules(drawn: DataFrame, totals: Sequence[tuple[str, int]], flows: Iterable[Mapping[Source, int]]) -> DataFrame:
-    """For each pattern, the cuts at which each source's share starts and stops: whole passes, then up to a draw."""
-    bounded = [
-        (name, total, flow, [0, *accumulate(flow.values())])
-        for (name, total), flow in zip(totals, flows, strict=True)
-        if flow
-    ]
-    parts = {(name, bound % total) for name, total, _, bounds in bounded for bound in bounds if bound % total}
-    last_draws = _last_draws(drawn, small_table(drawn.sparkSession, sorted(parts), "pattern string, part long"))
+def _rules(drawn: DataFrame, sizes: Mapping[str, int], flows: Mapping[str, Counter]) -> DataFrame:
+    """For each pattern, the cuts at which each source's share starts and stops.
 
-    def shares(name: str, total: int, flow: Mapping[Source, int], bounds: list[int]) -> list[tuple]:
-        cuts = [(bound // total, *last_draws.get((name, bound % total), (-(2**63), False))) for bound in bounds]
-        return [(source, start, stop) for source, (start, stop) in zip(flow, pairwise(cuts), strict=True)]
+    A cut lies after some whole passes over the pattern, then the rows below a draw, and then a few extra draws.
+    """
+    stops = {pattern: list(accumulate(flow.values())) for pattern, flow in flows.items() if flow}
+    parts = sorted({(pattern, stop % sizes[pattern]) for pattern in stops for stop in stops[pattern]})
+    following = _rows_from(drawn, small_table(drawn.sparkSession, parts, "pattern string, part long"))
 
-    return small_table(drawn.sparkSession, [(each[0], shares(*each)) for each in bounded], _RULES)
+    def cut(pattern: str, stop: int) -> tuple[int, int, list[int]]:
+        passes, part = divmod(stop, sizes[pattern])
+        if not part:
+            return passes, -(2**63), []
+        # Only the last share may pass over a row, since the next share would otherwise reach the same ones.
+        rows = following[pattern, part][: _FILLERS if stop == stops[pattern][-1] else 1]
+        return passes, rows[0].draw, _filling(part - rows[0].before, rows)
 
+    def shares(pattern: str) -> list[tuple]:
+        cuts = [cut(pattern, stop) for stop in (0, *stops[pattern])]
+        return [(source, *bounds) for source, bounds in zip(flows[pattern], pairwise(cuts), strict=True)]
 
-def _last_draws(drawn: DataFrame, parts: DataFrame) -> dict[tuple[str, int], tuple[int, bool]]:
-    """The draw at which a pattern's running size passes each ``part``, and whether taking it comes nearer to that."""
+    return small_table(drawn.sparkSession, [(pattern, shares(pattern)) for pattern in stops], _RULES)
 
-    def spans(sums: DataFrame, keys: list[str], order: str, start: Column) -> DataFrame:
-        running = F.sum("size").over(Window.partitionBy(*keys).orderBy(order))
-        return sums.withColumn("before", start + running - F.col("size"))
 
-    holds_part = (F.col("before") <= F.col("part")) & (F.col("part") < F.col("before") + F.col("size"))
-    banded = drawn.withColumn("band", F.shiftright("draw", _BAND_SHIFT))
-    bands = spans(banded.groupBy("pattern", "band").agg(F.sum("size").alias("size")), ["pattern"], "band", F.lit(0))
-    wanted = bands.join(broadcast_if_small(parts), "pattern").where(holds_part).drop("size")
+def _rows_from(drawn: DataFrame, parts: DataFrame) -> dict[tuple[str, int], list[Row]]:
+    """The draw at which a pattern's running size passes each ``part``, and at most ``_FILLERS`` from there on."""
+
+    def before(measure: str, order: str, *keys: str) -> Column:
+        return F.sum(measure).over(Window.partitionBy("pattern", *keys).orderBy(order)) - F.col(measure)
 
-    inside = banded.join(lookup(wanted), ["pattern", "band"])
-    inside = inside.groupBy("pattern", "part", "before", "draw").agg(F.sum("size").alias("size"))
-    found = spans(inside, ["pattern", "part"], "draw", F.col("before")).where(holds_part).collect()
-    return {(row.pattern, row.part): (row.draw, 2 * (row.part - row.before) >= row.size) for row in found}
+    def first_few(spans: DataFrame, order: str) -> DataFrame:
+        reaching = spans.where(F.col("before") + F.col("size") > F.col("part"))
+        return reaching.withColumn("passed", before("rows", order, "part")).where(F.col("passed") < _FILLERS)
+
+    banded = drawn.withColumn("band", F.shiftright("draw", _BAND_SHIFT))
+    sums = (F.sum("size").alias("size"), F.count("*").alias("rows"))
+    bands = banded.groupBy("pattern", "band").agg(*sums).withColumn("before", before("size", "band"))
+    wanted = first_few(bands.join(broadcast_if_small(parts), "pattern"), "band")
+
+    inside = banded.join(lookup(wanted.select("pattern", "part", "band", "before")), ["pattern", "band"])
+    draws = inside.groupBy("pattern", "part", "before", "draw").agg(*sums)
+    start = F.min("before").over(Window.partitionBy("pattern", "part"))
+    found = defaultdict(list)
+    for row in first_few(draws.withColumn("before", start + before("size", "draw", "part")), "draw").collect():
+        insort(found[row.pattern, row.part], row, key=attrgetter("draw"))
+    return found
+
+
+def _filling(gap: int, rows: Sequence[Row]) -> list[int]:
+    """The draws of the rows that fit into the gap in turn, and of the smallest other one if that comes nearer."""
+    taken, passed_over = [], []
+    for row in rows:
+        if row.size <= gap:
+            taken.append(row.draw)
+            gap -= row.size
+        else:
+            passed_over.append((row.size, row.draw))
+    size, draw = min(passed_over, default=(math.inf, 0))
+    return [*taken, draw] if size <= 2 * gap else taken
 
 
 def _drawn_for(shares: Column, draw: Column) -> Column:
     def with_draw(own: Column) -> Column:
         def copies_before(cut: Column) -> Column:
-            return cut["passes"] + ((own < cut["draw"]) | ((own == cut["draw"]) & cut["inclusive"])).cast("long")
+            return cut["passes"] + ((own < cut["draw"]) | F.array_contains(cut["extra_draws"], own)).cast("long")
 
         def copies(share: Column) -> Column:
             count = copies_before(share["stop"]) - copies_before(share["start"])

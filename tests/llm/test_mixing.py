@@ -116,3 +116,4 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, sample_di
         own = [row for row in rows if row.source == source]
         assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
+        assert is_odd or sum(row.taken for row in own) == pytest.approx(target, rel=0.02)
