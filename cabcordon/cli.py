@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,11 @@ def available_jobs() -> dict[str, Job]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     )
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own public functions from ``(spark, data_dir)`` to a DataFrame, by name."""
     return {
         name: function
         for module in modules
@@ -36,10 +42,10 @@ def available_jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, store its result if an output folder is given, and show the first rows."""
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run one of the jobs, by default the audit's; store its result if an output folder is given; show some rows."""
     stage_jobs = {f"{name}_stage": _stage_job(name) for name in STAGES}
-    jobs = available_jobs() | stage_jobs
+    jobs = jobs or available_jobs() | stage_jobs
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
     if options.job in stage_jobs and not options.out:
@@ -68,8 +74,9 @@ def _stage_job(name: str) -> Job:
 
 
 def _is_job(function: Job) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
+    signature = inspect.signature(function)
+    required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
