@@ -47,7 +47,8 @@ def sha256(text: Column) -> Column:
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """The decision on each row of ``doc_id`` and ``text``, as ``DedupStream.decisions`` describes it.
 
-    Null, empty and blank texts are all equal. Of rows that are repeated whole, exactly one is kept.
+    Null, empty and blank texts are all equal, and long ones are compared whole. A null id ranks last. Of rows that are
+    repeated whole, exactly one is kept. Other columns are ignored, and no rows give no decisions.
     """
     return _decide_once(stored(documents))
 

@@ -4,7 +4,8 @@ Neither queries nor vectors are broadcast or collected. A list is stored as segm
 share one vector, and blocks of queries travel to the segments of the lists that they probe.
 
 Inputs have ``vec_id`` and ``embedding``. A row takes no part if its id or vector is null, or if the vector is zero,
-holds a null or non-finite component, or differs in length from most others.
+holds a null or non-finite component, or differs in length from most others. Other columns are ignored, and
+without queries or candidates there are no rows.
 """
 
 import math
@@ -73,7 +74,7 @@ class VectorIndex:
 def build_index(
     vectors: DataFrame,
     sample_values: int = 3_000_000,
-    target_recall: float = 0.97,
+    target_recall: float = 0.98,
     segment_values: int = 1 << 16,
     seed: int = 0,
 ) -> VectorIndex:

@@ -36,7 +36,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``, the first two and those of ``main_text.Extract``.
 
     The text has one line per block. It is empty for null or empty html. A page without a host, or alone on its host, or
-    whose neighbours are copies of it, is cleaned by its markup alone. Repeated rows each get a result.
+    whose neighbours are copies of it, is cleaned by its markup alone. Repeated rows and null ids each get a result,
+    and equally near URLs are told apart by a hash. Pages are read whole, other columns ignored, and no rows give none.
     """
     keyed = pages.select("page_id", "url", _url_key().alias("key"), whole_text("html").alias("html"))
     cuts = pages.sparkSession.sparkContext.broadcast(_cuts(keyed.select("key")))

@@ -115,7 +115,8 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel, score: str = "quality") -> DataFrame:
     """Add a ``score`` from 0 to 1 that depends on the whole text and on nothing else. Nothing is shuffled.
 
-    A null, empty or blank text scores 0.
+    A null, empty or blank text scores 0, and repeated rows score alike. Other columns pass through, but for one named
+    like the score, which is replaced. No rows give none.
     """
     return documents.withColumn(score, batch_function(documents.sparkSession, model, "double")(whole_text()))
 

@@ -32,7 +32,8 @@ def encode_pieces(documents: DataFrame, model_file: str | Path, text: str = "tex
     """Add the column ``ids`` with the piece ids of each whole text. Nothing is shuffled.
 
     A null or empty text has no ids. Characters outside the vocabulary become byte pieces if the model has them, and
-    else one unknown id per run. Repeated rows are each encoded. Models with user-defined pieces are refused.
+    else one unknown id per run. Of segmentations with equal scores, that with the longer last piece wins. Repeated rows
+    are each encoded, other columns pass through, and no rows give none. Models with user-defined pieces are refused.
     """
     encode = batch_function(documents.sparkSession, PieceModel(model_file).encode, "array<int>")
     return documents.withColumn(ids, encode(whole_text(text)))

@@ -29,6 +29,7 @@ def write_shuffled_shards(
 
     Every row is written once, whatever its text. With unique ids the order follows from the rows and the seed alone.
     Rows that share an id, or lack one, are scattered by their place in the input files, so that they fill no bucket.
+    Input columns named ``shard`` or ``slot`` are replaced. With fewer rows than shards, some shards have no folder.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")

@@ -33,7 +33,7 @@ def simhash_groups(
     Gives one row per input row: ``doc_id``, ``fingerprint``, ``component_id`` (the smallest id in its group),
     ``group_size``, ``kept`` and the row's ``locator``. Exactly one row of a group is kept: the one with the smallest
     id, and of repeated rows the first. Null, empty and blank texts have the fingerprint zero, which links like any
-    other.
+    other. Long texts count whole, other columns are ignored, and no rows give none.
 
     ``max_cell`` bounds the fingerprints in one tree of the index, and does not affect the result.
     """

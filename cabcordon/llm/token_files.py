@@ -102,8 +102,9 @@ def write_token_files(
 ) -> None:
     """Tokenise ``doc_id`` and ``text``, code the ids by their counts in the whole corpus, and write a new folder.
 
-    Texts are tokenised once, and only coded bits are shuffled. A null or empty text is stored as the end id alone.
-    Every row is stored: null ids come last, and rows with the same id are ordered by a hash of their tokens.
+    Texts are tokenised once, however long, and only coded bits are shuffled. A null or empty text is stored as the end
+    id alone. Every row is stored: null ids come last, and rows with the same id are ordered by a hash of their tokens.
+    Other columns are ignored, and an empty table gives a folder without documents.
     """
     spark = documents.sparkSession
     tokenise = batch_function(spark, encoder, "binary")

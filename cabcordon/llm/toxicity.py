@@ -135,7 +135,8 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, score: str = "toxicity") -> DataFrame:
     """Add a ``score`` from 0 to 1 that depends on the whole text and on nothing else. Nothing is shuffled.
 
-    A null or empty text has the zero vector, and gets the score of the biases alone.
+    A null or empty text has the zero vector, and gets the score of the biases alone. Repeated rows score alike. Other
+    columns pass through, but for one named like the score, which is replaced. No rows give none.
     """
     return documents.withColumn(score, batch_function(documents.sparkSession, model, "double")(whole_text()))
 
