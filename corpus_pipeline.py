@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic texts, copies and near copies, mix the sources, and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return rows with the columns of ``docs``.
-Null texts count as empty, ids may be null or repeated, other columns pass through, and no rows in give no rows out.
+In every stage, a null text counts as empty and a long one counts whole, ids may be null or repeated, other columns pass
+through whatever their names, and no rows in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +13,42 @@ from cabcordon.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model trained on the folder's labels does not reject."""
+    """Keep the documents that a model trained on the folder's labels does not reject.
+
+    Repeated rows share their fate. An empty text stays unless the model's bias alone rejects it.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose texts are equal apart from white space: the longest, then the smallest id."""
+    """Keep one of the documents whose texts are equal apart from white space: the longest, then the smallest id.
+
+    One of all null, empty and blank texts stays, and one of each repeated row.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group whose 3-word SimHashes are linked within 2 bits."""
+    """Keep the document with the smallest id in each group whose 3-word SimHashes are linked within 2 bits.
+
+    Texts without words form one group. Of rows with the same id, the first in the files stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document appears once for each time that the mix takes it."""
+    """Bring the sources to their target weights. A document appears once for each time that the mix takes it.
+
+    Null is a source of its own, and a source without words gives no rows.
+    """
     return mixing.mix_sources(docs, queries.source_weights(docs)).rows
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``, and count them in ``n_tokens``."""
+    """Replace each text by its SentencePiece ``ids``, and count them in ``n_tokens``.
+
+    An empty text has no ids. Input columns with either name are replaced.
+    """
     encoded = sentence_pieces.encode_pieces(docs, queries.tokenizer_file(queries.PIECE_MODEL))
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
 
