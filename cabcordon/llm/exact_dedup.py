@@ -140,29 +140,33 @@ class DedupStream:
         texts whose digests collide are still grouped by their bytes.
         """
         with self._storage.staging(self._work_dir) as staging:
-            batch = _written(batch, f"{staging}/batch")
+            batch = self._written(batch, f"{staging}/batch")
             if self._storage.exists(target := self._path(f"settled-{number}")):
                 return
             firsts = batch.where(F.col("first").isNotNull()).select("digest", F.col("first.locator").alias("original"))
             arrivals = batch.where(F.col("first").isNull()).drop("first", "arrived_at")
             hits = arrivals.join(firsts, "digest").where(F.col("locator") != F.col("original"))
-            hits = _written(hits.select("locator", "original"), f"{staging}/hits")
-
-            texts = _written(self._fetch(hits), f"{staging}/texts")
-            copies = RowSet(hits)
-            originals = copies.drop(texts, F.col("locator")).select("digest", F.col("text").alias("original_text"))
-            compared = copies.keep(texts, F.col("locator")).join(originals.hint("merge"), "digest")
-            collisions = compared.where(F.col("text") != F.col("original_text"))
-            variants = collisions.select("locator", F.concat(F.lit("="), "text").alias("variant"))
-            settled = arrivals.join(_written(variants, f"{staging}/variants"), "locator", "left")
+            hits = self._written(hits.select("locator", "original"), f"{staging}/hits")
+            settled = arrivals.join(self._collisions(hits, staging), "locator", "left")
             settled.fillna({"variant": ""}).write.parquet(f"{staging}/settled")
             self._storage.rename(f"{staging}/settled", target)
 
+    def _collisions(self, hits: DataFrame, staging: str) -> DataFrame:
+        """The ``locator`` and ``variant`` of each hit whose text differs from its original's."""
+        texts, copies = self._written(self._fetch(hits), f"{staging}/texts"), RowSet(hits)
+        originals = copies.drop(texts, F.col("locator")).select("digest", F.col("text").alias("original_text"))
+        compared = copies.keep(texts, F.col("locator")).join(originals.hint("merge"), "digest")
+        variant = F.when(F.col("text") != F.col("original_text"), F.concat(F.lit("="), "text"))
+        verdicts = self._written(compared.select("locator", variant.alias("variant")), f"{staging}/verdicts")
+        if verdicts.count() != hits.count():
+            raise FileNotFoundError(f"cannot check every hit: files of {self._table} have changed or gone")
+        return verdicts.dropna(subset="variant")
+
     def _fetch(self, hits: DataFrame) -> DataFrame:
         """The squeezed text and its digest at both locators of each hit. Only files that hold one are opened."""
         wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        rows = hits.sparkSession.read.schema(self._schema).parquet(self._table)
+        rows = self._spark.read.schema(self._schema).parquet(self._table)
         located = rows.select(locator(rows).alias("locator"), "text").where(F.col("locator.file").isin(files))
         found = RowSet(wanted).keep(located, F.col("locator")).withColumn("text", squeezed(F.col("text")))
         return found.withColumn("digest", self._digest(F.col("text")))
@@ -173,6 +177,11 @@ class DedupStream:
         folders = [folder.path for folder in self._storage.glob(self._path("settled-*"))]
         return self._spark.read.schema(shape.schema).parquet(*folders) if folders else shape.limit(0)
 
+    def _written(self, frame: DataFrame, path: str) -> DataFrame:
+        """Read back by the caller's session: a stream's own has no adaptive execution to split a hot digest."""
+        frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
     def _watch(self, path: str, schema: StructType | str, batch_bytes: int) -> DataFrame:
         options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": ANY_FILE_AGE}
         return self._spark.readStream.schema(schema).options(**options).parquet(path)
@@ -192,8 +201,3 @@ def _decide_once(table: StoredTable) -> DataFrame:
     stream = DedupStream(spark, table.path, scratch_path(spark, "dedup"), table.rows.select("doc_id", "text").schema)
     stream.catch_up()
     return stream.decisions()
-
-
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
