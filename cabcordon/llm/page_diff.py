@@ -7,7 +7,7 @@ pages at a time, and a page has the same neighbours wherever the cuts fall.
 
 from bisect import bisect_left, bisect_right
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
 
@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cabcordon.llm.main_text import Page, main_text
 from cabcordon.llm.page_lines import Line, page_lines
@@ -29,6 +30,7 @@ _REACH = 2
 _RUN_PAGES = 256
 _MAX_RUNS = 100_000
 _CHARACTERS_PER_BATCH = 1 << 22
+# The host and the path of a URL, with or without its scheme.
 _URL = "(?s)^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
 
 
@@ -42,13 +44,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     keyed = pages.select("page_id", "url", _url_key().alias("key"), whole_text("html").alias("html"))
     cuts = pages.sparkSession.sparkContext.broadcast(_cuts(keyed.select("key")))
 
-    parsed_shape = keyed.selectExpr("page_id", "url", "key", "0 AS run", "true AS own", "'' AS lines", "key AS marks")
-    parse = partial(_parse, cuts, to_arrow_schema(parsed_shape.schema))
-    parsed = map_batches(keyed, parse, parsed_shape.schema)
+    def step(rows: DataFrame, transform: Callable[[pa.Schema, Batches], Batches], columns: str) -> DataFrame:
+        schema = StructType([*keyed.schema[:2], *StructType.fromDDL(columns)])
+        return map_batches(rows, partial(transform, to_arrow_schema(schema)), schema)
 
-    shape = keyed.selectExpr("page_id", "url", "'' AS text", "nullif(url, url) AS partner_url", "0 AS shared_lines")
+    parsed = step(keyed, partial(_parse, cuts), "key binary, run int, own boolean, lines string, marks binary")
     runs = parsed.repartition("run").sortWithinPartitions("run", "key", "lines", "marks")
-    return map_batches(runs, partial(_difference, to_arrow_schema(shape.schema)), shape.schema)
+    return step(runs, _difference, "text string, partner_url string, shared_lines int")
 
 
 def _url_key() -> Column:
@@ -95,6 +97,7 @@ def _parse(cuts: Broadcast, schema: pa.Schema, batches: Batches) -> Batches:
 
 
 def _difference(schema: pa.Schema, batches: Batches) -> Batches:
+    """The main text of each run's own pages, which come sorted by run and key."""
     parts = (part for batch in batches for part in slices(batch, pc.binary_length(batch["lines"]).to_numpy()))
     results, characters = [], 0
     for _, run in groupby(chain.from_iterable(part.to_pylist() for part in parts), key=lambda row: row["run"]):

@@ -51,7 +51,7 @@ class ToxicityModel:
 
         A few words make a long text toxic, and its other words would fit the labels by chance. So an embedding learns
         at a rate that follows the evidence that its subword is more frequent in one class. Without examples of both
-        classes there is no such evidence, and every text gets the smoothed share of toxic examples, or a third.
+        classes there is no such evidence, and every text gets the smoothed share of toxic examples.
         """
         evidence = _evidence(clean, toxic)
         vocabulary = np.flatnonzero(evidence > 0)

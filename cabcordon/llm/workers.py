@@ -2,10 +2,11 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from cabcordon.storage import Storage
 from cabcordon.workspace import scratch_path
 
 Batches = Iterator[pa.RecordBatch]
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch, Sequence)
 
 _SLICE_BYTES = 4 * 1024 * 1024
 
@@ -51,10 +53,10 @@ def map_batches(frame: DataFrame, transform: Callable[[Batches], Batches], schem
     return frame.mapInArrow(transform, schema)
 
 
-def slices(values: pa.Array, sizes: np.ndarray | None = None) -> Iterator[pa.Array]:
-    """Cut an array into runs of a few megabytes, so that working memory does not follow the batch size.
+def slices(values: Rows, sizes: np.ndarray | None = None) -> Iterator[Rows]:
+    """Cut rows into runs of a few megabytes, so that working memory does not follow the batch size.
 
-    A run exceeds that by at most one value, and no value is ever cut.
+    A run exceeds that by at most one value, and no value is ever cut. Only an array can do without ``sizes``.
     """
     if sizes is None:
         is_list = pa.types.is_list(values.type)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from cabcordon import cli
 from cabcordon.llm import queries
 from cabcordon.llm.sharding import fisher_yates, write_shuffled_shards
 from tests.llm.corpus import ODD_ROWS, bag, documents, table_rows, texts, with_clashing_columns
@@ -61,3 +62,9 @@ def test_the_sample_corpus_is_read_back_unchanged_from_forty_shards(spark, sampl
     expected = [(doc_id, len(text) + 16, crc32(text), "rows") for doc_id, text in contents]
     assert sorted(row[:4] for row in rows) == sorted(expected)
     assert_even_and_gapless(rows, 40)
+
+
+def test_the_command_line_writes_the_shards_where_it_is_told(spark, tmp_path):
+    documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    cli.main(["shuffled_shards", str(tmp_path), "--out", f"{tmp_path}/out"], cli.jobs_in(queries))
+    assert pq.read_table(tmp_path / "out" / "shards").num_rows == len(ODD_ROWS)
