@@ -25,6 +25,7 @@ from cabcordon.llm.workers import batch_function, whole_text
 
 # What a space becomes in a piece.
 _SPACE_MARK = "▁"
+_CACHED_WORDS = 650_000
 _Kind = ModelProto.SentencePiece
 
 
@@ -130,7 +131,7 @@ class PieceModel:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(self._encode_word)
+        return WordCache(self._encode_word, _CACHED_WORDS)
 
     @cached_property
     def _spellings(self) -> pa.BinaryArray:

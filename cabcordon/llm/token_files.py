@@ -10,7 +10,6 @@ reader skip to a range of ids.
 """
 
 import math
-import re
 from array import array
 from copy import copy
 from functools import cached_property, partial
@@ -20,13 +19,14 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cabcordon.llm import ragged
 from cabcordon.llm.huffman import CodedRows, HuffmanCode
-from cabcordon.llm.words import WordCache, to_strings
+from cabcordon.llm.words import WordCache, Words, to_strings
 from cabcordon.llm.workers import Batches, batch_function, map_batches, slices, whole_text
 from cabcordon.operators.joins import broadcast_if_small
 from cabcordon.session import small_table
@@ -37,7 +37,8 @@ _CODED = "n_tokens long, bits binary, checkpoints array<long>"
 
 # A plain word is a run of Latin-1 letters and any ASCII punctuation after it. No normaliser combines these.
 _LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(punctuation)}]*)")
+_PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<ending>[[:punct:]]*)$"
+_CACHED_STEMS = 1_300_000
 
 
 class TextEncoder:
@@ -58,38 +59,50 @@ class TextEncoder:
 
         added = " ".join(f"a{token.content}" for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = f"{_LETTERS}{punctuation}  It's\ttwo\nWords, 42. {added}"
-        if by_word and copy(self)._word_by_word(probe) != self._whole(probe):
+        if by_word and copy(self)._word_by_word(pa.array([probe]))[0].as_py() != self._whole(probe):
             raise ValueError(f"{tokenizer_file} does not encode a text word by word")
 
     def __call__(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text, packed as ``id_type``."""
-        encode = self._word_by_word if self._by_word else self._whole
-        return pa.array([encode(text) + self._end for text in to_strings(texts)], pa.binary())
+        ids = self._word_by_word(texts) if self._by_word else pa.array(map(self._whole, to_strings(texts)), pa.binary())
+        return pc.binary_join_element_wise(ids, self._end, b"")
 
     def _whole(self, text: str) -> bytes:
         return self._pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _word_by_word(self, text: str) -> bytes:
-        return self._words.joined(text.encode().split())
+    def _word_by_word(self, texts: pa.Array) -> pa.BinaryArray:
+        """The stem of a plain word goes straight to the tokenizer's model, and all else through the whole tokenizer."""
+        words = Words.split(texts)
+        stems, endings = pc.extract_regex(words.distinct, _PLAIN_WORD).flatten()
+        if _LETTERS.translate(self._spelling) == _LETTERS.lower().translate(self._spelling):
+            stems = pc.utf8_lower(stems)
+        heads = self._stems.looked_up(stems.fill_null(""))
+        tails = self._others.looked_up(pc.coalesce(endings, words.distinct))
+        content, bounds = ragged.from_binary(pc.binary_join_element_wise(heads, tails, b"").take(words.numbers))
+        return ragged.to_binary(content, bounds[words.offsets])
 
     def _pack(self, ids: list[int]) -> bytes:
         return array(self.id_type, ids).tobytes()
 
     @cached_property
-    def _words(self) -> WordCache:
-        """Plain words go straight to the tokenizer's model, spelled as its earlier steps spell each letter."""
-        normaliser, splitter, model = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, self._tokenizer.model
+    def _spelling(self) -> dict[int, str]:
+        """How the steps before the model spell each letter."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         normalised = {letter: normaliser.normalize_str(letter) if normaliser else letter for letter in _LETTERS}
-        spelling = {ord(letter): splitter.pre_tokenize_str(form)[0][0] for letter, form in normalised.items()}
-        stems = WordCache(lambda stem: self._pack([token.id for token in model.tokenize(stem)]))
-        endings = WordCache(self._whole)
+        return {ord(letter): splitter.pre_tokenize_str(form)[0][0] for letter, form in normalised.items()}
 
-        def encode(word: bytes) -> bytes:
-            text = word.decode()
-            plain = _PLAIN_WORD.fullmatch(text)
-            return stems[plain[1].translate(spelling)] + endings[plain[2]] if plain else self._whole(text)
+    @cached_property
+    def _stems(self) -> WordCache:
+        tokenise, spelling = self._tokenizer.model.tokenize, self._spelling
+
+        def encode(stem: str) -> bytes:
+            return self._pack([token.id for token in tokenise(stem.translate(spelling))])
 
-        return WordCache(encode)
+        return WordCache(encode, _CACHED_STEMS)
+
+    @cached_property
+    def _others(self) -> WordCache:
+        return WordCache(self._whole, _CACHED_STEMS // 4)
 
 
 def write_token_files(

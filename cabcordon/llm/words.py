@@ -3,7 +3,7 @@
 import string
 from collections.abc import Callable, Iterable
 from itertools import filterfalse, islice
-from typing import AnyStr, NamedTuple, Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,6 @@ PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„…–—·"
 # An odd number near 2 ** 64 divided by the golden ratio, which spreads a value over the high bits of a product.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# A full cache takes about 100 MB.
-_CACHED_WORDS = 650_000
 _LONGEST_CACHED_WORD = 40
 
 
@@ -64,30 +62,37 @@ class Words(NamedTuple):
 
 
 class WordCache(dict):
-    """Maps words to their packed token ids, remembering a bounded number of them. It never changes a result."""
+    """Maps words to their packed token ids, and remembers up to ``capacity`` of them at about 150 bytes each."""
 
-    def __init__(self, encode: Callable[[AnyStr], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], capacity: int):
         super().__init__()
         self._encode = encode
+        self._capacity = capacity
 
-    def __missing__(self, word: AnyStr) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         ids = self._encode(word)
-        if len(self) >= _CACHED_WORDS:
+        if len(self) >= self._capacity:
             # Frequent words turn up early, so the newest are the ones to forget.
-            oldest = list(islice(self.items(), _CACHED_WORDS * 3 // 4))
+            kept = self._capacity * 3 // 4
+            oldest = zip(list(islice(self, kept)), list(islice(self.values(), kept)), strict=True)
             self.clear()
             self.update(oldest)
         if len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
 
-    def learn_sorted(self, words: Iterable[AnyStr]) -> None:
+    def learn_sorted(self, words: Iterable[str]) -> None:
         """Encode the new ones among distinct words in sorted order, for an encoder that reuses shared prefixes."""
         for word in sorted(filterfalse(self.__contains__, words)):
             if len(word) <= _LONGEST_CACHED_WORD:
                 self.__missing__(word)
 
-    def joined(self, words: Iterable[AnyStr]) -> bytes:
+    def looked_up(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of each word."""
+        coded = words.dictionary_encode()
+        return pa.array(list(map(self.__getitem__, to_strings(coded.dictionary))), pa.binary()).take(coded.indices)
+
+    def joined(self, words: Iterable[str]) -> bytes:
         """The ids of the words, one after the other."""
         return b"".join(map(self.__getitem__, words))
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cabcordon.llm import queries, ragged, words
+from cabcordon.llm import queries, ragged, token_files
 from cabcordon.llm.huffman import HuffmanCode
 from cabcordon.llm.token_files import TextEncoder, read_token_files, write_token_files
 from tests.llm.corpus import ODD_ROWS, documents, table_rows, with_clashing_columns
@@ -69,7 +69,7 @@ def test_more_symbols_than_codes_are_refused():
 
 
 def test_encoding_word_by_word_gives_the_librarys_ids_however_little_is_remembered(monkeypatch):
-    monkeypatch.setattr(words, "_CACHED_WORDS", 8)
+    monkeypatch.setattr(token_files, "_CACHED_STEMS", 16)
     encoder = TextEncoder(queries.tokenizer_file(queries.WORD_TOKENIZER), 2, by_word=True)
     expected = library_ids(queries.WORD_TOKENIZER)
     tricky = st.sampled_from([*"aZÉßÿ×.,'s<#7 \ń \x1cİ", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"])
