@@ -18,7 +18,6 @@ from cabcordon.llm import (
     token_files,
     toxicity,
 )
-from cabcordon.llm.workers import whole_text
 from cabcordon.operators.joins import broadcast_if_small, join_null_safe
 from cabcordon.workspace import materialize, output_folder
 
@@ -77,13 +76,8 @@ def huffman_token_files(
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = sentence_pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return sentence_pieces.decode_pieces(encoded, model, text="decoded").select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == whole_text()).alias("round_trip"),
-    )
+    encoded = sentence_pieces.encode_and_check(read_table(spark, data_dir, "documents"), model)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

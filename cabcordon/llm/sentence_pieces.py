@@ -13,6 +13,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -51,6 +52,16 @@ def decode_pieces(encoded: DataFrame, model_file: str | Path, ids: str = "ids",
     return encoded.withColumn(text, decode(F.col(ids)))
 
 
+def encode_and_check(documents: DataFrame, model_file: str | Path, text: str = "text") -> DataFrame:
+    """Add ``ids`` as ``encode_pieces`` does, and ``round_trip``: whether ``decode_pieces`` gives the text back.
+
+    Both happen in one step, so a task needs one Python process rather than two, and no decoded text is sent back.
+    """
+    both = batch_function(documents.sparkSession, PieceModel(model_file).check, "ids array<int>, round_trip boolean")
+    checked = documents.withColumn("ids", both(whole_text(text)))
+    return checked.withColumns({"ids": F.col("ids.ids"), "round_trip": F.col("ids.round_trip")})
+
+
 class PieceModel:
     """A SentencePiece model. Only its file travels to the executors, which build the tables they need from it."""
 
@@ -80,6 +91,11 @@ class PieceModel:
         spelled = (each.decode(errors="replace") for each in to_strings(ragged.to_binary(content, bounds[offsets])))
         return pa.array([text.removeprefix(prefix).replace(_SPACE_MARK, " ") for text in spelled], pa.string())
 
+    def check(self, texts: pa.Array) -> pa.StructArray:
+        """The ids of each text, and whether they spell it."""
+        ids = self.encode(texts)
+        return pa.record_batch({"ids": ids, "round_trip": pc.equal(self.decode(ids), texts)}).to_struct_array()
+
     def _encode_word(self, word: str) -> bytes:
         piece_ids = self._piece_ids
         if word[-2:-1].isalpha() and word[-1] in self._detached_marks:
