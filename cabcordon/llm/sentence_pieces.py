@@ -7,7 +7,7 @@ equal the library's own for unigram and BPE models.
 import re
 from array import array
 from functools import cached_property
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from pathlib import Path
 from string import punctuation
 
@@ -26,7 +26,7 @@ from cabcordon.llm.workers import batch_function, whole_text
 
 # What a space becomes in a piece.
 _SPACE_MARK = "▁"
-_CACHED_WORDS = 650_000
+_CACHED_WORDS = 340_000
 _Kind = ModelProto.SentencePiece
 
 
@@ -78,8 +78,13 @@ class PieceModel:
         distinct: dict[str, str] = {}
         found = (self._word_pattern.findall(self._normaliser.normalize(text)) for text in to_strings(texts))
         words = [list(map(distinct.setdefault, each, each)) for each in found]
-        self._words.learn_sorted(distinct)
-        return ragged.to_lists(*ragged.from_binary(pa.array(map(self._words.joined, words), pa.binary()), "i"))
+        ids = dict(zip(distinct, map(self._words.get, distinct), strict=True))
+        # In sorted order, the search can resume each word where it parts from the one before.
+        for word in sorted(filterfalse(ids.get, distinct)):
+            is_marked = word[-1] in self._detached_marks and word[-2:-1].isalpha()
+            ids[word] = self._words[word[:-1]] + self._words[word[-1]] if is_marked else self._words[word]
+        packed = pa.array([b"".join(map(ids.get, each)) for each in words], pa.binary())
+        return ragged.to_lists(*ragged.from_binary(packed, "i"))
 
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""
@@ -98,8 +103,6 @@ class PieceModel:
 
     def _encode_word(self, word: str) -> bytes:
         piece_ids = self._piece_ids
-        if word[-2:-1].isalpha() and word[-1] in self._detached_marks:
-            return self._words[word[:-1]] + self._words[word[-1]]
         ids = array("i")
         for piece in self._search.segment(word):
             if piece in piece_ids:

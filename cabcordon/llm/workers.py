@@ -1,5 +1,6 @@
 """Running this package's Python on executors, a bounded slice of rows at a time."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -41,6 +42,9 @@ def batch_function(
     shared = spark.sparkContext.broadcast(transform)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A reused worker may still hold what another function had remembered.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
         for values in batches:
             yield from map(shared.value, slices(values))
 
