@@ -1,40 +1,53 @@
 """A seeded random order for a corpus of any size, written as shards with equal numbers of rows."""
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from cabcordon.llm import ragged
 from cabcordon.llm.tables import locator, lookup, stored
 from cabcordon.llm.workers import Batches, map_batches
 
-# What a record is taken to need in memory besides its text.
+# What a record is taken to need in memory besides its values, and what a value of fixed width needs.
 _RECORD_OVERHEAD = 256
+_FIXED_WIDTH = 8
 _ROWS_PER_BATCH = 1024
 
 
 def write_shuffled_shards(
-    documents: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = 32 * 1024 * 1024
+    documents: DataFrame,
+    folder: str,
+    shards: int,
+    seed: int = 0,
+    bucket_bytes: int = 32 * 1024 * 1024,
+    max_tasks: int = 100_000,
 ) -> DataFrame:
     """Shuffle all rows into the new folders ``folder/shard=N``, and return them as read back from there.
 
-    The first pass scatters rows by a seeded hash into buckets of about ``bucket_bytes``. The second loads one bucket
-    per task, applies a Fisher-Yates shuffle and writes it. The buckets, end to end, are cut into shards whose counts
-    are at most one apart. Rows keep their columns and gain ``shard`` and ``slot``, which counts from 0 in each shard
-    and is also the order of the shard's files and of the rows in them.
+    The first pass scatters rows by a seeded hash into buckets of about ``bucket_bytes``, counting all their columns.
+    The second loads one bucket at a time, applies a Fisher-Yates shuffle and writes it. The buckets, end to end, are
+    cut into shards whose counts are at most one apart. Rows keep their columns and gain ``shard`` and ``slot``, which
+    counts from 0 in each shard and is also the order of the shard's files and of the rows in them. At most
+    ``max_tasks`` tasks share the buckets, which bounds the shuffle's blocks and the files but never affects the order.
 
-    Every row is written once, whatever its text. With unique ids the order follows from the rows and the seed alone.
-    Rows that share an id, or lack one, are scattered by their place in the input files, so that they fill no bucket.
-    Input columns named ``shard`` or ``slot`` are replaced. With fewer rows than shards, some shards have no folder.
+    Rows need only a ``doc_id``, and every row is written once, whatever its text. With unique ids the order follows
+    from the rows and the seed alone. Rows that share an id, or lack one, are scattered by their place in the input
+    files, so that they fill no bucket. Input columns named ``shard`` or ``slot`` are replaced. With fewer rows than
+    shards, some shards have no folder.
     """
-    if shards < 1:
-        raise ValueError("at least one shard is needed")
+    if min(shards, bucket_bytes, max_tasks) < 1:
+        raise ValueError("shards, bucket_bytes and max_tasks must be positive")
     rows = stored(documents).rows
-    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _RECORD_OVERHEAD)).first()[0] or 0
+    record_bytes = _bytes_in_memory(F.col("record"), rows.schema) + _RECORD_OVERHEAD
+    size = rows.select(F.struct("*").alias("record")).agg(F.sum(record_bytes)).first()[0] or 0
     buckets = max(shards, math.ceil(size / bucket_bytes))
     scattered = _with_draws(rows, seed).withColumn("bucket", F.pmod("draw", F.lit(buckets)).cast("int"))
 
@@ -42,10 +55,12 @@ def write_shuffled_shards(
     counts = np.zeros(buckets, np.int64)
     counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
 
+    per_task = math.ceil(buckets / max_tasks)
+    dealt = scattered.repartitionById(math.ceil(buckets / per_task), (F.col("bucket") / per_task).cast("int"))
     # Sorting gives a task that is run again the same rows in the same order, and so the same shuffle.
-    loaded = scattered.repartitionById(buckets, "bucket").sortWithinPartitions("draw")
+    loaded = dealt.sortWithinPartitions("bucket", "draw")
     shape = loaded.select("record", F.col("bucket").alias("shard"), F.col("draw").alias("slot")).schema
-    placed = map_batches(loaded, partial(_shuffle_bucket, ragged.offsets_of(counts), shards, seed), shape)
+    placed = map_batches(loaded, partial(_shuffle_buckets, ragged.offsets_of(counts), shards, seed), shape)
     records = placed.select("record.*", "shard", "slot")
     records.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return documents.sparkSession.read.schema(records.schema).parquet(folder)
@@ -69,19 +84,42 @@ def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
     return keyed.select("record", F.when(F.col("count").isNull(), F.col("key")).otherwise(salted).alias("draw"))
 
 
-def _shuffle_bucket(bucket_starts: np.ndarray, shards: int, seed: int, batches: Batches) -> Batches:
-    loaded = list(batches)
-    if not loaded:
-        return
-    bucket = loaded[0]["bucket"][0].as_py()
-    records = pa.concat_arrays([batch["record"] for batch in loaded])
-    loaded.clear()
-    order = fisher_yates(len(records), np.random.default_rng([seed % 2**64, bucket]))
-
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """Roughly what a value of any type takes once it is loaded."""
+    match kind:
+        case StringType() | BinaryType():
+            size = F.octet_length(value)
+        case StructType():
+            size = sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case MapType(keyType=keys, valueType=values):
+            entries = ArrayType(StructType().add("key", keys).add("value", values))
+            size = _bytes_in_memory(F.map_entries(value), entries)
+        case ArrayType(elementType=NumericType()):
+            size = F.array_size(value).cast("long") * _FIXED_WIDTH
+        case ArrayType(elementType=items):
+            size = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _bytes_in_memory(item, items))
+        case _:
+            size = F.lit(_FIXED_WIDTH)
+    return F.coalesce(size.cast("long"), F.lit(0))
+
+
+def _shuffle_buckets(bucket_starts: np.ndarray, shards: int, seed: int, batches: Batches) -> Batches:
     shard_starts = np.array([int(bucket_starts[-1]) * shard // shards for shard in range(shards)])
-    positions = bucket_starts[bucket] + np.arange(len(records))
-    shard_of = np.searchsorted(shard_starts, positions, side="right").astype(np.int32) - 1
-    slots = positions - shard_starts[shard_of]
-    for start in range(0, len(records), _ROWS_PER_BATCH):
-        part = slice(start, start + _ROWS_PER_BATCH)
-        yield pa.record_batch({"record": records.take(order[part]), "shard": shard_of[part], "slot": slots[part]})
+    for bucket, parts in groupby(_bucket_parts(batches), key=itemgetter(0)):
+        records = pa.concat_arrays([part for _, part in parts])
+        order = fisher_yates(len(records), np.random.default_rng([seed % 2**64, bucket]))
+
+        positions = bucket_starts[bucket] + np.arange(len(records))
+        shard_of = np.searchsorted(shard_starts, positions, side="right").astype(np.int32) - 1
+        slots = positions - shard_starts[shard_of]
+        for start in range(0, len(records), _ROWS_PER_BATCH):
+            part = slice(start, start + _ROWS_PER_BATCH)
+            yield pa.record_batch({"record": records.take(order[part]), "shard": shard_of[part], "slot": slots[part]})
+
+
+def _bucket_parts(batches: Batches) -> Iterator[tuple[int, pa.Array]]:
+    """The records of sorted batches, cut wherever the bucket changes."""
+    for batch in batches:
+        buckets, starts = np.unique(batch["bucket"].to_numpy(), return_index=True)
+        for bucket, (start, stop) in zip(buckets.tolist(), pairwise([*starts, len(batch)]), strict=True):
+            yield bucket, batch["record"][start:stop]

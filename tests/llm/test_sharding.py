@@ -10,6 +10,7 @@ import pytest
 from cabcordon import cli
 from cabcordon.llm import queries
 from cabcordon.llm.sharding import fisher_yates, write_shuffled_shards
+from cabcordon.session import session_settings
 from tests.llm.corpus import ODD_ROWS, bag, documents, table_rows, texts, with_clashing_columns
 
 
@@ -50,6 +51,26 @@ def test_the_files_hold_a_random_order_that_follows_from_the_seed(spark, tmp_pat
     assert abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.06
 
 
+def test_few_tasks_give_the_same_order_in_fewer_files(spark, tmp_path):
+    rows = texts(spark, ["text"] * 3000)
+    spread = write_shuffled_shards(rows, str(tmp_path / "spread"), 3, bucket_bytes=50_000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        shared = write_shuffled_shards(rows, str(tmp_path / "shared"), 3, bucket_bytes=50_000, max_tasks=2)
+    assert bag(shared) == bag(spread)
+    files = sorted((tmp_path / "shared").glob("shard=*/*.parquet"))
+    assert len(files) <= 4 and pq.read_table(files, partitioning=None)["slot"].to_pylist() == [*range(1000)] * 3
+
+
+@pytest.mark.parametrize(
+    "payload", ["sequence(1, 1250)", "map('a', array(repeat('x', 10000), null))", "struct(binary(repeat('x', 10000)))"]
+)
+def test_rows_without_a_text_get_buckets_by_the_size_of_their_columns(spark, tmp_path, payload):
+    rows = spark.range(200).selectExpr("id AS doc_id", f"if(id % 2 = 0, {payload}, null) AS payload")
+    written = write_shuffled_shards(rows, str(tmp_path / "out"), 1, bucket_bytes=100_000)
+    assert bag(written.drop("shard", "slot")) == bag(rows)
+    assert len(list((tmp_path / "out").glob("shard=0/*.parquet"))) == 11
+
+
 def test_a_row_repeated_in_a_third_of_the_table_is_spread_over_all_shards(spark, tmp_path):
     rows = documents(spark, [(number if number % 3 else -1, "text", "a") for number in range(3000)])
     copies = write_shuffled_shards(rows, str(tmp_path / "out"), 5).where("doc_id = -1").groupBy("shard").count()
