@@ -11,13 +11,15 @@ without queries or candidates there are no rows.
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcordon.llm import ragged
+from cabcordon.llm.model_files import load_model, save_model
 from cabcordon.llm.tables import in_seeded_order
 from cabcordon.llm.vector_scan import BLOCK_WIDTH, Layout, Vectors, nearest, scan, squared_distances
 from cabcordon.llm.workers import Batches, batch_function, map_batches
@@ -29,6 +31,14 @@ _FOUND = "query_id long, tag long, vec_id long, score double"
 _VALUES_PER_QUERY_BLOCK = 1 << 14
 
 
+class _Lists(NamedTuple):
+    """All of an index but its segments."""
+
+    layout: Layout
+    rows: np.ndarray
+    segments: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
     """Every usable vector, in segments that lie in the shared folder, and the size of each list."""
@@ -38,6 +48,18 @@ class VectorIndex:
     list_rows: np.ndarray
     list_segments: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that ``save`` wrote. Its segments are searched where they lie."""
+        lists = load_model(spark, _Lists, f"{folder}/lists.npz")
+        return cls(lists.layout, spark.read.schema(_SEGMENT).parquet(f"{folder}/segments"), lists.rows, lists.segments)
+
+    def save(self, folder: str) -> None:
+        """Keep the index in a new folder. ``lists.npz`` is written last, so a folder that has it is complete."""
+        self.segments.write.parquet(f"{folder}/segments")
+        lists = _Lists(self.layout, self.list_rows, self.list_segments)
+        save_model(self.segments.sparkSession, lists, f"{folder}/lists.npz")
+
     def search(
         self, queries: DataFrame, k: int = 10, probes: int | None = None, significance: float = 2.1
     ) -> DataFrame:
