@@ -5,10 +5,14 @@ In every stage, a null text counts as empty and a long one counts whole, ids may
 through whatever their names, and no rows in give no rows out.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabcordon.cli import main
 from cabcordon.llm import exact_dedup, mixing, queries, sentence_pieces, simhash, toxicity
+from cabcordon.llm.resume import StageFolder
 from cabcordon.workspace import materialize
 
 
@@ -62,9 +66,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read back.
+
+    The results go to the shared folder, or stay as ``out_dir/<stage>.parquet``. Started again with the same ``out_dir``
+    and input files, the job goes on after the last stage that it finished.
+    """
+    return _tables(spark, sf_dir, out_dir)[STAGES[-1][0]]
+
+
+def funnel(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run or resume the stages, and count each source's rows in the input and after every stage."""
+    tables = _tables(spark, sf_dir, out_dir)
+    marked = (rows.select("source", F.lit(name).alias("stage")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("stage") == name).alias(name) for name in tables)
+    return reduce(DataFrame.union, marked).groupBy("source").agg(*counts).orderBy("source")
+
+
+def _tables(spark: SparkSession, sf_dir: str, out_dir: str | None) -> dict[str, DataFrame]:
+    """The documents, and what each stage made of its predecessor's rows."""
     docs = queries.read_table(spark, sf_dir, "documents")
+    tables = {"documents": docs}
+    kept = out_dir and StageFolder(spark, out_dir, {**tables, "labels": queries.read_table(spark, sf_dir, "labels")})
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = tables[name] = kept.table(name, compute) if kept else materialize(compute(), name)
+    return tables
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run, "funnel": funnel})
