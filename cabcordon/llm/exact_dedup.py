@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from cabcordon.llm.tables import RowSet, StoredTable, by_id, locator, lookup, stored
 from cabcordon.llm.words import WHITE_SPACE
+from cabcordon.operators.joins import broadcast_if_small
 from cabcordon.session import ANY_FILE_AGE, session_settings
 from cabcordon.storage import Storage
 from cabcordon.workspace import scratch_path
@@ -146,30 +147,48 @@ class DedupStream:
             firsts = batch.where(F.col("first").isNotNull()).select("digest", F.col("first.locator").alias("original"))
             arrivals = batch.where(F.col("first").isNull()).drop("first", "arrived_at")
             hits = arrivals.join(firsts, "digest").where(F.col("locator") != F.col("original"))
-            hits = self._written(hits.select("locator", "original"), f"{staging}/hits")
+            hits = self._written(hits.select("digest", "locator", "original"), f"{staging}/hits")
             settled = arrivals.join(self._collisions(hits, staging), "locator", "left")
             settled.fillna({"variant": ""}).write.parquet(f"{staging}/settled")
             self._storage.rename(f"{staging}/settled", target)
 
     def _collisions(self, hits: DataFrame, staging: str) -> DataFrame:
         """The ``locator`` and ``variant`` of each hit whose text differs from its original's."""
-        texts, copies = self._written(self._fetch(hits), f"{staging}/texts"), RowSet(hits)
+        ambiguous = self._ambiguous_digests(hits, staging)
+        if ambiguous.isEmpty():
+            return hits.select("locator", F.lit("").alias("variant")).limit(0)
+        hits = hits.join(broadcast_if_small(ambiguous), "digest", "left_semi")
+        texts = self._written(self._fetch(hits).withColumn("digest", self._digest(F.col("text"))), f"{staging}/texts")
+        copies = RowSet(hits)
         originals = copies.drop(texts, F.col("locator")).select("digest", F.col("text").alias("original_text"))
         compared = copies.keep(texts, F.col("locator")).join(originals.hint("merge"), "digest")
-        variant = F.when(F.col("text") != F.col("original_text"), F.concat(F.lit("="), "text"))
-        verdicts = self._written(compared.select("locator", variant.alias("variant")), f"{staging}/verdicts")
-        if verdicts.count() != hits.count():
+        differing = compared.where(F.col("text") != F.col("original_text"))
+        return differing.select("locator", F.concat(F.lit("="), "text").alias("variant"))
+
+    def _ambiguous_digests(self, hits: DataFrame, staging: str) -> DataFrame:
+        """The digests whose hits and original are not all the same text, byte for byte.
+
+        Grouping by the whole text does the comparing. Each task groups its own texts first, so a text is shuffled at
+        most once per task, however many copies it has.
+        """
+        texts = self._fetch(hits).groupBy("text").count()
+        by_digest = texts.groupBy(self._digest(F.col("text")).alias("digest"))
+        found = by_digest.agg(F.count("*").alias("texts"), F.sum("count").alias("found"))
+        expected = hits.groupBy("digest").agg((F.count("*") + 1).alias("expected"))
+        is_incomplete = ~F.col("found").eqNullSafe(F.col("expected"))
+        doubtful = expected.join(found, "digest", "left").where(is_incomplete | (F.col("texts") > 1))
+        doubtful = self._written(doubtful, f"{staging}/doubtful")
+        if not doubtful.where(is_incomplete).isEmpty():
             raise FileNotFoundError(f"cannot check every hit: files of {self._table} have changed or gone")
-        return verdicts.dropna(subset="variant")
+        return doubtful.select("digest")
 
     def _fetch(self, hits: DataFrame) -> DataFrame:
-        """The squeezed text and its digest at both locators of each hit. Only files that hold one are opened."""
+        """The squeezed text at both locators of each hit. Only files that hold one are opened."""
         wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
         rows = self._spark.read.schema(self._schema).parquet(self._table)
         located = rows.select(locator(rows).alias("locator"), "text").where(F.col("locator.file").isin(files))
-        found = RowSet(wanted).keep(located, F.col("locator")).withColumn("text", squeezed(F.col("text")))
-        return found.withColumn("digest", self._digest(F.col("text")))
+        return RowSet(wanted).keep(located, F.col("locator")).withColumn("text", squeezed(F.col("text")))
 
     def _settled(self) -> DataFrame:
         arrivals = self._arrivals(self._spark.read.schema(self._schema).parquet(self._table))
