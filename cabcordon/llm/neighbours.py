@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance: inverted lists, scanned a few dimensions at a time.
 
 Neither queries nor vectors are broadcast or collected. A list is stored as segments of bounded size, however many rows
-share one vector, and blocks of queries travel to the segments of the lists that they probe.
+share one vector. A task holds one bundle of a list's segments at a time, while the blocks of queries that probe the
+list stream past it.
 
 Inputs have ``vec_id`` and ``embedding``. A row takes no part if its id or vector is null, or if the vector is zero,
 holds a null or non-finite component, or differs in length from most others. Other columns are ignored, and
@@ -11,7 +12,9 @@ without queries or candidates there are no rows.
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, groupby
 from typing import NamedTuple, Self
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,14 @@ from cabcordon.llm.workers import Batches, batch_function, map_batches
 from cabcordon.workspace import materialize
 
 _SEGMENT = "list int, segment int, ids binary, originals binary, blocks binary"
-_PROBE = "list int, segment int, queries array<struct<query_id long, tag long, embedding array<double>, radius double>>"
+_QUERY = "struct<query_id long, tag long, embedding array<double>, radius double>"
+_PROBE = f"list int, bundle int, lane int, queries array<{_QUERY}>"
+_MEETING = ("list", "bundle", "lane")
 _FOUND = "query_id long, tag long, vec_id long, score double"
 _VALUES_PER_QUERY_BLOCK = 1 << 14
+# A query is shuffled once for each bundle that it probes, and the index once for each lane of queries.
+_SEGMENTS_PER_BUNDLE = 32
+_QUERIES_PER_LANE = 250_000
 
 
 class _Lists(NamedTuple):
@@ -73,24 +81,28 @@ class VectorIndex:
         tag = F.xxhash64("embedding").alias("tag")
         asked = usable.select(F.col("vec_id").alias("query_id"), tag, F.col("embedding").cast("array<double>"))
         asked = materialize(asked.distinct(), "queries")
+        lanes = max(1, math.ceil(asked.count() / _QUERIES_PER_LANE))
 
-        near = self._probe(asked.withColumn("radius", F.lit(math.inf)), None, k, significance)
+        near = self._probe(asked.withColumn("radius", F.lit(math.inf)), lanes, None, k, significance)
         near = materialize(_ranked(near, k), "nearest-list")
         radii = near.where(F.col("rank") == k).select("query_id", "tag", F.col("score").alias("radius"))
         bounded = asked.join(radii, ["query_id", "tag"], "left").fillna({"radius": math.inf})
-        further = self._probe(bounded, probes or self.layout.probes, k, significance)
+        further = self._probe(bounded, lanes, probes or self.layout.probes, k, significance)
         return _ranked(further.unionByName(near.drop("rank")), k).select("query_id", "rank", "vec_id", "score")
 
     def exact(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """The true nearest neighbours: all lists are probed, and nothing is abandoned on an estimate."""
         return self.search(queries, k, len(self.list_rows), math.inf)
 
-    def _probe(self, asked: DataFrame, probes: int | None, k: int, significance: float) -> DataFrame:
+    def _probe(self, asked: DataFrame, lanes: int, probes: int | None, k: int, significance: float) -> DataFrame:
         """Scan each query's nearest list or, given a number of probes, the others."""
-        route = partial(_route, self.layout, self.list_rows, self.list_segments, probes, k)
-        # The hint keeps Spark from broadcasting the blocks of queries on the strength of an estimated size.
-        met = map_batches(asked, route, _PROBE).join(self.segments.hint("merge"), ["list", "segment"])
-        return map_batches(met, partial(_scan_segments, self.layout, k, significance), _FOUND)
+        list_bundles = -(-self.list_segments // _SEGMENTS_PER_BUNDLE)
+        route = partial(_route, self.layout, self.list_rows, list_bundles, lanes, probes, k)
+        bundle = (F.col("segment") / _SEGMENTS_PER_BUNDLE).cast("int").alias("bundle")
+        bundled = self.segments.select("*", bundle, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
+        met = bundled.unionByName(map_batches(asked, route, _PROBE), allowMissingColumns=True).repartition(*_MEETING)
+        segments_first = met.sortWithinPartitions(*_MEETING, F.asc_nulls_last("segment"))
+        return map_batches(segments_first, partial(_scan_bundles, self.layout, k, significance), _FOUND)
 
 
 def build_index(
@@ -172,9 +184,15 @@ def _pack(layout: Layout, rows: pa.Table) -> pa.Table:
 
 
 def _route(
-    layout: Layout, list_rows: np.ndarray, list_segments: np.ndarray, probes: int | None, k: int, batches: Batches
+    layout: Layout,
+    list_rows: np.ndarray,
+    list_bundles: np.ndarray,
+    lanes: int,
+    probes: int | None,
+    k: int,
+    batches: Batches,
 ) -> Batches:
-    """For each block of queries and each segment, one row with those of the queries that probe the segment's list."""
+    """For each block of queries and each bundle, one row with those of the queries that probe the bundle's list."""
     block_rows = max(1, _VALUES_PER_QUERY_BLOCK // len(layout.centre))
     for batch in batches:
         for start in range(0, len(batch), block_rows):
@@ -187,32 +205,48 @@ def _route(
             else:
                 too_few = (list_rows[order].cumsum(axis=1) <= k).sum(axis=1, keepdims=True)
                 wanted = (ranks > 0) & (ranks < np.maximum(probes, too_few + 1))
+            lane = crc32(block["query_id"].to_numpy().tobytes()) % lanes
             for number in np.flatnonzero(wanted.any(axis=0)):
                 askers = np.flatnonzero(wanted[:, number])
-                for segments in np.array_split(np.arange(list_segments[number]), list_segments[number] // 64 + 1):
-                    copies = block.to_struct_array().take(np.tile(askers, len(segments)))
+                for bundles in np.array_split(np.arange(list_bundles[number]), list_bundles[number] // 64 + 1):
+                    copies = block.to_struct_array().take(np.tile(askers, len(bundles)))
                     yield pa.record_batch(
                         {
-                            "list": np.full(len(segments), number, np.int32),
-                            "segment": segments.astype(np.int32),
-                            "queries": ragged.to_lists(copies, len(askers) * np.arange(len(segments) + 1)),
+                            "list": np.full(len(bundles), number, np.int32),
+                            "bundle": bundles.astype(np.int32),
+                            "lane": np.full(len(bundles), lane, np.int32),
+                            "queries": ragged.to_lists(copies, len(askers) * np.arange(len(bundles) + 1)),
                         }
                     )
 
 
-def _scan_segments(layout: Layout, k: int, significance: float, batches: Batches) -> Batches:
+def _scan_bundles(layout: Layout, k: int, significance: float, batches: Batches) -> Batches:
+    """Scan rows that are sorted so that the segments of a bundle come just before the queries that probe it."""
     dimensions = len(layout.centre)
-    for batch in batches:
-        for row in batch.to_struct_array():
-            ids, content = np.frombuffer(row["ids"].as_py(), np.int64), row["originals"].as_py()
-            originals = np.frombuffer(content, f"f{len(content) // len(ids) // dimensions}").reshape(-1, dimensions)
-            blocks = np.frombuffer(row["blocks"].as_py(), np.float32).reshape(-1, len(ids), BLOCK_WIDTH)
-
+    rows = chain.from_iterable(batch.to_struct_array() for batch in batches)
+    for _, meeting in groupby(rows, key=lambda row: [row[name].as_py() for name in _MEETING]):
+        segments, bundle = [], None
+        for row in meeting:
+            if row["segment"].is_valid:
+                segments.append(_unpack(row, dimensions))
+                continue
+            bundle = bundle or _in_id_order(segments)
             asked = pa.RecordBatch.from_struct_array(row["queries"].values)
             points = _matrix(asked["embedding"], dimensions)
             queries = Vectors(asked["query_id"].to_numpy(), points, layout.rotated(points))
-            found = scan(queries, asked["radius"].to_numpy(), Vectors(ids, originals, blocks), k, significance)
-            askers = asked.select(["query_id", "tag"]).take(found.queries)
-            yield askers.append_column("vec_id", pa.array(ids[found.candidates])).append_column(
-                "score", pa.array(found.distances)
-            )
+            found = scan(queries, asked["radius"].to_numpy(), bundle, k, significance)
+            askers = {name: asked[name].take(found.queries) for name in ("query_id", "tag")}
+            yield pa.record_batch({**askers, "vec_id": bundle.ids[found.candidates], "score": found.distances})
+
+
+def _unpack(segment: pa.StructScalar, dimensions: int) -> Vectors:
+    ids, content = np.frombuffer(segment["ids"].as_py(), np.int64), segment["originals"].as_py()
+    originals = np.frombuffer(content, f"f{len(content) // len(ids) // dimensions}").reshape(-1, dimensions)
+    blocks = np.frombuffer(segment["blocks"].as_py(), np.float32).reshape(-1, len(ids), BLOCK_WIDTH)
+    return Vectors(ids, originals, blocks)
+
+
+def _in_id_order(segments: list[Vectors]) -> Vectors:
+    ids, originals, blocks = zip(*segments, strict=True)
+    order = np.argsort(ids := np.concatenate(ids), kind="stable")
+    return Vectors(ids[order], np.concatenate(originals)[order], np.concatenate(blocks, axis=1).take(order, axis=1))
