@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 from itertools import islice
 from os.path import commonprefix
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from cabcordon.llm.page_lines import Kind, Line, Region
 _PARTNERS = 2
 # If the title lies elsewhere, an article element with less than this share of the text is taken for a teaser.
 _LEAST_DECLARED_SHARE = 0.2
+# A page at the same path with this share of the presumed article's text is the same page under another query.
+_LEAST_REFETCH_SHARE = 0.9
 
 
 class Page(NamedTuple):
@@ -39,7 +42,7 @@ def main_text(page: Page, neighbours: Sequence[Page]) -> Extract:
     running text. The markup then removes what no comparison can show, such as reader comments and rotating adverts.
     """
     lines = page.lines
-    content = {place for place, line in enumerate(lines) if line.region != Region.FURNITURE}
+    content = _content(lines)
     partners = list(islice(_partners(page, neighbours, _article(lines, content)), _PARTNERS))
     shared = set.intersection(*(aligned for _, aligned in partners)) if partners else set()
     template = shared - _running_text(lines, content - shared, shared)
@@ -47,19 +50,34 @@ def main_text(page: Page, neighbours: Sequence[Page]) -> Extract:
     return Extract("\n".join(lines[place].text for place in kept), partners[0][0] if partners else None, len(template))
 
 
+def article_digest(lines: list[Line]) -> bytes:
+    """Hex digits that are equal for pages with the same presumed article. A page without lines has none."""
+    article = "\n".join(lines[place].text for place in sorted(_article(lines, _content(lines))))
+    return blake2b(article.encode(), digest_size=8).hexdigest().encode() if lines else b""
+
+
+def _content(lines: list[Line]) -> set[int]:
+    return {place for place, line in enumerate(lines) if line.region != Region.FURNITURE}
+
+
 def _partners(page: Page, neighbours: Sequence[Page], article: set[int]) -> Iterator[tuple[str | None, set[int]]]:
     """The URL and aligned lines of each neighbour on the host that has some, by the length of their common path.
 
-    A page that has all of the presumed article is a copy, and would show nothing.
+    A page that has all of the presumed article is a copy, and would show nothing. One at the same path that has nearly
+    all of it is a refetch, and would make the article look like the template.
     """
 
     def remoteness(other: Page) -> tuple[bool, int]:
         return other.path == page.path, -len(commonprefix([other.path, page.path]))
 
+    def size(places: set[int]) -> int:
+        return sum(len(texts[place]) for place in places)
+
     texts = [line.text for line in page.lines]
     for other in sorted((other for other in neighbours if page.host and other.host == page.host), key=remoteness):
         aligned = common_subsequence(texts, [line.text for line in other.lines])
-        if aligned and not aligned >= article:
+        is_refetch = other.path == page.path and size(aligned & article) >= _LEAST_REFETCH_SHARE * size(article)
+        if aligned and not aligned >= article and not is_refetch:
             yield other.url, aligned
 
 

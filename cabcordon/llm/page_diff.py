@@ -1,15 +1,18 @@
 """The main text of web pages, found by deleting what a page shares with the pages at the nearest URLs of its host.
 
-Pages are parsed where they lie, and only their lines are shuffled, once. The URL order is cut into short runs, each
-with a copy of the pages just beyond its ends. So a host of any size is spread over all tasks, a task looks at five
-pages at a time, and a page has the same neighbours wherever the cuts fall.
+Pages are parsed where they lie, first for a digest that shows the copies and then for their lines, which are shuffled
+once. The URL order is cut into short runs, each with a copy of the nearest different pages beyond its ends. So a host
+or an address with any number of fetches is spread over all tasks, and a page has the same neighbours wherever the cuts
+fall.
 """
 
-from bisect import bisect_left, bisect_right
-from collections import deque
+import pickle
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import chain, groupby
+from functools import lru_cache, partial
+from itertools import chain, groupby, islice, repeat
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -20,110 +23,160 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabcordon.llm.main_text import Page, main_text
+from cabcordon.llm.main_text import Page, article_digest, main_text
 from cabcordon.llm.page_lines import Line, page_lines
+from cabcordon.llm.page_order import Fetch, neighbours, reachable
 from cabcordon.llm.words import to_strings
 from cabcordon.llm.workers import Batches, map_batches, slices, whole_text
+from cabcordon.workspace import materialize
 
-# How many pages to each side a page is compared with.
-_REACH = 2
 _RUN_PAGES = 256
 _MAX_RUNS = 100_000
 _CHARACTERS_PER_BATCH = 1 << 22
-# The host and the path of a URL, with or without its scheme.
-_URL = "(?s)^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
+# The lines of a larger run wait in a temporary file.
+_RUN_BYTES_IN_MEMORY = 1 << 25
+_UNPACKED_PAGES = 10
+# The host, the path and the query of a URL, with or without its scheme.
+_URL = "(?s)^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)\\??([^#]*)"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``, the first two and those of ``main_text.Extract``.
 
-    The text has one line per block. It is empty for null or empty html. A page without a host, or alone on its host, or
-    whose neighbours are copies of it, is cleaned by its markup alone. Repeated rows and null ids each get a result,
-    and equally near URLs are told apart by a hash. Pages are read whole, other columns ignored, and no rows give none.
+    The text has one line per block. It is empty for null or empty html. A page's neighbours are the nearest different
+    pages: other fetches of its URL, copies of its article and empty pages are passed over, however many they are. A
+    page without a host, or without a neighbour that shares a line, is cleaned by its markup alone. Repeated rows and
+    null ids each get a result, and equally near URLs are told apart by a hash. Pages are read whole, and twice, so they
+    must be the same each time. Other columns are ignored, and no rows give none.
     """
     keyed = pages.select("page_id", "url", _url_key().alias("key"), whole_text("html").alias("html"))
-    cuts = pages.sparkSession.sparkContext.broadcast(_cuts(keyed.select("key")))
+    keys = materialize(map_batches(keyed.select("key", "html"), _keys, "key binary"), "page-keys")
+    cuts = pages.sparkSession.sparkContext.broadcast(_cuts(keys))
 
-    def step(rows: DataFrame, transform: Callable[[pa.Schema, Batches], Batches], columns: str) -> DataFrame:
+    def step(rows: DataFrame, transform: Callable[[Batches], Iterator[dict]], columns: str) -> DataFrame:
         schema = StructType([*keyed.schema[:2], *StructType.fromDDL(columns)])
-        return map_batches(rows, partial(transform, to_arrow_schema(schema)), schema)
+        arrow_schema = to_arrow_schema(schema)
+        return map_batches(rows, lambda batches: _batches(transform(batches), arrow_schema), schema)
 
-    parsed = step(keyed, partial(_parse, cuts), "key binary, run int, own boolean, lines string, marks binary")
-    runs = parsed.repartition("run").sortWithinPartitions("run", "key", "lines", "marks")
+    parsed = step(keyed, partial(_deal, cuts), "key binary, run int, own boolean, lines string, marks binary")
+    runs = parsed.repartition("run").sortWithinPartitions("run", "key")
     return step(runs, _difference, "text string, partner_url string, shared_lines int")
 
 
 def _url_key() -> Column:
-    """Sorts by host and then path, and tells apart the fetches of one address."""
+    """Sorts by host, path and query, and tells apart the fetches of one address."""
     url = F.replace(F.coalesce("url", F.lit("")), F.lit("\0"))
-    host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
-    return F.concat_ws("\0", host, path, F.hex(F.xxhash64("page_id", "url"))).cast("binary")
+    host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
+    return F.concat_ws("\0", F.lower(host), path, query, F.hex(F.xxhash64("page_id", "url", "html"))).cast("binary")
 
 
-def _cuts(keys: DataFrame) -> tuple[list[bytes], ...]:
-    """For each cut in the order of the keys: the key within reach before it, the key after it, and the last in reach.
+def _fetch(key: bytes) -> Fetch:
+    return tuple(key.split(b"\0"))
 
-    There are at most ``_MAX_RUNS`` cuts, and one more for each partition.
-    """
-    stride = max(_RUN_PAGES, keys.count() // _MAX_RUNS + 1)
 
-    def pick(batches: Batches) -> Batches:
-        recent, picked = deque(maxlen=2 * _REACH), []
-        for count, key in enumerate(chain.from_iterable(to_strings(batch["key"]) for batch in batches), 1):
-            recent.append(key)
-            if count % stride == recent.maxlen:
-                picked.append([recent[0], recent[_REACH], recent[-1]])
-        yield pa.record_batch({"cut": pa.array(picked, pa.list_(pa.binary()))})
+def _parse(batches: Batches) -> Iterator[tuple[dict, list[Line]]]:
+    """Each row, with the digest of its article added to its key, and its lines."""
+    for row in _rows(batches, "html"):
+        lines = page_lines(row.pop("html"))
+        row["key"] += b"\0" + article_digest(lines)
+        yield row, lines
+
 
-    found = map_batches(keys.repartitionByRange("key").sortWithinPartitions("key"), pick, "cut array<binary>")
-    # Cuts among equal keys are dropped, since every row with such a key would be copied to all of those runs.
-    cuts = sorted(cut for cut in found.toArrow()["cut"].to_pylist() if cut[0] != cut[2])
-    return tuple([cut[part] for cut in cuts] for part in range(3))
+def _keys(batches: Batches) -> Batches:
+    return _batches((row for row, _ in _parse(batches)), pa.schema({"key": pa.binary()}))
 
 
-def _parse(cuts: Broadcast, schema: pa.Schema, batches: Batches) -> Batches:
+def _cuts(keys: DataFrame) -> tuple[list[bytes], dict[bytes, list[int]]]:
+    """The key after each cut in the order of the keys, and for keys within reach of other runs, those runs.
+
+    There are at most ``_MAX_RUNS`` runs, and one more for each partition. Only a few keys of each are collected.
+    """
+    stride = max(_RUN_PAGES, keys.count() // _MAX_RUNS + 1)
+    schema = StructType.fromDDL("start binary, head array<binary>, tail array<binary>")
+    arrow_schema = to_arrow_schema(schema)
+
+    def outline(batches: Batches) -> Batches:
+        ordered = chain.from_iterable(to_strings(batch["key"]) for batch in batches)
+        fetches, found = (_fetch(key) for key, _ in groupby(ordered)), []
+        while run := list(islice(fetches, stride)):
+            head, tail = ([b"\0".join(fetch) for fetch in reachable(side)] for side in (run, run[::-1]))
+            found.append({"start": b"\0".join(run[0]), "head": head, "tail": tail})
+        yield pa.RecordBatch.from_pylist(found, arrow_schema)
+
+    runs = map_batches(keys.repartitionByRange("key").sortWithinPartitions("key"), outline, schema)
+    runs = runs.toArrow().sort_by("start")
+    borrowers = defaultdict(list)
+    for end, order in (("tail", range(len(runs))), ("head", reversed(range(len(runs))))):
+        beyond = []
+        for run in order:
+            for fetch in beyond:
+                borrowers[b"\0".join(fetch)].append(run)
+            beyond = reachable([*map(_fetch, runs[end][run].as_py()), *beyond])
+    return runs["start"].to_pylist()[1:], dict(borrowers)
+
+
+def _deal(cuts: Broadcast, batches: Batches) -> Iterator[dict]:
     """Each page's lines, once for its own run and once for each other run that has it within reach."""
-    lows, starts, highs = cuts.value
-    for batch in batches:
-        for part in slices(batch, pc.binary_length(batch["html"]).to_numpy()):
-            rows = []
-            for row in part.to_pylist():
-                lines, key = page_lines(row["html"]), row["key"]
-                row["lines"] = "\n".join(line.text for line in lines)
-                row["marks"] = np.array([line[1:] for line in lines], np.uint32).tobytes()
-                runs = range(bisect_left(highs, key), bisect_right(lows, key) + 1)
-                rows += [{**row, "run": run, "own": run == bisect_right(starts, key)} for run in runs]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _difference(schema: pa.Schema, batches: Batches) -> Batches:
+    starts, borrowers = cuts.value
+    lent = set()
+    for row, lines in _parse(batches):
+        key = row["key"]
+        row["lines"] = "\n".join(line.text for line in lines)
+        row["marks"] = np.array([line[1:] for line in lines], np.uint32).tobytes()
+        yield {**row, "run": bisect_right(starts, key), "own": True}
+        if key in borrowers and key not in lent:
+            lent.add(key)
+            yield from ({**row, "run": run, "own": False} for run in borrowers[key])
+
+
+def _difference(batches: Batches) -> Iterator[dict]:
     """The main text of each run's own pages, which come sorted by run and key."""
-    parts = (part for batch in batches for part in slices(batch, pc.binary_length(batch["lines"]).to_numpy()))
-    results, characters = [], 0
-    for _, run in groupby(chain.from_iterable(part.to_pylist() for part in parts), key=lambda row: row["run"]):
-        for (row, page), around in _with_neighbours((row, _page(row)) for row in run):
-            if row["own"]:
-                extract = main_text(page, [other for _, other in around])
-                results.append({"page_id": row["page_id"], "url": row["url"], **extract._asdict()})
-                characters += len(extract.text) + len(row["key"])
-            if characters > _CHARACTERS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(results, schema)
-                results, characters = [], 0
-    yield pa.RecordBatch.from_pylist(results, schema)
+    for _, run in groupby(_rows(batches, "lines"), key=lambda row: row["run"]):
+        with SpooledTemporaryFile(_RUN_BYTES_IN_MEMORY) as spool:
+            yield from _extracts(run, spool)
+
+
+def _extracts(run: Iterable[dict], spool: SpooledTemporaryFile) -> Iterator[dict]:
+    """The results of one run. Its rows wait in ``spool``, since a page's neighbour may be the last of them."""
+    offsets, own = {}, Counter()
+    for row in run:
+        fetch = _fetch(row["key"])
+        if fetch not in offsets:
+            offsets[fetch] = spool.tell()
+            pickle.dump(row, spool)
+        if row["own"]:
+            own[fetch, row["page_id"], row["url"]] += 1
+
+    @lru_cache(_UNPACKED_PAGES)
+    def page(fetch: Fetch) -> Page:
+        spool.seek(offsets[fetch])
+        return _page(pickle.load(spool))
+
+    around = neighbours(list(offsets))
+    for (fetch, page_id, url), times in own.items():
+        extract = main_text(page(fetch), [page(other) for other in around[fetch]])
+        yield from repeat({"page_id": page_id, "url": url, **extract._asdict()}, times)
 
 
 def _page(row: dict) -> Page:
-    host, path, _ = row["key"].split(b"\0")
+    host, path, *_ = _fetch(row["key"])
     marks = np.frombuffer(row["marks"], np.uint32).reshape(-1, len(Line._fields) - 1).tolist()
     lines = [Line(text, *mark) for text, mark in zip(row["lines"].split("\n"), marks, strict=False)]
     return Page(row["url"], host, path, lines)
 
 
-def _with_neighbours(items: Iterable) -> Iterator[tuple]:
-    """Each item, and those within reach of it from the nearest to the furthest."""
-    window = deque([None] * (2 * _REACH + 1), maxlen=2 * _REACH + 1)
-    for item in chain(items, [None] * _REACH):
-        window.append(item)
-        if window[_REACH] is not None:
-            around = (window[_REACH + side * step] for step in range(1, _REACH + 1) for side in (-1, 1))
-            yield window[_REACH], [other for other in around if other is not None]
+def _rows(batches: Batches, large_column: str) -> Iterator[dict]:
+    for batch in batches:
+        for part in slices(batch, pc.binary_length(batch[large_column]).to_numpy()):
+            yield from part.to_pylist()
+
+
+def _batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
+    waiting, characters = [], 0
+    for row in rows:
+        waiting.append(row)
+        characters += sum(len(value) if isinstance(value, str | bytes) else 8 for value in row.values())
+        if characters > _CHARACTERS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, characters = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)
