@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabcordon.config import DEFAULTS, PolicyYears
 from cabcordon.functions.clock import in_years, year_of
 from cabcordon.functions.trips import has_route
-from cabcordon.operators.joins import broadcast_if_small, join_null_safe, unsplit_if_small
+from cabcordon.operators.joins import broadcast_if_small, join_null_safe
 from cabcordon.workspace import materialize
 
 # Writing the state cuts its lineage but costs several steps' time.
@@ -28,7 +28,7 @@ def flow_rank(
         .count()
         .toDF("year", "locationid", "target", "trips")
     )
-    links = materialize(_links_with_hub(unsplit_if_small(materialize(flows, "flows"))), "links")
+    links = materialize(_links_with_hub(materialize(flows, "flows")), "links")
     scores = _settled_scores(links, damping, tolerance)
     yearly_total = F.sum("score").over(Window.partitionBy("year"))
     return scores.dropna(subset="locationid").withColumn("score", F.col("score") / yearly_total)
@@ -64,12 +64,12 @@ def _settled_scores(links: DataFrame, damping: float, tolerance: float) -> DataF
     next_score = (1 - damping + damping * F.sum(score * F.col("share"))).alias("score")
     slowest_decay = damping**_STEPS_PER_WRITE
 
-    scores, change = unsplit_if_small(links).select(*node).distinct().withColumn("score", F.lit(1.0)), math.inf
+    scores, change = links.select(*node).distinct().withColumn("score", F.lit(1.0)), math.inf
     while change > tolerance:
         start, earlier_change = scores.withColumnRenamed("score", "previous"), change
         for _ in range(_STEPS_PER_WRITE):
             scores = scores.join(outgoing, leaves_node).groupBy(*target).agg(next_score)
-        both = unsplit_if_small(materialize(join_null_safe(scores, start.hint("merge"), node), "scores"))
+        both = materialize(join_null_safe(scores, start.hint("merge"), node), "scores")
         change = both.agg(F.max(F.abs(previous / score - 1))).first()[0] or 0.0
 
         # Locations that no trip leaves soak up score at the slowest possible rate. Once only that is left, the rest

@@ -21,14 +21,6 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if _is_small(frame) else frame
 
 
-def unsplit_if_small(frame: DataFrame) -> DataFrame:
-    """Make a frame one partition if it is small enough to broadcast.
-
-    Its joins, windows and aggregations then need no shuffle, each of which would cost a Spark job.
-    """
-    return frame.coalesce(1) if _is_small(frame) else frame
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on shared columns in which null equals null. Each key appears once in the result."""
     renamed = {key: f"right_{key}" for key in keys}
